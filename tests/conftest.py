@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Tests run many short queries, for which the quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",
             # A zone whose clocks jump during the made-up log, which no result may notice.
@@ -59,7 +61,7 @@ def as_if_huge(spark, monkeypatch):
         yield
 
 
-@pytest.fixture(params=["small", "huge"])
+@pytest.fixture(params=["small", pytest.param("huge", marks=pytest.mark.slow)])
 def either_size(request):
     """Run a test once as it is, and once on the code paths for huge inputs."""
     if request.param == "huge":

@@ -46,25 +46,30 @@ def count_sightings(requests: DataFrame) -> DataFrame:
 
 def flag_suspicious(requests: DataFrame) -> DataFrame:
     """Add ``suspicious``: whether another row has the same time and location."""
-    repeated = count_sightings(requests).where("row_count > 1")
-    joined = join_skewed(requests, repeated, SIGHTING, "left", counted_in="row_count", match_nulls=True)
-    return joined.select(*requests.columns, F.col("row_count").isNotNull().alias("suspicious"))
+    return _join_repeats(requests, requests)
 
 
 def audit_cleaning(requests: DataFrame) -> DataFrame:
     """For each request: what the standard cleanup does with it, who displaced it, and if it is suspicious."""
-    distinct = materialize(requests.groupBy("request_id", *SIGHTING).agg(F.count("*").alias("copies")))
-    audited = _with_rival(distinct, keep_first(distinct, LOCATION), TIME, "time_winner", counted=False)
-    audited = _with_rival(audited, distinct, LOCATION, "location_winner")
-    audited = _with_rival(audited, distinct, SIGHTING, "sighting_winner", size="sum(copies)")
+    locations = materialize(
+        requests.groupBy(F.xxhash64(*LOCATION), *LOCATION)
+        .agg(F.min("request_id").alias("location_winner"), F.min_by("ts", "request_id").alias("ts"), F.count("*").alias("rows"))
+        .select(*SIGHTING, "location_winner", "rows")
+    )
+    times = locations.groupBy(*TIME).agg(F.min("location_winner").alias("time_winner"), F.count("*").alias("rivals"))
+    # Only contested keys are looked up; a request that has its key to itself wins it.
+    contested = locations.where("rows > 1").drop(*TIME)
+    audited = join_skewed(requests, times.where("rivals > 1"), TIME, "left", match_nulls=True)
+    audited = join_skewed(audited, contested, LOCATION, "left", counted_in="rows", match_nulls=True, stored=True)
+    audited = _join_repeats(audited, requests)
     return audited.selectExpr(
         "request_id",
         """CASE WHEN location_winner < request_id THEN 'same_location'
                 WHEN time_winner < request_id THEN 'same_time' ELSE 'kept' END AS outcome""",
         """CASE WHEN location_winner < request_id THEN location_winner
                 WHEN time_winner < request_id THEN time_winner END AS lost_to""",
-        "sighting_winner IS NOT NULL AS suspicious",
-    )
+        "suspicious",
+    ).distinct()
 
 
 def count_by_policy(requests: DataFrame) -> DataFrame:
@@ -118,8 +123,7 @@ def lowest_requests(requests: DataFrame, count: int) -> DataFrame:
     return requests.where(F.col("request_id").isin(lowest[:count])).distinct().orderBy("request_id").limit(count)
 
 
-def _with_rival(
-    rows: DataFrame, rivals: DataFrame, keys: Sequence[str], name: str, size: str = "count(*)", counted: bool = True
-) -> DataFrame:
-    contested = rivals.groupBy(*keys).agg(F.min("request_id").alias(name), F.expr(f"{size} AS _size")).where("_size > 1")
-    return join_skewed(rows, contested, keys, "left", counted_in="_size" if counted else None, match_nulls=True).drop("_size")
+def _join_repeats(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    repeated = count_sightings(requests).where("row_count > 1")
+    joined = join_skewed(rows, repeated, SIGHTING, "left", counted_in="row_count", match_nulls=True)
+    return joined.select(*rows.columns, F.col("row_count").isNotNull().alias("suspicious"))

@@ -39,7 +39,7 @@ def smallest_circles(labelled: DataFrame) -> DataFrame:
     limit = F.expr(f"circle_radius + {RELATIVE_ERROR:e} * (circle_radius + abs(centre_lat) + abs(centre_lon))")
     while True:
         circles = materialize(_enclose(gathered))
-        uncovered = join_skewed(points, circles, ["poi_id"]).where(distance > limit)
+        uncovered = join_skewed(points, circles, ["poi_id"], stored=True).where(distance > limit)
         added = materialize(_outermost(uncovered).subtract(gathered))
         if added.isEmpty():
             break

@@ -104,5 +104,5 @@ def _distinct_jobs(jobs: DataFrame) -> DataFrame:
 def _outstanding_links(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     nodes = materialize(pending_tasks(graph, jobs).selectExpr(*JOB, "task_id AS node"))
     links = graph.backward.follow(nodes).withColumnRenamed("next", "before")
-    inside = join_skewed(links, nodes.withColumnRenamed("node", "before"), [*JOB, "before"], "left_semi")
+    inside = join_skewed(links, nodes.withColumnRenamed("node", "before"), [*JOB, "before"], "left_semi", stored=True)
     return inside.unionByName(nodes, allowMissingColumns=True)

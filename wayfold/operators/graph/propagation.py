@@ -15,22 +15,28 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators import skew
-from wayfold.operators.skew import HotKeys
+from wayfold.operators.skew import HotKeys, join_skewed
 from wayfold.session import session_settings, shuffle_partitions
 from wayfold.workspace import materialize, read_folders, write_scratch
 
 # An edge table of at most this many rows is broadcast; a larger one is partitioned once.
 BROADCAST_EDGES = 2_000_000
-# With broadcast edges, this many hops run as one Spark job, and the state is spread again every few.
-HOPS_PER_JOB = 12
-HOPS_PER_SHUFFLE = 4
-# Above this many state rows, dragging settled rows through many hops costs more than extra jobs do.
-LONG_JOB_ROWS = 5_000_000
-ROWS_PER_PARTITION = 20_000
+# With broadcast edges, several hops run as one Spark job. Settled rows ride along to its end, so the
+# more rows the state has, the fewer hops are worth it.
+MOST_HOPS_PER_JOB = 12
+ROW_HOPS_PER_JOB = 1_500_000
+ROWS_PER_PARTITION = 10_000
 # Every so many jobs, finished searches are dropped from the record of visited nodes.
 JOBS_PER_PRUNING = 4
 
+# A chain of hops is planned once rather than after every stage, and its stages share one generated class.
+CHAINED_HOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -48,22 +54,14 @@ class BroadcastEdges:
         """Each row once per edge that leaves its node, with the edge's other end as ``next``."""
         return rows.join(self.lists, F.expr(self.matches)).selectExpr(*rows.columns, "explode(_to) AS next")
 
-    def advance(self, state: DataFrame, rows: int, merge: Merge, spread_by: Sequence[str]) -> tuple[DataFrame, dict]:
+    def advance(self, state: DataFrame, rows: int, merge: Merge) -> tuple[DataFrame, dict]:
         """The plan for the next hops, and the settings to run it with."""
         sends = F.expr(f"active AND {self.matches}")
         stay_or_go = [*state.columns, "explode(coalesce(array_append(_to, NULL), array(NULL))) AS next"]
-        for hop in range(HOPS_PER_JOB if rows <= LONG_JOB_ROWS else HOPS_PER_SHUFFLE):
-            if spread_by and hop % HOPS_PER_SHUFFLE == 0:
-                state = state.repartition(*spread_by)
+        for _ in range(min(math.ceil(ROW_HOPS_PER_JOB / rows), MOST_HOPS_PER_JOB)):
             state = merge(state.join(self.lists, sends, "left").selectExpr(*stay_or_go))
         partitions = min(shuffle_partitions(state.sparkSession), math.ceil((1 + self.size + rows) / ROWS_PER_PARTITION))
-        # Planning such a long chain again after each of its stages would take longer than running it.
-        return state, {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.constraintPropagation.enabled": "false",
-            "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-            "spark.sql.shuffle.partitions": str(partitions),
-        }
+        return state, {**CHAINED_HOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
     @contextmanager
     def cached(self) -> Iterator[None]:
@@ -96,7 +94,7 @@ class PartitionedEdges:
         joined = crowded.scatter(leaving, "_salt").join(crowded.replicate(in_use, "_salt"), [*self.join_keys, "_salt"])
         return joined.select(*rows.columns, "next")
 
-    def advance(self, state: DataFrame, rows: int, merge: Merge, spread_by: Sequence[str]) -> tuple[DataFrame, dict]:
+    def advance(self, state: DataFrame, rows: int, merge: Merge) -> tuple[DataFrame, dict]:
         """The plan for one hop, which shuffles the active rows to the edges, and no special settings."""
         return merge(state.unionByName(self.follow(state.where("active")), allowMissingColumns=True)), {}
 
@@ -125,7 +123,6 @@ def propagate(
     merge: Merge,
     *,
     unsettled: str = "active",
-    spread_by: Sequence[str] = (),
     once_per: Sequence[str] = (),
 ) -> DataFrame:
     """Hop until no row is active, and return the rows of the state.
@@ -133,28 +130,25 @@ def propagate(
     ``merge`` gets every row once with a null ``next``, and each active row once more per edge. Rows
     that no longer meet the SQL condition ``unsettled`` are set aside and not shuffled again. With
     ``once_per``, each value of those columns is a search that never returns to a settled node.
-    ``spread_by`` partitions the state where broadcast edges leave it unshuffled.
     """
     spark = seeds.sparkSession
     state = materialize(seeds)
     folders: list[str] = []
     visited = None
-    while True:
-        rows, active = state.selectExpr("count(*)", "count_if(active)").first()
-        if not active:
-            break
-        plan, settings = adjacency.advance(state, rows, merge, spread_by)
-        if visited is not None:
-            if len(folders) % JOBS_PER_PRUNING == 0:
-                visited = materialize(skew.join_skewed(visited, state.select(*once_per).distinct(), once_per))
-            plan = plan.join(visited, [*once_per, "node"], "left_anti").select(*plan.columns)
-        with session_settings(spark, settings):
-            folders.append(write_scratch(plan))
-        stored = read_folders(spark, folders[-1:], plan.schema)
-        state = stored.where(unsettled)
-        if once_per:
-            settled = stored.where(f"NOT ({unsettled})").select(*once_per, "node")
-            visited = settled if visited is None else visited.unionByName(settled)
+    with adjacency.cached():
+        while (size := state.selectExpr("count(*) AS rows", "count_if(active) AS active").first()).active:
+            plan, settings = adjacency.advance(state, size.rows, merge)
+            if visited is not None:
+                if len(folders) % JOBS_PER_PRUNING == 0:
+                    visited = materialize(join_skewed(visited, state.select(*once_per).distinct(), once_per))
+                plan = plan.join(visited, [*once_per, "node"], "left_anti").select(*plan.columns)
+            with session_settings(spark, settings):
+                folders.append(write_scratch(plan))
+            stored = read_folders(spark, folders[-1:], plan.schema)
+            state = stored.where(unsettled)
+            if once_per:
+                settled = stored.where(f"NOT ({unsettled})").select(*once_per, "node")
+                visited = settled if visited is None else visited.unionByName(settled)
     if folders:
         state = state.unionByName(read_folders(spark, folders, state.schema).where(f"NOT ({unsettled})"))
     return state.drop("active")

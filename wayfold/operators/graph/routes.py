@@ -13,6 +13,7 @@ from wayfold.operators.graph.ordering import ROUTES, order_groups
 from wayfold.operators.graph.propagation import Adjacency, adjacency_of, propagate
 from wayfold.operators.graph.traversal import TaskGraph, reach
 from wayfold.operators.skew import join_many, join_skewed
+from wayfold.session import shuffle_partitions
 from wayfold.workspace import materialize
 
 ENDS = ["start_id", "goal_id"]
@@ -94,16 +95,20 @@ def _walk(questions: DataFrame, adjacency: Adjacency, wanted: str) -> DataFrame:
     """The routes from each start, up to its goal at most, whose last ``node`` meets a condition."""
 
     def extend(moves: DataFrame) -> DataFrame:
-        return moves.where(f"if(next IS NULL, {wanted}, NOT array_contains(path, next))").selectExpr(
+        routes = moves.where(f"if(next IS NULL, {wanted}, NOT array_contains(path, next))").selectExpr(
             *ENDS,
             "coalesce(next, node) AS node",
             "if(next IS NULL, path, array_append(path, next)) AS path",
             "coalesce(next != goal_id, false) AS active",
         )
+        # Routes can multiply with every hop, and one question may have most of them.
+        return routes.repartition(partitions, "goal_id", "path")
 
+    spark = questions.sparkSession
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     ends = questions.select(*ENDS).distinct()
     seeds = ends.selectExpr("*", "start_id AS node", "array(start_id) AS path", "start_id != goal_id AS active")
-    return propagate(seeds, adjacency, extend, spread_by=["goal_id", "path"]).where(wanted)
+    return propagate(seeds, adjacency, extend).where(wanted)
 
 
 def _for_each_question(paths: DataFrame, questions: DataFrame) -> DataFrame:

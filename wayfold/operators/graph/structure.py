@@ -28,7 +28,7 @@ def task_levels(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
 def task_components(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
     """The group of tasks that each task is joined to, whatever the direction of the edges."""
     loops = task_list.selectExpr("task_id AS src", "task_id AS dst")
-    components = connected_components(graph.rows.unionByName(loops))
+    components = connected_components(graph.rows.unionByName(loops).distinct())
     return components.selectExpr("node AS task_id", "component AS component_id", "size AS component_size")
 
 
@@ -72,7 +72,7 @@ def downstream_impact(graph: TaskGraph, task_list: DataFrame, jobs: DataFrame) -
     met = materialize(reached.groupBy("task_id").agg(met, F.expr("count_if(hops = 1) AS direct"), F.count("*").alias("size")))
     hub_sets = met.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS task_id")
     beyond = materialize(join_many(reached, hub_sets, ["task_id"]).select("hubs", "node", "jobs").distinct())
-    short_of_hubs = join_skewed(reached, met, ["task_id"], counted_in="size").join(beyond, ["hubs", "node"], "left_anti")
+    short_of_hubs = join_skewed(reached, met, ["task_id"], counted_in="size", stored=True).join(beyond, ["hubs", "node"], "left_anti")
 
     shared = join_skewed(met, beyond.groupBy("hubs").agg(F.count("*").alias("tasks"), F.sum("jobs").alias("jobs")), ["hubs"], "left")
     parts = shared.select("task_id", "direct", "tasks", "jobs").unionByName(
@@ -108,9 +108,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _join_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges between ``nodes``, with the nodes' other columns once for each end."""
+    nodes = materialize(nodes)
     for end in ("src", "dst"):
         names = [end if name == "node" else f"{end}_{name}" for name in nodes.columns]
-        edges = join_skewed(edges, nodes.toDF(*names), [end])
+        edges = join_skewed(edges, nodes.toDF(*names), [end], stored=True)
     return edges
 
 

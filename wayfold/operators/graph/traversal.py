@@ -42,10 +42,10 @@ class TaskGraph:
 
 def check_edges(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
     """Each edge with its number of copies, whether its ends are listed, and whether it is a self-loop."""
-    checked = graph.rows.groupBy("src", "dst").agg(F.count("*").alias("copies"))
+    checked = materialize(graph.rows.groupBy("src", "dst").agg(F.count("*").alias("copies")))
+    listed = materialize(task_list.selectExpr("task_id", "true AS listed").distinct())
     for end in ("src", "dst"):
-        listed = task_list.selectExpr(f"task_id AS {end}", f"true AS {end}_listed").distinct()
-        checked = join_skewed(checked, listed, [end], "left").fillna({f"{end}_listed": False})
+        checked = join_skewed(checked, listed.toDF(end, f"{end}_listed"), [end], "left", stored=True).fillna(False)
     return checked.selectExpr("src", "dst", "copies", "src_listed", "dst_listed", "src = dst AS self_loop")
 
 
@@ -74,5 +74,4 @@ def reach(
     if trace:
         best.append(F.expr("min(struct(hops, path)).path AS path"))
         start = start.selectExpr("*", "array(node) AS path")
-    # One origin reaches no more nodes than there are broadcast edges, so it may stay in one task.
-    return propagate(start, adjacency, merge, spread_by=origin, once_per=origin)
+    return propagate(start, adjacency, merge, once_per=origin)

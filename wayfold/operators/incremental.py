@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.cleaning import LOCATION, TIME, keep_first
 from wayfold.operators.labelling import PoiIndex, label_points, with_position
-from wayfold.operators.profiles import MOMENTS, add_moments, distance_moments, with_measures
+from wayfold.operators.profiles import MOMENTS, distance_moments, merge_moments, with_measures
 from wayfold.sources.results import AppendTable
 
 
@@ -49,8 +49,7 @@ class DailyLoads:
 
         moments = distance_moments(labelled)
         if finished:
-            stored = self.profiles.read().where(F.col("load_date") == finished[-1]).drop("load_date")
-            moments = add_moments(moments, stored, ["poi_id"]).unionByName(stored.join(moments, "poi_id", "left_anti"))
+            moments = merge_moments(moments, self.profiles.read_last().drop("load_date"), ["poi_id"])
         self.profiles.append(moments.withColumn("load_date", F.lit(day)), batch)
 
     def history(self) -> DataFrame:

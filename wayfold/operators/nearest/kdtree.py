@@ -10,7 +10,7 @@ import numpy as np
 
 from wayfold.operators.nearest.search import Search
 
-LEAF_POINTS = 6
+LEAF_POINTS = 4
 
 
 def pair(first: np.ndarray, second: np.ndarray | float) -> np.ndarray:
@@ -55,9 +55,9 @@ class Splits:
 
     @staticmethod
     def _along(points: np.ndarray, axis: np.ndarray) -> np.ndarray:
-        # The next axis settles ties, so points on one line are still shared out evenly.
-        rows = np.arange(len(points))
-        return pair(points[rows, axis], points[rows, axis - 1])
+        # Another axis settles ties, so points on one line are still shared out evenly.
+        rows = np.arange(0, points.size, points.shape[1])
+        return pair(points.take(rows + axis), points.take(rows + (axis == 0)))
 
 
 class Boxes:
@@ -73,22 +73,28 @@ class Boxes:
     def rivals(
         self, points: np.ndarray, home: np.ndarray, found: np.ndarray, search: Search
     ) -> tuple[np.ndarray, np.ndarray]:
-        """(point, leaf) pairs for the leaves that might beat the (distance, rank) found in ``home``."""
+        """(point, leaf) pairs, by point, for other leaves that might beat the (distance, rank) found at ``home``."""
         bound = pair(found.real / search.stretch, found.imag)
-        point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        for low, high, size, rank in self.levels:
-            point, node = np.repeat(point, 2), (2 * node[:, None] + (0, 1)).ravel()
-            at = points[point]
-            below, above = low[node] - at, at - high[node]
+        own = np.arange(len(points))
+        point = node = own[:0]
+        for height, (low, high, size, rank) in zip(reversed(range(len(self.levels))), self.levels):
+            # The children of the rivals so far, and the node that branches off the way home at this level.
+            point = np.concatenate([point, point, own])
+            node = np.concatenate([2 * node, 2 * node + 1, (home >> height) ^ 1])
+            at = points.take(point, axis=0)
+            below, above = low.take(node, axis=0) - at, at - high.take(node, axis=0)
+            nearest = length(np.maximum(np.maximum(below, above), 0)) - search.slack
+            close = np.flatnonzero(nearest <= bound.real[point])
+            point, node = point[close], node[close]
             # A box with enough points holds an answer that is no farther than its farthest corner.
-            worst = pair(length(np.minimum(below, above)), rank[node] if search.count == 1 else np.inf)
+            farthest = length(np.minimum(below.take(close, axis=0), above.take(close, axis=0)))
+            worst = pair(farthest, rank[node] if search.count == 1 else np.inf)
             better = (worst < bound[point]) & (size[node] >= search.count)
             np.minimum.at(bound, point[better], worst[better])
-            best = pair(length(np.maximum(np.maximum(below, above), 0)) - search.slack, rank[node])
-            kept = (best <= bound[point]) & (size[node] > 0)
+            kept = (pair(nearest[close], rank[node]) <= bound[point]) & (size[node] > 0)
             point, node = point[kept], node[kept]
-        elsewhere = node != home[point]
-        return point[elsewhere], node[elsewhere]
+        by_point = np.argsort(point)
+        return point[by_point], node[by_point]
 
 
 class SiteTree:
@@ -126,8 +132,8 @@ class SiteTree:
         return point[real], measured.imag[real].astype(np.int64), found
 
     def _measure(self, points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        members = self.members[leaf]
-        return pair(length(points[:, None] - self.sites[members]), members)
+        members = self.members.take(leaf, axis=0)
+        return pair(length(points[:, None] - self.sites.take(members, axis=0)), members)
 
     def _within(self, point: np.ndarray, measured: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kept = measured - self.search.slack <= found[point]

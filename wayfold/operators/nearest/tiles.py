@@ -23,6 +23,7 @@ from wayfold.operators.skew import join_skewed
 from wayfold.workspace import materialize
 
 POIS_PER_TILE = 50_000
+LEAST_TILES_PER_CORE = 4
 # The tile directory goes to every task and the sample is collected, so both have fixed bounds.
 MAX_TILES = 1 << 17
 SAMPLE_PER_TILE = 32
@@ -90,7 +91,7 @@ class TiledCatalog:
 
 def _fit_tiles(spots: DataFrame, search: Search) -> Splits:
     count = spots.count()
-    tiles = max(count / POIS_PER_TILE, spots.sparkSession.sparkContext.defaultParallelism)
+    tiles = max(count / POIS_PER_TILE, LEAST_TILES_PER_CORE * spots.sparkSession.sparkContext.defaultParallelism)
     depth = math.ceil(math.log2(min(tiles, MAX_TILES)))
     fraction = min(1.0, (SAMPLE_PER_TILE << depth) / max(count, 1))
     sample = spots.select("poi.poi_lat", "poi.poi_lon").sample(fraction, seed=0).toArrow()

@@ -32,20 +32,18 @@ def distance_moments(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def add_moments(added: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The summaries in ``added``, each merged with the ``stored`` one of the same key, if any.
+def merge_moments(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge two tables of summaries, each with at most one row per key.
 
     Deviations are merged around the means (Chan, Golub and LeVeque), which stays accurate where a
     sum of squares would cancel.
     """
-    earlier = stored.selectExpr(*keys, "request_count AS n", "avg_distance AS mean", "squared_deviations AS sq", "radius AS r")
-    both = added.join(earlier, list(keys), "left").fillna(0, ["n", "sq"])
-    return both.selectExpr("*", "coalesce(mean - avg_distance, 0) AS gap", "n / (n + request_count) AS share").selectExpr(
-        *keys,
-        "request_count + n AS request_count",
-        "avg_distance + gap * share AS avg_distance",
-        "squared_deviations + sq + gap * gap * share * request_count AS squared_deviations",
-        "greatest(radius, r) AS radius",
+    between_means = "pow(max(avg_distance) - min(avg_distance), 2) * min(request_count) * max(request_count)"
+    return one.unionByName(other).groupBy(*keys).agg(
+        F.sum("request_count").alias("request_count"),
+        F.expr("sum(avg_distance * request_count) / sum(request_count) AS avg_distance"),
+        F.expr(f"sum(squared_deviations) + {between_means} / sum(request_count) AS squared_deviations"),
+        F.max("radius").alias("radius"),
     )
 
 
@@ -179,7 +177,7 @@ def suspicious_share(requests: DataFrame, pois: DataFrame) -> DataFrame:
     sightings = materialize(
         labelled.groupBy("poi_id", F.expr("row_count > 1 AS repeated"), *repeated_only).agg(F.expr("sum(row_count) AS rows"))
     )
-    suspects = join_skewed(requests, sightings.where("repeated"), SIGHTING, counted_in="rows", match_nulls=True)
+    suspects = join_skewed(requests, sightings.where("repeated"), SIGHTING, counted_in="rows", match_nulls=True, stored=True)
     devices = suspects.groupBy("poi_id").agg(F.count_distinct("device_id").alias("devices"))
     totals = sightings.groupBy("poi_id").agg(
         F.sum("rows").alias("row_count"),

@@ -65,6 +65,6 @@ def circle_overlaps(labelled: DataFrame) -> DataFrame:
     points = labelled.selectExpr("latitude", "longitude", "poi_id AS other_poi_id")
     covered = points_in_circles(points, circles.drop("requests")).where("poi_id != other_poi_id")
     pairs = materialize(covered.groupBy("poi_id", "other_poi_id").agg(F.count("*").alias("covered_requests")))
-    return join_skewed(pairs, circles.selectExpr("poi_id AS other_poi_id", "requests"), ["other_poi_id"]).selectExpr(
+    return join_skewed(pairs, circles.selectExpr("poi_id AS other_poi_id", "requests"), ["other_poi_id"], stored=True).selectExpr(
         *pairs.columns, "covered_requests / requests AS covered_share"
     )

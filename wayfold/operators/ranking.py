@@ -50,10 +50,11 @@ def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> li
     count = values.count()
     if not count:
         return []
-    places = [1 + share * (count - 1) for share in shares]
-    wanted = [edge(place) for place in places for edge in (math.floor, math.ceil)]
-    numbered = with_running_total(values, "_place", [column])
-    at = dict(numbered.where(F.col("_place").isin(wanted)).select("_place", column).collect())
+    places = [share * (count - 1) for share in shares]
+    wanted = {edge(place) for place in places for edge in (math.floor, math.ceil)}
+    runs = with_running_total(values.groupBy(column).agg(F.count("*").alias("_tied")), "_end", [column], weight="_tied")
+    hits = runs.where(" OR ".join(f"{place} BETWEEN _end - _tied AND _end - 1" for place in wanted)).collect()
+    at = {place: value for place in wanted for value, tied, end in hits if end - tied <= place < end}
     return [at[math.floor(place)] + place % 1 * (at[math.ceil(place)] - at[math.floor(place)]) for place in places]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +40,15 @@ class HotKeys:
         salts = F.least(F.ceil(rows / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(spark)))
         hot = counts.where(rows > ROWS_PER_SALT).select(F.xxhash64(*keys), salts.alias("salts"))
         found = dict(hot.orderBy(F.desc("salts")).take(MAX_HOT_KEYS))
-        return cls(keys, spark.createDataFrame(list(found.items()), "_hot bigint, _salts int") if found else None)
+        table = pa.table({"_hot": list(found), "_salts": list(found.values())})
+        return cls(keys, spark.createDataFrame(table) if found else None)
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the hot keys from a sample, which spares a shuffle of all keys."""
         fraction = min(1.0, SAMPLE_HITS / ROWS_PER_SALT)
-        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        return cls.counted(counts, keys, F.col("count") / fraction)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_hits"))
+        return cls.counted(counts, keys, F.col("_hits") / fraction)
 
     def __bool__(self) -> bool:
         return self.salts is not None
@@ -74,14 +76,16 @@ def join_skewed(
     *,
     counted_in: str | None = None,
     match_nulls: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with one row per key.
 
-    The lookup is stored and counted. If it is small it is broadcast; otherwise the hot keys are
-    salted. ``counted_in`` names a lookup column that holds each key's number of rows, and saves the
-    extra scan that looks for hot keys. With ``match_nulls``, a null key equals a null key.
+    The lookup is counted, after being written out unless it is ``stored`` already. If it is small it
+    is broadcast; otherwise the hot keys are salted. ``counted_in`` names a lookup column that holds
+    each key's number of rows, and saves the extra scan that looks for hot keys. With
+    ``match_nulls``, a null key equals a null key.
     """
-    lookup = materialize(lookup)
+    lookup = lookup if stored else materialize(lookup)
     if lookup.count() <= BROADCAST_ROWS:
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
     hot = HotKeys.counted(lookup, keys, F.col(counted_in)) if counted_in else HotKeys.sampled(rows, keys)
@@ -101,6 +105,12 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that come in fewer partitions than there are cores, ahead of costly work on each."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     if not match_nulls:
         return rows.join(lookup, list(keys), how)

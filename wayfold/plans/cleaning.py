@@ -9,7 +9,6 @@ from wayfold.operators import cleaning
 from wayfold.plans.inputs import request_log
 from wayfold.sources.results import write_result
 from wayfold.sources.tables import read_table
-from wayfold.workspace import output_folder
 
 PREVIEW_ROWS = 20
 
@@ -52,10 +51,9 @@ def clean_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_drop_suspicious(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean strictly: quarantine every row whose time and location occur again, and store the rest."""
-    output_dir = output_folder(spark, output_dir)
     flagged = cleaning.flag_suspicious(read_table(spark, data_dir, "requests"))
-    write_result(flagged.where("suspicious").drop("suspicious"), output_dir, "suspicious_requests")
-    return write_result(flagged.where("NOT suspicious").drop("suspicious"), output_dir, "clean_drop_suspicious")
+    sorted_out = flagged.selectExpr("* EXCEPT (suspicious)", "if(suspicious, 'quarantined', 'kept') AS rows")
+    return write_result(sorted_out, output_dir, "clean_drop_suspicious", "rows").where("rows = 'kept'").drop("rows")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,23 +15,17 @@ from wayfold.sources.line_files import restore_files
 from wayfold.sources.results import write_result
 from wayfold.sources.tables import read_table
 from wayfold.sources.task_files import bundle_items, parse_bundles, read_bundle_folders
-from wayfold.workspace import materialize, output_folder
-
-# The tables that parsed bundles are stored in, with the kinds of item that each takes.
-BUNDLE_TABLES = {
-    "bundle_tasks": ["task"],
-    "bundle_edges": ["edge"],
-    "bundle_questions": ["start", "goal"],
-    "rejected_bundle_lines": ["bad"],
-}
+from wayfold.workspace import output_folder
 
 
 def scan_requests_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the archived request files into a typed table, quarantine damaged lines, and report on every line."""
-    accepted, rejected = _load_requests(spark, data_dir, output_folder(spark, output_dir))
-    return accepted.selectExpr("file_name", "'ok' AS status", "* EXCEPT (file_name)").unionByName(
-        rejected.selectExpr("file_name", "reason AS status"), allowMissingColumns=True
-    )
+    """Load the archived request files into a typed table, and quarantine damaged lines.
+
+    The rows lie in the folder ``status=ok``. Every other line lies, with its text, under its reason.
+    """
+    output_dir = output_folder(spark, output_dir)
+    folder = restore_files(read_table(spark, data_dir, "request_lines"), output_dir, "request_files")
+    return write_result(csv_files.scan_requests(spark, folder), output_dir, "file_requests", "status").drop("line_text")
 
 
 def scan_pois_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +38,7 @@ def scan_pois_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def files_to_poi_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the archived request and POI files to the stored popularity report."""
     output_dir = output_folder(spark, output_dir)
-    requests, _ = _load_requests(spark, data_dir, output_dir)
+    requests = scan_requests_csv(spark, data_dir, output_dir).where("status = 'ok'")
     return _score(requests.select("request_id", *SIGHTING), scan_pois_csv(spark, data_dir, output_dir), output_dir)
 
 
@@ -56,12 +50,9 @@ def score_csv_files(spark: SparkSession, requests_path: str, pois_path: str, out
 
 
 def scan_task_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the submitted bundles into tables of tasks, edges and questions, and quarantine bad lines."""
-    output_dir = output_folder(spark, output_dir)
-    items = materialize(bundle_items(parse_bundles(read_table(spark, data_dir, "task_bundles"))))
-    for name, kinds in BUNDLE_TABLES.items():
-        write_result(items.where(F.col("kind").isin(kinds)), output_dir, name)
-    return items
+    """Parse the submitted bundles into tables of tasks, edges, starts and goals, and quarantine bad lines."""
+    items = bundle_items(parse_bundles(read_table(spark, data_dir, "task_bundles")))
+    return write_result(items, output_dir, "bundle_items", "kind")
 
 
 def task_files_to_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,14 +65,6 @@ def order_task_folders(spark: SparkSession, bundles_path: str, output_dir: str |
     return write_result(order_bundles(parse_bundles(read_bundle_folders(spark, bundles_path))), output_dir, "bundle_orders")
 
 
-def _load_requests(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    folder = restore_files(read_table(spark, data_dir, "request_lines"), output_dir, "request_files")
-    lines = materialize(csv_files.scan_requests(spark, folder))
-    accepted = lines.where("status = 'ok'").drop("status", "line_text")
-    rejected = lines.where("status != 'ok'").selectExpr("file_name", "line_text", "status AS reason")
-    return write_result(accepted, output_dir, "file_requests"), write_result(rejected, output_dir, "rejected_request_lines")
-
-
 def _load_pois(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     accepted, rejected = csv_files.scan_pois(spark, path)
     write_result(rejected, output_dir, "rejected_poi_lines")

@@ -20,7 +20,8 @@ from wayfold.workspace import list_folder, make_folder, output_folder, path_exis
 # Every so many upserts the whole table is written again, which bounds the folders a reader merges.
 UPSERTS_PER_REWRITE = 16
 
-_VERSION_FOLDER = re.compile(r"v(\d+)-try(\d+)")
+_WHOLE = "-whole"
+_VERSION_FOLDER = re.compile(rf"v(\d+)-try(\d+)(?:{_WHOLE})?")
 
 Schema = StructType | str | None
 
@@ -30,14 +31,14 @@ class _VersionedFolder:
         self.spark = spark
         self.path = f"{output_folder(spark, output_dir)}/{name}"
         self.schema = schema
+        self._complete: set[str] = set()
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of each completely written version, oldest first."""
-        complete = {}
-        for version, _, folder in self._attempts():
-            if (before is None or version < before) and path_exists(self.spark, f"{folder}/_SUCCESS"):
-                complete[version] = folder
-        return complete
+        attempts = [(version, folder) for version, _, folder in self._attempts() if before is None or version < before]
+        unchecked = {folder for _, folder in attempts} - self._complete
+        self._complete |= {folder for folder in unchecked if path_exists(self.spark, f"{folder}/_SUCCESS")}
+        return {version: folder for version, folder in attempts if folder in self._complete}
 
     def _attempts(self) -> list[tuple[int, int, str]]:
         matches = map(_VERSION_FOLDER.fullmatch, list_folder(self.spark, self.path))
@@ -109,6 +110,10 @@ class AppendTable(_VersionedFolder):
         """All rows, or those of the batches numbered below ``before``."""
         return self._read(list(self.versions(before).values()), self.schema)
 
+    def read_last(self) -> DataFrame:
+        """The rows of the highest batch."""
+        return self._read(list(self.versions().values())[-1:], self.schema)
+
 
 class UpsertTable(_VersionedFolder):
     """A keyed table. A batch writes only the rows it changes, and the newest row of a key counts."""
@@ -119,13 +124,13 @@ class UpsertTable(_VersionedFolder):
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, which must be unique by key, as the given or else the next batch."""
-        earlier = self.versions(before=batch)
         if batch is None:
-            batch = max(earlier, default=-1) + 1
+            batch = max(self.versions(), default=-1) + 1
         rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        if earlier and len(earlier) % UPSERTS_PER_REWRITE == 0:
-            rows = self._newest(self._stored(self._live_folders(batch)).unionByName(rows))
-        self._write(rows, self._new_folder(batch))
+        folder, earlier = self._new_folder(batch), self._live_folders(batch)
+        if len(earlier) >= UPSERTS_PER_REWRITE:
+            rows, folder = self._newest(self._stored(earlier).unionByName(rows)), folder + _WHOLE
+        self._write(rows, folder)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; ``only`` narrows them to the keys that it holds."""
@@ -138,7 +143,7 @@ class UpsertTable(_VersionedFolder):
 
     def _live_folders(self, before: int | None) -> list[str]:
         folders = list(self.versions(before).values())
-        last_rewrite = max(len(folders) - 1, 0) // UPSERTS_PER_REWRITE * UPSERTS_PER_REWRITE
+        last_rewrite = max((at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)), default=0)
         return folders[last_rewrite:]
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:
@@ -149,10 +154,14 @@ class UpsertTable(_VersionedFolder):
         return rows.groupBy(*self.keys).agg(*values)
 
 
-def write_result(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Store rows as the table ``name``, in place of any earlier result, and return them as read back."""
+def write_result(rows: DataFrame, output_dir: str | None, name: str, split_by: str | None = None) -> DataFrame:
+    """Store rows as the table ``name``, in place of any earlier result, and return them as read back.
+
+    With ``split_by``, one pass sorts the rows into a folder for each value of that column.
+    """
     spark = rows.sparkSession
-    return read_folders(spark, [SnapshotTable(spark, output_dir, name).replace(rows)], rows.schema)
+    folder = SnapshotTable(spark, output_dir, name).replace(rows, partitionBy=split_by)
+    return read_folders(spark, [folder], rows.schema).select(*rows.columns)
 
 
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.operators.skew import spread
+
 # File names in a bundle's folder, by the column that takes their text.
 BUNDLE_FILES = {"question_text": "question.txt", "task_ids_text": "task_ids.txt", "relations_text": "relations.txt"}
 # Labels of the lines of a question, by the kind of task that they name.
@@ -30,7 +32,7 @@ def parse_bundles(bundles: DataFrame) -> DataFrame:
     tasks = _named("task", F.coalesce("task_ids_text", F.lit("")))
     edges = F.transform(_lines("relations_text"), _relation)
     question = F.flatten(F.transform(_lines("question_text"), _question_line))
-    return bundles.select("bundle_id", F.concat(tasks, edges, question).alias("items"))
+    return spread(bundles).select("bundle_id", F.concat(tasks, edges, question).alias("items"))
 
 
 def bundle_items(parsed: DataFrame) -> DataFrame:

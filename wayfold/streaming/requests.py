@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.parsing import device_time
 from wayfold.operators.cleaning import SIGHTING
 from wayfold.operators.labelling import PoiIndex, label_points, with_position
-from wayfold.operators.profiles import MOMENTS, add_moments, distance_moments, with_measures
+from wayfold.operators.profiles import MOMENTS, distance_moments, merge_moments, with_measures
 from wayfold.operators.scoring import DensityScale
 from wayfold.sources.results import AppendTable, SnapshotTable, UpsertTable
 from wayfold.streaming.runner import StreamJob, first_arrivals
@@ -63,7 +63,7 @@ def profile_stream(requests: DataFrame, index: PoiIndex, output_dir: str) -> Str
         return scale.transform(with_measures(summaries)).select(*PROFILE_COLUMNS)
 
     def handle(batch: DataFrame, number: int) -> None:
-        _merge_moments(distance_moments(label_points(with_position(batch), index)), moments, number)
+        _add_moments(distance_moments(label_points(with_position(batch), index)), moments, number)
         current = moments.read()
         profiles.replace(scored(current, DensityScale.fit(with_measures(current))))
 
@@ -90,7 +90,7 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
         judged = materialize(batch.withColumn("sent_at", device_time("ts")).selectExpr("*", fault))
         untimely.append(judged.where("fault IS NOT NULL"), number)
         timely = with_position(judged.where("fault IS NULL")).selectExpr("latitude", "longitude", hour)
-        _merge_moments(distance_moments(label_points(timely, index), ["hour_start"]), hours, number)
+        _add_moments(distance_moments(label_points(timely, index), ["hour_start"]), hours, number)
 
     def result() -> DataFrame:
         return hours.read().drop("squared_deviations")
@@ -98,5 +98,6 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
     return StreamJob(first_arrivals(requests, ["request_id", *SIGHTING, "logged_at"]), handle, f"{hours.path}/_checkpoint", result)
 
 
-def _merge_moments(added: DataFrame, table: UpsertTable, number: int) -> None:
-    table.upsert(add_moments(added, table.read(before=number), table.keys), number)
+def _add_moments(added: DataFrame, table: UpsertTable, number: int) -> None:
+    added = materialize(added)
+    table.upsert(merge_moments(added, table.read(before=number, only=added), table.keys), number)

@@ -14,13 +14,15 @@ from wayfold.session import session_settings
 from wayfold.sources.results import SnapshotTable
 from wayfold.sources.tables import TABLE_COLUMNS, read_table, table_path
 
-# A backlog is worked off in at least this many batches, each of at most this many files.
-LEAST_BATCHES = 3
+# A backlog is worked off in about this many batches, or in more if those would have too many files.
+BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
+LEAST_ROWS_PER_FILE = 20_000
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -57,13 +59,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, columns: Sequen
     rows = read_table(spark, data_dir, table, *columns)
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
     split = SnapshotTable(spark, work_dir, f"_split_{table}")
-    if files < LEAST_BATCHES and not split.versions():
-        split.replace(rows.repartition(LEAST_BATCHES * rows.rdd.getNumPartitions() or 1))
+    if files < BACKLOG_BATCHES and not split.versions():
+        per_batch = rows.count() / BACKLOG_BATCHES
+        files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + per_batch // LEAST_ROWS_PER_FILE)
+        split.replace(rows, maxRecordsPerFile=math.ceil(per_batch / files_per_batch))
     if split.versions():
         folder, files = max(split.versions().items())[1], len(split.read().inputFiles())
     schema = ", ".join(f"{name} {TABLE_COLUMNS[table][name]}" for name in columns)
-    per_batch = min(max(math.floor(files / LEAST_BATCHES), 1), MOST_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    batch_files = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:

@@ -53,11 +53,12 @@ def status_stream(runs: DataFrame, graph: TaskGraph, task_list: DataFrame, outpu
             F.expr("bool_or(run_state = 'completed') AS completed"),
             F.expr("max(struct(event_at, run_event_id, run_state = 'started' AS started)) AS event"),
         )
-        stored = table.read(before=number + 1)
-        news = materialize(events.join(stored.where("status != 'done'"), "task_id", "left_semi"))
-        released = graph.forward.follow(news.where("completed").selectExpr("task_id AS node"))
-        changes = news.join(released.groupBy(F.col("next").alias("task_id")).count(), "task_id", "full")
-        changed = stored.join(changes, "task_id").selectExpr(
+        events = materialize(events)
+        completed = events.where("completed")
+        newly_done = table.read(before=number + 1, only=completed).where("status != 'done'").selectExpr("task_id AS node")
+        released = graph.forward.follow(newly_done).groupBy(F.col("next").alias("task_id")).count()
+        changes = materialize(events.join(released, "task_id", "full"))
+        changed = table.read(before=number + 1, only=changes).join(changes, "task_id").selectExpr(
             "task_id",
             "status = 'done' OR completed AS done",
             "open_prerequisites - coalesce(count, 0) AS open_prerequisites",
