@@ -28,6 +28,7 @@ REQUEST_LINES = [
     '12,a,1,6" Lane,1,2',
     ",,,,,",
     "junk " * 5000,
+    "," * 30_000,
 ]
 POI_LINES = [
     "POIID , Latitude,  Longitude",

@@ -5,7 +5,7 @@ Each line is split on its own, so an unclosed quote or any other damage never re
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from wayfold.sources.line_files import read_lines
 from wayfold.sources.tables import InputError
 from wayfold.workspace import materialize
 
-REQUEST_FIELDS = "request_id string, ts string, device_id string, city string, lat string, lon string"
-POI_FIELDS = "poi_id string, poi_lat string, poi_lon string"
+REQUEST_FIELDS = ("request_id string", "ts string", "device_id string", "city string", "lat string", "lon string")
+POI_FIELDS = ("poi_id string", "poi_lat string", "poi_lon string")
 # Header names of the columns that the analysis needs from a request log of any layout.
 REQUEST_HEADERS = {"ts": "TimeSt", "lat": "Latitude", "lon": "Longitude"}
 
@@ -33,23 +33,23 @@ def scan_requests(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = with_costly_columns(read_lines(spark, path), fields=_split(REQUEST_FIELDS))
     status = (
-        F.when(F.col("fields.misshapen").isNotNull(), "bad_shape")
+        F.when(F.col("fields").isNull(), "bad_shape")
         .when(whole_number("fields.request_id").isNull(), "bad_id")
         .otherwise("ok")
     )
     judged = lines.withColumn("status", status).selectExpr(
         "file_name", "status", "if(status = 'ok', fields, NULL) AS fields", "if(status = 'ok', NULL, line_text) AS line_text"
     )
-    typed = judged.select("file_name", "status", "fields.*", "line_text").drop("misshapen")
+    typed = judged.select("file_name", "status", "fields.*", "line_text")
     return typed.withColumns({name: whole_number(name) for name in ("request_id", "device_id")})
 
 
 def scan_pois(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The POIs of a hand-kept file, numbered in file order, and the rejected lines with their ``reason``."""
     lines = with_costly_columns(read_lines(spark, path), fields=_split(POI_FIELDS, padded=True))
-    lines = materialize(lines.select("line_text", F.struct("file_name", "place").alias("place"), "fields.*"))
-    fault = F.expr("CASE WHEN misshapen IS NOT NULL THEN 'bad_shape' WHEN poi_id IS NULL THEN 'no_id' END")
-    lines = lines.withColumn("poi_id", F.expr("nullif(trim(poi_id), '')")).withColumn("fault", fault)
+    lines = lines.select("line_text", F.struct("file_name", "place").alias("place"), "fields", "fields.*")
+    fault = F.expr("CASE WHEN fields IS NULL THEN 'bad_shape' WHEN poi_id IS NULL THEN 'no_id' END")
+    lines = materialize(lines.withColumn("poi_id", F.expr("nullif(trim(poi_id), '')")).withColumn("fault", fault))
     firsts = lines.where("fault IS NULL").groupBy("poi_id").agg(F.min("place").alias("first_place"))
     judged = join_skewed(lines, firsts, ["poi_id"], "left")
     judged = judged.withColumn("reason", F.expr("coalesce(fault, if(place > first_place, 'repeated_id', NULL))"))
@@ -75,12 +75,14 @@ def read_requests_by_header(spark: SparkSession, path: str, headers: Mapping[str
     return rows.withColumnsRenamed({header: column for column, header in headers.items()})
 
 
-def _split(fields: str, padded: bool = False) -> Column:
-    """A line's fields, and ``misshapen``, which is null only if the line has the declared number."""
-    options = {
-        "escape": '"',
-        "columnNameOfCorruptRecord": "misshapen",
-        "ignoreLeadingWhiteSpace": str(padded),
-        "ignoreTrailingWhiteSpace": str(padded),
-    }
-    return F.from_csv("line_text", f"{fields}, misshapen string", options)
+def _split(schema: Sequence[str], padded: bool = False) -> Column:
+    """A line's fields, or null unless it has the declared number of them."""
+    line = F.col("line_text")
+    quoted = (" *+" if padded else "") + '"(?:[^"]++|"")*+'
+    field = f"(?:{quoted})?+[^,]*+"
+    all_but_last = rf"\A(?:{field},){{{len(schema) - 1}}}"
+    # Spark would keep a quote as text if the line ends right after it opens, so open quotes are closed first.
+    left_open = line.contains('"') & line.rlike(rf"{all_but_last}{quoted}\z")
+    closed = F.when(left_open, F.concat(line, F.lit('"'))).otherwise(line)
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": str(padded), "ignoreTrailingWhiteSpace": str(padded)}
+    return F.when(line.rlike(rf"{all_but_last}{field}\z"), F.from_csv(closed, ", ".join(schema), options))
