@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import sql_rows
-from wayfold.models.hypotheses import HYPOTHESES, Hypothesis, weigh_hypotheses
+from wayfold.models.hypotheses import HYPOTHESES, LEAST_REQUESTS, Hypothesis, weigh_hypotheses
 from wayfold.models.outliers import PositionModel
 from wayfold.models.sites import propose_sites
 from wayfold.operators.labelling import index_pois, label_points, parse_pois
@@ -83,7 +83,8 @@ def test_verdicts_follow_planted_effects(spark):
 
 def test_hypothesis_report_is_written_up(spark, sample_dir, tmp_path):
     findings = {row.hypothesis: row for row in models.poi_hypothesis_report(spark, sample_dir, str(tmp_path)).collect()}
-    figures = f"SELECT count(*), corr(log10(request_count), log10(density)) FROM ({scores_sql.USABLE_PROFILES})"
+    figures = f"""SELECT count(*), corr(log10(request_count), log10(density))
+                  FROM ({scores_sql.USABLE_PROFILES}) WHERE request_count >= {LEAST_REQUESTS}"""
     demand = findings["demand_makes_density"]
     assert (demand.poi_count, demand.correlation) == pytest.approx(sql_rows(sample_dir, figures)[0])
     text = "".join(part.read_text() for part in tmp_path.glob("hypothesis_report/*/part-*.txt"))

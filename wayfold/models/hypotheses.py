@@ -15,15 +15,17 @@ from wayfold.operators.ranking import first_rows
 
 SIGNIFICANCE = 0.05
 LEAST_POIS = 5
+LEAST_REQUESTS = 10
 
 ASSUMPTIONS = (
-    "Every cleaned request belongs to its nearest POI. POIs without requests or with a radius of 0 have no density "
-    "and are left out. POIs count as independent observations, and a correlation shows no cause."
+    f"Every cleaned request belongs to its nearest POI. POIs with fewer than {LEAST_REQUESTS} requests or without a "
+    "density are left out. POIs count as independent observations, and a correlation shows no cause."
 )
 FINDING_SCHEMA = (
     "hypothesis string, claim string, assumptions string, testing_steps string, "
     "poi_count bigint, correlation double, p_value double, verdict string, conclusion string"
 )
+PARAGRAPH = "Hypothesis: %s\nAssumptions: %s\nTesting steps: %s\nConclusion: %s\n"
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,11 @@ HYPOTHESES = (
     ),
     Hypothesis(
         "regulars_add_traffic",
-        "Busy POIs get more requests from each device.",
-        "log_requests_per_device",
+        "Busy POIs owe their traffic to a few devices that keep coming back.",
+        "same_device_chance",
         "log_requests",
         1,
-        "Requests without a device id are spread like the others.",
+        "The chance that two requests come from one device measures loyalty, whatever a POI's size.",
     ),
     Hypothesis(
         "leisure_adds_traffic",
@@ -83,18 +85,28 @@ HYPOTHESES = (
 
 
 def poi_features(labelled: DataFrame, pois: DataFrame) -> DataFrame:
-    """Per POI with a density, the measures that the hypotheses speak of. Skewed ones are base-10 logarithms."""
-    traffic = labelled.where("poi_id IS NOT NULL").groupBy("poi_id").agg(
-        F.log10(F.count("*")).alias("log_requests"),
-        F.log10(circle_density(F.count("*"), F.max("distance"))).alias("log_density"),
-        F.expr("log10(max(distance)) - avg(log10(distance)) AS log_stretch"),
-        F.expr("log10(try_divide(count(device_id), count(DISTINCT device_id))) AS log_requests_per_device"),
-        F.expr("avg(if(weekday(logged_at) >= 5, 1, 0)) AS weekend_share"),
+    """Per POI with enough requests, the measures that the hypotheses speak of; skewed ones as logarithms."""
+    per_device = labelled.where("poi_id IS NOT NULL").groupBy("poi_id", "device_id").agg(
+        F.count("*").alias("requests"),
+        F.count("device_id").cast("double").alias("known"),
+        F.max("distance").alias("radius"),
+        F.sum(F.log10("distance")).alias("log_distances"),
+        F.expr("count_if(distance > 0) AS away"),
+        F.expr("count_if(weekday(logged_at) >= 5) AS at_weekends"),
+    )
+    traffic = per_device.groupBy("poi_id").agg(
+        F.sum("requests").alias("request_count"),
+        F.log10(F.sum("requests")).alias("log_requests"),
+        F.log10(circle_density(F.sum("requests"), F.max("radius"))).alias("log_density"),
+        F.expr("log10(max(radius)) - try_divide(sum(log_distances), sum(away)) AS log_stretch"),
+        F.expr("try_divide(sum(known * (known - 1)), sum(known) * (sum(known) - 1)) AS same_device_chance"),
+        F.expr("sum(at_weekends) / sum(requests) AS weekend_share"),
     )
     places = first_rows(placed_pois(pois), ["poi_lat", "poi_lon"], ["poi_order", "poi_id"])
     neighbours = label_with_runner_up(places.selectExpr("poi_lat AS latitude", "poi_lon AS longitude"), places)
     isolation = neighbours.selectExpr("poi_id", "log10(next_distance) AS log_isolation")
-    return traffic.where("log_density IS NOT NULL").join(isolation, "poi_id", "left")
+    measurable = traffic.where(f"request_count >= {LEAST_REQUESTS} AND log_density IS NOT NULL")
+    return measurable.join(isolation, "poi_id", "left")
 
 
 def weigh_hypotheses(features: DataFrame, hypotheses: Sequence[Hypothesis] = HYPOTHESES) -> DataFrame:
@@ -105,9 +117,9 @@ def weigh_hypotheses(features: DataFrame, hypotheses: Sequence[Hypothesis] = HYP
 
 
 def write_up(findings: DataFrame) -> DataFrame:
-    """Each finding as a paragraph of plain text."""
-    layout = "Hypothesis: %s\nAssumptions: %s\nTesting steps: %s\nConclusion: %s\n"
-    return findings.select(F.format_string(layout, "claim", "assumptions", "testing_steps", "conclusion").alias("value"))
+    """The findings as one plain text, with a paragraph for each."""
+    paragraph = F.format_string(PARAGRAPH, "claim", "assumptions", "testing_steps", "conclusion")
+    return findings.select(F.array_join(F.sort_array(F.collect_list(paragraph)), "\n").alias("value"))
 
 
 def _correlation(hypothesis: Hypothesis) -> str:

@@ -34,6 +34,11 @@ class TaskGraph:
         """Leads from a task to its direct prerequisites."""
         return adjacency_of(self.rows.selectExpr("dst AS src", "src AS dst"))
 
+    def prepared_for_planning(self) -> TaskGraph:
+        """This graph with ``backward`` built now, for use across many batches."""
+        _ = self.backward
+        return self
+
     def tasks(self, task_list: DataFrame) -> DataFrame:
         """The distinct ``task_id`` values that are listed or lie on an edge."""
         ends = self.rows.selectExpr("explode(array(src, dst)) AS task_id")

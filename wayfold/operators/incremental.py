@@ -8,23 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.cleaning import LOCATION, TIME, keep_first
-from wayfold.operators.labelling import PoiIndex, label_points, with_position
+from wayfold.operators.labelling import POI_DETAILS, PoiIndex, label_points, with_position
 from wayfold.operators.profiles import MOMENTS, distance_moments, merge_moments, with_measures
 from wayfold.sources.results import AppendTable
 
+PROFILE_SCHEMA = f"load_date date, poi_id string, {MOMENTS}, stddev_distance double, density double"
+
 
 class DailyLoads:
     """Three tables whose batches are numbered by date: taken locations, kept requests and profiles.
 
-    A load sees only its own day and the batches before it, so it can be repeated at any time. Its
-    profiles are written last, and mark it as finished.
+    A load sees only its own day and the batches before it, so it can be repeated at any time. It
+    upserts the profiles by merging the day's summaries into the last stored ones. They are written
+    last, and mark the load as finished.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, index: PoiIndex):
         self.index = index
         self.locations = AppendTable(spark, output_dir, "taken_locations")
         self.requests = AppendTable(spark, output_dir, "loaded_requests")
-        self.profiles = AppendTable(spark, output_dir, "loaded_profiles", f"poi_id string, {MOMENTS}, load_date date")
+        self.profiles = AppendTable(spark, output_dir, "loaded_profiles", PROFILE_SCHEMA)
 
     def finished_days(self) -> list[date]:
         """The days whose load is complete, in order."""
@@ -45,16 +48,16 @@ class DailyLoads:
         survivors = keep_first(self.locations.append(winners, batch), TIME)
         if finished:
             survivors = _without(survivors, self.requests.read(before=batch), TIME)
-        labelled = self.requests.append(label_points(with_position(survivors), self.index), batch)
+        labelled = self.requests.append(label_points(with_position(survivors), self.index).drop(*POI_DETAILS), batch)
 
         moments = distance_moments(labelled)
         if finished:
-            moments = merge_moments(moments, self.profiles.read_last().drop("load_date"), ["poi_id"])
-        self.profiles.append(moments.withColumn("load_date", F.lit(day)), batch)
+            moments = merge_moments(moments, self.profiles.read_last().select(*moments.columns), ["poi_id"])
+        self.profiles.append(with_measures(moments).withColumn("load_date", F.lit(day)), batch)
 
     def history(self) -> DataFrame:
         """Each POI's profile as it stood after every finished load."""
-        return with_measures(self.profiles.read()).select(
+        return self.profiles.read().select(
             "load_date", "poi_id", "request_count", "avg_distance", "stddev_distance", "radius", "density"
         )
 

@@ -18,6 +18,8 @@ SHORT_LIST_POIS = 512
 # Distances on the globe that differ by no more than this count as tied.
 TIE_KM = 1e-6
 LAST_ORDER = 2**63 - 1
+# Columns of a label that only repeat the POI list, and need not be stored with a request.
+POI_DETAILS = ("poi_order", "poi_lat", "poi_lon")
 
 PoiIndex = ShortList | TiledCatalog
 

@@ -46,12 +46,16 @@ def requests_within_radius(points: DataFrame, pois: DataFrame, radius: float) ->
     placed = placed_pois(pois)
     circles = placed.select(*SPOT).distinct().withColumn("radius", F.lit(float(radius)))
     points = materialize(points.select("latitude", "longitude", "device_id").dropna(subset=["latitude", "longitude"]))
-    per_device = points_in_circles(points, circles).groupBy(*SPOT, "device_id").agg(
-        F.count("*").alias("requests"), F.sum("distance").alias("total")
+    # Devices are ticked off in 64-bit words, so a crowded spot holds one group per word, not per device.
+    near = points_in_circles(points.sortWithinPartitions("device_id"), circles)
+    per_word = near.groupBy(*SPOT, F.expr("shiftright(device_id, 6)")).agg(
+        F.count("*").alias("requests"),
+        F.sum("distance").alias("total"),
+        F.expr("bit_or(shiftleft(1L, int(device_id & 63))) AS devices"),
     )
-    per_spot = per_device.groupBy(*SPOT).agg(
+    per_spot = per_word.groupBy(*SPOT).agg(
         F.sum("requests").alias("request_count"),
-        F.count("device_id").alias("device_count"),
+        F.sum(F.bit_count("devices")).alias("device_count"),
         F.expr("sum(total) / sum(requests) AS avg_distance"),
     )
     counted = join_skewed(placed, per_spot, SPOT, "left").fillna(0, ["request_count", "device_count"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayfold.operators import scoring
 from wayfold.operators.cleaning import clean_requests
 from wayfold.operators.graph.routes import all_paths
-from wayfold.operators.labelling import label_requests
+from wayfold.operators.labelling import POI_DETAILS, label_requests
 from wayfold.operators.profiles import profile_pois
 from wayfold.plans.inputs import poi_list, task_graph, task_jobs
 from wayfold.sources.results import write_result, write_text_report
@@ -34,7 +34,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
         return stored
 
     cleaned = store("clean_chained", clean_requests(requests))
-    labelled = store("nearest_poi", label_requests(cleaned, pois))
+    labelled = store("nearest_poi", label_requests(cleaned, pois).drop(*POI_DETAILS))
     profiles = store("poi_profile", profile_pois(labelled, pois))
     store("poi_scores", scoring.for_display(scoring.score_profiles(profiles)))
     store("density_report", scoring.density_findings(profiles), write_text_report)

@@ -20,7 +20,7 @@ def poi_hypothesis_report(spark: SparkSession, data_dir: str, output_dir: str |
     pois = poi_list(spark, data_dir)
     labelled = label_requests(clean_requests(request_log(spark, data_dir, "device_id", "logged_at")), pois)
     findings = hypotheses.weigh_hypotheses(hypotheses.poi_features(labelled, pois))
-    findings = write_result(findings.repartition(1), output_dir, "hypothesis_findings")
+    findings = write_result(findings, output_dir, "hypothesis_findings")
     SnapshotTable(spark, output_dir, "hypothesis_report").replace(hypotheses.write_up(findings), "text")
     return findings
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.operators import enclosing, grids, profiles, proximity
 from wayfold.operators.cleaning import clean_requests
 from wayfold.operators.incremental import DailyLoads
-from wayfold.operators.labelling import index_pois, label_requests, with_position
+from wayfold.operators.labelling import POI_DETAILS, index_pois, label_requests, with_position
 from wayfold.plans.inputs import labelled_log, poi_list, poi_profiles, request_log
 from wayfold.sources.results import write_result
 from wayfold.sources.tables import read_table
@@ -18,7 +18,8 @@ from wayfold.workspace import output_folder, read_folders, write_scratch
 def nearest_poi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned log with each request's nearest POI and the distance to it, and return the labels."""
     labelled = label_requests(clean_requests(read_table(spark, data_dir, "requests")), poi_list(spark, data_dir))
-    return write_result(labelled, output_dir, "nearest_poi").select("request_id", "poi_id", "distance")
+    stored = write_result(labelled.drop(*POI_DETAILS), output_dir, "nearest_poi")
+    return stored.select("request_id", "poi_id", "distance")
 
 
 def poi_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

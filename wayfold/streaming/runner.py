@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfold.session import session_settings
 from wayfold.sources.results import SnapshotTable
 from wayfold.sources.tables import TABLE_COLUMNS, read_table, table_path
+from wayfold.workspace import scratch_scope
 
 # A backlog is worked off in about this many batches, or in more if those would have too many files.
 BACKLOG_BATCHES = 3
@@ -40,15 +41,18 @@ class StreamJob:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(**trigger) if trigger else writer
-        unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        with session_settings(spark, unset):
-            return writer.foreachBatch(self.handle).start()
+        with session_settings(spark, _state_settings(spark)):
+            return writer.foreachBatch(self._run_batch).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.handle(batch, number)
+
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], work_dir: str) -> DataFrame:
     """Read an input table as a stream with its declared schema, a few files at a time.
@@ -80,3 +84,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *values: str) -> Data
         F.expr("min(_batch_time) = max(_batch_time) AS _new"), *[F.min(name).alias(name) for name in values]
     )
     return seen.where("_new").drop("_new")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for stream state that the session has left open."""
+    wanted = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition is a state store of its own, and Spark's default number is too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}

@@ -23,6 +23,7 @@ def plan_stream(jobs: DataFrame, graph: TaskGraph, output_dir: str) -> StreamJob
     """Upsert into ``job_plans`` the plan of each job that a batch touches, made from all its starts so far."""
     starts = AppendTable(jobs.sparkSession, output_dir, "job_starts")
     plans = UpsertTable(jobs.sparkSession, output_dir, "job_plans", PLAN_SCHEMA, JOB)
+    graph = graph.prepared_for_planning()
 
     def handle(batch: DataFrame, number: int) -> None:
         touched = starts.append(batch.distinct(), number).select(*JOB).distinct()
@@ -39,6 +40,7 @@ def status_stream(runs: DataFrame, graph: TaskGraph, task_list: DataFrame, outpu
     for, and the direct dependents of those that it completes for the first time.
     """
     table = UpsertTable(runs.sparkSession, output_dir, "task_status", STATUS_SCHEMA, ["task_id"])
+    dependents = graph.forward
 
     def store(states: DataFrame, version: int) -> None:
         table.upsert(states.selectExpr("task_id", STATUS, "open_prerequisites", "last_event"), version)
@@ -56,7 +58,7 @@ def status_stream(runs: DataFrame, graph: TaskGraph, task_list: DataFrame, outpu
         events = materialize(events)
         completed = events.where("completed")
         newly_done = table.read(before=number + 1, only=completed).where("status != 'done'").selectExpr("task_id AS node")
-        released = graph.forward.follow(newly_done).groupBy(F.col("next").alias("task_id")).count()
+        released = dependents.follow(newly_done).groupBy(F.col("next").alias("task_id")).count()
         changes = materialize(events.join(released, "task_id", "full"))
         changed = table.read(before=number + 1, only=changes).join(changes, "task_id").selectExpr(
             "task_id",
