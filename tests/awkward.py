@@ -6,7 +6,8 @@ import random
 from datetime import datetime, timedelta
 
 START = datetime(2024, 3, 9, 22)
-UNREADABLE = [None, "", " ", "NaN", "-Infinity", "N/A", "4,5", "4.5°N", "−4.5", "4.5f", "0x1p2", "4.5\n", "\t4.5", "1e39"]
+NO_NUMBERS = [None, "", " ", "NaN", "-Infinity", "N/A"]
+UNREADABLE = [*NO_NUMBERS, "4,5", "4.5°N", "−4.5", "4.5f", "0x1p2", "4.5\n", "\t4.5", "1e39"]
 FAR_OFF = [("999.0", "999.0"), ("1e30", "2"), ("-3e38", "3e38"), ("-89.9", "-179.99"), ("0", "-0.0"), ("90", "180")]
 ODD_TIMES = [None, "", "2024-02-30 10:00:00.000", "2024-03-10T02:30:00.000Z", "1970-01-01 00:00:00.000"]
 
@@ -32,7 +33,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 def _position(chance: random.Random) -> tuple[str | None, str | None]:
     kind = chance.random()
     if kind < 0.3:
-        return chance.choice(["{}", " {} ", "{:+}", "{:e}"]).format(chance.randrange(9) / 4), str(chance.randrange(9) / 4)
+        spelling = chance.choice(["{}", " {} ", "{:+}", "{:e}"])
+        return spelling.format(chance.randrange(9) / 4), str(chance.randrange(9) / 4)
     if kind < 0.6:
         return f"{chance.gauss(5, 0.0006):.6f}", f"{chance.gauss(-5, 0.0006):.6f}"
     if kind < 0.7:
@@ -76,15 +78,16 @@ def _changes(chance: random.Random, known: list[str]) -> list[tuple]:
     ids = [None, "new", "New", "Ñew", "new2", "new3", *chance.sample(known, 40)]
     kinds = ["add", "add", "move", "move", "remove", "Remove", None]
     rows = [
-        (change_id, chance.choice(ids), chance.choice(kinds), *_position(chance), START + timedelta(minutes=change_id % 3))
-        for change_id in chance.sample(range(1000), 120)
+        (number, chance.choice(ids), chance.choice(kinds), *_position(chance), START + timedelta(minutes=number % 3))
+        for number in chance.sample(range(1000), 120)
     ]
     rivals = [(1000 + number, name, "add", "-6", "-6", START) for number, name in enumerate(["tie_b", "tie_A"])]
     return rows + rows[:10] + rivals
 
 
 def _edges(chance: random.Random) -> list[tuple]:
-    edges = [(None, 1), (2, None), (None, None), (-5, 0), (80, 80), (81, 82), (82, 81), (82, 83), (83, 84), (84, 85), (85, 84)]
+    loops = [(80, 80), (81, 82), (82, 81), (82, 83), (83, 84), (84, 85), (85, 84)]
+    edges = [(None, 1), (2, None), (None, None), (-5, 0), *loops]
     for first in (1, 21, 2**40):
         workflow = chance.sample(range(first, first + 14), 14)
         edges += [(workflow[at], chance.choice(workflow[at + 2 : at + 7])) for at in chance.choices(range(12), k=26)]

@@ -39,9 +39,10 @@ def test_relabelling_equals_labelling_afresh_and_can_be_repeated(spark, awkward_
 
 def test_dense_clumps_near_the_link_distance(spark):
     chance = np.random.default_rng(0)
-    centres = np.array([(row, col) for row in range(7) for col in range(7)]) @ np.array([[1.75, 1.75], [-1.75, 1.75]]) * 1e-4
+    centres = np.array([(row - col, row + col) for row in range(7) for col in range(7)]) * 1.75e-4
     turns = chance.uniform(0, 2 * np.pi, size=(len(centres), 25))
-    clumps = np.stack([np.cos(turns), np.sin(turns)], axis=-1) * chance.uniform(2.2e-5, 2.55e-5, size=(len(centres), 1, 1))
+    radii = chance.uniform(2.2e-5, 2.55e-5, size=(len(centres), 1, 1))
+    clumps = np.stack([np.cos(turns), np.sin(turns)], axis=-1) * radii
     spots = (centres[:, None] + clumps).reshape(-1, 2)
     linked = np.sqrt(((spots[:, None] - spots) ** 2).sum(axis=2)) <= 0.0002
     group = np.arange(len(spots))

@@ -30,12 +30,14 @@ def test_distance_quantiles(spark, larger_sample_dir):
 
 def test_quantiles_of_more_requests_than_a_sketch_holds(spark):
     count = 300_007
-    labelled = spark.range(count, numPartitions=7).selectExpr("'P' AS poi_id", f"double(id * 7919 % {count}) AS distance")
+    shuffled = f"double(id * 7919 % {count}) AS distance"
+    labelled = spark.range(count, numPartitions=7).selectExpr("'P' AS poi_id", shuffled)
     assert_quantiles(distance_quantiles(labelled).first(), range(count))
 
 
 def test_reach(spark, larger_sample_dir):
-    exact = f"""SELECT poi_id, coalesce(log_date::VARCHAR, 'all'), count(*), count(DISTINCT device_id), count(DISTINCT [lat, lon])
+    exact = f"""SELECT poi_id, coalesce(log_date::VARCHAR, 'all'),
+                       count(*), count(DISTINCT device_id), count(DISTINCT [lat, lon])
                 FROM ({inputs_sql.labelled(inputs_sql.DATED_REQUESTS)}) WHERE poi_id IS NOT NULL
                 GROUP BY GROUPING SETS ((poi_id, log_date), (poi_id))"""
     found = sorted(estimates.approx_poi_reach(spark, larger_sample_dir).collect())
@@ -49,7 +51,8 @@ def test_hot_locations(spark, larger_sample_dir):
     counted = "SELECT lat, lon, count(*) FROM requests WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL"
     counts = sql_rows(larger_sample_dir, counted)
     total = sum(count for *_, count in counts)
-    assert_rows(estimates.approx_hot_locations(spark, larger_sample_dir), [row for row in counts if row[2] >= 0.0015 * total])
+    hot = [row for row in counts if row[2] >= 0.0015 * total]
+    assert_rows(estimates.approx_hot_locations(spark, larger_sample_dir), hot)
 
 
 def test_sample_is_full_fair_and_repeatable(spark, larger_sample_dir):

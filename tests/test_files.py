@@ -47,7 +47,7 @@ POI_LINES = [
 BUNDLES = [
     (1, "starting task: A\ngoal task: F", "A,B,C,D,E,F", "A->C\nB->C\nC->E\nE->F"),
     (2, " Goal Task :F \r\n\r\nSTARTING TASK: A, C,", "A, B\r\nC,,", "A -> C\r\nB->C\r\nC->E\r\nE->F\r\nE->F"),
-    (3, "goal task: a\npriority: 3\ngoal task", None, "A->a\n10->a\n9->a\nÉ->a\nx->\n->y\np->q->r\nno arrow\nb-->a\n->"),
+    (3, "goal task: a\nowner: x\ngoal task", None, "A->a\n10->a\n9->a\nÉ->a\nx->\n->y\np->q->r\nno arrow\nb-->a\n->"),
     (4, "goal task: A,B", "A", "A->B"),
     (5, None, None, None),
     (6, "goal task: C", "", "A->B\nB->A\nB->C"),
@@ -64,8 +64,10 @@ def damaged_dir(tmp_path_factory):
     request_lines = [
         (name, number, line) for name, lines in names.items() for number, line in enumerate([REQUEST_HEADER, *lines], 1)
     ]
-    request_lines += [("blank_header.csv", 1, ""), ("blank_header.csv", 2, WHOLE_LINE), ("_no_header.csv", 5, WHOLE_LINE)]
-    tables = {"request_lines": request_lines[::-1], "poi_lines": [*enumerate(POI_LINES, 1)][::-1], "task_bundles": BUNDLES}
+    request_lines += [("blank_header.csv", 1, ""), ("blank_header.csv", 2, WHOLE_LINE)]
+    request_lines += [("_no_header.csv", 5, WHOLE_LINE)]
+    poi_lines = list(enumerate(POI_LINES, 1))
+    tables = {"request_lines": request_lines[::-1], "poi_lines": poi_lines[::-1], "task_bundles": BUNDLES}
     return write_tables(tmp_path_factory.mktemp("damaged"), tables)
 
 
@@ -135,7 +137,8 @@ def expected_order(items):
 
 
 def expected_orders(data_dir):
-    return [(bundle, *expected_order(expected_items(*texts))) for bundle, *texts in sql_rows(data_dir, "FROM task_bundles")]
+    bundles = sql_rows(data_dir, "FROM task_bundles")
+    return [(bundle, *expected_order(expected_items(*texts))) for bundle, *texts in bundles]
 
 
 def test_request_files(spark, data_dir):
@@ -155,8 +158,10 @@ def test_long_files_are_restored_in_parts(spark, damaged_dir, as_if_huge):
 def test_rejected_lines_are_kept_with_their_reason(spark, damaged_dir, tmp_path):
     files.files_to_poi_scores(spark, damaged_dir, str(tmp_path))
     requests = read_result(spark, str(tmp_path), "file_requests").where("status != 'ok'")
-    assert {("9;a;1;b;1;2", "bad_shape"), (",,,,,", "bad_id")} <= set(map(tuple, requests.select("line_text", "status").collect()))
-    reasons = {"P4,1": "bad_shape", "P4,1,2,3": "bad_shape", " ,1,2": "no_id", '" ",1,2': "no_id", "P2,7,7": "repeated_id"}
+    quarantined = dict(requests.select("line_text", "status").collect())
+    assert (quarantined["9;a;1;b;1;2"], quarantined[",,,,,"]) == ("bad_shape", "bad_id")
+    reasons = {"P4,1": "bad_shape", "P4,1,2,3": "bad_shape", "P2,7,7": "repeated_id"}
+    reasons |= {" ,1,2": "no_id", '" ",1,2': "no_id"}
     assert_rows(read_result(spark, str(tmp_path), "rejected_poi_lines"), reasons.items())
 
 
@@ -176,14 +181,16 @@ def test_a_log_of_any_layout_is_read_by_its_headers(spark, tmp_path):
     log.write_text("﻿Longitude,Country, TimeSt,Latitude\r\n4,CA,t1,3\r\n4,CA,t2,3\r\n21,CA,t3,0\r\n", newline="")
     pois.write_text("POIID, Latitude,Longitude\r\nP2, 0, 0\r\nP10,0,0\r\n\r\nP3,0, 20", newline="")
     scores = files.score_csv_files(spark, str(log), str(pois), str(tmp_path / "out"))
-    assert_rows(scores.select("poi_id", "request_count", "radius", "density_scaled"), [("P2", 1, 5.0, -10.0), ("P3", 1, 1.0, 10.0)])
+    scores = scores.select("poi_id", "request_count", "radius", "density_scaled")
+    assert_rows(scores, [("P2", 1, 5.0, -10.0), ("P3", 1, 1.0, 10.0)])
     with pytest.raises(InputError, match="lacks the column.*TimeSt"):
         files.score_csv_files(spark, str(pois), str(pois))
 
 
 def test_task_files(spark, data_dir):
     bundles = sql_rows(data_dir, "FROM task_bundles")
-    assert_rows(files.scan_task_files(spark, data_dir), [(bundle, *item) for bundle, *texts in bundles for item in expected_items(*texts)])
+    expected = [(bundle, *item) for bundle, *texts in bundles for item in expected_items(*texts)]
+    assert_rows(files.scan_task_files(spark, data_dir), expected)
 
 
 def test_bundle_orders(spark, data_dir):

@@ -67,10 +67,12 @@ def test_a_circle_without_area_has_no_density(spark):
 
 
 def test_binary_exponent_beside_powers_of_two(spark):
-    values = [near for power in (2.0**-29, 1.0, 8.0, 2.0**51) for near in (math.nextafter(power, 0), power, power * 1.9)]
+    powers = (2.0**-29, 1.0, 8.0, 2.0**51)
+    values = [near for power in powers for near in (math.nextafter(power, 0), power, power * 1.9)]
     assert evaluate(spark, binary_exponent, values) == [math.frexp(value)[1] - 1 for value in values]
 
 
 def test_min_max_scale_neither_clips_nor_divides_by_zero(spark):
-    cases = {(1.0, 1.0, 3.0): -10, (5.0, 1.0, 3.0): 30, (5.0, 2.0, 2.0): 0, (None, 2.0, 2.0): None, (5.0, None, None): None}
+    cases = {(1.0, 1.0, 3.0): -10, (5.0, 1.0, 3.0): 30, (5.0, 2.0, 2.0): 0}
+    cases |= {(None, 2.0, 2.0): None, (5.0, None, None): None}
     assert evaluate(spark, lambda *bounds: min_max_scale(*bounds, -10, 10), cases) == list(cases.values())

@@ -69,21 +69,24 @@ def test_depth_has_no_limit(table, graph_of):
     graph = graph_of(pairwise(tasks))
     order = planning.task_order(graph, table("task_jobs", [(1, tasks[0], tasks[-1])]))
     assert [row.task_id for row in order.orderBy("step").collect()] == tasks
-    assert_rows(structure.task_levels(graph, table("task_list", [])), [(task, at, False) for at, task in enumerate(tasks)])
+    levels = structure.task_levels(graph, table("task_list", []))
+    assert_rows(levels, [(task, level, False) for level, task in enumerate(tasks)])
 
 
 def test_a_chain_of_cycles_is_told_apart(graph_of):
     rings = [range(first, first + size) for first, size in zip(range(0, 200, 20), [2, 3, 15, 2, 4, 2, 2, 3, 2, 5])]
     edges = [edge for ring in rings for edge in pairwise([*ring, ring[0]])]
     edges += [edge for one, other in pairwise(rings) for edge in [(one[0], -one[1]), (-one[1], other[1])]]
-    assert_rows(structure.cyclic_tasks(graph_of(edges)), [(task, ring[0], len(ring)) for ring in rings for task in ring])
+    cyclic = structure.cyclic_tasks(graph_of(edges))
+    assert_rows(cyclic, [(task, ring[0], len(ring)) for ring in rings for task in ring])
 
 
 def test_tasks_before_a_hub_are_not_paired_with_those_after_it(table, graph_of):
     side = 30_000
     graph = graph_of([edge for task in range(1, side + 1) for edge in [(-task, 0), (0, task)]] + [(-1, 1), (-1, 10**6)])
-    impact = structure.downstream_impact(graph, table("task_list", []), table("task_jobs", [(1, None, 1), (2, None, 10**6)]))
-    assert_rows(impact.where("task_id BETWEEN -2 AND 1"), [(-2, 1, side + 1, 1), (-1, 3, side + 2, 2), (0, side, side, 1), (1, 0, 0, 1)])
+    jobs = table("task_jobs", [(1, None, 1), (2, None, 10**6)])
+    impact = structure.downstream_impact(graph, table("task_list", []), jobs).where("task_id BETWEEN -2 AND 1")
+    assert_rows(impact, [(-2, 1, side + 1, 1), (-1, 3, side + 2, 2), (0, side, side, 1), (1, 0, 0, 1)])
 
 
 def test_components_of_long_chains_and_stars(table, spark, monkeypatch):

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import sql_rows
+from tests.support import assert_rows, sql_rows
 from wayfold.models.hypotheses import HYPOTHESES, LEAST_REQUESTS, Hypothesis, weigh_hypotheses
 from wayfold.models.outliers import PositionModel
 from wayfold.models.sites import propose_sites
@@ -24,7 +24,8 @@ def assert_settled(sites, points, present_total):
     assert min(site.request_count for site in sites) >= 1
     assert [site.squared_distance for site in sites] == pytest.approx(np.bincount(nearest, squared.min(axis=1)))
     total = squared.min(axis=1).sum()
-    recentred = sum(((points[nearest == site] - points[nearest == site].mean(axis=0)) ** 2).sum() for site in set(nearest))
+    clusters = [points[nearest == site] for site in set(nearest)]
+    recentred = sum(((cluster - cluster.mean(axis=0)) ** 2).sum() for cluster in clusters)
     assert 0.99 * total <= recentred and total <= present_total
 
 
@@ -64,7 +65,7 @@ def test_outlier_model_on_held_out_positions(spark, larger_sample_dir):
 
 def test_every_request_gets_one_verdict(spark, awkward_dir):
     scored = models.request_outlier_model(spark, awkward_dir).collect()
-    assert sorted((row.request_id,) for row in scored) == sorted(sql_rows(awkward_dir, "SELECT DISTINCT request_id FROM requests"))
+    assert_rows([row[:1] for row in scored], sql_rows(awkward_dir, "SELECT DISTINCT request_id FROM requests"))
     assert all(row.is_outlier == (row.verdict != "normal") == (row.outlier_score > 0) for row in scored)
     verdicts = {(row.latitude, row.longitude): row.verdict for row in scored}
     expected = {(1.25, 1.5): "normal", (-30, 60): "unusual", (999, 999): "impossible", (None, 1.5): "unreadable"}
@@ -74,8 +75,10 @@ def test_every_request_gets_one_verdict(spark, awkward_dir):
 def test_verdicts_follow_planted_effects(spark):
     chance = np.random.default_rng(0)
     cause = chance.normal(size=200)
-    features = pd.DataFrame({"cause": cause, "rising": cause + chance.normal(size=200), "noise": chance.normal(size=200), "flat": 0.1})
-    claims = {"supported": ("rising", 1), "contradicted": ("rising", -1), "inconclusive": ("noise", 1), "untestable": ("flat", 1)}
+    rising = cause + chance.normal(size=200)
+    features = pd.DataFrame({"cause": cause, "rising": rising, "noise": chance.normal(size=200), "flat": 0.1})
+    claims = {"supported": ("rising", 1), "contradicted": ("rising", -1)}
+    claims |= {"inconclusive": ("noise", 1), "untestable": ("flat", 1)}
     hypotheses = [Hypothesis(name, "", "cause", effect, sign, "") for name, (effect, sign) in claims.items()]
     findings = weigh_hypotheses(spark.createDataFrame(features), hypotheses).collect()
     assert [row.verdict for row in findings] == list(claims)

@@ -83,7 +83,8 @@ def test_both_indexes_are_exact(spark, poi_count, kind):
 
 
 def test_requests_stay_unlabelled_without_a_position_or_a_poi(spark, either_size):
-    requests = spark.createDataFrame([(1, "3", "4"), (2, None, "4"), (3, "3", "N/A")], "request_id bigint, lat string, lon string")
+    rows = [(1, "3", "4"), (2, None, "4"), (3, "3", "N/A")]
+    requests = spark.createDataFrame(rows, "request_id bigint, lat string, lon string")
     pois = spark.createDataFrame([("unplaced", 0, None, 4.0), ("P2", 1, 0.0, 0.0), ("P10", 2, 0.0, 0.0)], POI_SCHEMA)
     label = ["request_id", "poi_id", "distance"]
     assert_rows(label_requests(requests, pois).select(label), [(1, "P2", 5.0), (2, None, None), (3, None, None)])

@@ -37,7 +37,8 @@ def profiled(labelled, pois):
 
 
 def densities(spark, values):
-    return spark.createDataFrame([(str(number), value) for number, value in enumerate(values)], "poi_id string, density double")
+    rows = [(str(number), value) for number, value in enumerate(values)]
+    return spark.createDataFrame(rows, "poi_id string, density double")
 
 
 def test_profiles_cover_idle_pois_ties_and_zero_radii(profiled):
@@ -58,14 +59,18 @@ def test_all_tied_requests_are_farthest(labelled):
 
 
 def test_scores_of_the_worked_case(profiled):
-    scores = scoring.for_display(scoring.score_profiles(profiled)).select("poi_id", "density_scaled", "log_density_scaled")
+    scores = scoring.for_display(scoring.score_profiles(profiled))
+    scores = scores.select("poi_id", "density_scaled", "log_density_scaled")
     assert_rows(scores, [("P1", -10.0, -1.0), ("P3", 10.0, 1.0), ("P5", -7.677, 0.097)])
     robust = scoring.for_display(scoring.robust_popularity(profiled)).drop("log_density")
     assert_rows(robust, [("P1", -7.994), ("P3", 7.178), ("P5", 0.0)])
 
 
 def test_scale_agrees_with_the_mllib_scaler(profiled):
-    stages = [VectorAssembler(inputCols=["density"], outputCol="x"), MinMaxScaler(min=-10, max=10, inputCol="x", outputCol="y")]
+    stages = [
+        VectorAssembler(inputCols=["density"], outputCol="x"),
+        MinMaxScaler(min=-10, max=10, inputCol="x", outputCol="y"),
+    ]
     scores = scoring.score_profiles(profiled)
     for row in Pipeline(stages=stages).fit(scores).transform(scores).collect():
         assert row.density_scaled == pytest.approx(row.y[0])
@@ -102,7 +107,8 @@ def assert_smallest(circle, points):
 @pytest.mark.parametrize("tables", ["awkward_dir", "larger_sample_dir"])
 def test_smallest_circles_hold_all_requests_and_cannot_shrink(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    points = dict(sql_rows(data_dir, f"SELECT poi_id, list([latitude, longitude]) FROM ({inputs_sql.LABELLED_REQUESTS}) GROUP BY 1"))
+    per_poi = f"SELECT poi_id, list([latitude, longitude]) FROM ({inputs_sql.LABELLED_REQUESTS}) GROUP BY 1"
+    points = dict(sql_rows(data_dir, per_poi))
     circles = poi_smallest_circle(spark, data_dir).collect()
     assert sorted(circle.poi_id for circle in circles) == sorted(points)
     for circle in circles:
@@ -117,7 +123,7 @@ def test_smallest_circles_of_degenerate_shapes(spark):
         "ring": [(7 + math.cos(step), math.sin(step)) for step in range(500)],
     }
     rows = [(name, *point, 0.0, 0.0) for name, points in shapes.items() for point in points]
-    labelled = spark.createDataFrame(rows, "poi_id string, latitude double, longitude double, poi_lat double, poi_lon double")
+    labelled = spark.createDataFrame(rows, ["poi_id", "latitude", "longitude", "poi_lat", "poi_lon"])
     circles = {circle.poi_id: circle for circle in smallest_circles(labelled).collect()}
     assert circles["point"].circle_density is None
     for name, points in shapes.items():

@@ -34,7 +34,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_settings_are_put_back_after_a_failure(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.cbo.enabled": "true"}):
+    settings = {"spark.sql.shuffle.partitions": "9", "spark.sql.cbo.enabled": "true"}
+    with pytest.raises(KeyError), session_settings(spark, settings):
         raise KeyError
     assert spark.conf.getAll == before
 
@@ -45,7 +46,8 @@ def test_a_failed_write_leaves_the_earlier_result(spark, tmp_path):
         read_result(spark, output, "numbers")
     write_result(spark.range(2), output, "numbers")
     with pytest.raises(Exception, match="made-up failure"):
-        write_result(spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"), output, "numbers")
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id")
+        write_result(failing, output, "numbers")
     assert_rows(read_result(spark, output, "numbers"), [(0,), (1,)])
     write_result(spark.range(5, 6), output, "numbers")
     assert_rows(read_result(spark, output, "numbers"), [(5,)])
@@ -72,7 +74,8 @@ def test_upserts_keep_the_newest_row_across_rewrites(spark, tmp_path, monkeypatc
 
 def test_text_reports_come_back_exactly(spark, tmp_path):
     rows = [(' a\t"b" ', 0.1 + 0.2), ("", None), ("two\nlines", 1e-300), ("#é\\", -0.5)]
-    assert sorted(map(tuple, write_text_report(spark.createDataFrame(rows, "id string, x double"), str(tmp_path), "r").collect())) == sorted(rows)
+    report = write_text_report(spark.createDataFrame(rows, "id string, x double"), str(tmp_path), "report")
+    assert sorted(map(tuple, report.collect())) == sorted(rows)
 
 
 def test_rerunning_a_day_replaces_only_that_day(spark, awkward_dir, empty_dir, tmp_path):
@@ -87,7 +90,8 @@ def test_rerunning_a_day_replaces_only_that_day(spark, awkward_dir, empty_dir, t
 def test_daily_loads_go_on_after_a_stop_and_ignore_repeats(spark, awkward_dir, tmp_path, monkeypatch):
     output, tables = str(tmp_path / "out"), awkward_tables()
     first_day = [row for row in tables["requests"] if row[-1].day == 10]
-    profiles.incremental_profile_refresh(spark, write_tables(tmp_path / "in", {**tables, "requests": first_day}), output)
+    first_day_dir = write_tables(tmp_path / "in", {**tables, "requests": first_day})
+    profiles.incremental_profile_refresh(spark, first_day_dir, output)
 
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr("wayfold.operators.incremental.merge_moments", lambda *_: 1 / 0)

@@ -60,7 +60,8 @@ def test_untimely_requests_are_set_aside_once(spark, awkward_dir, tmp_path):
     aside = AppendTable(spark, str(tmp_path), "untimely_requests")
     timely = f"{inputs_sql.SENT_AT} BETWEEN logged_at - INTERVAL 2 HOUR AND logged_at + INTERVAL 10 MINUTE"
     assert len(aside.versions()) >= 3
-    assert_rows(aside.read().select("request_id"), sql_rows(awkward_dir, f"SELECT DISTINCT request_id FROM requests WHERE ({timely}) IS NOT TRUE"))
+    untimely = sql_rows(awkward_dir, f"SELECT DISTINCT request_id FROM requests WHERE ({timely}) IS NOT TRUE")
+    assert_rows(aside.read().select("request_id"), untimely)
 
 
 def test_a_growing_folder_is_followed(spark, awkward_dir, tmp_path):

@@ -24,7 +24,7 @@ OPTIONS = {
     "pois_path": ("--pois", {"required": True, "help": "CSV file of the POI list"}),
     "bundles_path": ("--bundles", {"required": True, "help": "folder that holds the task files, or folders of them"}),
     "output_dir": ("--output", {"required": True, "help": "folder for the result tables"}),
-    "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "only these days, as yyyy-mm-dd"}),
+    "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "only these yyyy-mm-dd days"}),
 }
 
 
@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter, (flag, settings) in OPTIONS.items():
             if parameter == "output_dir" or parameter in inspect.signature(job).parameters:
                 command.add_argument(flag, dest=parameter, **settings)

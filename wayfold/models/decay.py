@@ -14,7 +14,8 @@ def fit_distance_decay(labelled: DataFrame, least_rings: int = 3) -> DataFrame:
     A slope of -2 means that every ring holds as many requests as the one inside it.
     """
     rings = labelled.where("distance > 0").groupBy("poi_id", binary_exponent("distance").alias("ring")).count()
-    points = rings.selectExpr("poi_id", "log10(pow(2, ring)) AS x", f"log10(count / ({DENSITY_PI:e} * 3 * pow(4, ring))) AS y")
+    area = f"{DENSITY_PI:e} * 3 * pow(4, ring)"
+    points = rings.selectExpr("poi_id", "log10(pow(2, ring)) AS x", f"log10(count / ({area})) AS y")
     lines = points.groupBy("poi_id").agg(
         F.count("*").alias("ring_count"),
         F.regr_slope("y", "x").alias("slope"),

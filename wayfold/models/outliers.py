@@ -35,7 +35,8 @@ class PositionModel:
         """Learn from distinct positions, so that a flood from one fallback position doesn't make it normal."""
         positions = points.where(on_globe("latitude", "longitude")).select("latitude", "longitude").distinct()
         scaled = positions.selectExpr("*", f"explode(array({TOWN_DEGREES}, {REGION_DEGREES})) AS degrees")
-        counts = materialize(scaled.selectExpr("degrees", *_cell("degrees")).groupBy("degrees", "cell_row", "cell_col").count())
+        cells = scaled.selectExpr("degrees", *_cell("degrees"))
+        counts = materialize(cells.groupBy(*cells.columns).count())
         total = counts.where(F.col("degrees") == REGION_DEGREES).agg(F.sum("count")).first()[0] or 1
         for axis in ("cell_row", "cell_col"):
             counts = counts.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
@@ -56,7 +57,8 @@ class PositionModel:
         """Add ``outlier_score``, ``is_outlier`` and a ``verdict``: normal, unusual, impossible or unreadable."""
         scored = points
         for degrees in (TOWN_DEGREES, REGION_DEGREES):
-            grid = self.cells.where(F.col("degrees") == degrees).selectExpr("cell_row", "cell_col", f"density AS _at_{degrees}")
+            grid = self.cells.where(F.col("degrees") == degrees)
+            grid = grid.selectExpr("cell_row", "cell_col", f"density AS _at_{degrees}")
             scored = join_skewed(scored.selectExpr("*", *_cell(degrees)), grid, ["cell_row", "cell_col"], "left")
             scored = scored.drop("cell_row", "cell_col")
         possible = on_globe("latitude", "longitude")
@@ -68,7 +70,8 @@ class PositionModel:
             .when(score > 0, "unusual")
             .otherwise("normal")
         )
-        return scored.select(*points.columns, score.alias("outlier_score"), (score > 0).alias("is_outlier"), verdict.alias("verdict"))
+        added = {"outlier_score": score, "is_outlier": score > 0, "verdict": verdict}
+        return scored.withColumns(added).select(*points.columns, *added)
 
 
 def _cell(degrees: int | str) -> list[str]:

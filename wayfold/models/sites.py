@@ -21,7 +21,8 @@ def propose_sites(labelled: DataFrame, misplaced_beyond: float = 5.0, tolerance:
     raises the total. It stops when another move would gain less than ``tolerance`` of the total.
     Requests farther than ``misplaced_beyond`` degrees from their POI take no part.
     """
-    assigned = materialize(labelled.where(F.col("distance") <= misplaced_beyond).select("latitude", "longitude", *SITE, "distance"))
+    plausible = labelled.where(F.col("distance") <= misplaced_beyond)
+    assigned = materialize(plausible.select("latitude", "longitude", *SITE, "distance"))
     points = assigned.select("latitude", "longitude")
     wanted = None
     for attempt in count():

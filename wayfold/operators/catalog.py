@@ -56,7 +56,8 @@ class StoredCatalog:
     def merge(self, valid_changes: DataFrame) -> None:
         """Apply each POI's last change, by time and then id, if it is newer than the one applied before."""
         last = parse_pois(first_rows(valid_changes, ["poi_id"], [F.desc("changed_at"), F.desc("change_id")]))
-        stored = self.table.read().selectExpr("poi_id", "poi_order", "origin", "struct(changed_at, change_id) AS applied")
+        stored = self.table.read().withColumn("applied", F.struct("changed_at", "change_id"))
+        stored = stored.select("poi_id", "poi_order", "origin", "applied")
         newer = last.join(stored, "poi_id", "left").where("applied IS NULL OR struct(changed_at, change_id) > applied")
         self.table.upsert(
             newer.selectExpr(
@@ -86,7 +87,12 @@ def label_table(spark: SparkSession, output_dir: str | None, name: str = "catalo
 def changed_labels(labels: DataFrame, old_pois: DataFrame, new_pois: DataFrame) -> DataFrame:
     """The new label of each request whose POI is now another or has moved, beside its old POI and distance."""
     points = labels.dropna(subset=["latitude", "longitude"]).selectExpr(
-        "request_id", "latitude", "longitude", "poi_id AS old_poi_id", "distance AS old_distance", "array(poi_lat, poi_lon) AS _old_spot"
+        "request_id",
+        "latitude",
+        "longitude",
+        "poi_id AS old_poi_id",
+        "distance AS old_distance",
+        "array(poi_lat, poi_lon) AS _old_spot",
     )
     relabelled = label_points(_within_reach_of_edits(points, old_pois, new_pois), index_pois(new_pois))
     return relabelled.where("NOT (poi_id <=> old_poi_id AND array(poi_lat, poi_lon) <=> _old_spot)").drop("_old_spot")

@@ -51,11 +51,12 @@ def flag_suspicious(requests: DataFrame) -> DataFrame:
 
 def audit_cleaning(requests: DataFrame) -> DataFrame:
     """For each request: what the standard cleanup does with it, who displaced it, and if it is suspicious."""
-    locations = materialize(
-        requests.groupBy(F.xxhash64(*LOCATION), *LOCATION)
-        .agg(F.min("request_id").alias("location_winner"), F.min_by("ts", "request_id").alias("ts"), F.count("*").alias("rows"))
-        .select(*SIGHTING, "location_winner", "rows")
+    locations = requests.groupBy(F.xxhash64(*LOCATION), *LOCATION).agg(
+        F.min("request_id").alias("location_winner"),
+        F.min_by("ts", "request_id").alias("ts"),
+        F.count("*").alias("rows"),
     )
+    locations = materialize(locations.select(*SIGHTING, "location_winner", "rows"))
     times = locations.groupBy(*TIME).agg(F.min("location_winner").alias("time_winner"), F.count("*").alias("rivals"))
     # Only contested keys are looked up; a request that has its key to itself wins it.
     contested = locations.where("rows > 1").drop(*TIME)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,13 @@ def _cell_links(pois: DataFrame, cells: DataFrame, side: float, link_distance: f
     apart. The few pairs that this leaves open are cut into finer cells and judged again.
     """
     reach = math.ceil(link_distance / side)
-    steps = [[row * side, col * side] for row in range(reach + 1) for col in range(-reach, reach + 1) if (row, col) > (0, 0)]
+    offsets = product(range(reach + 1), range(-reach, reach + 1))
+    steps = [[row * side, col * side] for row, col in offsets if (row, col) > (0, 0)]
     neighbours = cells.withColumn("step", F.explode(F.lit(steps))).selectExpr(
-        "node AS src", "cell AS cell_a", "box AS a", "struct(cell.lat + step[0] AS lat, cell.lon + step[1] AS lon) AS cell_b"
+        "node AS src",
+        "cell AS cell_a",
+        "box AS a",
+        "struct(cell.lat + step[0] AS lat, cell.lon + step[1] AS lon) AS cell_b",
     )
     pairs = neighbours.join(cells.selectExpr("node AS dst", "cell AS cell_b", "box AS b"), "cell_b")
 
@@ -70,7 +75,8 @@ def _cell_links(pois: DataFrame, cells: DataFrame, side: float, link_distance: f
 
     linked = F.exists("a.extremes", lambda one: F.exists("b.extremes", lambda other: is_link(one, other)))
     gap = F.expr(
-        "sqrt(pow(greatest(a.south - b.north, b.south - a.north, 0), 2) + pow(greatest(a.west - b.east, b.west - a.east, 0), 2))"
+        """sqrt(pow(greatest(a.south - b.north, b.south - a.north, 0), 2)
+              + pow(greatest(a.west - b.east, b.west - a.east, 0), 2))"""
     )
     links = None
     while True:

@@ -62,7 +62,7 @@ def _enclose(points: DataFrame) -> DataFrame:
         return pd.DataFrame(map(_smallest_circle, lats, lons), columns=["centre_lat", "centre_lon", "circle_radius"])
 
     lists = points.groupBy("poi_id").agg(F.expr("collect_list(struct(latitude, longitude)) AS points"))
-    return lists.select("poi_id", enclose("points.latitude", "points.longitude").alias("circle")).select("poi_id", "circle.*")
+    return lists.withColumn("circle", enclose("points.latitude", "points.longitude")).select("poi_id", "circle.*")
 
 
 def _smallest_circle(lats: Sequence[float], lons: Sequence[float]) -> tuple[float, float, float]:

@@ -23,7 +23,8 @@ def distance_quantiles(labelled: DataFrame, rank_error: float = 0.0005) -> DataF
         F.count("*").alias("request_count"),
         F.percentile_approx("distance", list(QUANTILES.values()), int(1 / rank_error)).alias("quantiles"),
     )
-    return sketched.selectExpr("poi_id", "request_count", *[f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES)])
+    named = [f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES)]
+    return sketched.selectExpr("poi_id", "request_count", *named)
 
 
 def reach_summaries(labelled: DataFrame) -> DataFrame:

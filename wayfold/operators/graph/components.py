@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         finer = contracted.selectExpr("node", "roots[0] AS root")
         if labels is not None:
             coarser = labels.selectExpr("node AS root", "root AS final_root")
-            finer = join_skewed(finer, coarser, ["root"], "left").selectExpr("node", "coalesce(final_root, root) AS root")
+            finer = join_skewed(finer, coarser, ["root"], "left")
+            finer = finer.selectExpr("node", "coalesce(final_root, root) AS root")
         labels = finer
     if len(passes) > 1:
         labels = materialize(labels)

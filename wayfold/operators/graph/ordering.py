@@ -146,7 +146,7 @@ def _order_in_tasks(links: DataFrame, keys: Sequence[str], measures: Sequence[Me
         return pa.array([_order_graph(zip(*graph), measures) for graph in graphs], arrow_type)
 
     graphs = links.groupBy(*keys).agg(F.expr("collect_list(struct(node, before)) AS links"))
-    ordered = graphs.select(*keys, order("links.node", "links.before").alias("nodes")).selectExpr(*keys, "inline_outer(nodes)")
+    ordered = graphs.withColumn("nodes", order("links.node", "links.before")).selectExpr(*keys, "inline_outer(nodes)")
     return ordered if numbered else ordered.drop("step")
 
 

@@ -34,7 +34,9 @@ def pending_tasks(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     # Searches begin one hop away, so that a task counts as its own prerequisite only on a cycle.
     direct = graph.backward.follow(named.selectExpr("origin AS node").distinct()).toDF("origin", "node")
     upstream = join_many(reach(direct, graph.backward, ["origin"]), named, ["origin"])
-    claims = upstream.selectExpr(*JOB, "node AS task_id", "is_goal AS needed", "NOT is_goal AS done", "false AS is_start")
+    claims = upstream.selectExpr(
+        *JOB, "node AS task_id", "is_goal AS needed", "NOT is_goal AS done", "false AS is_start"
+    )
     claims = claims.union(named.selectExpr(*JOB, "origin", "is_goal", "false", "NOT is_goal"))
     verdicts = claims.groupBy(*JOB, "task_id").agg(*[F.bool_or(flag).alias(flag) for flag in claims.columns[3:]])
     return verdicts.where("needed AND NOT done").drop("needed", "done")

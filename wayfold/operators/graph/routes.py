@@ -7,7 +7,6 @@ is worked out once, however many jobs ask for it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfold.operators.graph.ordering import ROUTES, order_groups
 from wayfold.operators.graph.propagation import Adjacency, adjacency_of, propagate

@@ -68,16 +68,20 @@ def downstream_impact(graph: TaskGraph, task_list: DataFrame, jobs: DataFrame) -
     goals = jobs.select("job_id", "goal_id").dropna().distinct().groupBy("goal_id").count().toDF("node", "jobs")
     reached = materialize(join_skewed(reached, goals, ["node"], "left").fillna({"jobs": 0}))
 
-    met = F.expr(f"sort_array(collect_set(if(node {hubs}, node, NULL))) AS hubs")
-    met = materialize(reached.groupBy("task_id").agg(met, F.expr("count_if(hops = 1) AS direct"), F.count("*").alias("size")))
-    hub_sets = met.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS task_id")
+    searches = reached.groupBy("task_id").agg(
+        F.expr(f"sort_array(collect_set(if(node {hubs}, node, NULL))) AS hubs"),
+        F.expr("count_if(hops = 1) AS direct"),
+        F.count("*").alias("size"),
+    )
+    searches = materialize(searches)
+    hub_sets = searches.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS task_id")
     beyond = materialize(join_many(reached, hub_sets, ["task_id"]).select("hubs", "node", "jobs").distinct())
-    short_of_hubs = join_skewed(reached, met, ["task_id"], counted_in="size", stored=True).join(beyond, ["hubs", "node"], "left_anti")
+    totals_beyond = beyond.groupBy("hubs").agg(F.count("*").alias("tasks"), F.sum("jobs").alias("jobs"))
 
-    shared = join_skewed(met, beyond.groupBy("hubs").agg(F.count("*").alias("tasks"), F.sum("jobs").alias("jobs")), ["hubs"], "left")
-    parts = shared.select("task_id", "direct", "tasks", "jobs").unionByName(
-        short_of_hubs.selectExpr("task_id", "0L AS direct", "1L AS tasks", "jobs")
-    )
+    through_hubs = join_skewed(searches, totals_beyond, ["hubs"], "left").select("task_id", "direct", "tasks", "jobs")
+    otherwise = join_skewed(reached, searches, ["task_id"], counted_in="size", stored=True)
+    otherwise = join_skewed(otherwise, beyond.drop("jobs"), ["hubs", "node"], "left_anti", stored=True)
+    parts = through_hubs.unionByName(otherwise.selectExpr("task_id", "0L AS direct", "1L AS tasks", "jobs"))
     return parts.groupBy("task_id").agg(
         F.sum("direct").alias("direct_dependents"),
         (F.sum("tasks") - 1).alias("all_dependents"),
@@ -117,7 +121,9 @@ def _join_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _lowest_marks(edges: DataFrame) -> DataFrame:
     def merge(moves: DataFrame) -> DataFrame:
-        moved = moves.selectExpr("reversed", "coalesce(next, node) AS node", "mark", "if(next IS NULL, mark, NULL) AS own")
+        moved = moves.selectExpr(
+            "reversed", "coalesce(next, node) AS node", "mark", "if(next IS NULL, mark, NULL) AS own"
+        )
         return moved.groupBy("reversed", "node").agg(*lowest)
 
     lowest = [F.expr("min(mark) AS mark"), F.expr("min(mark) < min(own) AS active")]
@@ -125,9 +131,9 @@ def _lowest_marks(edges: DataFrame) -> DataFrame:
     nodes = both_ways.selectExpr("reversed", "explode(array(src, dst)) AS node").distinct()
     seeds = nodes.selectExpr("*", "xxhash64(node) AS mark", "true AS active")
     marked = propagate(seeds, adjacency_of(both_ways, ["reversed"]), merge, unsettled="true")
-    return marked.groupBy("node").agg(
-        F.expr("struct(min(if(reversed, NULL, mark)) AS upstream, min(if(reversed, mark, NULL)) AS downstream) AS marks")
-    )
+    upstream, downstream = F.expr("min(if(reversed, NULL, mark))"), F.expr("min(if(reversed, mark, NULL))")
+    marks = F.struct(upstream.alias("upstream"), downstream.alias("downstream"))
+    return marked.groupBy("node").agg(marks.alias("marks"))
 
 
 def _hub_condition(graph: TaskGraph) -> str:

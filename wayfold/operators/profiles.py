@@ -174,10 +174,10 @@ def suspicious_share(requests: DataFrame, pois: DataFrame) -> DataFrame:
     labelled = label_requests(count_sightings(requests), pois).where("poi_id IS NOT NULL")
     # Only repeated sightings are needed again; the others are summed per POI before anything is stored.
     repeated_only = [F.expr(f"if(row_count > 1, {name}, NULL) AS {name}") for name in SIGHTING]
-    sightings = materialize(
-        labelled.groupBy("poi_id", F.expr("row_count > 1 AS repeated"), *repeated_only).agg(F.expr("sum(row_count) AS rows"))
-    )
-    suspects = join_skewed(requests, sightings.where("repeated"), SIGHTING, counted_in="rows", match_nulls=True, stored=True)
+    summed = labelled.groupBy("poi_id", F.expr("row_count > 1 AS repeated"), *repeated_only)
+    sightings = materialize(summed.agg(F.sum("row_count").alias("rows")))
+    repeated = sightings.where("repeated")
+    suspects = join_skewed(requests, repeated, SIGHTING, counted_in="rows", match_nulls=True, stored=True)
     devices = suspects.groupBy("poi_id").agg(F.count_distinct("device_id").alias("devices"))
     totals = sightings.groupBy("poi_id").agg(
         F.sum("rows").alias("row_count"),

@@ -64,11 +64,14 @@ def requests_within_radius(points: DataFrame, pois: DataFrame, radius: float) ->
 
 def circle_overlaps(labelled: DataFrame) -> DataFrame:
     """How many of another POI's requests lie in each POI's circle of influence, and which share that is."""
-    labelled = materialize(labelled.where("poi_id IS NOT NULL").select("latitude", "longitude", "poi_id", *SPOT, "distance"))
-    circles = materialize(labelled.groupBy("poi_id", *SPOT).agg(F.max("distance").alias("radius"), F.count("*").alias("requests")))
+    labelled = labelled.where("poi_id IS NOT NULL")
+    labelled = materialize(labelled.select("latitude", "longitude", "poi_id", *SPOT, "distance"))
+    circles = labelled.groupBy("poi_id", *SPOT).agg(F.max("distance").alias("radius"), F.count("*").alias("requests"))
+    circles = materialize(circles)
     points = labelled.selectExpr("latitude", "longitude", "poi_id AS other_poi_id")
     covered = points_in_circles(points, circles.drop("requests")).where("poi_id != other_poi_id")
     pairs = materialize(covered.groupBy("poi_id", "other_poi_id").agg(F.count("*").alias("covered_requests")))
-    return join_skewed(pairs, circles.selectExpr("poi_id AS other_poi_id", "requests"), ["other_poi_id"], stored=True).selectExpr(
+    totals = circles.selectExpr("poi_id AS other_poi_id", "requests")
+    return join_skewed(pairs, totals, ["other_poi_id"], stored=True).selectExpr(
         *pairs.columns, "covered_requests / requests AS covered_share"
     )

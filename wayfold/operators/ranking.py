@@ -13,7 +13,9 @@ from wayfold.functions.columns import ColumnOrName
 from wayfold.workspace import materialize
 
 
-def first_rows(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int = 1) -> DataFrame:
+def first_rows(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int = 1
+) -> DataFrame:
     """The first ``count`` rows of each group; null keys form a group like any other.
 
     Spark cuts each group down inside every input partition before the shuffle, so a hot key sends

@@ -39,7 +39,8 @@ class DensityScale:
 
     def save(self, spark: SparkSession, output_dir: str, name: str = "density_scale") -> None:
         """Store the scale as a table of one row."""
-        write_result(spark.range(1, numPartitions=1).select(*self._bounds()).toDF("least", "greatest"), output_dir, name)
+        bounds = spark.range(1, numPartitions=1).select(*self._bounds())
+        write_result(bounds.toDF("least", "greatest"), output_dir, name)
 
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Add ``density_scaled``, ``log_density`` and ``log_density_scaled``. Nothing is clipped."""
@@ -64,7 +65,8 @@ def score_each(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """The usable profiles, scored on a scale of its own for each value of ``by``."""
     stored = materialize(usable(profiles))
     scales = stored.groupBy(*by).agg(F.min("density").alias("_least"), F.max("density").alias("_greatest"))
-    return _with_scores(join_skewed(stored, scales, by), F.col("_least"), F.col("_greatest")).drop("_least", "_greatest")
+    scored = _with_scores(join_skewed(stored, scales, by), F.col("_least"), F.col("_greatest"))
+    return scored.drop("_least", "_greatest")
 
 
 def for_display(rows: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:

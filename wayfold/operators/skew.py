@@ -90,7 +90,8 @@ def join_skewed(
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
     hot = HotKeys.counted(lookup, keys, F.col(counted_in)) if counted_in else HotKeys.sampled(rows, keys)
     salt = ["_salt"] if hot else []
-    return _join(hot.scatter(rows, "_salt"), hot.replicate(lookup, "_salt"), [*keys, *salt], how, match_nulls).drop(*salt)
+    rows, lookup = hot.scatter(rows, "_salt"), hot.replicate(lookup, "_salt")
+    return _join(rows, lookup, [*keys, *salt], how, match_nulls).drop(*salt)
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

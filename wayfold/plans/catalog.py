@@ -68,9 +68,12 @@ def catalog_relabel_changes(spark: SparkSession, data_dir: str, output_dir: str
     if not labels.versions():
         labels.upsert(label_points(_points(spark, data_dir), index_pois(catalog.read(version=0))), batch=0)
     old_pois = catalog.read(version=max(labels.versions()))
-    changed = write_result(changed_labels(labels.read(), old_pois, materialize(catalog.read())), output_dir, "changed_labels")
+    changed = changed_labels(labels.read(), old_pois, materialize(catalog.read()))
+    changed = write_result(changed, output_dir, "changed_labels")
     labels.upsert(changed.drop("old_poi_id", "old_distance"), batch=catalog.version())
-    return changed.selectExpr("request_id", "old_poi_id", "old_distance", "poi_id AS new_poi_id", "distance AS new_distance")
+    return changed.selectExpr(
+        "request_id", "old_poi_id", "old_distance", "poi_id AS new_poi_id", "distance AS new_distance"
+    )
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ DUPLICATE_GROUPS = f"""
         SELECT member, poi_id AS other
         FROM (SELECT poi_id AS member, poi_lat AS latitude, poi_lon AS longitude FROM ({CATALOG})), ({CATALOG})
         WHERE {DISTANCE} <= 2e-4),
-    joined AS (SELECT member AS origin, member FROM links UNION SELECT origin, other FROM joined JOIN links USING (member))
+    joined AS (
+        SELECT member AS origin, member FROM links UNION SELECT origin, other FROM joined JOIN links USING (member))
     SELECT origin AS poi_id, first(member ORDER BY poi_order, member) AS group_poi_id, count(*) AS group_size
     FROM joined JOIN poi_catalog ON member = poi_catalog.poi_id GROUP BY origin HAVING count(*) > 1"""
 

@@ -21,7 +21,9 @@ def preview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each request's coordinates at the precision of labelling; unreadable text gives null."""
     requests = read_table(spark, data_dir, "requests", "request_id", *cleaning.LOCATION)
-    return requests.withColumns({axis: request_coordinate(axis) for axis in cleaning.LOCATION}).dropDuplicates(["request_id"])
+    return requests.withColumns({axis: request_coordinate(axis) for axis in cleaning.LOCATION}).dropDuplicates(
+        ["request_id"]
+    )
 
 
 def request_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

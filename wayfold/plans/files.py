@@ -42,7 +42,9 @@ def files_to_poi_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     return _score(requests.select("request_id", *SIGHTING), scan_pois_csv(spark, data_dir, output_dir), output_dir)
 
 
-def score_csv_files(spark: SparkSession, requests_path: str, pois_path: str, output_dir: str | None = None) -> DataFrame:
+def score_csv_files(
+    spark: SparkSession, requests_path: str, pois_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the popularity report for a POI file and any CSV log with TimeSt, Latitude and Longitude columns."""
     output_dir = output_folder(spark, output_dir)
     requests = csv_files.read_requests_by_header(spark, requests_path).select(*SIGHTING)
@@ -57,12 +59,14 @@ def scan_task_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def task_files_to_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store an execution order for each submitted bundle, or the reason why it has none."""
-    return write_result(order_bundles(parse_bundles(read_table(spark, data_dir, "task_bundles"))), output_dir, "bundle_orders")
+    bundles = parse_bundles(read_table(spark, data_dir, "task_bundles"))
+    return write_result(order_bundles(bundles), output_dir, "bundle_orders")
 
 
 def order_task_folders(spark: SparkSession, bundles_path: str, output_dir: str | None = None) -> DataFrame:
     """Store an execution order for each folder of question.txt, task_ids.txt and relations.txt."""
-    return write_result(order_bundles(parse_bundles(read_bundle_folders(spark, bundles_path))), output_dir, "bundle_orders")
+    bundles = parse_bundles(read_bundle_folders(spark, bundles_path))
+    return write_result(order_bundles(bundles), output_dir, "bundle_orders")
 
 
 def _load_pois(spark: SparkSession, path: str, output_dir: str) -> DataFrame:

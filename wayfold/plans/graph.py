@@ -17,7 +17,8 @@ def graph_edges(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output_dir = output_folder(spark, output_dir)
     rows = read_table(spark, data_dir, "task_edges")
     write_result(rows.where("src IS NULL OR dst IS NULL"), output_dir, "rejected_edges")
-    return write_result(check_edges(TaskGraph(rows), read_table(spark, data_dir, "task_list")), output_dir, "graph_edges")
+    checked = check_edges(TaskGraph(rows), read_table(spark, data_dir, "task_list"))
+    return write_result(checked, output_dir, "graph_edges")
 
 
 def graph_successors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def graph_successors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_all_paths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every route from each starting task to its goal."""
-    return write_result(routes.all_paths(task_graph(spark, data_dir), task_jobs(spark, data_dir)), output_dir, "graph_all_paths")
+    paths = routes.all_paths(task_graph(spark, data_dir), task_jobs(spark, data_dir))
+    return write_result(paths, output_dir, "graph_all_paths")
 
 
 def graph_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def graph_pending_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_task_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each job's outstanding tasks in an order in which they can run, and the jobs that a cycle blocks."""
     output_dir = output_folder(spark, output_dir)
-    order = write_result(planning.task_order(task_graph(spark, data_dir), task_jobs(spark, data_dir)), output_dir, "graph_task_order")
+    order = planning.task_order(task_graph(spark, data_dir), task_jobs(spark, data_dir))
+    order = write_result(order, output_dir, "graph_task_order")
     write_result(planning.blocked_jobs(order), output_dir, "blocked_jobs")
     return order
 

@@ -6,7 +6,7 @@ GRAPH = """
     jobs AS (SELECT DISTINCT job_id, goal_id FROM task_jobs WHERE goal_id IS NOT NULL),
     questions AS (
         SELECT DISTINCT job_id, start_id, goal_id FROM task_jobs WHERE start_id IS NOT NULL AND goal_id IS NOT NULL),
-    leads AS (SELECT src, dst FROM edges UNION SELECT leads.src, edges.dst FROM leads JOIN edges ON leads.dst = edges.src),
+    leads AS (FROM edges UNION SELECT leads.src, edges.dst FROM leads JOIN edges ON leads.dst = edges.src),
     leads_or_is AS (
         SELECT * FROM leads UNION SELECT task_id, task_id FROM tasks UNION SELECT goal_id, goal_id FROM jobs),
     cyclic AS (SELECT src AS task_id FROM leads WHERE src = dst)"""
@@ -30,10 +30,12 @@ PLANS = f"""{GRAPH},
         FROM chains JOIN edges ON src = route[-1]
         JOIN runnable ON runnable.job_id = chains.job_id AND runnable.goal_id = chains.goal_id AND task_id = dst
         GROUP BY chains.job_id, chains.goal_id, dst),
-    levelled AS (SELECT job_id, goal_id, route[-1] AS task_id, max(len(route)) - 1 AS task_level FROM chains GROUP BY ALL),
+    levelled AS (
+        SELECT job_id, goal_id, route[-1] AS task_id, max(len(route)) - 1 AS task_level FROM chains GROUP BY ALL),
     ordered AS (
         SELECT * FROM pending LEFT JOIN (
-            SELECT *, row_number() OVER (PARTITION BY job_id, goal_id ORDER BY task_level, task_id) AS step FROM levelled
+            SELECT *, row_number() OVER (PARTITION BY job_id, goal_id ORDER BY task_level, task_id) AS step
+            FROM levelled
         ) USING (job_id, goal_id, task_id))"""
 
 CHECKED_EDGES = """
@@ -62,7 +64,8 @@ PATH_COUNTS = f"""{_ROUTES},
     SELECT job_id, start_id, goal_id, count(DISTINCT route[-1]) AS corridor_tasks,
            if(has_cycle, NULL, count(*) FILTER (route[-1] = goal_id)) AS path_count,
            if(has_cycle, NULL, max(hops)) AS max_hops
-    FROM questions LEFT JOIN on_the_way USING (job_id, start_id, goal_id) LEFT JOIN circling USING (job_id, start_id, goal_id)
+    FROM questions
+    LEFT JOIN on_the_way USING (job_id, start_id, goal_id) LEFT JOIN circling USING (job_id, start_id, goal_id)
     GROUP BY job_id, start_id, goal_id, has_cycle"""
 
 PREREQUISITES = f"""{GRAPH},
@@ -74,7 +77,8 @@ PREREQUISITES = f"""{GRAPH},
     FROM jobs JOIN walks USING (goal_id) WHERE len(route) > 1 GROUP BY ALL"""
 
 PENDING_TASKS = f"""{PLANS}
-    SELECT *, [job_id, task_id, goal_id] IN (SELECT [job_id, start_id, goal_id] FROM questions) AS is_start FROM pending"""
+    SELECT *, [job_id, task_id, goal_id] IN (SELECT [job_id, start_id, goal_id] FROM questions) AS is_start
+    FROM pending"""
 
 TASK_ORDER = f"{PLANS} SELECT * FROM ordered"
 

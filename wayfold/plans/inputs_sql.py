@@ -60,7 +60,8 @@ def labelled(rows: str, pois: str = POIS, choice: int = 1) -> str:
             FROM (SELECT DISTINCT latitude, longitude FROM points), ({pois})),
         nearest AS (
             SELECT * FROM tried WHERE distance IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY distance, poi_order, poi_id) = {choice})
+            QUALIFY row_number() OVER (
+                PARTITION BY latitude, longitude ORDER BY distance, poi_order, poi_id) = {choice})
         SELECT * FROM points LEFT JOIN nearest USING (latitude, longitude)"""
 
 

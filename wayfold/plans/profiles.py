@@ -81,7 +81,8 @@ def suspicious_share_by_poi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each POI's requests would go if it were dropped, and how much farther."""
-    return profiles.closure_impact(with_position(clean_requests(request_log(spark, data_dir))), poi_list(spark, data_dir))
+    points = with_position(clean_requests(request_log(spark, data_dir)))
+    return profiles.closure_impact(points, poi_list(spark, data_dir))
 
 
 def poi_circle_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str, output_dir:
     """Load the days of the log that aren't loaded yet, and return the POI profiles after each day."""
     loads = DailyLoads(spark, output_folder(spark, output_dir), index_pois(poi_list(spark, data_dir)))
     requests = read_table(spark, data_dir, "requests")
-    waiting = requests.withColumn("day", F.col("logged_at").cast("date")).where(~F.col("day").isin(loads.finished_days()))
+    dated = requests.withColumn("day", F.col("logged_at").cast("date"))
+    waiting = dated.where(~F.col("day").isin(loads.finished_days()))
     # The log is split by day in one scan, so that each load reads nothing but its own folder.
     by_day = write_scratch(waiting, partition_by=["day"])
     for (day,) in sorted(read_folders(spark, [by_day], waiting.schema).select("day").distinct().collect()):

@@ -25,14 +25,16 @@ HOURLY_TRAFFIC = f"""
     FROM ({profiled(labelled(_TIMELY_REQUESTS), "hour_start,")})"""
 
 JOB_PLANS = f"""{PLANS},
-    started AS (SELECT job_id, goal_id, count(start_id) AS start_count FROM jobs NATURAL LEFT JOIN questions GROUP BY ALL)
+    started AS (
+        SELECT job_id, goal_id, count(start_id) AS start_count FROM jobs NATURAL LEFT JOIN questions GROUP BY ALL)
     SELECT job_id, goal_id, start_count, count(task_id) AS task_count,
-           CASE WHEN count(task_id) = count(step) THEN coalesce(string_agg(task_id, ',' ORDER BY step), '') END AS task_order
+           if(count(task_id) = count(step), coalesce(string_agg(task_id, ',' ORDER BY step), ''), NULL) AS task_order
     FROM started LEFT JOIN ordered USING (job_id, goal_id) GROUP BY job_id, goal_id, start_count"""
 
 TASK_STATUS = f"""{GRAPH},
     states AS (
-        SELECT task_id, bool_or(run_state = 'completed') AS done, last(run_state ORDER BY event_at, run_event_id) AS latest
+        SELECT task_id, bool_or(run_state = 'completed') AS done,
+               last(run_state ORDER BY event_at, run_event_id) AS latest
         FROM task_runs WHERE run_state IN ('started', 'completed', 'failed') GROUP BY task_id),
     held AS (
         SELECT dst AS task_id, count(*) AS needs FROM edges LEFT JOIN states ON src = states.task_id

@@ -38,7 +38,10 @@ def scan_requests(spark: SparkSession, path: str) -> DataFrame:
         .otherwise("ok")
     )
     judged = lines.withColumn("status", status).selectExpr(
-        "file_name", "status", "if(status = 'ok', fields, NULL) AS fields", "if(status = 'ok', NULL, line_text) AS line_text"
+        "file_name",
+        "status",
+        "if(status = 'ok', fields, NULL) AS fields",
+        "if(status = 'ok', NULL, line_text) AS line_text",
     )
     typed = judged.select("file_name", "status", "fields.*", "line_text")
     return typed.withColumns({name: whole_number(name) for name in ("request_id", "device_id")})

@@ -65,5 +65,7 @@ def _relation(line: Column) -> Column:
 
 def _question_line(line: Column) -> Column:
     names = F.substr(line, F.instr(line, ":") + 1)
-    labelled = [F.when(line.rlike(rf"(?i)\A{label} *:"), _named(kind, names)) for kind, label in QUESTION_LABELS.items()]
+    labelled = [
+        F.when(line.rlike(rf"(?i)\A{label} *:"), _named(kind, names)) for kind, label in QUESTION_LABELS.items()
+    ]
     return F.coalesce(*labelled, F.array(_item("bad", line)))

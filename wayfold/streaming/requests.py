@@ -14,6 +14,8 @@ from wayfold.sources.results import AppendTable, SnapshotTable, UpsertTable
 from wayfold.streaming.runner import StreamJob, first_arrivals
 from wayfold.workspace import materialize
 
+LABEL_SCHEMA = "request_id bigint, poi_id string, distance double"
+HOURLY_SCHEMA = f"poi_id string, hour_start timestamp_ntz, {MOMENTS}"
 SIGHTING_SCHEMA = "ts string, lat string, lon string"
 PROFILE_COLUMNS = ["poi_id", "request_count", "avg_distance", "stddev_distance", "radius", "density", "density_scaled"]
 # How far a device's time may lie before and after the time at which its request was logged.
@@ -23,7 +25,7 @@ MOST_LEAD = "INTERVAL 10 MINUTES"
 
 def label_stream(requests: DataFrame, index: PoiIndex, output_dir: str) -> StreamJob:
     """Append every arriving row's nearest POI and distance to ``request_labels``."""
-    labels = AppendTable(requests.sparkSession, output_dir, "request_labels", "request_id bigint, poi_id string, distance double")
+    labels = AppendTable(requests.sparkSession, output_dir, "request_labels", LABEL_SCHEMA)
 
     def handle(batch: DataFrame, number: int) -> None:
         labels.append(label_points(batch, index).select("request_id", "poi_id", "distance"), number)
@@ -35,7 +37,8 @@ def label_stream(requests: DataFrame, index: PoiIndex, output_dir: str) -> Strea
 def clean_stream(requests: DataFrame, output_dir: str) -> StreamJob:
     """Append each combination of time and location to ``first_sightings`` once, when it first arrives."""
     kept = AppendTable(requests.sparkSession, output_dir, "first_sightings", f"{SIGHTING_SCHEMA}, request_id bigint")
-    return StreamJob(first_arrivals(requests, SIGHTING, "request_id"), kept.append, f"{kept.path}/_checkpoint", kept.read)
+    sightings = first_arrivals(requests, SIGHTING, "request_id")
+    return StreamJob(sightings, kept.append, f"{kept.path}/_checkpoint", kept.read)
 
 
 def suspicious_stream(requests: DataFrame, output_dir: str) -> StreamJob:
@@ -80,7 +83,7 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
     """
     spark = requests.sparkSession
     keys = ["poi_id", "hour_start"]
-    hours = UpsertTable(spark, output_dir, "hourly_traffic", f"poi_id string, hour_start timestamp_ntz, {MOMENTS}", keys)
+    hours = UpsertTable(spark, output_dir, "hourly_traffic", HOURLY_SCHEMA, keys)
     untimely = AppendTable(spark, output_dir, "untimely_requests")
     fault = f"""CASE WHEN sent_at IS NULL THEN 'unreadable' WHEN sent_at < logged_at - {MOST_DELAY} THEN 'late'
                      WHEN sent_at > logged_at + {MOST_LEAD} THEN 'early' END AS fault"""
@@ -95,7 +98,8 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
     def result() -> DataFrame:
         return hours.read().drop("squared_deviations")
 
-    return StreamJob(first_arrivals(requests, ["request_id", *SIGHTING, "logged_at"]), handle, f"{hours.path}/_checkpoint", result)
+    distinct = first_arrivals(requests, ["request_id", *SIGHTING, "logged_at"])
+    return StreamJob(distinct, handle, f"{hours.path}/_checkpoint", result)
 
 
 def _add_moments(added: DataFrame, table: UpsertTable, number: int) -> None:

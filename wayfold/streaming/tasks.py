@@ -57,7 +57,8 @@ def status_stream(runs: DataFrame, graph: TaskGraph, task_list: DataFrame, outpu
         )
         events = materialize(events)
         completed = events.where("completed")
-        newly_done = table.read(before=number + 1, only=completed).where("status != 'done'").selectExpr("task_id AS node")
+        newly_done = table.read(before=number + 1, only=completed).where("status != 'done'")
+        newly_done = newly_done.selectExpr("task_id AS node")
         released = dependents.follow(newly_done).groupBy(F.col("next").alias("task_id")).count()
         changes = materialize(events.join(released, "task_id", "full"))
         changed = table.read(before=number + 1, only=changes).join(changes, "task_id").selectExpr(
