@@ -112,7 +112,7 @@ def incremental_profile_refresh(spark: SparkSession, data_dir: str, output_dir:
     dated = requests.withColumn("day", F.col("logged_at").cast("date"))
     waiting = dated.where(~F.col("day").isin(loads.finished_days()))
     # The log is split by day in one scan, so that each load reads nothing but its own folder.
-    by_day = write_scratch(waiting, partition_by=["day"])
+    by_day = write_scratch(waiting, partition_by="day")
     for (day,) in sorted(read_folders(spark, [by_day], waiting.schema).select("day").distinct().collect()):
         loads.load(day, read_folders(spark, [f"{by_day}/day={day}"], requests.schema))
     return loads.history()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayfold.sources.tables import InputError
-from wayfold.workspace import list_folder, make_folder, output_folder, path_exists, read_folders
+from wayfold.workspace import SUCCESS_MARKER_OPTION, list_folder, make_folder, output_folder, path_exists, read_folders
 
 # Every so many upserts the whole table is written again, which bounds the folders a reader merges.
 UPSERTS_PER_REWRITE = 16
@@ -52,7 +52,7 @@ class _VersionedFolder:
         return f"{self.path}/v{version:08d}-try{attempt}"
 
     def _write(self, rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option(SUCCESS_MARKER_OPTION, "true")
         writer.save(folder, format=file_format, mode="append", **options)
 
     def _read(self, folders: Sequence[str], schema: Schema) -> DataFrame:

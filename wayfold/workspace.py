@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
@@ -62,10 +63,10 @@ def scratch_scope() -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
-def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+def write_scratch(rows: DataFrame, partition_by: str | None = None) -> str:
     """Write rows to a new scratch folder and return its path."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    rows.write.option(SUCCESS_MARKER_OPTION, "false").parquet(folder, mode="append", partitionBy=partition_by)
     return folder
 
 
