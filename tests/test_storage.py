@@ -63,7 +63,7 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_across_rewrites(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wayfold.sources.results.UPSERTS_PER_REWRITE", 3)
-    table = UpsertTable(spark, str(tmp_path), "pairs", "key string, value bigint", ["key"])
+    table = UpsertTable(spark, str(tmp_path), "pairs", ["key"])
     for key, value in [("'a'", 1), ("NULL", 2), ("'b'", 3), ("'a'", "NULL"), ("NULL", 5)]:
         table.upsert(spark.sql(f"SELECT string({key}) AS key, bigint({value}) AS value"))
     assert_rows(table.read(), [("a", None), ("b", 3), (None, 5)])

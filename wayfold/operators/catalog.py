@@ -44,7 +44,7 @@ class StoredCatalog:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str = "catalog"):
-        self.table = UpsertTable(spark, output_dir, name, CATALOG_SCHEMA, ["poi_id"])
+        self.table = UpsertTable(spark, output_dir, name, ["poi_id"], CATALOG_SCHEMA)
 
     def initialise(self, pois: DataFrame) -> None:
         """Store parsed POIs as the catalog, unless one is stored already."""
@@ -81,7 +81,7 @@ class StoredCatalog:
 
 def label_table(spark: SparkSession, output_dir: str | None, name: str = "catalog_labels") -> UpsertTable:
     """The table of each request's position and nearest catalog POI."""
-    return UpsertTable(spark, output_dir, name, LABEL_SCHEMA, ["request_id"])
+    return UpsertTable(spark, output_dir, name, ["request_id"], LABEL_SCHEMA)
 
 
 def changed_labels(labels: DataFrame, old_pois: DataFrame, new_pois: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.cleaning import LOCATION
 from wayfold.operators.ranking import first_rows
+from wayfold.operators.skew import join_skewed
 from wayfold.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A distinct-count sketch has 2 to this power buckets, for a standard error of about 1%.
 SKETCH_PRECISION = 13
 LOCATION_BUCKETS = 1 << 14
-# A POI's sample is drawn in this many heats first, so that no task sorts more than a small part of it.
-SAMPLE_HEATS = 64
+# A sample is picked from about twice its size plus this many requests. The odds of too few are below 1e-30.
+SAMPLE_SPARES = 100
 
 
 def distance_quantiles(labelled: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -62,10 +63,12 @@ def hot_locations(requests: DataFrame, least_share: float = 0.0015) -> DataFrame
 def sample_per_poi(labelled: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """A uniform sample of each POI's requests, each with the ``weight`` of requests that it stands for.
 
-    The requests with the lowest hash of their id are drawn, so the sample is repeatable.
+    The requests with the lowest hash of their id are drawn, so the sample is repeatable. A POI's count
+    tells how low a hash must be to stand a chance, so only a few hundred requests per POI are sorted.
     """
     rows = materialize(labelled.where("poi_id IS NOT NULL").select("poi_id", "request_id", "distance"))
-    draw = [F.xxhash64(F.lit(seed), "request_id"), "request_id"]
-    finalists = first_rows(rows, ["poi_id", F.pmod(F.hash("request_id"), SAMPLE_HEATS)], draw, size)
-    weights = rows.groupBy("poi_id").agg(F.expr(f"count(*) / least(count(*), {size:d}) AS weight"))
-    return first_rows(finalists, ["poi_id"], draw, size).join(weights, "poi_id")
+    counted = join_skewed(rows, rows.groupBy("poi_id").count(), ["poi_id"], counted_in="count")
+    draw = F.xxhash64(F.lit(seed), "request_id") / 2.0**64 + 0.5
+    finalists = counted.where(draw * F.col("count") <= 2 * size + SAMPLE_SPARES)
+    drawn = first_rows(finalists, ["poi_id"], [draw, "request_id"], size)
+    return drawn.selectExpr(*rows.columns, f"count / least(count, {size:d}) AS weight")

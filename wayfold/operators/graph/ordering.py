@@ -142,8 +142,9 @@ def _order_in_tasks(links: DataFrame, keys: Sequence[str], measures: Sequence[Me
 
     @F.arrow_udf(ArrayType(row_type))
     def order(nodes: pa.Array, befores: pa.Array) -> pa.Array:
-        graphs = zip(nodes.to_pylist(), befores.to_pylist())
-        return pa.array([_order_graph(zip(*graph), measures) for graph in graphs], arrow_type)
+        # Only one graph at a time is held as Python objects.
+        graphs = (zip(node.as_py(), before.as_py()) for node, before in zip(nodes, befores))
+        return pa.concat_arrays([pa.array([_order_graph(graph, measures)], arrow_type) for graph in graphs])
 
     graphs = links.groupBy(*keys).agg(F.expr("collect_list(struct(node, before)) AS links"))
     ordered = graphs.withColumn("nodes", order("links.node", "links.before")).selectExpr(*keys, "inline_outer(nodes)")

@@ -39,7 +39,7 @@ def all_paths(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
 def dead_ends(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     """Every route from the start that avoids the goal and stops at a task that nothing needs."""
     questions = _questions(jobs)
-    walked = materialize(_walk(questions, graph.forward, "node != goal_id"))
+    walked = _walk(questions, graph.forward, "node != goal_id")
     needed = graph.rows.selectExpr("src AS node").distinct()
     return _for_each_question(join_skewed(walked, needed, ["node"], "left_anti"), questions)
 

@@ -118,7 +118,9 @@ class AppendTable(_VersionedFolder):
 class UpsertTable(_VersionedFolder):
     """A keyed table. A batch writes only the rows it changes, and the newest row of a key counts."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, name: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None, name: str, keys: Sequence[str], schema: str | None = None
+    ):
         super().__init__(spark, output_dir, name, schema)
         self.keys = list(keys)
 
@@ -136,7 +138,7 @@ class UpsertTable(_VersionedFolder):
         """The current rows, or those before a batch; ``only`` narrows them to the keys that it holds."""
         folders = self._live_folders(before)
         rows = self._stored(folders)
-        columns = rows.columns[:-1]
+        columns = rows.drop("_batch").columns
         if only is not None:
             rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "left_semi")
         return (self._newest(rows) if len(folders) > 1 else rows).select(*columns)
@@ -147,7 +149,7 @@ class UpsertTable(_VersionedFolder):
         return folders[last_rewrite:]
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:
-        return self._read(folders, f"{self.schema}, _batch bigint")
+        return self._read(folders, self.schema and f"{self.schema}, _batch bigint")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [F.expr(f"max_by({name}, _batch) AS {name}") for name in rows.columns if name not in self.keys]

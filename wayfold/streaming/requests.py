@@ -50,7 +50,7 @@ def suspicious_stream(requests: DataFrame, output_dir: str) -> StreamJob:
         F.max("logged_at").alias("last_logged_at"),
     )
     repeated = groups.where("row_count > 1").selectExpr("first_request_id", "* EXCEPT (first_request_id)")
-    alerts = UpsertTable(requests.sparkSession, output_dir, "suspicious_groups", repeated.schema.toDDL(), SIGHTING)
+    alerts = UpsertTable(requests.sparkSession, output_dir, "suspicious_groups", SIGHTING, repeated.schema.toDDL())
     return StreamJob(repeated, alerts.upsert, f"{alerts.path}/_checkpoint", alerts.read)
 
 
@@ -60,7 +60,7 @@ def profile_stream(requests: DataFrame, index: PoiIndex, output_dir: str) -> Str
     Only the POIs that a batch touches are merged. All scores are then written anew, since one POI
     can move the ends of the scale.
     """
-    moments = UpsertTable(requests.sparkSession, output_dir, "live_moments", f"poi_id string, {MOMENTS}", ["poi_id"])
+    moments = UpsertTable(requests.sparkSession, output_dir, "live_moments", ["poi_id"], f"poi_id string, {MOMENTS}")
 
     def scored(summaries: DataFrame, scale: DensityScale) -> DataFrame:
         return scale.transform(with_measures(summaries)).select(*PROFILE_COLUMNS)
@@ -82,8 +82,7 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
     ``untimely_requests`` instead. The order of arrival has no say in that.
     """
     spark = requests.sparkSession
-    keys = ["poi_id", "hour_start"]
-    hours = UpsertTable(spark, output_dir, "hourly_traffic", HOURLY_SCHEMA, keys)
+    hours = UpsertTable(spark, output_dir, "hourly_traffic", ["poi_id", "hour_start"], HOURLY_SCHEMA)
     untimely = AppendTable(spark, output_dir, "untimely_requests")
     fault = f"""CASE WHEN sent_at IS NULL THEN 'unreadable' WHEN sent_at < logged_at - {MOST_DELAY} THEN 'late'
                      WHEN sent_at > logged_at + {MOST_LEAD} THEN 'early' END AS fault"""

@@ -22,7 +22,7 @@ STATUS = """CASE WHEN done THEN 'done' WHEN last_event.started THEN 'running'
 def plan_stream(jobs: DataFrame, graph: TaskGraph, output_dir: str) -> StreamJob:
     """Upsert into ``job_plans`` the plan of each job that a batch touches, made from all its starts so far."""
     starts = AppendTable(jobs.sparkSession, output_dir, "job_starts")
-    plans = UpsertTable(jobs.sparkSession, output_dir, "job_plans", PLAN_SCHEMA, JOB)
+    plans = UpsertTable(jobs.sparkSession, output_dir, "job_plans", JOB, PLAN_SCHEMA)
     graph = graph.prepared_for_planning()
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -39,7 +39,7 @@ def status_stream(runs: DataFrame, graph: TaskGraph, task_list: DataFrame, outpu
     The table starts with every task untouched. A batch rewrites only the tasks that it has events
     for, and the direct dependents of those that it completes for the first time.
     """
-    table = UpsertTable(runs.sparkSession, output_dir, "task_status", STATUS_SCHEMA, ["task_id"])
+    table = UpsertTable(runs.sparkSession, output_dir, "task_status", ["task_id"], STATUS_SCHEMA)
     dependents = graph.forward
 
     def store(states: DataFrame, version: int) -> None:
