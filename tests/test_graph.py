@@ -5,10 +5,13 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import arrow_table, assert_rows
+from tests.awkward import awkward_tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, write_tables
 from wayfold.operators.graph import planning, routes, structure
 from wayfold.operators.graph.components import connected_components
 from wayfold.operators.graph.traversal import TaskGraph
+from wayfold.plans import graph_sql
+from wayfold.plans.graph import graph_downstream_impact, graph_redundant_edges
 from wayfold.session import session_settings
 
 
@@ -89,6 +92,22 @@ def test_tasks_before_a_hub_are_not_paired_with_those_after_it(table, graph_of):
     assert_rows(impact, [(-2, 1, side + 1, 1), (-1, 3, side + 2, 2), (0, side, side, 1), (1, 0, 0, 1)])
 
 
+def test_detours_through_a_hub_are_looked_up_rather_than_walked(graph_of):
+    side = 30_000
+    edges = [edge for task in range(1, side + 1) for edge in [(-task, 0), (0, task), (-task, task)]]
+    redundant = structure.redundant_edges(graph_of([*edges, (10**6, -1), (10**6, 2), (10**6 + 1, 3)]))
+    assert_rows(redundant, [*[(-task, task, 2) for task in range(1, side + 1)], (10**6, 2, 3)])
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("seed", range(3))
+def test_any_task_may_be_taken_for_a_hub(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr("wayfold.operators.graph.structure.HUB_DEGREE", 2 + seed)
+    data_dir = write_tables(tmp_path, awkward_tables(seed))
+    assert_matches_sql(graph_redundant_edges(spark, data_dir), data_dir, graph_sql.REDUNDANT_EDGES)
+    assert_matches_sql(graph_downstream_impact(spark, data_dir), data_dir, graph_sql.DOWNSTREAM_IMPACT)
+
+
 def test_components_of_long_chains_and_stars(table, spark, monkeypatch):
     monkeypatch.setattr("wayfold.operators.graph.components.EDGES_PER_CHUNK", 200)
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 6000)

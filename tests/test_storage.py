@@ -13,7 +13,7 @@ from wayfold.plans import profiles, profiles_sql, scores
 from wayfold.session import session_settings
 from wayfold.sources.results import AppendTable, UpsertTable, read_result, write_result, write_text_report
 from wayfold.sources.tables import InputError
-from wayfold.workspace import materialize, shared_folder
+from wayfold.workspace import materialize, path_exists, scratch_scope, shared_folder
 
 
 def session_with(master, settings):
@@ -32,6 +32,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    earlier = materialize(spark.range(3)).inputFiles()
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    assert all(path_exists(spark, name) for name in earlier)
+    assert not any(path_exists(spark, name) for name in inside)
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     before = spark.conf.getAll
     settings = {"spark.sql.shuffle.partitions": "9", "spark.sql.cbo.enabled": "true"}
@@ -58,7 +66,7 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     for batch in (0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert_rows(table.read(), [(0,), (1,)])
-    assert_rows(table.read(before=1), [(0,)])
+    assert_rows(table.read([0]), [(0,)])
 
 
 def test_upserts_keep_the_newest_row_across_rewrites(spark, tmp_path, monkeypatch):

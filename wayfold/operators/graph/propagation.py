@@ -45,9 +45,8 @@ class BroadcastEdges:
 
     def __init__(self, edges: DataFrame, keys: Sequence[str], size: int):
         self.keys, self.size = [*keys, "node"], size
-        self.lookup_keys = [f"_from_{key}" for key in self.keys]
-        lists = edges.groupBy(*keys, "src").agg(F.collect_set("dst")).toDF(*self.lookup_keys, "_to")
-        self.lists = F.broadcast(materialize(lists))
+        lists = edges.groupBy(*keys, "src").agg(F.collect_set("dst"))
+        self.lists = F.broadcast(materialize(lists.toDF(*[f"_from_{key}" for key in self.keys], "_to")))
         self.matches = " AND ".join(f"{key} = _from_{key}" for key in self.keys)
 
     def follow(self, rows: DataFrame) -> DataFrame:

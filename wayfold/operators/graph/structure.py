@@ -12,7 +12,7 @@ from wayfold.operators.graph.traversal import TaskGraph, reach
 from wayfold.operators.skew import join_many, join_skewed
 from wayfold.workspace import materialize
 
-# The tasks with most edges, from this degree up, have their dependents counted once for all tasks before them.
+# The tasks with most edges, from this degree up, are searched from once on behalf of all that lead to them.
 HUB_DEGREE = 256
 MAX_HUBS = 256
 
@@ -62,14 +62,15 @@ def downstream_impact(graph: TaskGraph, task_list: DataFrame, jobs: DataFrame) -
     Searches stop at hubs. What lies beyond is counted once for each set of hubs that some task
     meets, so the many tasks before a hub are never paired with the many after it.
     """
-    hubs = _hub_condition(graph)
+    hubs = _hubs(graph.edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count())
+    at_hub = _among("node", hubs)
     origins = graph.tasks(task_list).selectExpr("task_id", "task_id AS node")
-    reached = reach(origins, graph.forward, ["task_id"], stop=f"node {hubs} AND NOT task_id {hubs}")
+    reached = reach(origins, graph.forward, ["task_id"], stop=f"{at_hub} AND NOT {_among('task_id', hubs)}")
     goals = jobs.select("job_id", "goal_id").dropna().distinct().groupBy("goal_id").count().toDF("node", "jobs")
     reached = materialize(join_skewed(reached, goals, ["node"], "left").fillna({"jobs": 0}))
 
     searches = reached.groupBy("task_id").agg(
-        F.expr(f"sort_array(collect_set(if(node {hubs}, node, NULL))) AS hubs"),
+        F.expr(f"sort_array(collect_set(if({at_hub}, node, NULL))) AS hubs"),
         F.expr("count_if(hops = 1) AS direct"),
         F.count("*").alias("size"),
     )
@@ -93,15 +94,38 @@ def redundant_edges(graph: TaskGraph) -> DataFrame:
     """The edges that another route implies, with that route's fewest hops.
 
     A detour enters ``dst`` from another direct prerequisite. So only tasks with several of them
-    are searched from: backwards, once per prerequisite, and never through the task itself.
+    are searched from: backwards, once per prerequisite, and never through the task itself. Searches
+    stop at a hub that gathers many prerequisites, and look ``src`` up among all that lies before it.
     """
     edges = graph.edges.where("src != dst")
-    merging = edges.groupBy("dst").count().where("count > 1")
-    entries = materialize(join_skewed(edges, merging, ["dst"], counted_in="count").drop("count"))
+    merging = materialize(edges.groupBy("dst").count().where("count > 1"))
+    entries = materialize(join_skewed(edges, merging, ["dst"], counted_in="count", stored=True).drop("count"))
+    hubs, before_hubs = _gathering_hubs(graph, merging)
     seeds = entries.selectExpr("dst", "src AS entry", "src AS node")
-    upstream = reach(seeds, graph.backward, ["dst", "entry"], stop="node = dst").where("hops > 0")
-    detours = upstream.groupBy(F.col("node").alias("src"), "dst").agg(F.expr("min(hops) + 1 AS detour_hops"))
-    return detours.join(entries, ["src", "dst"], "left_semi")
+    upstream = reach(seeds, graph.backward, ["dst", "entry"], stop=f"node = dst OR {_among('node', hubs)}")
+
+    detours = upstream.where("hops > 0").selectExpr("node AS src", "dst", "hops + 1 AS hops")
+    if hubs:
+        met = upstream.where(_among("node", hubs)).groupBy("dst", "node").min("hops").toDF("dst", "hub", "after")
+        through = join_skewed(join_many(entries, met, ["dst"]), before_hubs, ["hub", "src"], stored=True)
+        detours = detours.union(through.selectExpr("src", "dst", "to_hub + after + 1"))
+    shortest = detours.groupBy("src", "dst").agg(F.min("hops").alias("detour_hops"))
+    return shortest.join(entries, ["src", "dst"], "left_semi")
+
+
+def _gathering_hubs(graph: TaskGraph, in_degrees: DataFrame) -> tuple[list[int], DataFrame | None]:
+    """The needed tasks with most prerequisites, and the hops to each from every task before it.
+
+    Hubs on a cycle are left out, since a route through one might use the very edge that is in question.
+    """
+    crowded = in_degrees.toDF("src", "count").where(F.col("count") >= HUB_DEGREE)
+    hubs = _hubs(crowded.join(graph.edges.select("src").distinct(), "src"))
+    if not hubs:
+        return [], None
+    direct = graph.edges.where(f"src != dst AND {_among('dst', hubs)}").selectExpr("dst AS hub", "src AS node")
+    before = reach(direct, graph.backward, ["hub"]).selectExpr("hub", "node AS src", "hops + 1 AS to_hub")
+    cyclic = {row.hub for row in before.where("src = hub").collect()}
+    return [hub for hub in hubs if hub not in cyclic], before
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -136,7 +160,10 @@ def _lowest_marks(edges: DataFrame) -> DataFrame:
     return marked.groupBy("node").agg(marks.alias("marks"))
 
 
-def _hub_condition(graph: TaskGraph) -> str:
-    degrees = graph.edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
-    hubs = degrees.where(f"count >= {HUB_DEGREE}").orderBy(F.desc("count")).take(MAX_HUBS)
-    return f"IN ({', '.join(f'{hub.node}L' for hub in hubs)})" if hubs else "IS NULL"
+def _hubs(degrees: DataFrame) -> list[int]:
+    """The tasks with the highest ``count``, of those that have enough to be hubs."""
+    return [task for task, _ in degrees.where(F.col("count") >= HUB_DEGREE).orderBy(F.desc("count")).take(MAX_HUBS)]
+
+
+def _among(column: str, tasks: list[int]) -> str:
+    return f"{column} IN ({', '.join(f'{task}L' for task in tasks)})" if tasks else "false"

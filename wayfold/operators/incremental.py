@@ -11,14 +11,16 @@ from wayfold.operators.cleaning import LOCATION, TIME, keep_first
 from wayfold.operators.labelling import POI_DETAILS, PoiIndex, label_points, with_position
 from wayfold.operators.profiles import MOMENTS, distance_moments, merge_moments, with_measures
 from wayfold.sources.results import AppendTable
+from wayfold.sources.tables import InputError
 
+BATCH_NUMBER = "%Y%m%d"
 PROFILE_SCHEMA = f"load_date date, poi_id string, {MOMENTS}, stddev_distance double, density double"
 
 
 class DailyLoads:
     """Three tables whose batches are numbered by date: taken locations, kept requests and profiles.
 
-    A load sees only its own day and the batches before it, so it can be repeated at any time. It
+    A load sees only its own day and the finished loads, so it can be repeated at any time. It
     upserts the profiles by merging the day's summaries into the last stored ones. They are written
     last, and mark the load as finished.
     """
@@ -31,28 +33,27 @@ class DailyLoads:
 
     def finished_days(self) -> list[date]:
         """The days whose load is complete, in order."""
-        return [datetime.strptime(f"{batch:08d}", "%Y%m%d").date() for batch in self.profiles.versions()]
+        return [datetime.strptime(f"{batch:08d}", BATCH_NUMBER).date() for batch in self.profiles.versions()]
 
     def load(self, day: date, requests: DataFrame) -> None:
         """Merge in one day's raw requests. They never displace what earlier days have stored."""
-        finished = self.finished_days()
-        if day in finished:
+        batch, finished = int(day.strftime(BATCH_NUMBER)), list(self.profiles.versions())
+        if batch in finished:
             return
-        if finished and day < finished[-1]:
-            raise ValueError(f"Can't load {day}: the later day {finished[-1]} is loaded already.")
-        batch = int(f"{day:%Y%m%d}")
+        if finished and batch < finished[-1]:
+            raise InputError(f"Can't load {day}: the later day {self.finished_days()[-1]} is loaded already.")
 
         winners = keep_first(requests, LOCATION)
         if finished:
-            winners = _without(winners, self.locations.read(before=batch), LOCATION)
+            winners = _without(winners, self.locations.read(finished), LOCATION)
         survivors = keep_first(self.locations.append(winners, batch), TIME)
         if finished:
-            survivors = _without(survivors, self.requests.read(before=batch), TIME)
+            survivors = _without(survivors, self.requests.read(finished), TIME)
         labelled = self.requests.append(label_points(with_position(survivors), self.index).drop(*POI_DETAILS), batch)
 
         moments = distance_moments(labelled)
         if finished:
-            moments = merge_moments(moments, self.profiles.read_last().select(*moments.columns), ["poi_id"])
+            moments = merge_moments(moments, self.profiles.read(finished[-1:]).select(*moments.columns), ["poi_id"])
         self.profiles.append(with_measures(moments).withColumn("load_date", F.lit(day)), batch)
 
     def history(self) -> DataFrame:

@@ -8,7 +8,7 @@ earlier one in place, and writing a number twice doesn't double its rows. Nothin
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +106,10 @@ class AppendTable(_VersionedFolder):
         self.schema = rows.schema
         return self._read([folder], self.schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches numbered below ``before``."""
-        return self._read(list(self.versions(before).values()), self.schema)
-
-    def read_last(self) -> DataFrame:
-        """The rows of the highest batch."""
-        return self._read(list(self.versions().values())[-1:], self.schema)
+    def read(self, batches: Container[int] | None = None) -> DataFrame:
+        """All rows, or those of the given batches."""
+        folders = [folder for batch, folder in self.versions().items() if batches is None or batch in batches]
+        return self._read(folders, self.schema)
 
 
 class UpsertTable(_VersionedFolder):

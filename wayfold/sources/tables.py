@@ -44,7 +44,7 @@ TABLE_COLUMNS = {
 
 
 class InputError(ValueError):
-    """An input is missing or lacks a column that the job needs."""
+    """An input is missing, lacks a column that the job needs, or comes out of turn."""
 
 
 def table_path(data_dir: str, table: str) -> str:
