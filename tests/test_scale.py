@@ -49,7 +49,7 @@ def test_profiles_read_four_columns_of_the_log_once(spark, sample_dir, plan_of):
 
 def test_a_hop_does_not_shuffle_the_partitioned_edges_again(spark, as_if_huge, plan_of):
     edges = PartitionedEdges(spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS src", "id + 1 AS dst"), [])
-    with edges.cached():
+    with edges.hopping(spark):
         plan = plan_of(edges.follow(spark.range(5).toDF("node")))
     assert edges.hubs
     assert plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1

@@ -10,7 +10,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, write_tables
 from wayfold.operators.incremental import DailyLoads
 from wayfold.plans import profiles, profiles_sql, scores
-from wayfold.session import session_settings
+from wayfold.session import session_settings, side_session
 from wayfold.sources.results import AppendTable, UpsertTable, read_result, write_result, write_text_report
 from wayfold.sources.tables import InputError
 from wayfold.workspace import materialize, path_exists, scratch_scope, shared_folder
@@ -48,6 +48,14 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_side_session_inherits_settings_and_keeps_its_own(spark):
+    with session_settings(spark, {"spark.sql.cbo.enabled": "true", "fs.example.option": "1"}):
+        side = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    names = ["spark.sql.cbo.enabled", "fs.example.option", "spark.sql.adaptive.enabled"]
+    assert [side.conf.get(name) for name in names] == ["true", "1", "false"]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_failed_write_leaves_the_earlier_result(spark, tmp_path):
     output = str(tmp_path)
     with pytest.raises(InputError, match="Nothing has been written"):

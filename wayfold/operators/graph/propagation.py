@@ -12,11 +12,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.skew import HotKeys, join_skewed
-from wayfold.session import session_settings, shuffle_partitions
+from wayfold.session import shuffle_partitions, side_session
 from wayfold.workspace import materialize, read_folders, write_scratch
 
 # An edge table of at most this many rows is broadcast; a larger one is partitioned once.
@@ -33,6 +33,7 @@ JOBS_PER_PRUNING = 4
 CHAINED_HOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
@@ -45,6 +46,7 @@ class BroadcastEdges:
 
     def __init__(self, edges: DataFrame, keys: Sequence[str], size: int):
         self.keys, self.size = [*keys, "node"], size
+        self.most_partitions = shuffle_partitions(edges.sparkSession)
         lists = edges.groupBy(*keys, "src").agg(F.collect_set("dst"))
         self.lists = F.broadcast(materialize(lists.toDF(*[f"_from_{key}" for key in self.keys], "_to")))
         self.matches = " AND ".join(f"{key} = _from_{key}" for key in self.keys)
@@ -53,19 +55,20 @@ class BroadcastEdges:
         """Each row once per edge that leaves its node, with the edge's other end as ``next``."""
         return rows.join(self.lists, F.expr(self.matches)).selectExpr(*rows.columns, "explode(_to) AS next")
 
-    def advance(self, state: DataFrame, rows: int, merge: Merge) -> tuple[DataFrame, dict]:
-        """The plan for the next hops, and the settings to run it with."""
+    def advance(self, state: DataFrame, rows: int, merge: Merge) -> DataFrame:
+        """The plan for the next hops, with shuffles that are sized to the state and the edges."""
+        partitions = min(self.most_partitions, math.ceil((self.size + rows) / ROWS_PER_PARTITION))
+        state.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions)
         sends = F.expr(f"active AND {self.matches}")
         stay_or_go = [*state.columns, "explode(coalesce(array_append(_to, NULL), array(NULL))) AS next"]
         for _ in range(min(math.ceil(ROW_HOPS_PER_JOB / rows), MOST_HOPS_PER_JOB)):
             state = merge(state.join(self.lists, sends, "left").selectExpr(*stay_or_go))
-        partitions = min(shuffle_partitions(state.sparkSession), math.ceil((1 + self.size + rows) / ROWS_PER_PARTITION))
-        return state, {**CHAINED_HOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        return state
 
     @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Nothing needs caching."""
-        yield
+    def hopping(self, spark: SparkSession) -> Iterator[SparkSession]:
+        """The session for a series of hops: one of their own."""
+        yield side_session(spark, CHAINED_HOP_SETTINGS)
 
 
 class PartitionedEdges:
@@ -93,16 +96,16 @@ class PartitionedEdges:
         joined = crowded.scatter(leaving, "_salt").join(crowded.replicate(in_use, "_salt"), [*self.join_keys, "_salt"])
         return joined.select(*rows.columns, "next")
 
-    def advance(self, state: DataFrame, rows: int, merge: Merge) -> tuple[DataFrame, dict]:
-        """The plan for one hop, which shuffles the active rows to the edges, and no special settings."""
-        return merge(state.unionByName(self.follow(state.where("active")), allowMissingColumns=True)), {}
+    def advance(self, state: DataFrame, rows: int, merge: Merge) -> DataFrame:
+        """The plan for one hop, which shuffles the active rows to the edges."""
+        return merge(state.unionByName(self.follow(state.where("active")), allowMissingColumns=True))
 
     @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the partitioned edges for a series of hops. Lost blocks are rebuilt from the stored table."""
+    def hopping(self, spark: SparkSession) -> Iterator[SparkSession]:
+        """The session for a series of hops, with the edges cached. Lost blocks are rebuilt from their table."""
         self.edges.persist(StorageLevel.MEMORY_AND_DISK).count()
         try:
-            yield
+            yield spark
         finally:
             self.edges.unpersist()
 
@@ -131,23 +134,22 @@ def propagate(
     ``once_per``, each value of those columns is a search that never returns to a settled node.
     """
     spark = seeds.sparkSession
-    state = materialize(seeds)
-    folders: list[str] = []
-    visited = None
-    with adjacency.cached():
+    folders, visited = [write_scratch(seeds)], None
+    with adjacency.hopping(spark) as session:
+        state = read_folders(session, folders, seeds.schema)
         while (size := state.selectExpr("count(*) AS rows", "count_if(active) AS active").first()).active:
-            plan, settings = adjacency.advance(state, size.rows, merge)
+            plan = adjacency.advance(state, size.rows, merge)
             if visited is not None:
                 if len(folders) % JOBS_PER_PRUNING == 0:
                     visited = materialize(join_skewed(visited, state.select(*once_per).distinct(), once_per))
-                plan = plan.join(visited, [*once_per, "node"], "left_anti").select(*plan.columns)
-            with session_settings(spark, settings):
-                folders.append(write_scratch(plan))
-            stored = read_folders(spark, folders[-1:], plan.schema)
+                plan = plan.join(visited, [*once_per, "node"], "left_anti")
+            folders.append(write_scratch(plan))
+            stored = read_folders(session, folders[-1:], seeds.schema)
             state = stored.where(unsettled)
             if once_per:
                 settled = stored.where(f"NOT ({unsettled})").select(*once_per, "node")
                 visited = settled if visited is None else visited.unionByName(settled)
-    if folders:
-        state = state.unionByName(read_folders(spark, folders, state.schema).where(f"NOT ({unsettled})"))
-    return state.drop("active")
+    final = read_folders(spark, folders[-1:], seeds.schema)
+    if earlier := folders[1:-1]:
+        final = final.union(read_folders(spark, earlier, seeds.schema).where(f"NOT ({unsettled})"))
+    return final.drop("active")

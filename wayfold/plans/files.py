@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wayfold.operators.cleaning import SIGHTING, clean_requests
 from wayfold.operators.graph.bundles import order_bundles
 from wayfold.operators.labelling import label_requests
 from wayfold.operators.profiles import profile_pois
+from wayfold.session import side_by_side
 from wayfold.sources import csv_files
 from wayfold.sources.line_files import restore_files
 from wayfold.sources.results import write_result
@@ -38,8 +41,9 @@ def scan_pois_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def files_to_poi_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the archived request and POI files to the stored popularity report."""
     output_dir = output_folder(spark, output_dir)
-    requests = scan_requests_csv(spark, data_dir, output_dir).where("status = 'ok'")
-    return _score(requests.select("request_id", *SIGHTING), scan_pois_csv(spark, data_dir, output_dir), output_dir)
+    loads = [partial(scan, spark, data_dir, output_dir) for scan in (scan_requests_csv, scan_pois_csv)]
+    lines, pois = side_by_side(spark, *loads)
+    return _score(lines.where("status = 'ok'").select("request_id", *SIGHTING), pois, output_dir)
 
 
 def score_csv_files(

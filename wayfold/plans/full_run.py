@@ -13,6 +13,7 @@ from wayfold.operators.graph.routes import all_paths
 from wayfold.operators.labelling import POI_DETAILS, label_requests
 from wayfold.operators.profiles import profile_pois
 from wayfold.plans.inputs import poi_list, task_graph, task_jobs
+from wayfold.session import side_by_side
 from wayfold.sources.results import write_result, write_text_report
 from wayfold.sources.tables import read_table
 from wayfold.workspace import output_folder
@@ -26,17 +27,28 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     requests, pois = read_table(spark, data_dir, "requests"), poi_list(spark, data_dir)
     graph, jobs = task_graph(spark, data_dir), task_jobs(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
-    counts = []
+    results, paths = side_by_side(
+        spark,
+        lambda: _analyse_log(requests, pois, output_dir),
+        lambda: write_result(all_paths(graph, jobs), output_dir, "graph_all_paths"),
+    )
+    counts = [
+        stored.select(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
+        for name, stored in {**results, "graph_all_paths": paths}.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def _analyse_log(requests: DataFrame, pois: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    results = {}
 
     def store(name: str, rows: DataFrame, write=write_result) -> DataFrame:
-        stored = write(rows, output_dir, name)
-        counts.append(stored.select(F.lit(name).alias("result_name"), F.count("*").alias("row_count")))
-        return stored
+        results[name] = write(rows, output_dir, name)
+        return results[name]
 
     cleaned = store("clean_chained", clean_requests(requests))
     labelled = store("nearest_poi", label_requests(cleaned, pois).drop(*POI_DETAILS))
     profiles = store("poi_profile", profile_pois(labelled, pois))
     store("poi_scores", scoring.for_display(scoring.score_profiles(profiles)))
     store("density_report", scoring.density_findings(profiles), write_text_report)
-    store("graph_all_paths", all_paths(graph, jobs))
-    return reduce(DataFrame.union, counts)
+    return results

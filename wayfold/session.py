@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,6 +24,8 @@ DEFAULT_SETTINGS = {
 
 _SETTINGS_LOCK = threading.RLock()
 
+T = TypeVar("T")
+
 
 def build_session(app_name: str = "wayfold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size come from ``spark-submit``."""
@@ -32,12 +37,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other SQL settings, which the caller's own queries never see."""
+    side = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if side.conf.isModifiable(name) or not name.startswith("spark."):
+            side.conf.set(name, value)
+    for name, value in settings.items():
+        side.conf.set(name, value)
+    return side
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that one's small jobs fill the gaps between another's."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's own values back afterwards."""
-    if not settings:
-        yield
-        return
     with _SETTINGS_LOCK:
         earlier = {name: spark.conf.get(name, None) for name in settings}
         try:

@@ -64,15 +64,15 @@ class _VersionedFolder:
 class SnapshotTable(_VersionedFolder):
     """A table whose newest version replaces all earlier ones."""
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet", **options) -> str:
-        """Write a new version and return its folder."""
-        folder = self._new_folder()
+    def replace(self, rows: DataFrame, file_format: str = "parquet", version: int | None = None, **options) -> str:
+        """Write the given or else the next version, and return its folder."""
+        folder = self._new_folder(version)
         self._write(rows, folder, file_format, **options)
         return folder
 
-    def read(self) -> DataFrame:
-        """The newest version of a Parquet table."""
-        return self._read(list(self.versions().values())[-1:], self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest version of a Parquet table, or the newest below ``before``."""
+        return self._read(list(self.versions(before).values())[-1:], self.schema)
 
 
 class PartitionedTable(_VersionedFolder):

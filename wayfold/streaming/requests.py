@@ -17,6 +17,7 @@ from wayfold.workspace import materialize
 LABEL_SCHEMA = "request_id bigint, poi_id string, distance double"
 HOURLY_SCHEMA = f"poi_id string, hour_start timestamp_ntz, {MOMENTS}"
 SIGHTING_SCHEMA = "ts string, lat string, lon string"
+PROFILE_SCHEMA = f"poi_id string, {MOMENTS}, stddev_distance double, density double, density_scaled double"
 PROFILE_COLUMNS = ["poi_id", "request_count", "avg_distance", "stddev_distance", "radius", "density", "density_scaled"]
 # How far a device's time may lie before and after the time at which its request was logged.
 MOST_DELAY = "INTERVAL 2 HOURS"
@@ -57,22 +58,21 @@ def suspicious_stream(requests: DataFrame, output_dir: str) -> StreamJob:
 def profile_stream(requests: DataFrame, index: PoiIndex, output_dir: str) -> StreamJob:
     """Keep ``live_profiles`` current, counting each combination of time and location once.
 
-    Only the POIs that a batch touches are merged. All scores are then written anew, since one POI
-    can move the ends of the scale.
+    A batch's summaries are merged into the stored ones. All scores are then written anew, since one
+    POI can move the ends of the scale.
     """
-    moments = UpsertTable(requests.sparkSession, output_dir, "live_moments", ["poi_id"], f"poi_id string, {MOMENTS}")
-
-    def scored(summaries: DataFrame, scale: DensityScale) -> DataFrame:
-        return scale.transform(with_measures(summaries)).select(*PROFILE_COLUMNS)
+    profiles = SnapshotTable(requests.sparkSession, output_dir, "live_profiles", PROFILE_SCHEMA)
 
     def handle(batch: DataFrame, number: int) -> None:
-        _add_moments(distance_moments(label_points(with_position(batch), index)), moments, number)
-        current = moments.read()
-        profiles.replace(scored(current, DensityScale.fit(with_measures(current))))
+        added = distance_moments(label_points(with_position(batch), index))
+        stored = profiles.read(before=number)
+        merged = materialize(with_measures(merge_moments(added, stored.select(*added.columns), ["poi_id"])))
+        profiles.replace(DensityScale.fit(merged).transform(merged).select(*stored.columns), version=number)
+
+    def result() -> DataFrame:
+        return profiles.read().select(*PROFILE_COLUMNS)
 
-    schema = scored(moments.read(before=0), DensityScale(None, None)).schema
-    profiles = SnapshotTable(requests.sparkSession, output_dir, "live_profiles", schema)
-    return StreamJob(first_arrivals(requests, SIGHTING), handle, f"{profiles.path}/_checkpoint", profiles.read)
+    return StreamJob(first_arrivals(requests, SIGHTING), handle, f"{profiles.path}/_checkpoint", result)
 
 
 def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str) -> StreamJob:
@@ -92,15 +92,11 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
         judged = materialize(batch.withColumn("sent_at", device_time("ts")).selectExpr("*", fault))
         untimely.append(judged.where("fault IS NOT NULL"), number)
         timely = with_position(judged.where("fault IS NULL")).selectExpr("latitude", "longitude", hour)
-        _add_moments(distance_moments(label_points(timely, index), ["hour_start"]), hours, number)
+        added = materialize(distance_moments(label_points(timely, index), ["hour_start"]))
+        hours.upsert(merge_moments(added, hours.read(before=number, only=added), hours.keys), number)
 
     def result() -> DataFrame:
         return hours.read().drop("squared_deviations")
 
     distinct = first_arrivals(requests, ["request_id", *SIGHTING, "logged_at"])
     return StreamJob(distinct, handle, f"{hours.path}/_checkpoint", result)
-
-
-def _add_moments(added: DataFrame, table: UpsertTable, number: int) -> None:
-    added = materialize(added)
-    table.upsert(merge_moments(added, table.read(before=number, only=added), table.keys), number)
