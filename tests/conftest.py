@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.scattered import scattered_tables
 from tests.support import TINY_LIMITS, UNAIDED_SETTINGS, write_tables
 from wayfold.session import build_session, session_settings
 
@@ -45,6 +46,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("scattered"), scattered_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

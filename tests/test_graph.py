@@ -76,6 +76,12 @@ def test_depth_has_no_limit(table, graph_of):
     assert_rows(levels, [(task, level, False) for level, task in enumerate(tasks)])
 
 
+def test_self_loops_inside_a_cycle_make_no_group_of_their_own(graph_of):
+    graph = graph_of([(1, 1), (1, 2), (2, 2), (2, 1), (2, 3), (3, 3)])
+    assert_rows(structure.cyclic_tasks(graph), [(1, 1, 2), (2, 1, 2), (3, 3, 1)])
+
+
+@pytest.mark.slow
 def test_a_chain_of_cycles_is_told_apart(graph_of):
     rings = [range(first, first + size) for first, size in zip(range(0, 200, 20), [2, 3, 15, 2, 4, 2, 2, 3, 2, 5])]
     edges = [edge for ring in rings for edge in pairwise([*ring, ring[0]])]

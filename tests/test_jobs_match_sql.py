@@ -107,6 +107,17 @@ SIZE_DEPENDENT = [
     graph.graph_downstream_impact,
 ]
 
+# These search a graph or a map, so their hard cases lie in its shape.
+SHAPE_DEPENDENT = [
+    profiles.great_circle_profile,
+    profiles.poi_closure_impact,
+    profiles.poi_circle_overlaps,
+    catalog.catalog_requests_within_radius,
+    catalog.catalog_duplicate_groups,
+    catalog.catalog_relabel_changes,
+    *[job for job in SQL if job.__module__ == graph.__name__],
+]
+
 # These look at their data while they build their plan.
 EAGER = [
     cleaning.preview_requests,
@@ -147,6 +158,12 @@ def test_without_broadcasts(spark, awkward_dir, as_if_huge, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL[job])
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("job", SHAPE_DEPENDENT, ids=job_name)
+def test_random_shapes(spark, scattered_dir, job):
+    assert_matches_sql(job(spark, scattered_dir), scattered_dir, SQL[job])
+
+
 @pytest.mark.parametrize("job", EAGER, ids=job_name)
 def test_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, SQL[job])

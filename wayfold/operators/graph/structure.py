@@ -51,7 +51,8 @@ def cyclic_tasks(graph: TaskGraph) -> DataFrame:
         closed = F.expr("src_marks.upstream = src_marks.downstream")
         members = members.union(agreeing.where(closed).select("src", "src_marks.upstream"))
         edges = agreeing.where(~closed).select("src", "dst")
-    members = members.distinct()
+    # A task with a self-loop may also be in a larger group, whose mark is never above its own.
+    members = members.groupBy("task_id").agg(F.min("mark").alias("mark"))
     groups = members.groupBy("mark").agg(F.min("task_id").alias("cycle_id"), F.count("*").alias("cycle_size"))
     return join_skewed(members, groups, ["mark"], counted_in="cycle_size").drop("mark")
 
