@@ -6,7 +6,7 @@ from statistics import median
 
 from tests.support import assert_rows, sql_rows
 from wayfold.operators.estimates import distance_quantiles, sample_per_poi
-from wayfold.plans import estimates, inputs_sql
+from wayfold.plans import estimates, estimates_sql, inputs_sql
 from wayfold.plans.inputs import labelled_log
 
 
@@ -20,8 +20,7 @@ def assert_quantiles(estimate, distances):
 
 
 def test_distance_quantiles(spark, larger_sample_dir):
-    ordered = f"SELECT poi_id, list(distance ORDER BY distance) FROM ({inputs_sql.LABELLED_REQUESTS}) GROUP BY 1"
-    distances = dict(sql_rows(larger_sample_dir, ordered))
+    distances = dict(sql_rows(larger_sample_dir, estimates_sql.SORTED_DISTANCES))
     found = estimates.approx_distance_quantiles(spark, larger_sample_dir).collect()
     assert len(found) == len(distances)
     for estimate in found:
@@ -36,20 +35,16 @@ def test_quantiles_of_more_requests_than_a_sketch_holds(spark):
 
 
 def test_reach(spark, larger_sample_dir):
-    exact = f"""SELECT poi_id, coalesce(log_date::VARCHAR, 'all'),
-                       count(*), count(DISTINCT device_id), count(DISTINCT [lat, lon])
-                FROM ({inputs_sql.labelled(inputs_sql.DATED_REQUESTS)}) WHERE poi_id IS NOT NULL
-                GROUP BY GROUPING SETS ((poi_id, log_date), (poi_id))"""
     found = sorted(estimates.approx_poi_reach(spark, larger_sample_dir).collect())
-    for estimate, truth in zip(found, sorted(sql_rows(larger_sample_dir, exact)), strict=True):
+    exact = sorted(sql_rows(larger_sample_dir, estimates_sql.EXACT_REACH))
+    for estimate, truth in zip(found, exact, strict=True):
         assert estimate[:3] == truth[:3]
         for guess, count in zip(estimate[3:], truth[3:]):
             assert abs(guess - count) <= 0.05 * count
 
 
 def test_hot_locations(spark, larger_sample_dir):
-    counted = "SELECT lat, lon, count(*) FROM requests WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL"
-    counts = sql_rows(larger_sample_dir, counted)
+    counts = sql_rows(larger_sample_dir, estimates_sql.LOCATION_COUNTS)
     total = sum(count for *_, count in counts)
     hot = [row for row in counts if row[2] >= 0.0015 * total]
     assert_rows(estimates.approx_hot_locations(spark, larger_sample_dir), hot)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, sql_rows
-from wayfold.plans import inputs_sql, streams, streams_sql
+from wayfold.plans import streams, streams_sql
 from wayfold.sources.results import AppendTable
 from wayfold.streaming.runner import StreamJob
 
@@ -51,17 +51,15 @@ def test_a_restart_loses_and_doubles_nothing(restarted, awkward_dir, job):
 
 def test_each_sighting_is_passed_on_once_despite_a_restart(restarted, awkward_dir):
     passed = restarted(streams.stream_clean_requests).collect()
-    assert_rows([row[:3] for row in passed], sql_rows(awkward_dir, "SELECT DISTINCT ts, lat, lon FROM requests"))
+    assert_rows([row[:3] for row in passed], sql_rows(awkward_dir, streams_sql.SIGHTINGS))
     assert set(map(tuple, passed)) <= set(sql_rows(awkward_dir, "SELECT ts, lat, lon, request_id FROM requests"))
 
 
 def test_untimely_requests_are_set_aside_once(spark, awkward_dir, tmp_path):
     streams.stream_hourly_poi_traffic(spark, awkward_dir, str(tmp_path))
     aside = AppendTable(spark, str(tmp_path), "untimely_requests")
-    timely = f"{inputs_sql.SENT_AT} BETWEEN logged_at - INTERVAL 2 HOUR AND logged_at + INTERVAL 10 MINUTE"
     assert len(aside.versions()) >= 3
-    untimely = sql_rows(awkward_dir, f"SELECT DISTINCT request_id FROM requests WHERE ({timely}) IS NOT TRUE")
-    assert_rows(aside.read().select("request_id"), untimely)
+    assert_rows(aside.read().select("request_id"), sql_rows(awkward_dir, streams_sql.UNTIMELY_REQUEST_IDS))
 
 
 def test_a_growing_folder_is_followed(spark, awkward_dir, tmp_path):

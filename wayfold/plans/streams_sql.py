@@ -6,6 +6,8 @@ from wayfold.plans.inputs_sql import REQUESTS, SENT_AT, labelled, profiled, scal
 
 ROW_LABELS = f"SELECT request_id, poi_id, distance FROM ({labelled(REQUESTS)})"
 
+SIGHTINGS = "SELECT DISTINCT ts, lat, lon FROM requests"
+
 REPEATED_SIGHTINGS = """
     SELECT min(request_id) AS first_request_id, ts, lat, lon, count(*) AS row_count,
            min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
@@ -20,6 +22,8 @@ _TIMELY_REQUESTS = f"""
     SELECT *, date_trunc('hour', sent_at) AS hour_start FROM (SELECT DISTINCT *, {SENT_AT} AS sent_at FROM requests)
     WHERE sent_at BETWEEN logged_at - INTERVAL 2 HOUR AND logged_at + INTERVAL 10 MINUTE"""
 
+UNTIMELY_REQUEST_IDS = f"SELECT request_id FROM requests EXCEPT SELECT request_id FROM ({_TIMELY_REQUESTS})"
+
 HOURLY_TRAFFIC = f"""
     SELECT poi_id, hour_start, request_count, avg_distance, radius
     FROM ({profiled(labelled(_TIMELY_REQUESTS), "hour_start,")})"""
