@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns whose expressions should run once per row.
 

@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from wayfold.functions.columns import named
 from wayfold.session import shuffle_partitions
 from wayfold.workspace import materialize
 
-# A side of at most this many rows is broadcast.
+# A side is broadcast if it has at most this many rows, and its texts and arrays at most this many bytes.
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 * 2**20
 # A key with more rows than this is split into slices of about this size.
 ROWS_PER_SALT = 50_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and is joined unsplit.
@@ -55,7 +58,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts; a retried task gives it the same one."""
-        return self._salted(rows, salt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_salts"))
+        hashable = [named(name) for name, kind in rows.dtypes if not kind.startswith(("struct", "map"))]
+        return self._salted(rows, salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), "_salts"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row once for every salt of its key."""
@@ -68,6 +72,14 @@ class HotKeys:
         return marked.fillna({"_salts": 1}).withColumn(salt, value).drop("_hot", "_salts")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every task, in rows and in bytes."""
+    unbounded = (StringType, BinaryType, ArrayType, MapType, StructType)
+    texts = [named(field.name).cast("string") for field in rows.schema if isinstance(field.dataType, unbounded)]
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -80,13 +92,13 @@ def join_skewed(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with one row per key.
 
-    The lookup is counted, after being written out unless it is ``stored`` already. If it is small it
+    The lookup is measured, after being written out unless it is ``stored`` already. If it is small it
     is broadcast; otherwise the hot keys are salted. ``counted_in`` names a lookup column that holds
     each key's number of rows, and saves the extra scan that looks for hot keys. With
     ``match_nulls``, a null key equals a null key.
     """
     lookup = lookup if stored else materialize(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
     hot = HotKeys.counted(lookup, keys, F.col(counted_in)) if counted_in else HotKeys.sampled(rows, keys)
     salt = ["_salt"] if hot else []
@@ -97,7 +109,7 @@ def join_skewed(
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join where a key may be hot on either side, or both. ``left`` should be cheap to read twice."""
     right = materialize(right)
-    if right.count() <= BROADCAST_ROWS:
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
     hot_left, hot_right = HotKeys.sampled(left, keys), HotKeys.sampled(right, keys)
     salts = [salt for salt, hot in (("_left_salt", hot_left), ("_right_salt", hot_right)) if hot]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +57,11 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Read the named columns of a table, or all its declared columns, with their declared types."""
     declared = TABLE_COLUMNS[table]
-    columns = columns or tuple(declared)
+    return read_columns(spark, data_dir, table, {column: declared[column] for column in columns or declared})
+
+
+def read_columns(spark: SparkSession, data_dir: str, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read columns of any table as the given SQL types."""
     path = table_path(data_dir, table)
     try:
         stored = spark.read.parquet(path)
@@ -64,4 +70,4 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
     missing = [column for column in columns if column not in stored.columns]
     if missing:
         raise InputError(f"Input table '{table}' at {path} lacks the column(s) {', '.join(missing)}.")
-    return stored.selectExpr(*[f"CAST({column} AS {declared[column]}) AS {column}" for column in columns])
+    return stored.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()])
