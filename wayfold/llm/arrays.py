@@ -70,6 +70,12 @@ def hash_values(values: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(values))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The XXH64 of each range of bytes. Ranges may overlap."""
+    pieces = map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(HASH_SEED)), np.uint64, len(starts))
+
+
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of two hashes in this order."""
     mixed = first * np.uint64(GOLDEN) + second

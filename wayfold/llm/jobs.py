@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.llm import decontamination, packing, quality, secret_scans, sharding, simhash
+from wayfold.llm import decontamination, extraction, licenses, packing, quality, repeats, secret_scans, sharding, simhash
 from wayfold.llm.frames import text_bytes
+from wayfold.llm.language_model import fit_model, score_documents
 from wayfold.llm.tables import read_corpus_table, read_texts
 
 SHARDS = 40
+# The fifth of the documents that the language model doesn't learn from.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 <=> 1"
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs twice, and say for each document what went and what is left."""
+    return repeats.remove_repeats(read_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0L) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(removed) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds a benchmark item, how many, and how closely."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -55,6 +69,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or quotes, and the best containment of a template."""
+    return licenses.scan_licenses(read_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(places) AS bigint) AS n_base",
+        "array_min(places.word) AS first_word",
+        "array_max(places.word) AS last_word",
+        "array_join(sort_array(array_distinct(places.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(places.label, matches.label)), ',') AS labels",
+        "if(size(places) > 0, 1D, coalesce(array_max(matches.containment), 0D)) AS score",
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Count and locate the secrets of every document. With a ``ledger_dir``, a rerun scans only what is new."""
 
@@ -74,9 +102,32 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a Kneser-Ney trigram model of four fifths of them."""
+    docs = read_texts(spark, data_dir)
+    model = fit_model(docs.where(f"NOT ({HELD_OUT})"))
+    return score_documents(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.levels[0].tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the fixed rules and by rules learnt from the labels."""
     docs = read_texts(spark, data_dir)
     rules = quality.learn_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality.judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extraction.extract_text(pages, extraction.train_extractor(pages))
+    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS bigint) AS n_chars")
