@@ -23,6 +23,8 @@ ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 10_000
 # How often a key that is just hot is expected to turn up in the sample that looks for hot keys.
 SAMPLE_HITS = 50
+# Bounds the broadcast of a Bloom filter, in 64-bit words. It passes about 1% of other keys at 10 million keys.
+FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,18 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are ``wanted``, nulls too, and a few others; found by a Bloom filter without a shuffle.
+
+    Use it ahead of a join of a large table with a much smaller one. More keys let more other rows through.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({', '.join(keys)}), {shift}))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    matches = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), matches, "left_semi")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows that come in fewer partitions than there are cores, ahead of costly work on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
