@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.frames import RELEASE_SHUFFLES, pack, stored, text_bytes, unpack
 from wayfold.llm.spans import merge_spans, splice
-from wayfold.operators.skew import join_skewed
+from wayfold.operators.skew import join_skewed, narrowed_to
 from wayfold.session import session_settings
 from wayfold.sources.results import AppendTable
 from wayfold.workspace import scratch_folder
@@ -94,9 +94,9 @@ class SecretLedger:
         seen = self.table.read().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         due = F.array_except(self._versions(), F.coalesce("seen", F.array())).alias("due")
         holders = blobs.groupBy("blob_id").agg(F.min("holder").alias("holder"))
-        unseen = holders.join(seen, "blob_id", "left").select("blob_id", "holder", due).where("size(due) > 0")
-        # Only one holder of each blob finds a partner, so its other copies are not scanned.
-        texts = join_skewed(blobs, stored(unseen), ["blob_id", "holder"], stored=True)
+        unseen = stored(holders.join(seen, "blob_id", "left").select(*holders.columns, due).where("size(due) > 0"))
+        # Only one holder of each unseen blob finds a partner. Most other texts drop out ahead of the shuffle.
+        texts = narrowed_to(blobs, unseen, holders.columns).join(unseen, holders.columns)
         with session_settings(versions.sparkSession, RELEASE_SHUFFLES):
             return self.table.append(self._entries(texts), max(self.table.versions(), default=-1) + 1)
 
