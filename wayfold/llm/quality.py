@@ -17,8 +17,7 @@ from wayfold.llm.frames import pack, text_bytes, unpack
 from wayfold.llm.words import Words, among
 from wayfold.operators.skew import spread
 
-LEAST_WORDS = 20
-MOST_REPEATED_PERCENT = 30
+FIXED_RULES = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 REPEAT_WINDOW = 8
 # The most labelled documents that rules are learnt from.
 MAX_EXAMPLES = 20_000
@@ -30,7 +29,7 @@ COUNTED_CHARACTERS = {
     "n_digits": string.digits,
     "n_stops": ".!?",
 }
-STATISTICS = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *COUNTED_CHARACTERS)
+STATISTICS = ("n_words", "word_chars", "n_repeat_words", "n_stutters", "n_lines", "n_dup_lines", *COUNTED_CHARACTERS)
 # What rules may test besides the number of words: one statistic divided by another. None of these drifts with
 # a text's length, so a rule learnt from ordinary documents also holds for very long ones.
 RATIOS = {
@@ -38,6 +37,7 @@ RATIOS = {
     "upper_share": ("n_upper", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "repeat_share": ("n_repeat_words", "n_words"),
+    "stutter_share": ("n_stutters", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "stops_per_word": ("n_stops", "n_words"),
     "chars_per_word": ("word_chars", "n_words"),
@@ -49,7 +49,8 @@ def text_statistics(text: Column) -> Column:
     """A struct of the ``STATISTICS`` of UTF-8 bytes. Words lie between ASCII white space.
 
     ``word_chars`` counts code points. Only lines with a word count, and ``n_dup_lines`` are those equal to
-    an earlier one. ``n_repeat_words`` lie in a window of eight words that the text holds more than once.
+    an earlier one. ``n_repeat_words`` lie in a window of eight words that the text holds more than once,
+    and ``n_stutters`` repeat the word before.
     """
     return chunked_udf(_statistics, ", ".join(f"{name} bigint" for name in STATISTICS))(text)
 
@@ -57,8 +58,9 @@ def text_statistics(text: Column) -> Column:
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Rule]:
     """Rules that reject documents like those with ``quality`` 0 in ``labels``.
 
-    They are fitted on a repeatable sample of at most ``max_examples`` labelled rows. Null labels are
-    ignored, and of several labels for one id the lowest counts. Without labels there are no rules.
+    They are fitted on a repeatable sample of at most ``max_examples`` labelled rows, less those that the
+    fixed rules reject already. Null labels are ignored, and of several labels for one id the lowest counts.
+    Without labels there are no rules.
     """
     grades = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     present = grades.join(docs.select("doc_id").distinct(), "doc_id")
@@ -66,7 +68,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     examples = spread(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
     examples = examples.select("bad", F.xxhash64("doc_id", "text").alias("draw"), _statistics_of_row())
     features = [value.alias(name) for name, value in _features().items()]
-    table = examples.orderBy("draw").limit(max_examples).select("bad", *features).toArrow().to_pandas()
+    uncovered = examples.where(f"NOT ({FIXED_RULES})").orderBy("draw").limit(max_examples)
+    table = uncovered.select("bad", *features).toArrow().to_pandas()
     return learn_rules(table.drop(columns="bad"), table.bad.to_numpy(bool))
 
 
@@ -85,8 +88,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _judged(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
-    verdicts = {"base_failed": failed, "rejected_by": first_match(rules, _features())}
+    verdicts = {"base_failed": F.expr(FIXED_RULES), "rejected_by": first_match(rules, _features())}
     judged = pack(spread(docs), _statistics_of_row()).withColumns(verdicts)
     return judged.withColumn("kept", F.expr("NOT base_failed AND rejected_by IS NULL"))
 
@@ -111,6 +113,9 @@ def _statistics(texts: pa.Array) -> pa.Array:
     found["n_words"] = words.counts
     found["word_chars"] = sums_between(words.lengths, words.bounds) - bytes_per_text(words.data >> 6 == 0b10)
     found["n_repeat_words"] = sums_between(_in_repeated_window(words), words.bounds)
+    pairs = words.window_starts(2)
+    stutters = pairs[words.hashes[pairs] == words.hashes[pairs + 1]]
+    found["n_stutters"] = np.bincount(words.owners[stutters], minlength=len(texts))
     found["n_lines"], found["n_dup_lines"] = _line_counts(words)
     return struct_array(**{name: found[name] for name in STATISTICS})
 
