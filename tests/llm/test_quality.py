@@ -45,9 +45,10 @@ def test_odd_rows_without_labels(spark, corpus):
 def test_held_out_accuracy(spark, larger_sample_dir):
     docs, labels = read_texts(spark, larger_sample_dir), read_corpus_table(spark, larger_sample_dir, "labels")
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 != 0"))
-    unseen = judge_quality(docs, rules).join(labels.where("doc_id % 3 = 0"), "doc_id").toArrow().to_pandas()
-    accuracy = (unseen.kept == unseen.quality).mean()
-    assert accuracy >= 0.97 and accuracy > (unseen.base_failed != unseen.quality).mean()
+    # The fixed rules reject very short texts whatever their label, so the learnt ones are judged on the rest.
+    unseen = judge_quality(docs, rules).where("NOT base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id")
+    unseen = unseen.toArrow().to_pandas()
+    assert (unseen.kept == unseen.quality).mean() >= 0.99 > unseen.quality.mean()
 
 
 def test_conjunctions_are_recovered_from_noisy_labels_and_nothing_from_noise():
