@@ -27,7 +27,7 @@ from wayfold.llm.arrays import GOLDEN, chunk_slices, chunks, flat_bytes, hash_ra
 from wayfold.llm.frames import ROW_KEY, pack, row_key, stored, text_bytes, unpack
 from wayfold.llm.run_length_index import RunLengthIndex
 from wayfold.llm.spans import merge_spans, splice
-from wayfold.operators.skew import join_skewed, spread
+from wayfold.operators.skew import join_skewed, narrowed_to, spread
 
 MIN_LENGTH = 400
 # The most text of one anchor that goes into an index. An index takes up to three times as much in all.
@@ -67,7 +67,8 @@ def _repeated_ranges(docs: DataFrame, min_length: int) -> DataFrame:
         variants = segments.groupBy(*_VARIANT).agg(F.sum("copies").alias("total"), first)
         variants = stored(variants.select(*_VARIANT, "total", "first.*"))
         copied = variants.where("total > 1").select(*_VARIANT, "total")
-        found.append(join_skewed(segments, copied, _VARIANT, counted_in="total", stored=True).selectExpr(*_RANGE))
+        copies = narrowed_to(segments, copied, _VARIANT)
+        found.append(join_skewed(copies, copied, _VARIANT, counted_in="total", stored=True).selectExpr(*_RANGE))
 
         contested = stored(_contested(variants, stretches))
         crowded = (F.col("anchor_bytes") > ANCHOR_BYTES) & F.lit(anchor_length < min_length)
@@ -141,7 +142,8 @@ def _contested(variants: DataFrame, stretches: DataFrame) -> DataFrame:
     wanted = join_skewed(variants, stored(anchors.where("undecided")), ["anchor"], counted_in="variants", stored=True)
     details = [*_VARIANT, "anchor_bytes", "total", "start", "end"]
     per_stretch = stored(wanted.groupBy(*_STRETCH).agg(F.collect_list(F.struct(*details)).alias("segments")))
-    fetched = join_skewed(stretches, per_stretch, _STRETCH, stored=True).select(*_STRETCH, "data", F.inline("segments"))
+    needed = narrowed_to(stretches, per_stretch, _STRETCH)
+    fetched = join_skewed(needed, per_stretch, _STRETCH, stored=True).select(*_STRETCH, "data", F.inline("segments"))
     return fetched.withColumn("data", F.expr("substr(data, start + 1, end - start)")).dropDuplicates(_VARIANT)
 
 
