@@ -23,11 +23,12 @@ def shingles(words, size):
 
 def brute_force(rows, items):
     """The best similarity of each document and item that reaches 0.8, over all item-sized windows."""
-    bags = {item_id: Counter(shingles(words, min(5, len(words)))) for item_id, text in items if (words := plain_words(text))}
+    worded = {item_id: plain_words(text) for item_id, text in items}
+    bags = {item_id: Counter(shingles(words, min(5, len(words)))) for item_id, words in worded.items() if words}
     having = Counter(shingle for bag in bags.values() for shingle in bag)
 
     def weight(bag):
-        return sum(count * math.ceil(16 * math.log2(1 + len(bags) / (having[each] or 1))) for each, count in bag.items())
+        return sum(math.ceil(16 * math.log2(1 + len(bags) / (having[each] or 1))) for each in bag.elements())
 
     for doc_id, text in rows:
         by_size = {size: shingles(plain_words(text), size) for size in {len(shingle) for shingle in having}}
@@ -51,7 +52,8 @@ def test_sample_documents(spark, sample_dir, sample_rows):
 def test_disguised_items_among_odd_rows(corpus, as_if_huge, monkeypatch):
     monkeypatch.setattr("wayfold.llm.decontamination.SHINGLES_PER_PART", 70)
     long, short = prose(21, 60), prose(22, 14)
-    items = [(1, long), (1, long), (2, short), (3, "Zebra crossing"), (4, None), (5, "?!"), (None, f"{short} {prose(23, 40)}")]
+    items = [(1, long), (1, long), (2, short), (3, "Zebra crossing"), (4, None), (5, "?!")]
+    items.append((None, f"{short} {prose(23, 40)}"))
     edited = long.split()
     edited[30] = "changed"
     texts = [

@@ -74,7 +74,8 @@ def test_odd_pages(texts_of):
 
 
 def test_blocks_are_decoded_and_tidied():
-    page = "<title>no</title><p> a\n &amp;<b>b</b>&#233;&nbsp;<i hidden><i>no</i>no</i>c<p hidden>no<p>d<br>e<div>f</div>g"
+    page = "<title>no</title><p> a\n &amp;<b>b</b>&#233;&nbsp;<i hidden><i>no</i>no</i>c"
+    page += "<p hidden>no<p>d<br>e<div>f</div>g"
     nodes = parse_pages([page])
     assert nodes[nodes.kind == "text"].text.tolist() == ["a &bé c", "d", "e", "f", "g"]
 

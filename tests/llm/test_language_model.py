@@ -57,7 +57,8 @@ class TextbookModel:
         counts = [self.words[gram[-1]] for gram in self.grams(text)]
         whole = self.words.total() + 0.5 * (len(self.words) + 1)
         base = sum(math.log10((count + 0.5) / whole) for count in counts)
-        return len(counts), sum(map(bool, counts)), base, sum(math.log10(self.chance(gram)) for gram in self.grams(text))
+        score = sum(math.log10(self.chance(gram)) for gram in self.grams(text))
+        return len(counts), sum(map(bool, counts)), base, score
 
 
 def test_the_textbook_model_is_a_distribution():

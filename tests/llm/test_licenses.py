@@ -15,7 +15,8 @@ from wayfold.llm.licenses import PHRASES, scan_licenses
 def phrase_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
     spelt = [(label, phrase.split()) for label, phrase in PHRASES]
-    return len(words), [(at, label) for at in range(len(words)) for label, own in spelt if words[at : at + len(own)] == own]
+    places = [(at, label) for at in range(len(words)) for label, own in spelt if words[at : at + len(own)] == own]
+    return len(words), places
 
 
 def test_sample_documents(spark, sample_dir, sample_rows):

@@ -63,7 +63,8 @@ def test_odd_rows_make_a_round_trip_through_several_pools(corpus, ids_of, monkey
     placed = pack_pieces(cut_pieces(corpus(ODD_ROWS), capacity.longest_piece), capacity)
     rows = placed.collect()
     assert_rows([row[:5] for row in rows], expected_pieces(ODD_ROWS, ids_of, 300))
-    joined = [(key, b"".join(piece.ids for piece in pieces)) for key, pieces in checked_sequences(rows, capacity).items()]
+    sequences = checked_sequences(rows, capacity)
+    joined = [(key, b"".join(piece.ids for piece in pieces)) for key, pieces in sequences.items()]
     assert_rows(assemble_sequences(placed).select("sequence_id", "ids"), joined)
 
 

@@ -15,7 +15,11 @@ ITEM = prose(500, 25)
 CLEAN = [(number, prose(number + 100, 40 + number)) for number in range(12)]
 JUNK = [(number, prose(number + 100, 45).replace(" ", "$$$ ")) for number in range(20, 32)]
 # The password is made up for the test.
-SPECIAL = [(40, CLEAN[0][1].replace(" ", "\n")), (41, f"{prose(41, 30)} {ITEM}"), (42, f"{prose(42, 30)} password=madeup1")]
+SPECIAL = [
+    (40, CLEAN[0][1].replace(" ", "\n")),
+    (41, f"{prose(41, 30)} {ITEM}"),
+    (42, f"{prose(42, 30)} password=madeup1"),
+]
 
 
 @pytest.fixture(scope="module")

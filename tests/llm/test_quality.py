@@ -39,7 +39,8 @@ def test_odd_rows_without_labels(spark, corpus):
     rows = [*ODD_ROWS, *enumerate(texts)]
     rules = learn_quality_rules(corpus(rows), spark.sql("SELECT 1L AS doc_id, CAST(NULL AS int) AS quality"))
     assert rules == []
-    assert_rows(judge_quality(corpus(rows), rules).select(*BASE), [(doc_id, *statistics(text)) for doc_id, text in rows])
+    expected = [(doc_id, *statistics(text)) for doc_id, text in rows]
+    assert_rows(judge_quality(corpus(rows), rules).select(*BASE), expected)
 
 
 def test_held_out_accuracy(spark, larger_sample_dir):

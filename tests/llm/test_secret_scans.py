@@ -36,7 +36,8 @@ def findings(text):
 def test_sample_documents(spark, sample_dir, sample_rows):
     expected = []
     for doc_id, text in sample_rows():
-        kinds, listed = [each[0] for each in findings(text)], ",".join("{}:{}:{}".format(*each) for each in findings(text))
+        kinds = [kind for kind, _, _ in findings(text)]
+        listed = ",".join("{}:{}:{}".format(*each) for each in findings(text))
         counts = [kinds.count(rule[0]) for rule in PLAIN_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_rows(jobs.secret_findings(spark, sample_dir), expected)

@@ -20,7 +20,9 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, table: np.ndarray, target: np.ndarray, trees: int = 40, depth: int = 5, rate: float = 0.4) -> BoostedTrees:
+    def fit(
+        cls, table: np.ndarray, target: np.ndarray, trees: int = 40, depth: int = 5, rate: float = 0.4
+    ) -> BoostedTrees:
         """Lower the logistic loss by Newton steps. ``table`` has one row per example and one column per feature."""
         edges = np.stack([_edges(column) for column in table.T])
         bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, table.T)])
@@ -63,10 +65,12 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin on the left that lower the loss most."""
     cells = nodes * BINS + bins
-    slope, curvature = (
-        np.stack([np.bincount(line, values, width * BINS).reshape(width, BINS) for line in cells], axis=1).cumsum(axis=2)
-        for values in (slopes, curvatures)
-    )
+
+    def sums_up_to_each_bin(values: np.ndarray) -> np.ndarray:
+        histograms = [np.bincount(line, values, width * BINS).reshape(width, BINS) for line in cells]
+        return np.stack(histograms, axis=1).cumsum(axis=2)
+
+    slope, curvature = sums_up_to_each_bin(slopes), sums_up_to_each_bin(curvatures)
     left = slope**2 / (curvature + REGULARIZATION)
     right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + REGULARIZATION)
     return np.divmod((left + right)[..., :-1].reshape(width, -1).argmax(axis=1), BINS - 1)

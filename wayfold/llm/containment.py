@@ -33,9 +33,8 @@ def containment_join(blocks: DataFrame, templates: Sequence[Collection[int]], th
 
     ordered = [sorted({ranks[token] for token in template}) for template in templates]
     needed = [max(1, math.ceil(round(threshold * len(template), 9))) for template in ordered]
-    sets = blocks.sparkSession.createDataFrame(
-        pa.table({"template": range(len(ordered)), "_wanted": pa.array(ordered, pa.list_(pa.int32())), "_needed": needed})
-    )
+    sets = {"template": range(len(ordered)), "_wanted": pa.array(ordered, pa.list_(pa.int32())), "_needed": needed}
+    sets = blocks.sparkSession.createDataFrame(pa.table(sets))
     prefixes = sets.selectExpr(
         "template",
         "_needed",

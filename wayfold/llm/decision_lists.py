@@ -103,7 +103,8 @@ def _best_cuts(feature: str, values: np.ndarray, target: np.ndarray) -> list[tup
     for comparison, (covered, hits) in sides.items():
         gains = hits * np.log2(np.maximum(hits, 1) / covered / target.mean())
         low, high = levels[gains.argmax() :][:2]
-        cuts.append(((gains.max(), (high - low) / np.ptp(levels)), Condition(feature, comparison, float(low + high) / 2)))
+        condition = Condition(feature, comparison, float(low + high) / 2)
+        cuts.append(((gains.max(), (high - low) / np.ptp(levels)), condition))
     return cuts
 
 

@@ -86,7 +86,8 @@ class _BlockParser(HTMLParser):
                 self._pop()
         _, node, silent = self.stack[-1]
         self.nodes[node][_CONTROLS] += tag in CONTROLS
-        silent = silent or tag in SILENT or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        silent = silent or hidden or tag in SILENT
         if not silent and (kind or tag in ("br", "hr")):
             self._end_text()
         if tag in VOID:
@@ -140,6 +141,7 @@ class _BlockParser(HTMLParser):
     def _end_text(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             parent = self.stack[-1][1]
-            above, links = self.nodes[parent], min(self.link_chars, len(text))
-            self.nodes.append([self.page, parent, above[_DEPTH] + 1, "text", False, False, 0, above[_LABEL], text, links])
+            depth, label = self.nodes[parent][_DEPTH] + 1, self.nodes[parent][_LABEL]
+            links = min(self.link_chars, len(text))
+            self.nodes.append([self.page, parent, depth, "text", False, False, 0, label, text, links])
         self.pieces, self.link_chars = [], 0

@@ -96,7 +96,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = parse_pages(chunk["html"].to_pylist())
         forest, is_text = Forest(nodes), (nodes.kind == "text").to_numpy()
         marked = is_text & nodes.label.to_numpy()
-        main = forest.below(np.where(forest.below(marked)[forest.roots], marked, is_text & _in_plain_article(nodes, forest)))
+        inferred = is_text & _in_plain_article(nodes, forest)
+        main = forest.below(np.where(forest.below(marked)[forest.roots], marked, inferred))
         usable = (main[forest.roots] > 0) & (forest.below(is_text) > 0)
         usable &= forest.ends[forest.roots] - forest.roots <= NODES_PER_PAGE
         features = node_features(nodes, forest)[usable]

@@ -143,14 +143,16 @@ def map_with_lookups(
     def ask(parcel: pa.Table) -> pa.Table:
         keys = [np.unique(some).view(np.int64) for some in wanted(parcel.combine_chunks().to_batches()[0])]
         asked = np.repeat(np.arange(len(keys)), [len(some) for some in keys])
-        return pa.table({"parcel": pa.repeat(parcel["parcel"][0], len(asked)), "table": asked, "key": np.concatenate(keys)})
+        sender = pa.repeat(parcel["parcel"][0], len(asked))
+        return pa.table({"parcel": sender, "table": asked, "key": np.concatenate(keys)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = [table.lookup(most_open=1) for table in tables]
         for batch in batches:
             for table, some in _groups(batch["table"].to_numpy()):
                 rows = lookups[table](batch["key"].to_numpy()[some].view(np.uint64))
-                yield batch.take(some).append_column("row", binary_array(rows, np.arange(len(rows) + 1) * rows[0].nbytes))
+                bounds = np.arange(len(rows) + 1) * rows[0].nbytes
+                yield batch.take(some).append_column("row", binary_array(rows, bounds))
 
     def finish(parcel: pa.Table, answers: pa.Table) -> pa.Table:
         asked = answers["table"].to_numpy()

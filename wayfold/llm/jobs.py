@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.llm import decontamination, extraction, licenses, packing, quality, repeats, secret_scans, sharding, simhash
+from wayfold.llm import (
+    decontamination,
+    extraction,
+    language_model,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    secret_scans,
+    sharding,
+    simhash,
+)
 from wayfold.llm.frames import text_bytes
-from wayfold.llm.language_model import fit_model, score_documents
 from wayfold.llm.tables import read_corpus_table, read_texts
 
 SHARDS = 40
@@ -105,8 +115,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a Kneser-Ney trigram model of four fifths of them."""
     docs = read_texts(spark, data_dir)
-    model = fit_model(docs.where(f"NOT ({HELD_OUT})"))
-    return score_documents(docs, model).selectExpr(
+    model = language_model.fit_model(docs.where(f"NOT ({HELD_OUT})"))
+    return language_model.score_documents(docs, model).selectExpr(
         "doc_id",
         f"{HELD_OUT} AS held_out",
         "n_tokens",

@@ -85,14 +85,18 @@ def scan_licenses(
     scanned = stored(scanned.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("number")))
 
     pairs = containment_join(scanned.selectExpr("number", "explode(blocks) AS tokens"), scanner.token_sets, threshold)
-    best = pairs.groupBy("number", labels[F.col("template")].alias("label")).agg(F.max("containment").alias("containment"))
-    matches = best.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("label", "containment"))).alias("matches"))
+    pairs = pairs.withColumn("label", labels[F.col("template")])
+    best = pairs.groupBy("number", "label").agg(F.max("containment").alias("containment"))
+    matches = best.groupBy("number").agg(F.expr("sort_array(collect_list(struct(label, containment))) AS matches"))
 
     def labelled(place: Column) -> Column:
         return F.struct(place.word.alias("word"), labels[place.phrase].alias("label"))
 
     return scanned.join(matches, "number", "left").select(
-        "doc_id", "n_words", F.transform("places", labelled).alias("places"), F.coalesce("matches", F.array()).alias("matches")
+        "doc_id",
+        "n_words",
+        F.transform("places", labelled).alias("places"),
+        F.coalesce("matches", F.array()).alias("matches"),
     )
 
 
@@ -115,7 +119,8 @@ class _Scanner:
         """Each text's number of words, phrase places and blocks."""
         words = Words(texts, NOT_ALPHANUMERIC, ascii_lower=True)
         numbers = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64) + 1
-        return struct_array(n_words=words.counts, places=self._places(words, numbers), blocks=self._blocks(words, numbers))
+        places, blocks = self._places(words, numbers), self._blocks(words, numbers)
+        return struct_array(n_words=words.counts, places=places, blocks=blocks)
 
     def _pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return first * (len(self.vocabulary) + 1) + second
@@ -140,4 +145,5 @@ class _Scanner:
         known = (tokens >= 0) & (starts + 1 < block_starts[blocks + 1])
         blocks, tokens = np.divmod(np.unique(blocks[known] * len(self.tokens) + tokens[known]), len(self.tokens))
         kept, renumbered = np.unique(blocks, return_inverse=True)
-        return list_array(words.owners[block_starts[kept]], len(words.counts), list_array(renumbered, len(kept), tokens))
+        token_sets = list_array(renumbered, len(kept), tokens)
+        return list_array(words.owners[block_starts[kept]], len(words.counts), token_sets)

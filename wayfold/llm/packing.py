@@ -97,9 +97,11 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
     pools = max(1, math.ceil(count / PIECES_PER_POOL))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), *[(name, "ascending") for name in ("doc_id", "piece", "number")]])
+        ties = [(name, "ascending") for name in ("doc_id", "piece", "number")]
+        pool = pool.sort_by([("length", "descending"), *ties])
         sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
-        return pa.table({"row": pool["row"], "sequence_id": sequences * pools + pool["pool"][0].as_py(), "offset": offsets})
+        sequence_ids = sequences * pools + pool["pool"][0].as_py()
+        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([pieces.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))

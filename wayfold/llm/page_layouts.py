@@ -27,7 +27,7 @@ class _Layout(random.Random):
         self.shuffle(sides)
         top = self.some(0.6, self.notice, self.masthead, self.links, self.advert)
         bottom = self.some(0.25, self.advert, self.notice) + self.some(0.85, self.footer)
-        return f"<html><head><title>{self.words(2, 9)}</title></head><body>{self.wrapped(top + self.wrapped(''.join(sides)) + bottom)}"
+        return self.wrapped(top + self.wrapped("".join(sides)) + bottom)
 
     def article(self) -> str:
         """A headline and blocks of text, with some furniture among them."""

@@ -56,8 +56,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 def _repeated_ranges(docs: DataFrame, min_length: int) -> DataFrame:
     texts = spread(docs.select(*row_key(), text_bytes().alias("data"))).where(F.length("data") >= min_length)
-    stretches = texts.selectExpr("*", f"explode(sequence(0L, length(data) - {min_length}, {STRETCH_WINDOWS})) AS offset")
-    stretches = stretches.selectExpr(
+    offsets = F.expr(f"explode(sequence(0L, length(data) - {min_length}, {STRETCH_WINDOWS}))")
+    stretches = texts.withColumn("offset", offsets).selectExpr(
         *_STRETCH, "1L AS copies", f"substr(data, offset + 1, {STRETCH_WINDOWS + min_length - 1}) AS data"
     )
     found = []
@@ -154,7 +154,8 @@ def _indexed_matches(segments: DataFrame, buckets: int, min_length: int) -> Data
         bucket = bucket.sort_by("anchor")
         firsts = np.append(run_starts(bucket["anchor"].to_numpy()), len(bucket))
         parts = chunk_slices(bucket["anchor_bytes"].to_numpy()[firsts[:-1]], 2 * ANCHOR_BYTES)
-        return pa.concat_tables(_long_matches(bucket[firsts[part.start] : firsts[part.stop]], min_length) for part in parts)
+        indexed = (bucket[firsts[part.start] : firsts[part.stop]] for part in parts)
+        return pa.concat_tables(_long_matches(some, min_length) for some in indexed)
 
     bucketed = segments.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
     schema = ", ".join(f"{name} bigint" for name in (*_STRETCH, "start", "end"))

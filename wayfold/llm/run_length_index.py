@@ -86,7 +86,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         raise ValueError(f"An index takes at most {MOST_SYMBOLS} symbols, not {size}.")
     padded = np.pad(text, (0, depth - 1)).astype(np.int64)
     keys = padded[:-3] << 27 | padded[1:-2] << 18 | padded[2:-1] << 9 | padded[3:]
-    suffixes, rows, tied, ranks = np.empty(size, np.int64), np.arange(size), np.arange(size), np.zeros(size + 1, np.int32)
+    suffixes, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
+    rows = tied = np.arange(size)
     while len(rows):
         packed = np.sort(keys << bits | tied)
         suffixes[rows] = tied = packed & ((1 << bits) - 1)

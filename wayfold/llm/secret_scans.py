@@ -129,7 +129,8 @@ class SecretLedger:
     def _findings(self) -> DataFrame:
         """One row per finding of a current rule, with that rule's number."""
         findings = self.table.read().select("blob_id", F.inline("findings"))
-        return findings.withColumn("rule", F.array_position(self._versions(), F.col("rule_version")) - 1).where("rule >= 0")
+        rule = F.array_position(self._versions(), F.col("rule_version")) - 1
+        return findings.withColumn("rule", rule).where("rule >= 0")
 
     def _entries(self, texts: DataFrame) -> DataFrame:
         """Run the rules that are ``due`` on each text. Only the matches' lengths are shuffled, to be summed up."""

@@ -49,7 +49,8 @@ def assign_shards(records: DataFrame, shards: int, key: Column | None = None, si
     )
     positions = stored(placed.drop("row"))
     total = positions.agg(F.sum("size")).first()[0] or 1
-    splitters, ranges = _balanced_ranges(positions, total / max(min(shards * RANGES_PER_SHARD, MOST_RANGES), 4 * shards))
+    range_count = max(min(shards * RANGES_PER_SHARD, MOST_RANGES), 4 * shards)
+    splitters, ranges = _balanced_ranges(positions, total / range_count)
 
     ranges["shard"] = ((ranges["size"].cumsum() - ranges["size"] / 2) * shards // total).astype("int32")
     ranges["first_slot"] = ranges.groupby("shard")["rows"].cumsum() - ranges["rows"]

@@ -61,7 +61,8 @@ def near_duplicate_groups(
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the lowest id that links
     lead to. It is null only if the whole group has null ids. Texts without words are linked like any other.
     """
-    return _grouped(docs, shingle_words, max_distance).selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")
+    grouped = _grouped(docs, shingle_words, max_distance)
+    return grouped.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -101,7 +102,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rank = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, key_hash)")
     prints = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
 
-    components = connected_components(hamming_links(prints, max_distance)).selectExpr("node AS fingerprint", "component")
+    links = hamming_links(prints, max_distance)
+    components = connected_components(links).selectExpr("node AS fingerprint", "component")
     shared = prints.join(components, "fingerprint", "left").where("component IS NOT NULL OR copies > 1")
     shared = stored(shared.withColumn("component", F.coalesce("component", "fingerprint")))
     groups = shared.groupBy("component").agg(

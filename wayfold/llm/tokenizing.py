@@ -41,7 +41,7 @@ class Encoder:
         settings = json.loads(self.definition)
         splitter = settings["pre_tokenizer"] or {}
         self.by_word = (
-            (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+            splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
             and settings["normalizer"] is None
             and all(token["special"] for token in settings["added_tokens"])
         )
