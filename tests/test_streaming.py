@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, sql_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, sql_rows, write_tables
 from wayfold.plans import streams, streams_sql
 from wayfold.sources.results import AppendTable
-from wayfold.streaming.runner import StreamJob
+from wayfold.sources.tables import InputError, table_path
+from wayfold.streaming.runner import StreamJob, stream_table
 
 SQL = {
     streams.stream_label_requests: streams_sql.ROW_LABELS,
@@ -20,41 +21,61 @@ SQL = {
     streams.stream_job_plans: streams_sql.JOB_PLANS,
     streams.stream_ready_tasks: streams_sql.TASK_STATUS,
 }
+FED_TABLES = {streams.stream_job_plans: "task_jobs", streams.stream_ready_tasks: "task_runs"}
 
 
 @pytest.fixture
-def restarted(spark, awkward_dir, tmp_path, monkeypatch):
-    """Run a job until its second batch is stored but not yet checkpointed, then run it again."""
-
-    def crash_after_second_batch(job):
-        def handle(batch, number):
-            job.handle(batch, number)
-            if number == 1:
-                raise RuntimeError("made-up crash")
-
-        StreamJob(job.rows, handle, job.checkpoint, job.result).start(availableNow=True).awaitTermination()
-
-    def run(job):
+def restarted(spark, tmp_path, monkeypatch):
+    """Start a job on a few files and stop it once a batch is stored but not checkpointed; then feed it the rest."""
+    tables = awkward_tables()
+
+    def run(job, first_files):
+        def crash_after_last_batch(stream):
+            def handle(batch, number):
+                stream.handle(batch, number)
+                if number == first_files - 1:
+                    raise RuntimeError("made-up crash")
+
+            StreamJob(stream.rows, handle, stream.checkpoint, stream.result).start(availableNow=True).awaitTermination()
+
+        def deliver(parts):
+            for part in parts:
+                pq.write_table(arrow_table(fed, tables[fed][part :: first_files + 1]), folder / f"part-{part}.parquet")
+
+        fed = FED_TABLES.get(job, "requests")
+        folder = Path(table_path(str(tmp_path / "in"), fed))
+        folder.mkdir(parents=True)
+        for table in tables.keys() - {fed}:
+            pq.write_table(arrow_table(table, tables[table]), table_path(str(folder.parent), table))
+        deliver(range(first_files))
         with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException, match="made-up crash"):
-            crashing.setattr(StreamJob, "catch_up", crash_after_second_batch)
-            job(spark, awkward_dir, str(tmp_path))
-        return job(spark, awkward_dir, str(tmp_path))
+            crashing.setattr(StreamJob, "catch_up", crash_after_last_batch)
+            job(spark, str(folder.parent), str(tmp_path / "out"))
+        deliver([first_files])
+        return job(spark, str(folder.parent), str(tmp_path / "out"))
 
     return run
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_a_restart_loses_and_doubles_nothing(restarted, awkward_dir, job):
-    assert_matches_sql(restarted(job), awkward_dir, SQL[job])
+@pytest.mark.parametrize(("job", "first_files"), list(zip(SQL, [3, 2, 2, 1, 1, 2])))
+def test_a_restart_with_more_files_loses_and_doubles_nothing(restarted, awkward_dir, job, first_files):
+    assert_matches_sql(restarted(job, first_files), awkward_dir, SQL[job])
 
 
-def test_each_sighting_is_passed_on_once_despite_a_restart(restarted, awkward_dir):
-    passed = restarted(streams.stream_clean_requests).collect()
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_each_sighting_is_passed_on_once_despite_a_restart(restarted, awkward_dir, first_files):
+    passed = restarted(streams.stream_clean_requests, first_files).collect()
     assert_rows([row[:3] for row in passed], sql_rows(awkward_dir, streams_sql.SIGHTINGS))
     assert set(map(tuple, passed)) <= set(sql_rows(awkward_dir, "SELECT ts, lat, lon, request_id FROM requests"))
 
 
+def test_a_plain_file_that_changes_stops_the_stream(spark, tmp_path):
+    requests, output = awkward_tables()["requests"], str(tmp_path / "out")
+    stream_table(spark, write_tables(tmp_path, {"requests": requests[:9]}), "requests", ["request_id"], output)
+    with pytest.raises(InputError, match="has changed"):
+        stream_table(spark, write_tables(tmp_path, {"requests": requests}), "requests", ["request_id"], output)
+
+
 def test_untimely_requests_are_set_aside_once(spark, awkward_dir, tmp_path):
     streams.stream_hourly_poi_traffic(spark, awkward_dir, str(tmp_path))
     aside = AppendTable(spark, str(tmp_path), "untimely_requests")

@@ -98,5 +98,5 @@ def hourly_traffic_stream(requests: DataFrame, index: PoiIndex, output_dir: str)
     def result() -> DataFrame:
         return hours.read().drop("squared_deviations")
 
-    distinct = first_arrivals(requests, ["request_id", *SIGHTING, "logged_at"])
+    distinct = first_arrivals(requests, ["request_id"], *SIGHTING, "logged_at")
     return StreamJob(distinct, handle, f"{hours.path}/_checkpoint", result)

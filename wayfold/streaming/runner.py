@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.session import session_settings
 from wayfold.sources.results import SnapshotTable
-from wayfold.sources.tables import TABLE_COLUMNS, read_table, table_path
-from wayfold.workspace import scratch_scope
+from wayfold.sources.tables import TABLE_COLUMNS, InputError, read_table, table_path
+from wayfold.workspace import file_stamp, scratch_scope
 
 # A backlog is worked off in about this many batches, or in more if those would have too many files.
 BACKLOG_BATCHES = 3
@@ -59,20 +59,25 @@ class StreamJob:
 def stream_table(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], work_dir: str) -> DataFrame:
     """Read an input table as a stream with its declared schema, a few files at a time.
 
-    A folder of files is followed where it lies, so a later run picks up new files. A table of too
-    few files to make several batches is split once, into ``work_dir``.
+    A folder is followed where it lies, however few files it has, so a later run picks up new ones. A
+    table that is one plain file is split once, into ``work_dir``, and must not change after that.
     """
     rows = read_table(spark, data_dir, table, *columns)
-    folder, files = table_path(data_dir, table), len(rows.inputFiles())
-    split = SnapshotTable(spark, work_dir, f"_split_{table}")
-    if files < BACKLOG_BATCHES and not split.versions():
-        per_batch = rows.count() / BACKLOG_BATCHES
-        files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + per_batch // LEAST_ROWS_PER_FILE)
-        split.replace(rows, maxRecordsPerFile=math.ceil(per_batch / files_per_batch))
-    if split.versions():
-        folder, files = max(split.versions().items())[1], len(split.read().inputFiles())
+    folder, split = table_path(data_dir, table), SnapshotTable(spark, work_dir, f"_split_{table}")
+    stamp = file_stamp(spark, folder)
+    if split.versions() and stamp not in split.versions():
+        raise InputError(
+            f"The file {folder} has changed since this stream began. Use a new output folder, "
+            "and deliver a table that grows as a folder of files."
+        )
+    if stamp is not None:
+        if not split.versions():
+            per_batch = rows.count() / BACKLOG_BATCHES
+            files_per_batch = min(spark.sparkContext.defaultParallelism, 1 + per_batch // LEAST_ROWS_PER_FILE)
+            split.replace(rows, version=stamp, maxRecordsPerFile=math.ceil(per_batch / files_per_batch))
+        folder, rows = split.versions()[stamp], split.read()
     schema = ", ".join(f"{name} {TABLE_COLUMNS[table][name]}" for name in columns)
-    batch_files = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
+    batch_files = min(max(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), 1), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(folder)
 
 

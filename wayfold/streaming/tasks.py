@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.graph.planning import JOB, job_plans
 from wayfold.operators.graph.traversal import TaskGraph
-from wayfold.operators.skew import join_skewed
+from wayfold.operators.skew import join_skewed, narrowed_to
 from wayfold.sources.results import AppendTable, UpsertTable
 from wayfold.streaming.runner import StreamJob
 from wayfold.workspace import materialize
@@ -27,7 +27,8 @@ def plan_stream(jobs: DataFrame, graph: TaskGraph, output_dir: str) -> StreamJob
 
     def handle(batch: DataFrame, number: int) -> None:
         touched = starts.append(batch.distinct(), number).select(*JOB).distinct()
-        plans.upsert(job_plans(graph, materialize(join_skewed(starts.read(), touched, JOB, "left_semi"))), number)
+        known = join_skewed(narrowed_to(starts.read(), touched, JOB), touched, JOB, "left_semi")
+        plans.upsert(job_plans(graph, materialize(known)), number)
 
     asked = jobs.where("goal_id IS NOT NULL").select(*JOB, "start_id")
     return StreamJob(asked, handle, f"{plans.path}/_checkpoint", plans.read)

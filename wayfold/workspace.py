@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -97,6 +98,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_stamp(spark: SparkSession, location: str) -> int | None:
+    """A number that changes with a plain file's size or time of modification; none for a folder."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return zlib.crc32(f"{status.getLen()} {status.getModificationTime()}".encode()) if status.isFile() else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, path = _locate(spark, folder)
