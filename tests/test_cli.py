@@ -23,11 +23,13 @@ RESULTS = {
 
 def test_a_second_run_replaces_the_first(spark, sample_dir, awkward_dir, tmp_path, capsys):
     assert cli.main(["full_analysis_run", "--input", awkward_dir, "--output", str(tmp_path)]) == 0
-    assert "graph_all_paths" in capsys.readouterr().out
+    assert f"poi_scores: newest version in {tmp_path}/poi_scores/v00000000-try0" in capsys.readouterr().out
     counts = full_analysis_run(spark, sample_dir, str(tmp_path))
     assert_rows(counts, [(name, len(sql_rows(sample_dir, sql))) for name, sql in RESULTS.items()])
-    for name in ("clean_chained", "poi_profile", "poi_scores", "graph_all_paths"):
-        assert_matches_sql(read_result(spark, str(tmp_path), name), sample_dir, RESULTS[name])
+    for name, sql in RESULTS.items():
+        stored = read_result(spark, str(tmp_path), name)
+        labels_only = stored.select("request_id", "poi_id", "distance") if name == "nearest_poi" else stored
+        assert_matches_sql(labels_only, sample_dir, sql)
 
 
 def test_a_job_that_stores_nothing_has_its_result_stored(spark, sample_dir, tmp_path):

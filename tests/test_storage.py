@@ -120,3 +120,16 @@ def test_daily_loads_go_on_after_a_stop_and_ignore_repeats(spark, awkward_dir, t
     assert set(Path(output).rglob("*")) == written
     with pytest.raises(ValueError, match="later day"):
         DailyLoads(spark, output, None).load(date(2024, 3, 11), None)
+
+
+def test_an_open_day_waits_and_late_rows_of_a_closed_day_are_reported(spark, tmp_path):
+    output, tables = str(tmp_path / "out"), awkward_tables()
+    on_time = [row for row in tables["requests"] if row[0] % 2]
+    late = [row[:1] for row in tables["requests"] if row[-1].day == 10 and row not in on_time]
+    histories = []
+    for requests, reported in ((on_time, []), (tables["requests"], late)):
+        data_dir = write_tables(tmp_path / str(len(requests)), {**tables, "requests": requests})
+        histories.append(profiles.incremental_profile_refresh(spark, data_dir, output, date(2024, 3, 10)).collect())
+        assert_rows(read_result(spark, output, "late_requests").select("request_id"), reported)
+    assert late and {row.load_date.day for row in histories[0]} == {10}
+    assert_rows(*histories)

@@ -6,14 +6,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.plans import catalog, cleaning, estimates, files, full_run, graph, models, profiles, scores, streams
 from wayfold.session import build_session
-from wayfold.sources.results import write_result
+from wayfold.sources.results import result_folder, write_result
 from wayfold.sources.tables import InputError
+from wayfold.workspace import list_folder
 
 JOB_MODULES = (full_run, files, cleaning, profiles, scores, catalog, graph, streams, estimates, models)
 
@@ -25,6 +27,7 @@ OPTIONS = {
     "bundles_path": ("--bundles", {"required": True, "help": "folder that holds the task files, or folders of them"}),
     "output_dir": ("--output", {"required": True, "help": "folder for the result tables"}),
     "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "only these yyyy-mm-dd days"}),
+    "last_day": ("--last-day", {"type": date.fromisoformat, "help": "the last complete day of the log, yyyy-mm-dd"}),
 }
 
 
@@ -54,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the chosen job, store its result and print the first rows. Returns the exit status."""
+    """Run the chosen job, and print the first rows and where each table lies. Returns the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     name, shown = arguments.pop("job"), arguments.pop("show")
     try:
@@ -64,6 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
     if shown:
         result.show(shown, truncate=False)
+    _print_folders(result.sparkSession, arguments["output_dir"])
     return 0
 
 
@@ -73,3 +77,10 @@ def run_job(name: str, output_dir: str, **arguments) -> DataFrame:
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, output_dir=output_dir, **arguments)
     return write_result(job(spark, **arguments), output_dir, name)
+
+
+def _print_folders(spark: SparkSession, output_dir: str) -> None:
+    for table in list_folder(spark, output_dir):
+        if not table.startswith("_"):
+            with suppress(InputError):
+                print(f"{table}: newest version in {result_folder(spark, output_dir, table)}")

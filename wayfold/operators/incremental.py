@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wayfold.operators.cleaning import LOCATION, TIME, keep_first
 from wayfold.operators.labelling import POI_DETAILS, PoiIndex, label_points, with_position
 from wayfold.operators.profiles import MOMENTS, distance_moments, merge_moments, with_measures
-from wayfold.sources.results import AppendTable
+from wayfold.operators.skew import narrowed_to
+from wayfold.sources.results import AppendTable, PartitionedTable, SnapshotTable
 from wayfold.sources.tables import InputError
+from wayfold.workspace import materialize, read_folders, scratch_scope, write_scratch
 
 BATCH_NUMBER = "%Y%m%d"
 PROFILE_SCHEMA = f"load_date date, poi_id string, {MOMENTS}, stddev_distance double, density double"
@@ -30,6 +32,27 @@ class DailyLoads:
         self.locations = AppendTable(spark, output_dir, "taken_locations")
         self.requests = AppendTable(spark, output_dir, "loaded_requests")
         self.profiles = AppendTable(spark, output_dir, "loaded_profiles", PROFILE_SCHEMA)
+        self.offered = PartitionedTable(spark, output_dir, "offered_requests", "request_id bigint, day date")
+        self.late = SnapshotTable(spark, output_dir, "late_requests")
+
+    def catch_up(self, requests: DataFrame, last_day: date | None = None) -> None:
+        """Load the days of a log that aren't loaded yet, up to ``last_day``; later ones wait for another run.
+
+        A finished load stands. Requests that have joined its day since are stored as ``late_requests``.
+        """
+        spark, finished = requests.sparkSession, self.finished_days()
+        dated = requests.withColumn("day", F.col("logged_at").cast("date"))
+        self._report_late(dated.where(F.col("day").isin(finished)))
+        waiting = dated.where(~F.col("day").isin(finished) & (F.col("day") <= (last_day or date.max)))
+        # The log is split by day in one scan, so that each load reads nothing but its own folder.
+        folder = write_scratch(waiting, partition_by="day")
+        by_day = read_folders(spark, [folder], waiting.schema)
+        days = sorted(day for (day,) in by_day.select("day").distinct().collect())
+        if days:
+            self.offered.replace(by_day.select("request_id", "day"), "day")
+        for day in days:
+            with scratch_scope():
+                self.load(day, read_folders(spark, [f"{folder}/day={day}"], requests.schema))
 
     def finished_days(self) -> list[date]:
         """The days whose load is complete, in order."""
@@ -45,10 +68,12 @@ class DailyLoads:
 
         winners = keep_first(requests, LOCATION)
         if finished:
-            winners = _without(winners, self.locations.read(finished), LOCATION)
-        survivors = keep_first(self.locations.append(winners, batch), TIME)
+            winners = _without(winners, narrowed_to(self.locations.read(finished), requests, LOCATION), LOCATION)
+        winners = materialize(winners)
+        self.locations.append(winners.select(*LOCATION), batch)
+        survivors = keep_first(winners, TIME)
         if finished:
-            survivors = _without(survivors, self.requests.read(finished), TIME)
+            survivors = _without(survivors, narrowed_to(self.requests.read(finished), winners, TIME), TIME)
         labelled = self.requests.append(label_points(with_position(survivors), self.index).drop(*POI_DETAILS), batch)
 
         moments = distance_moments(labelled)
@@ -62,6 +87,15 @@ class DailyLoads:
             "load_date", "poi_id", "request_count", "avg_distance", "stddev_distance", "radius", "density"
         )
 
+    def _report_late(self, of_finished_days: DataFrame) -> None:
+        """Days are compared by a digest of their ids, so only the ids of those that have changed are shuffled."""
+        digest = [F.count("*"), F.sum(F.xxhash64("request_id").cast("decimal(38, 0)"))]
+        now, then = (rows.groupBy("day").agg(*digest) for rows in (of_finished_days, self.offered.read()))
+        changed = F.col("day").isin([row.day for row in now.subtract(then).collect()])
+        late = of_finished_days.where(changed).join(self.offered.read().where(changed), "request_id", "left_anti")
+        if not self.late.versions() or late.count() != self.late.read().count():
+            self.late.replace(late)
+
 
 def _without(rows: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfold.operators import enclosing, grids, profiles, proximity
 from wayfold.operators.cleaning import clean_requests
@@ -12,7 +13,7 @@ from wayfold.operators.labelling import POI_DETAILS, index_pois, label_requests,
 from wayfold.plans.inputs import labelled_log, poi_list, poi_profiles, request_log
 from wayfold.sources.results import write_result
 from wayfold.sources.tables import read_table
-from wayfold.workspace import output_folder, read_folders, write_scratch
+from wayfold.workspace import output_folder
 
 
 def nearest_poi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,14 +106,14 @@ def request_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.hotspots(labelled_log(spark, data_dir))
 
 
-def incremental_profile_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the days of the log that aren't loaded yet, and return the POI profiles after each day."""
+def incremental_profile_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Load the days of the log that aren't loaded yet, and return the POI profiles after each day.
+
+    Name the last complete day to keep one that is still filling open. Requests that turn up for a day
+    after its load are stored as late_requests.
+    """
     loads = DailyLoads(spark, output_folder(spark, output_dir), index_pois(poi_list(spark, data_dir)))
-    requests = read_table(spark, data_dir, "requests")
-    dated = requests.withColumn("day", F.col("logged_at").cast("date"))
-    waiting = dated.where(~F.col("day").isin(loads.finished_days()))
-    # The log is split by day in one scan, so that each load reads nothing but its own folder.
-    by_day = write_scratch(waiting, partition_by="day")
-    for (day,) in sorted(read_folders(spark, [by_day], waiting.schema).select("day").distinct().collect()):
-        loads.load(day, read_folders(spark, [f"{by_day}/day={day}"], requests.schema))
+    loads.catch_up(read_table(spark, data_dir, "requests"), last_day)
     return loads.history()

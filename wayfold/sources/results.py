@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfold.functions.columns import named
+from wayfold.operators.skew import narrowed_to
 from wayfold.sources.tables import InputError
 from wayfold.workspace import SUCCESS_MARKER_OPTION, list_folder, make_folder, output_folder, path_exists, read_folders
 
@@ -23,6 +25,17 @@ UPSERTS_PER_REWRITE = 16
 _WHOLE = "-whole"
 _VERSION_FOLDER = re.compile(rf"v(\d+)-try(\d+)(?:{_WHOLE})?")
 
+# Reports are tab-separated text with a header. Their column types lie beside them, as an empty Parquet table.
+_REPORT_LAYOUT = {
+    "sep": "\t",
+    "header": True,
+    "escape": '"',
+    "nullValue": "\N{EM DASH}",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_REPORT_TYPES = "_types/columns"
+
 Schema = StructType | str | None
 
 
@@ -70,6 +83,13 @@ class SnapshotTable(_VersionedFolder):
         self._write(rows, folder, file_format, **options)
         return folder
 
+    def replace_with_report(self, rows: DataFrame) -> str:
+        """Write the next version as a report, and return its folder."""
+        folder = self._new_folder()
+        self._write(rows.limit(0), f"{folder}/{_REPORT_TYPES}")
+        self._write(rows, folder, "csv", extension="txt", **_REPORT_LAYOUT)
+        return folder
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version of a Parquet table, or the newest below ``before``."""
         return self._read(list(self.versions(before).values())[-1:], self.schema)
@@ -137,6 +157,7 @@ class UpsertTable(_VersionedFolder):
         rows = self._stored(folders)
         columns = rows.drop("_batch").columns
         if only is not None:
+            rows = narrowed_to(rows, only, self.keys)
             rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "left_semi")
         return (self._newest(rows) if len(folders) > 1 else rows).select(*columns)
 
@@ -160,24 +181,31 @@ def write_result(rows: DataFrame, output_dir: str | None, name: str, split_by: s
     """
     spark = rows.sparkSession
     folder = SnapshotTable(spark, output_dir, name).replace(rows, partitionBy=split_by)
-    return read_folders(spark, [folder], rows.schema).select(*rows.columns)
+    return read_folders(spark, [folder], rows.schema).select(*map(named, rows.columns))
+
+
+def result_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder of a table's newest complete version, for reading a result with any other tool."""
+    table = SnapshotTable(spark, output_dir, name)
+    if not table.versions():
+        raise InputError(f"Nothing has been written to {table.path} yet.")
+    return max(table.versions().items())[1]
 
 
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The newest complete result that ``write_result`` stored under ``name``."""
-    return SnapshotTable(spark, output_dir, name).read()
+    """The newest complete result under ``name``, be it a table, a report or the lines of a plain text."""
+    folder = result_folder(spark, output_dir, name)
+    if path_exists(spark, f"{folder}/{_REPORT_TYPES}"):
+        return _read_report(spark, folder, spark.read.parquet(f"{folder}/{_REPORT_TYPES}").schema)
+    is_text = any(file.endswith(".txt") for file in list_folder(spark, folder))
+    return spark.read.load(folder, "text" if is_text else "parquet")
 
 
 def write_text_report(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store rows as tab-separated text with a header, for people to read, and return them as read back."""
     spark = rows.sparkSession
-    layout = {
-        "sep": "\t",
-        "header": True,
-        "escape": '"',
-        "nullValue": "\N{EM DASH}",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    folder = SnapshotTable(spark, output_dir, name).replace(rows, "csv", extension="txt", **layout)
-    return spark.read.csv(folder, schema=rows.schema, multiLine=True, **layout)
+    return _read_report(spark, SnapshotTable(spark, output_dir, name).replace_with_report(rows), rows.schema)
+
+
+def _read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.csv(folder, schema=schema, multiLine=True, **_REPORT_LAYOUT)
