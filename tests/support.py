@@ -25,7 +25,8 @@ TINY_LIMITS = {
     "wayfold.operators.graph.propagation.BROADCAST_EDGES": -1,
     "wayfold.operators.graph.ordering.LOCAL_LINKS": 6,
     "wayfold.operators.graph.components.EDGES_PER_CHUNK": 16,
-    "wayfold.operators.graph.structure.HUB_DEGREE": 5,
+    "wayfold.operators.graph.traversal.HUB_DEGREE": 3,
+    "wayfold.operators.graph.planning.FEW_STARTS": 1,
     "wayfold.sources.line_files.LINES_PER_PART": 7,
 }
 UNAIDED_SETTINGS = {

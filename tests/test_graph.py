@@ -9,11 +9,24 @@ from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, write_tables
 from wayfold.operators.graph import planning, routes, structure
 from wayfold.operators.graph.components import connected_components
-from wayfold.operators.graph.traversal import TaskGraph
+from wayfold.operators.graph.traversal import TaskGraph, reach_through_hubs
+from wayfold.plans import graph as graph_jobs
 from wayfold.plans import graph_sql
-from wayfold.plans.graph import graph_downstream_impact, graph_redundant_edges
 from wayfold.session import session_settings
 
+# As many tasks lie before task 0 as after it. Routes start at it, end at it or cross it.
+HUB_SIDE = range(1, 30_001)
+HUB_PATHS = [path for task in HUB_SIDE for path in [(0, task), (-task, 0), (-task, 0, task)]]
+HUB_DEPENDENT = {
+    graph_jobs.graph_all_paths: graph_sql.ALL_PATHS,
+    graph_jobs.graph_shortest_path: graph_sql.SHORTEST_PATHS,
+    graph_jobs.graph_path_counts: graph_sql.PATH_COUNTS,
+    graph_jobs.graph_pending_tasks: graph_sql.PENDING_TASKS,
+    graph_jobs.graph_resume_plan: graph_sql.RESUME_PLAN,
+    graph_jobs.graph_redundant_edges: graph_sql.REDUNDANT_EDGES,
+    graph_jobs.graph_downstream_impact: graph_sql.DOWNSTREAM_IMPACT,
+}
+
 
 @pytest.fixture(scope="module")
 def table(spark):
@@ -66,6 +79,11 @@ def test_routes_that_miss_the_goal_are_not_walked(table, graph_of):
     assert_rows(paths.select("task_path"), [("0>5",)])
 
 
+def test_routes_that_meet_the_goal_are_not_walked_for_dead_ends(table, graph_of):
+    paths = routes.dead_ends(graph_of([*layers(21, 8), (1000, 5)]), table("task_jobs", [(1, 0, 1)]))
+    assert_rows(paths.select("task_path"), [("0>1000>5",)])
+
+
 @pytest.mark.slow
 def test_depth_has_no_limit(table, graph_of):
     tasks = random.Random(0).sample(range(1000), 111)
@@ -98,6 +116,38 @@ def test_tasks_before_a_hub_are_not_paired_with_those_after_it(table, graph_of):
     assert_rows(impact, [(-2, 1, side + 1, 1), (-1, 3, side + 2, 2), (0, side, side, 1), (1, 0, 0, 1)])
 
 
+def test_hundreds_of_hubs_are_never_paired_through(spark, graph_of):
+    sides = [(hub, 1000 * hub + task) for hub in range(1, 301) for task in range(130)]
+    graph = graph_of(edge for hub, task in sides for edge in [(-task, hub), (hub, task)])
+    sets, shared, own = reach_through_hubs(graph.rows.where("src < 0").selectExpr("src AS origin"), graph.busy_hubs)
+    assert (sets.count(), shared.count(), own.count()) == (len(sides), len(sides), 2 * len(sides))
+
+
+@pytest.fixture(scope="module")
+def hub_graph(graph_of):
+    return graph_of(edge for task in HUB_SIDE for edge in [(-task, 0), (0, task)])
+
+
+@pytest.mark.parametrize("search", [routes.all_paths, routes.shortest_paths])
+def test_routes_around_a_hub_cost_what_their_answer_does(table, hub_graph, search):
+    found = search(hub_graph, table("task_jobs", [(1, path[0], path[-1]) for path in HUB_PATHS]))
+    assert sorted(found.toArrow()["task_path"].to_pylist()) == sorted(">".join(map(str, path)) for path in HUB_PATHS)
+
+
+def test_route_counts_around_a_hub_cost_what_their_answer_does(table, hub_graph):
+    counts = routes.path_counts(hub_graph, table("task_jobs", [(1, path[0], path[-1]) for path in HUB_PATHS]))
+    assert_rows(counts.groupBy(*counts.columns[3:]).count(), [(2, 1, 1, 60_000), (3, 1, 2, 30_000)])
+
+
+def test_plans_that_start_at_or_after_a_hub_cost_what_their_answer_does(table, hub_graph):
+    jobs = table("task_jobs", [job for task in HUB_SIDE for job in [(1, 0, task), (2, task % 30_000 + 1, task)]])
+    order = planning.task_order(hub_graph, jobs).selectExpr("job_id", "task_id = goal_id AS is_goal", "step")
+    steps = [(1, False, 1), (1, True, 2), (2, True, 1)]
+    assert_rows(order.groupBy(*order.columns).count(), [(*step, 30_000) for step in steps])
+    chains = planning.critical_chains(hub_graph, jobs)
+    assert_rows(chains.groupBy("job_id", "chain_tasks").count(), [(1, 2, 30_000), (2, 1, 30_000)])
+
+
 def test_detours_through_a_hub_are_looked_up_rather_than_walked(graph_of):
     side = 30_000
     edges = [edge for task in range(1, side + 1) for edge in [(-task, 0), (0, task), (-task, task)]]
@@ -105,13 +155,13 @@ def test_detours_through_a_hub_are_looked_up_rather_than_walked(graph_of):
     assert_rows(redundant, [*[(-task, task, 2) for task in range(1, side + 1)], (10**6, 2, 3)])
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("seed", range(3))
-def test_any_task_may_be_taken_for_a_hub(spark, tmp_path, monkeypatch, seed):
-    monkeypatch.setattr("wayfold.operators.graph.structure.HUB_DEGREE", 2 + seed)
+@pytest.mark.parametrize("job", HUB_DEPENDENT, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("seed", [0, *[pytest.param(seed, marks=pytest.mark.slow) for seed in (1, 2)]])
+def test_any_task_may_be_taken_for_a_hub(spark, tmp_path, monkeypatch, seed, job):
+    monkeypatch.setattr("wayfold.operators.graph.traversal.HUB_DEGREE", 2 + seed)
+    monkeypatch.setattr("wayfold.operators.graph.planning.FEW_STARTS", 1 + seed)
     data_dir = write_tables(tmp_path, awkward_tables(seed))
-    assert_matches_sql(graph_redundant_edges(spark, data_dir), data_dir, graph_sql.REDUNDANT_EDGES)
-    assert_matches_sql(graph_downstream_impact(spark, data_dir), data_dir, graph_sql.DOWNSTREAM_IMPACT)
+    assert_matches_sql(job(spark, data_dir), data_dir, HUB_DEPENDENT[job])
 
 
 def test_components_of_long_chains_and_stars(table, spark, monkeypatch):

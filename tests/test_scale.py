@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from wayfold.operators.cleaning import clean_requests
-from wayfold.operators.graph.propagation import PartitionedEdges
+from wayfold.operators.graph.propagation import PartitionedEdges, adjacency_of
+from wayfold.operators.graph.traversal import reach
 from wayfold.operators.labelling import label_requests
 from wayfold.operators.ranking import exact_quantiles, with_running_total
-from wayfold.operators.skew import HotKeys, join_many, join_skewed
+from wayfold.operators.skew import HotKeys, fits_broadcast, join_many, join_skewed, narrowed_to
 from wayfold.plans.inputs import poi_list, poi_profiles
+from wayfold.session import session_settings
 from wayfold.sources.tables import read_table
 
 
@@ -47,14 +49,34 @@ def test_profiles_read_four_columns_of_the_log_once(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<request_id:bigint,ts:string,lat:string,lon:string>" in plan
 
 
-def test_a_hop_does_not_shuffle_the_partitioned_edges_again(spark, as_if_huge, plan_of):
+def test_no_later_search_shuffles_the_partitioned_edges_again(spark, as_if_huge, plan_of):
     edges = PartitionedEdges(spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS src", "id + 1 AS dst"), [])
-    with edges.hopping(spark):
-        plan = plan_of(edges.follow(spark.range(5).toDF("node")))
-    assert edges.hubs
+    assert reach(spark.sql("SELECT 0 AS origin, 2L AS node"), edges, ["origin"]).count() == 2
+    plan = plan_of(edges.follow(spark.range(5).toDF("node")))
+    assert edges.hubs and "InMemoryRelation" in plan
     assert plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_a_frontier_that_grows_a_thousandfold_is_spread_over_many_tasks(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        edges = adjacency_of(spark.range(1, 1001).selectExpr("0L AS src", "id AS dst"))
+        reached = reach(spark.range(300).selectExpr("id", "0L AS node"), edges, ["id"])
+    assert reached.count() == 300 * 1001 and len(reached.inputFiles()) == 24
+
+
+def test_stored_rows_are_narrowed_to_a_batch_without_a_shuffle(spark, skewed, plan_of):
+    stored = spark.range(100_000).selectExpr("nullif(id, 5) AS key")
+    narrowed = narrowed_to(stored, skewed, ["key"])
+    assert_rows(narrowed, skewed.select("key").distinct().collect())
+    assert "Exchange" not in plan_of(narrowed).split("BroadcastExchange")[0]
+
+
+def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("wayfold.operators.skew.BROADCAST_BYTES", 1000)
+    paths = spark.range(10).selectExpr("id", "sequence(0, id * id) AS path")
+    assert fits_broadcast(paths.where("id < 5")) and not fits_broadcast(paths)
+
+
 def test_hot_keys_are_spread_over_salts(skewed, as_if_huge):
     hot = HotKeys.sampled(skewed, ["key"])
     assert hot.salts.count() == 2

@@ -1,18 +1,19 @@
-"""Execution orders for bundles, each of which brings its own question and its own graph."""
+"""Execution orders and routes for bundles, each of which brings its own question and its own graph."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.graph import ordering
-from wayfold.operators.graph.ordering import waves
+from wayfold.operators.graph.batches import Edges, Nodes
 from wayfold.operators.graph.planning import job_plans
+from wayfold.operators.graph.routes import ENDS, paths_between
 from wayfold.operators.graph.traversal import TaskGraph
+from wayfold.operators.skew import join_skewed
 from wayfold.workspace import materialize
 
 
@@ -22,14 +23,7 @@ def order_bundles(parsed: DataFrame) -> DataFrame:
     A bundle is one row, so one of ordinary size is answered where it lies, without a shuffle. An
     oversized one is taken apart and planned by joins.
     """
-    bundles = materialize(
-        parsed.selectExpr(
-            "bundle_id",
-            "array_distinct(filter(items, each -> each.kind = 'goal').item) AS goals",
-            "filter(items, each -> each.kind = 'start').item AS starts",
-            "filter(items, each -> each.kind = 'edge') AS edges",
-        )
-    )
+    bundles = _sorted_items(parsed)
     asked = bundles.where("size(goals) = 1").selectExpr("bundle_id", "get(goals, 0) AS goal", "starts", "edges")
     oversized = F.size("edges") > ordering.LOCAL_LINKS
     plans = _plan_in_place(asked.where(~oversized))
@@ -45,38 +39,83 @@ def order_bundles(parsed: DataFrame) -> DataFrame:
     return answered.unionByName(refused, allowMissingColumns=True)
 
 
-def _plan_in_place(bundles: DataFrame) -> DataFrame:
-    @F.pandas_udf("task_count bigint, task_order string")
-    def plan(goals: pd.Series, starts: pd.Series, sources: pd.Series, targets: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_plan_bundle, goals, starts, sources, targets), columns=["task_count", "task_order"])
+def route_bundles(parsed: DataFrame) -> DataFrame:
+    """For each bundle from ``parse_bundles``: every route from each start to its goal that visits no task twice.
 
-    planned = bundles.select("bundle_id", plan("goal", "starts", "edges.item", "edges.next_item").alias("plan"))
-    return planned.select("bundle_id", "plan.*")
+    A start without a route has the status ``no_route``. A bundle without exactly one goal is ``bad_goal``,
+    and else one without a start is ``no_start``. Routes may be very many, so they are walked by joins.
+    """
+    bundles = _sorted_items(parsed)
+    asked = bundles.where("size(goals) = 1 AND size(starts) > 0")
+    questions = asked.selectExpr("bundle_id", "explode(starts) AS start_task", "get(goals, 0) AS goal_task")
+    questions = questions.selectExpr("*", f"{_shared('start_task')} AS start_id", f"{_shared('goal_task')} AS goal_id")
+    paths = paths_between(_shared_graph(asked), questions)
+    answered = join_skewed(paths, questions, ENDS).unionByName(
+        questions.join(paths.select(*ENDS).distinct(), ENDS, "left_anti"), allowMissingColumns=True
+    )
+    answered = answered.selectExpr(
+        "bundle_id",
+        "if(path IS NULL, 'no_route', 'ok') AS status",
+        "start_task",
+        "goal_task",
+        f"array_join(transform(path, task -> {_own('task')}), '->') AS task_path",
+        "CAST(array_size(path) - 1 AS bigint) AS hops",
+    )
+    refused = bundles.where("size(goals) != 1 OR size(starts) = 0")
+    refused = refused.selectExpr("bundle_id", "if(size(goals) = 1, 'no_start', 'bad_goal') AS status")
+    return answered.unionByName(refused, allowMissingColumns=True)
 
 
-def _plan_bundle(goal: str, starts: Iterable[str], sources: Iterable[str], targets: Iterable[str]) -> tuple:
-    before = defaultdict(set)
-    for source, target in zip(sources, targets):
-        before[target].add(source)
-    outstanding = ({goal} | _upstream([goal], before)) - _upstream(starts, before)
-    ordered = [task for wave in waves({task: before[task] & outstanding for task in outstanding}) for task in wave]
-    return len(outstanding), ",".join(ordered) if len(ordered) == len(outstanding) else None
+def _sorted_items(parsed: DataFrame) -> DataFrame:
+    return materialize(
+        parsed.selectExpr(
+            "bundle_id",
+            "array_distinct(filter(items, each -> each.kind = 'goal').item) AS goals",
+            "array_distinct(filter(items, each -> each.kind = 'start').item) AS starts",
+            "filter(items, each -> each.kind = 'edge') AS edges",
+        )
+    )
+
 
+def _plan_in_place(bundles: DataFrame) -> DataFrame:
+    plan = F.arrow_udf(_plan_batch, "task_count bigint, task_order string")
+    planned = bundles.withColumn("plan", plan(F.array("goal"), "starts", "edges.item", "edges.next_item"))
+    return planned.select("bundle_id", "plan.*")
 
-def _upstream(tasks: Iterable[str], before: Mapping[str, set[str]]) -> set[str]:
-    found: set[str] = set()
-    while tasks := {earlier for task in tasks for earlier in before[task]} - found:
-        found |= tasks
-    return found
+
+def _plan_batch(goals: pa.Array, starts: pa.Array, sources: pa.Array, targets: pa.Array) -> pa.Array:
+    nodes = Nodes(goals, starts, sources, targets)
+    goal, start, source, target = nodes.numbers
+    backward = Edges(len(nodes), target, source)
+    outstanding = backward.reached_from(goal)
+    outstanding[goal] = True
+    outstanding &= ~backward.reached_from(start)
+    inside = outstanding[source] & outstanding[target]
+    level = Edges(len(nodes), source[inside], target[inside]).levels()
+    order = np.lexsort((level, nodes.graphs))
+    order = order[outstanding[order]]
+    plans = nodes.lists(order, nodes.names.take(order))
+    text = pc.if_else(nodes.any_per_graph(level < 0), None, pc.binary_join(plans, ","))
+    return pa.record_batch({"task_count": plans.value_lengths().cast(pa.int64()), "task_order": text}).to_struct_array()
 
 
 def _plan_by_joins(bundles: DataFrame) -> DataFrame:
-    # Names mean something only inside their bundle, so they carry its id while the bundles share a graph.
-    edges = bundles.selectExpr("bundle_id", "inline(edges)").selectExpr(
-        "concat(bundle_id, ':', item) AS src", "concat(bundle_id, ':', next_item) AS dst"
-    )
     jobs = bundles.selectExpr("bundle_id", "goal", "explode_outer(starts) AS start").selectExpr(
-        "bundle_id AS job_id", "concat(bundle_id, ':', start) AS start_id", "concat(bundle_id, ':', goal) AS goal_id"
+        "bundle_id AS job_id", f"{_shared('start')} AS start_id", f"{_shared('goal')} AS goal_id"
     )
-    plans = job_plans(TaskGraph(edges), jobs, name="substring(task_id, instr(task_id, ':') + 1)")
+    plans = job_plans(_shared_graph(bundles), jobs, name=_own("task_id"))
     return plans.selectExpr("job_id AS bundle_id", "task_count", "task_order")
+
+
+def _shared_graph(bundles: DataFrame) -> TaskGraph:
+    edges = bundles.selectExpr("bundle_id", "inline(edges)")
+    return TaskGraph(edges.selectExpr(f"{_shared('item')} AS src", f"{_shared('next_item')} AS dst"))
+
+
+def _shared(name: str) -> str:
+    # Names mean something only inside their bundle, so they carry its id while the bundles share a graph.
+    return f"concat(hex(bundle_id), ':', {name})"
+
+
+def _own(shared_name: str) -> str:
+    return f"substring({shared_name}, instr({shared_name}, ':') + 1)"

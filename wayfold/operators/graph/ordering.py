@@ -7,16 +7,17 @@ chain before it, and null on or after a cycle.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StructType
 
+from wayfold.operators.graph.batches import TOO_MANY_ROUTES, Edges, Nodes
 from wayfold.operators.graph.propagation import adjacency_of, propagate
 from wayfold.operators.ranking import with_running_total
 from wayfold.operators.skew import join_skewed
@@ -24,20 +25,18 @@ from wayfold.workspace import materialize
 
 # A graph of at most this many links is ordered inside one task; a larger one by joins.
 LOCAL_LINKS = 20_000
-# Route counts stop growing here, one above the greatest 64-bit integer.
-TOO_MANY_ROUTES = 2**63
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value that each node derives from those before it, as SQL for joins and as a fold within a task."""
+    """A value that each node derives from those before it, as SQL for joins and as arrays within a task."""
 
     name: str
     data_type: DataType
     initial: str
     sent: str
     merged: str
-    fold: Callable[[Hashable, list], object]
+    in_task: Callable[[Edges, Nodes], pa.Array]
 
 
 # The number of routes that lead to a node from nodes of level 0.
@@ -47,7 +46,7 @@ ROUTES = Measure(
     initial="CAST(if(waiting = 0, 1, 0) AS decimal(38, 0))",
     sent="routes",
     merged=f"least(sum(routes), {TOO_MANY_ROUTES})",
-    fold=lambda node, earlier: min(sum(earlier), TOO_MANY_ROUTES) or 1,
+    in_task=lambda edges, nodes: edges.route_counts(),
 )
 
 # The longest route that ends at a node; of equally long ones, the lowest.
@@ -57,27 +56,10 @@ CHAIN = Measure(
     initial="array(node)",
     sent="array_append(chain, next)",
     merged="min(struct(-level, chain)).chain",
-    fold=lambda node, earlier: [*min(earlier, key=lambda chain: (-len(chain), chain), default=()), node],
+    in_task=lambda edges, nodes: edges.longest_chains(nodes.names),
 )
 
 
-def waves(before: Mapping[Hashable, Sequence[Hashable]]) -> Iterator[list]:
-    """The nodes of one small graph, level by level and sorted. Those on or after a cycle never come."""
-    waiting = {node: len(earlier) for node, earlier in before.items()}
-    after = defaultdict(list)
-    for node, earlier in before.items():
-        for other in earlier:
-            after[other].append(node)
-    wave = [node for node, count in waiting.items() if not count]
-    while wave:
-        yield sorted(wave)
-        released, wave = [later for node in wave for later in after[node]], []
-        for node in released:
-            waiting[node] -= 1
-            if not waiting[node]:
-                wave.append(node)
-
-
 def levels(links: DataFrame, keys: Sequence[str] = (), measures: Sequence[Measure] = ()) -> DataFrame:
     """Each node's ``level`` and measures, by joins. Every edge carries one message, once."""
 
@@ -138,27 +120,25 @@ def _order_in_tasks(links: DataFrame, keys: Sequence[str], measures: Sequence[Me
     row_type = StructType().add("node", links.schema["node"].dataType).add("level", LongType()).add("step", LongType())
     for each in measures:
         row_type.add(each.name, each.data_type)
-    arrow_type = to_arrow_type(ArrayType(row_type))
 
     @F.arrow_udf(ArrayType(row_type))
-    def order(nodes: pa.Array, befores: pa.Array) -> pa.Array:
-        # Only one graph at a time is held as Python objects.
-        graphs = (zip(node.as_py(), before.as_py()) for node, before in zip(nodes, befores))
-        return pa.concat_arrays([pa.array([_order_graph(graph, measures)], arrow_type) for graph in graphs])
+    def order(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        return _order_batch(Nodes(later, earlier), measures)
 
     graphs = links.groupBy(*keys).agg(F.expr("collect_list(struct(node, before)) AS links"))
     ordered = graphs.withColumn("nodes", order("links.node", "links.before")).selectExpr(*keys, "inline_outer(nodes)")
     return ordered if numbered else ordered.drop("step")
 
 
-def _order_graph(links: Iterator[tuple], measures: Sequence[Measure]) -> list[dict]:
-    before = defaultdict(list)
-    for node, earlier in links:
-        before[node] += [] if earlier is None else [earlier]
-    rows = {node: {"node": node} for node in before}
-    ordered = [(level, node) for level, wave in enumerate(waves(before)) for node in wave]
-    for step, (level, node) in enumerate(ordered, 1):
-        rows[node].update(level=level, step=step if len(ordered) == len(rows) else None)
-        for each in measures:
-            rows[node][each.name] = each.fold(node, [rows[other][each.name] for other in before[node]])
-    return list(rows.values())
+def _order_batch(nodes: Nodes, measures: Sequence[Measure]) -> pa.Array:
+    later, earlier = nodes.numbers
+    edges = Edges(len(nodes), earlier[earlier >= 0], later[earlier >= 0])
+    level = edges.levels()
+    place = np.argsort(np.lexsort((level, nodes.graphs))) - np.searchsorted(nodes.graphs, nodes.graphs)
+    columns = {
+        "node": nodes.names,
+        "level": pa.array(level, mask=level < 0),
+        "step": pa.array(place + 1, mask=nodes.any_per_graph(level < 0)[nodes.graphs]),
+        **{each.name: pc.if_else(level >= 0, each.in_task(edges, nodes), None) for each in measures},
+    }
+    return nodes.lists(np.arange(len(nodes)), pa.record_batch(columns).to_struct_array())

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.graph.ordering import CHAIN, order_groups
-from wayfold.operators.graph.traversal import TaskGraph, reach
+from wayfold.operators.graph.ordering import CHAIN, levels, order_groups
+from wayfold.operators.graph.traversal import TaskGraph, reach, reach_through_hubs
+from wayfold.operators.ranking import first_rows
 from wayfold.operators.skew import join_many, join_skewed
 from wayfold.workspace import materialize
 
 JOB = ["job_id", "goal_id"]
+# Up to this many starts of a job are searched from one by one, in searches that all jobs share.
+FEW_STARTS = 8
 
 
 def prerequisites(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
@@ -27,19 +30,44 @@ def prerequisites(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
 def pending_tasks(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     """Each job's outstanding tasks, and whether each is one of its starts.
 
-    One search serves all goals and starts, and each task is searched from once.
+    The search from a goal stops at the job's starts and at hubs. What it finds is looked up among the
+    prerequisites of each start, which are never listed per job. Only an unfinished hub is searched beyond.
     """
-    ends = "inline(array(struct(goal_id AS origin, true AS is_goal), struct(start_id AS origin, false AS is_goal)))"
-    named = jobs.where("goal_id IS NOT NULL").selectExpr(*JOB, ends).where("origin IS NOT NULL").distinct()
-    # Searches begin one hop away, so that a task counts as its own prerequisite only on a cycle.
-    direct = graph.backward.follow(named.selectExpr("origin AS node").distinct()).toDF("origin", "node")
-    upstream = join_many(reach(direct, graph.backward, ["origin"]), named, ["origin"])
-    claims = upstream.selectExpr(
-        *JOB, "node AS task_id", "is_goal AS needed", "NOT is_goal AS done", "false AS is_start"
+    hubs = graph.gathering_hubs
+    starts = materialize(jobs.where("goal_id IS NOT NULL").select(*JOB, "start_id").distinct())
+    lowest = first_rows(starts, JOB, [F.asc_nulls_last("start_id")], FEW_STARTS + 1)
+    stops = materialize(lowest.groupBy(*JOB).agg(F.sort_array(F.collect_list("start_id")).alias("stops")))
+    goals = stops.selectExpr(*JOB, _search("goal_id", stops="stops"))
+    many = f"size(stops) > {FEW_STARTS}"
+    sources = join_skewed(starts.where("start_id IS NOT NULL"), stops, JOB, stored=True).selectExpr(
+        *JOB, _search(f"if({many}, goal_id, start_id)", owner=f"if({many}, string(job_id), NULL)"), "start_id AS node"
     )
-    claims = claims.union(named.selectExpr(*JOB, "origin", "is_goal", "false", "NOT is_goal"))
-    verdicts = claims.groupBy(*JOB, "task_id").agg(*[F.bool_or(flag).alias(flag) for flag in claims.columns[3:]])
-    return verdicts.where("needed AND NOT done").drop("needed", "done")
+    # A start's search begins one hop away, so that a task counts as its own prerequisite only on a cycle.
+    direct = graph.backward.follow(sources.select("search", "node").distinct()).select("search", "next")
+    seeds = goals.selectExpr("search", "goal_id AS node").union(direct)
+    reached = reach(seeds, hubs.up_to, ["search"], stop="array_contains(search.stops, node) <=> true").drop("hops")
+    finished, sources = reached.where("search.stops IS NULL"), sources.drop("node")
+    if hubs.tasks is not None:
+        behind = join_many(sources, hubs.met_by(finished), ["search"])
+        sources = sources.union(behind.selectExpr(*JOB, _search("hub")))
+        finished = finished.union(hubs.beyond.selectExpr(_search("hub"), "node"))
+
+    def unfinished(tasks: DataFrame) -> DataFrame:
+        tasks = materialize(tasks.select(*JOB, "node"))
+        lookups = join_many(tasks, sources.distinct(), JOB)
+        done = join_skewed(lookups, finished, ["search", "node"], "left_semi", stored=True)
+        return tasks.join(done, [*JOB, "node"], "left_anti")
+
+    def marked(tasks: DataFrame) -> DataFrame:
+        own = starts.selectExpr(*JOB, "start_id AS node", "true AS is_start")
+        return tasks.join(own, [*JOB, "node"], "left").fillna({"is_start": False})
+
+    pending = unfinished(join_many(reached, goals, ["search"]))
+    if hubs.tasks is not None:
+        pending = materialize(pending)
+        opened = hubs.met_by(marked(pending).where("NOT is_start"))
+        pending = pending.union(unfinished(join_many(hubs.beyond, opened, ["hub"]))).distinct()
+    return marked(pending).withColumnRenamed("node", "task_id")
 
 
 def task_order(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
@@ -89,14 +117,21 @@ def resume_plan(graph: TaskGraph, jobs: DataFrame, runs: DataFrame) -> DataFrame
     done = runs.where("run_state = 'completed'").select("task_id").dropna().distinct()
     remaining = TaskGraph(materialize(join_skewed(graph.rows, done.toDF("src"), ["src"], "left_anti")))
     goals = _distinct_jobs(jobs).groupBy("goal_id").count().join(done.toDF("goal_id"), "goal_id", "left_anti")
-    origin = ["goal_id", "count"]
-    needed = reach(goals.selectExpr("*", "goal_id AS node"), remaining.backward, origin).drop("hops")
-    links = remaining.backward.follow(needed).withColumnRenamed("next", "before")
-    # A goal needs all that its needed tasks need, so every goal finds the same level for a task.
-    levelled = order_groups(links.unionByName(needed, allowMissingColumns=True), origin)
-    return levelled.groupBy(F.col("node").alias("task_id")).agg(
-        F.sum("count").alias("job_count"), F.max("level").alias("wave")
-    )
+    goals = materialize(goals.toDF("origin", "jobs"))
+    sets, shared, own = reach_through_hubs(goals, remaining.gathering_hubs)
+    claims = join_skewed(own, goals, ["origin"], stored=True).select("node", "jobs")
+    if remaining.gathering_hubs.tasks is not None:
+        per_set = sets.join(goals, "origin").groupBy("hub_set").agg(F.sum("jobs").alias("jobs"))
+        claims = claims.union(join_skewed(shared, per_set, ["hub_set"]).select("node", "jobs"))
+    needed = materialize(claims.groupBy("node").agg(F.sum("jobs").alias("job_count")))
+    edges = remaining.backward.follow(needed.select("node")).toDF("node", "before")
+    links = edges.union(needed.selectExpr("node", "NULL"))
+    return needed.join(levels(links), "node").selectExpr("node AS task_id", "job_count", "level AS wave")
+
+
+def _search(root: str, stops: str = "", owner: str = "string(NULL)") -> str:
+    """SQL for a search's key: from a goal up to its ``stops``, from one task, or from all starts of an ``owner``."""
+    return f"struct({root} AS root, {stops or f'if(false, array({root}), NULL)'} AS stops, {owner} AS owner) AS search"
 
 
 def _distinct_jobs(jobs: DataFrame) -> DataFrame:
@@ -104,7 +139,9 @@ def _distinct_jobs(jobs: DataFrame) -> DataFrame:
 
 
 def _outstanding_links(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
-    nodes = materialize(pending_tasks(graph, jobs).selectExpr(*JOB, "task_id AS node"))
-    links = graph.backward.follow(nodes).withColumnRenamed("next", "before")
+    pending = materialize(pending_tasks(graph, jobs).withColumnRenamed("task_id", "node"))
+    nodes = pending.drop("is_start")
+    # All prerequisites of a start are finished.
+    links = graph.backward.follow(pending.where("NOT is_start").drop("is_start")).withColumnRenamed("next", "before")
     inside = join_skewed(links, nodes.withColumnRenamed("node", "before"), [*JOB, "before"], "left_semi", stored=True)
     return inside.unionByName(nodes, allowMissingColumns=True)

@@ -8,8 +8,8 @@ stored in the shared folder between hops, and there is no limit on their number.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import weakref
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ BROADCAST_EDGES = 2_000_000
 MOST_HOPS_PER_JOB = 12
 ROW_HOPS_PER_JOB = 1_500_000
 ROWS_PER_PARTITION = 10_000
+# Rows that are about to multiply by more than this are shared out first.
+STEEP_GROWTH = 4
 # Every so many jobs, finished searches are dropped from the record of visited nodes.
 JOBS_PER_PRUNING = 4
 
@@ -55,24 +57,34 @@ class BroadcastEdges:
         """Each row once per edge that leaves its node, with the edge's other end as ``next``."""
         return rows.join(self.lists, F.expr(self.matches)).selectExpr(*rows.columns, "explode(_to) AS next")
 
-    def advance(self, state: DataFrame, rows: int, merge: Merge) -> DataFrame:
-        """The plan for the next hops, with shuffles that are sized to the state and the edges."""
-        partitions = min(self.most_partitions, math.ceil((self.size + rows) / ROWS_PER_PARTITION))
-        state.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions)
+    def advance(self, state: DataFrame, merge: Merge) -> DataFrame | None:
+        """The plan for the next hops, sized to the rows that the first will make; none if no row is active."""
         sends = F.expr(f"active AND {self.matches}")
+        sizes = "count(*)", "count_if(active)", "count(*) + coalesce(sum(array_size(_to)), 0)"
+        rows, active, coming = state.join(self.lists, sends, "left").selectExpr(*sizes).first()
+        if not active:
+            return None
+        # Later hops of a chain may grow the state unseen, so every core takes part even while it is small.
+        spark = state.sparkSession
+        wanted = max(math.ceil(coming / ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions := min(wanted, self.most_partitions))
+        if coming > max(ROWS_PER_PARTITION, STEEP_GROWTH * rows):
+            state = state.repartition(partitions)
         stay_or_go = [*state.columns, "explode(coalesce(array_append(_to, NULL), array(NULL))) AS next"]
-        for _ in range(min(math.ceil(ROW_HOPS_PER_JOB / rows), MOST_HOPS_PER_JOB)):
+        for _ in range(min(math.ceil(ROW_HOPS_PER_JOB / coming), MOST_HOPS_PER_JOB)):
             state = merge(state.join(self.lists, sends, "left").selectExpr(*stay_or_go))
         return state
 
-    @contextmanager
-    def hopping(self, spark: SparkSession) -> Iterator[SparkSession]:
+    def session(self, spark: SparkSession) -> SparkSession:
         """The session for a series of hops: one of their own."""
-        yield side_session(spark, CHAINED_HOP_SETTINGS)
+        return side_session(spark, CHAINED_HOP_SETTINGS)
 
 
 class PartitionedEdges:
-    """Edges of any size, partitioned by their source, with the edges of hubs spread over salts."""
+    """Edges of any size, partitioned by their source, with the edges of hubs spread over salts.
+
+    They stay cached for as long as this object lives. Lost blocks are rebuilt from their table.
+    """
 
     def __init__(self, edges: DataFrame, keys: Sequence[str]):
         self.keys = [*keys, "node"]
@@ -83,7 +95,11 @@ class PartitionedEdges:
             self.hubs.scatter(stored, "_hub_salt")
             .repartition(shuffle_partitions(edges.sparkSession), *self.join_keys)
             .sortWithinPartitions(*self.join_keys)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        # Only a cache that is filled tells later joins how it is partitioned.
+        self.edges.count()
+        weakref.finalize(self, _release, self.edges).atexit = False
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Each row once per edge that leaves its node, with the edge's other end as ``next``."""
@@ -96,18 +112,14 @@ class PartitionedEdges:
         joined = crowded.scatter(leaving, "_salt").join(crowded.replicate(in_use, "_salt"), [*self.join_keys, "_salt"])
         return joined.select(*rows.columns, "next")
 
-    def advance(self, state: DataFrame, rows: int, merge: Merge) -> DataFrame:
-        """The plan for one hop, which shuffles the active rows to the edges."""
-        return merge(state.unionByName(self.follow(state.where("active")), allowMissingColumns=True))
+    def advance(self, state: DataFrame, merge: Merge) -> DataFrame | None:
+        """The plan for one hop, which shuffles the active rows to the edges; none if no row is active."""
+        active = state.where("active")
+        return None if active.isEmpty() else merge(state.unionByName(self.follow(active), allowMissingColumns=True))
 
-    @contextmanager
-    def hopping(self, spark: SparkSession) -> Iterator[SparkSession]:
-        """The session for a series of hops, with the edges cached. Lost blocks are rebuilt from their table."""
-        self.edges.persist(StorageLevel.MEMORY_AND_DISK).count()
-        try:
-            yield spark
-        finally:
-            self.edges.unpersist()
+    def session(self, spark: SparkSession) -> SparkSession:
+        """The session for a series of hops: the caller's."""
+        return spark
 
 
 Adjacency = BroadcastEdges | PartitionedEdges
@@ -135,21 +147,25 @@ def propagate(
     """
     spark = seeds.sparkSession
     folders, visited = [write_scratch(seeds)], None
-    with adjacency.hopping(spark) as session:
-        state = read_folders(session, folders, seeds.schema)
-        while (size := state.selectExpr("count(*) AS rows", "count_if(active) AS active").first()).active:
-            plan = adjacency.advance(state, size.rows, merge)
-            if visited is not None:
-                if len(folders) % JOBS_PER_PRUNING == 0:
-                    visited = materialize(join_skewed(visited, state.select(*once_per).distinct(), once_per))
-                plan = plan.join(visited, [*once_per, "node"], "left_anti")
-            folders.append(write_scratch(plan))
-            stored = read_folders(session, folders[-1:], seeds.schema)
-            state = stored.where(unsettled)
-            if once_per:
-                settled = stored.where(f"NOT ({unsettled})").select(*once_per, "node")
-                visited = settled if visited is None else visited.unionByName(settled)
+    session = adjacency.session(spark)
+    state = read_folders(session, folders, seeds.schema)
+    while (plan := adjacency.advance(state, merge)) is not None:
+        if visited is not None:
+            if len(folders) % JOBS_PER_PRUNING == 0:
+                visited = materialize(join_skewed(visited, state.select(*once_per).distinct(), once_per))
+            plan = plan.join(visited, [*once_per, "node"], "left_anti")
+        folders.append(write_scratch(plan))
+        stored = read_folders(session, folders[-1:], seeds.schema)
+        state = stored.where(unsettled)
+        if once_per:
+            settled = stored.where(f"NOT ({unsettled})").select(*once_per, "node")
+            visited = settled if visited is None else visited.unionByName(settled)
     final = read_folders(spark, folders[-1:], seeds.schema)
     if earlier := folders[1:-1]:
         final = final.union(read_folders(spark, earlier, seeds.schema).where(f"NOT ({unsettled})"))
     return final.drop("active")
+
+
+def _release(cached: DataFrame) -> None:
+    if SparkSession.getActiveSession():
+        cached.unpersist()

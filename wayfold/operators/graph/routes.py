@@ -2,22 +2,29 @@
 
 A question is a distinct ``(job_id, start_id, goal_id)`` without nulls. Each pair of start and goal
 is worked out once, however many jobs ask for it.
+
+Searches run backwards from the goals. One goes no further than its start, if the goal has only one, and
+stops at any hub that gathers very many prerequisites. A route through such hubs has two legs, which meet
+at the last of them, and all that lies before a hub is searched once for all questions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfold.operators.graph.ordering import ROUTES, order_groups
 from wayfold.operators.graph.propagation import Adjacency, adjacency_of, propagate
 from wayfold.operators.graph.traversal import TaskGraph, reach
 from wayfold.operators.skew import join_many, join_skewed
-from wayfold.session import shuffle_partitions
 from wayfold.workspace import materialize
 
 ENDS = ["start_id", "goal_id"]
 QUESTION = ["job_id", *ENDS]
 PATH_COLUMNS = ["array_join(CAST(path AS array<string>), '>') AS task_path", "CAST(size(path) - 1 AS bigint) AS hops"]
+# A leg ends at a goal and passes no hub, or else it ends at a hub and may pass others.
+SEARCH = ["goal_id", "to_hub"]
+LEG = ["start_id", *SEARCH]
 
 
 def successors(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
@@ -27,87 +34,137 @@ def successors(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
 
 
 def all_paths(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
-    """Every route from start to goal that visits no task twice.
-
-    Only edges that lead on to the goal are walked, so dead ends cost nothing.
-    """
+    """Every route from start to goal that visits no task twice."""
     questions = _questions(jobs)
-    toward_goal = adjacency_of(_edges_toward_goals(graph, questions), ["goal_id"])
-    return _for_each_question(_walk(questions, toward_goal, "node = goal_id"), questions)
+    return _for_each_question(paths_between(graph, questions), questions)
+
+
+def paths_between(graph: TaskGraph, ends: DataFrame) -> DataFrame:
+    """Each ``path``, as an array, between the distinct ``ENDS``. Only edges that lead on to the goal are walked."""
+    legs = _Legs(graph, ends)
+    return legs.joined(_walk(legs.needed.select(*LEG).distinct(), legs.adjacency()))
 
 
 def dead_ends(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
-    """Every route from the start that avoids the goal and stops at a task that nothing needs."""
-    questions = _questions(jobs)
-    walked = _walk(questions, graph.forward, "node != goal_id")
-    needed = graph.rows.selectExpr("src AS node").distinct()
-    return _for_each_question(join_skewed(walked, needed, ["node"], "left_anti"), questions)
+    """Every route from the start that avoids the goal and stops at a task that nothing needs.
+
+    Only tasks that can reach such a sink without the goal are walked. Each sink gets an edge to the goal
+    in place of the goal's own, which makes the dead ends the routes to it.
+    """
+    questions = _questions(jobs).where("start_id != goal_id")
+    ahead = reach(questions.selectExpr(*ENDS, "start_id AS node"), graph.forward, ENDS, stop="node = goal_id")
+    ahead = ahead.where("node != goal_id").drop("hops")
+    sinks = join_skewed(ahead, graph.rows.selectExpr("src AS node").distinct(), ["node"], "left_anti")
+    steps = graph.forward.follow(ahead).where("next != goal_id").unionByName(sinks.selectExpr("*", "goal_id AS next"))
+    back = adjacency_of(materialize(steps.selectExpr(*ENDS, "next AS src", "node AS dst")), ENDS)
+    useful = back.follow(reach(questions.selectExpr(*ENDS, "goal_id AS node"), back, ENDS))
+    onward = adjacency_of(materialize(useful.selectExpr(*ENDS, "next AS src", "node AS dst")), ENDS)
+    walked = _walk(questions.select(*ENDS).distinct(), onward)
+    return _for_each_question(walked.withColumn("path", F.expr("slice(path, 1, size(path) - 1)")), questions)
 
 
 def shortest_paths(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     """The route with the fewest hops for each question; of several, the one with lower ids first."""
     questions = _questions(jobs)
-    routes = reach(_goals(questions), graph.backward, ["goal_id"], trace=True).withColumnRenamed("node", "start_id")
-    asked = routes.join(questions.select(*ENDS).distinct(), ENDS).selectExpr(*ENDS, *PATH_COLUMNS)
-    return join_skewed(questions, asked, ENDS, "left").select(*QUESTION, "task_path", "hops")
+    legs = _Legs(graph, questions, trace=True)
+    traces = legs.upstream.withColumnRenamed("node", "start_id")
+    routes = legs.joined(traces.join(legs.needed.select(*LEG).distinct(), LEG))
+    best = routes.groupBy(*ENDS).agg(F.expr("min(struct(size(path), path)).path AS path"))
+    answered = join_skewed(questions, best.selectExpr(*ENDS, *PATH_COLUMNS), ENDS, "left")
+    return answered.select(*QUESTION, "task_path", "hops")
 
 
 def path_counts(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     """Per question: the tasks between start and goal, the number of routes, and the longest's hops.
 
-    Routes are summed level by level from the goal backwards and never listed. Both figures are null
-    if a cycle lies on the way, and the count also if it doesn't fit in 64 bits.
+    Routes are summed level by level and never listed. Both figures are null if a cycle lies on the way,
+    and the count also if it doesn't fit in 64 bits.
     """
     questions = _questions(jobs)
-    edges = _edges_toward_goals(graph, questions)
-    links = edges.selectExpr("goal_id", "src AS node", "dst AS before").unionByName(
-        _goals(questions).distinct(), allowMissingColumns=True
+    legs = _Legs(graph, questions)
+    onward = legs.adjacency()
+    passed = onward.follow(reach(legs.needed.selectExpr(*LEG, "start_id AS node"), onward, LEG))
+    edges = join_many(passed, legs.needed, LEG).selectExpr("asked.*", "node", "next")
+    links = edges.selectExpr(*ENDS, "inline(array(struct(next AS node, node AS before), struct(node, NULL AS before)))")
+    links = links.union(questions.selectExpr(*ENDS, "goal_id", "NULL")).distinct()
+    answers = order_groups(links, ENDS, [ROUTES]).groupBy(*ENDS).agg(
+        F.expr("if(count(*) = 1 AND start_id != goal_id, 0, count(*)) AS corridor_tasks"),
+        *[F.expr(f"max(if(node = goal_id, {name}, NULL)) AS {name}") for name in ("routes", "level")],
     )
-    counted = order_groups(links, ["goal_id"], [ROUTES]).withColumnRenamed("node", "start_id")
-    connected = materialize(counted.join(questions.select(*ENDS).distinct(), ENDS))
-    corridors = reach(connected.selectExpr(*ENDS, "start_id AS node"), adjacency_of(edges, ["goal_id"]), ENDS)
-    answers = connected.join(corridors.groupBy(*ENDS).count(), ENDS)
-    return join_skewed(questions, answers, ENDS, "left").selectExpr(
+    return join_skewed(questions, answers, ENDS).selectExpr(
         *QUESTION,
-        "coalesce(count, 0) AS corridor_tasks",
-        "if(count IS NULL, 0, try_cast(routes AS bigint)) AS path_count",
-        "level AS max_hops",
+        "corridor_tasks",
+        "if(corridor_tasks = 0, 0, try_cast(routes AS bigint)) AS path_count",
+        "if(corridor_tasks = 0, NULL, level) AS max_hops",
     )
 
 
-def _questions(jobs: DataFrame) -> DataFrame:
-    return jobs.select(*QUESTION).dropna().distinct()
+class _Legs:
+    """The legs that the routes between some ends are made of.
 
+    ``upstream`` has every ``node`` that each ``SEARCH`` reaches, and ``needed`` has each ``LEG`` with the
+    ends that ``asked`` for it. ``vias`` pairs ends with the hubs that may come last on their routes.
+    """
 
-def _goals(questions: DataFrame) -> DataFrame:
-    return questions.selectExpr("goal_id", "goal_id AS node")
+    def __init__(self, graph: TaskGraph, ends: DataFrame, trace: bool = False):
+        self.graph, self.ends, self.vias = graph, materialize(ends.select(*ENDS).distinct()), None
+        hubs, asked = graph.gathering_hubs, "struct(start_id, goal_id) AS asked"
+        # With several starts, the goal stands in as a stop that holds nothing up.
+        goals = self.ends.groupBy("goal_id").agg(F.expr("if(count(*) = 1, min(start_id), goal_id) AS only_start"))
+        self.stop = "node = only_start AND node != goal_id"
+        self.near = reach(goals.selectExpr("*", "goal_id AS node"), hubs.up_to, goals.columns, self.stop, trace)
+        self.upstream = self.near.drop("only_start").withColumn("to_hub", F.lit(False))
+        self.needed = self.ends.selectExpr(*ENDS, "false AS to_hub", asked)
+        if hubs.tasks is None:
+            return
+        met = join_many(self.ends, hubs.met_by(self.near).select("goal_id", "hub"), ["goal_id"])
+        before_hubs = hubs.beyond.selectExpr("hub", "node AS start_id")
+        self.vias = materialize(join_skewed(met, before_hubs, ["hub", "start_id"], stored=True))
+        far = reach(self.vias.selectExpr("hub AS goal_id", "hub AS node"), graph.backward, ["goal_id"], trace=trace)
+        self.upstream = self.upstream.unionByName(far.withColumn("to_hub", F.lit(True)))
+        for leg in (("start_id", "hub", "true"), ("hub", "goal_id", "false")):
+            self.needed = self.needed.union(self.vias.selectExpr(*leg, asked))
+
+    def adjacency(self) -> Adjacency:
+        """For each search, the edges that lead on to its end, except those that leave it."""
+        edges = self.graph.gathering_hubs.up_to.follow(self.near.where(f"NOT ({self.stop})"))
+        edges = edges.selectExpr("goal_id", "false AS to_hub", "next AS src", "node AS dst")
+        if self.vias is not None:
+            before_hubs = self.graph.backward.follow(self.upstream.where("to_hub"))
+            edges = edges.union(before_hubs.select(*SEARCH, "next", "node"))
+        return adjacency_of(materialize(edges.where("src != goal_id")), SEARCH)
+
+    def joined(self, paths: DataFrame) -> DataFrame:
+        """Whole routes ``(ENDS, path)`` from stored paths along the needed legs."""
+        if self.vias is None:
+            return paths.select(*ENDS, "path")
+        heads = paths.where("to_hub").selectExpr("start_id", "goal_id AS hub", "slice(path, 1, size(path) - 1) AS head")
+        tails = paths.where("NOT to_hub").select(*ENDS, "path")
+        begun = join_many(heads, self.vias, ["start_id", "hub"])
+        through = join_many(tails.withColumnRenamed("start_id", "hub"), begun, ["hub", "goal_id"])
+        direct = join_skewed(tails, self.ends, ENDS, "left_semi", stored=True)
+        return direct.unionByName(through.selectExpr(*ENDS, "concat(head, path) AS path"))
 
 
-def _edges_toward_goals(graph: TaskGraph, questions: DataFrame) -> DataFrame:
-    """For each goal, the edges from which it can be reached, except those that leave it."""
-    upstream = reach(_goals(questions), graph.backward, ["goal_id"]).select("goal_id", "node")
-    edges = graph.backward.follow(upstream).where("next != goal_id")
-    return materialize(edges.selectExpr("goal_id", "next AS src", "node AS dst"))
+def _questions(jobs: DataFrame) -> DataFrame:
+    return jobs.select(*QUESTION).dropna().distinct()
 
 
-def _walk(questions: DataFrame, adjacency: Adjacency, wanted: str) -> DataFrame:
-    """The routes from each start, up to its goal at most, whose last ``node`` meets a condition."""
+def _walk(ends: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Each row of distinct ``ends`` once per ``path`` from its start to its goal."""
 
     def extend(moves: DataFrame) -> DataFrame:
-        routes = moves.where(f"if(next IS NULL, {wanted}, NOT array_contains(path, next))").selectExpr(
-            *ENDS,
+        routes = moves.where("if(next IS NULL, node = goal_id, NOT array_contains(path, next))").selectExpr(
+            *ends.columns,
             "coalesce(next, node) AS node",
             "if(next IS NULL, path, array_append(path, next)) AS path",
             "coalesce(next != goal_id, false) AS active",
         )
         # Routes can multiply with every hop, and one question may have most of them.
-        return routes.repartition(partitions, "goal_id", "path")
+        return routes.repartition("goal_id", "path")
 
-    spark = questions.sparkSession
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    ends = questions.select(*ENDS).distinct()
     seeds = ends.selectExpr("*", "start_id AS node", "array(start_id) AS path", "start_id != goal_id AS active")
-    return propagate(seeds, adjacency, extend).where(wanted)
+    return propagate(seeds, adjacency, extend).where("node = goal_id").drop("node")
 
 
 def _for_each_question(paths: DataFrame, questions: DataFrame) -> DataFrame:

@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from wayfold.operators.graph.components import connected_components
 from wayfold.operators.graph.ordering import levels
 from wayfold.operators.graph.propagation import adjacency_of, propagate
-from wayfold.operators.graph.traversal import TaskGraph, reach
+from wayfold.operators.graph.traversal import TaskGraph, reach, reach_through_hubs
 from wayfold.operators.skew import join_many, join_skewed
 from wayfold.workspace import materialize
 
-# The tasks with most edges, from this degree up, are searched from once on behalf of all that lead to them.
-HUB_DEGREE = 256
-MAX_HUBS = 256
-
 
 def task_levels(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
     """The wave in which each task can run. A task on or after a cycle is ``blocked``."""
@@ -63,28 +59,17 @@ def downstream_impact(graph: TaskGraph, task_list: DataFrame, jobs: DataFrame) -
     Searches stop at hubs. What lies beyond is counted once for each set of hubs that some task
     meets, so the many tasks before a hub are never paired with the many after it.
     """
-    hubs = _hubs(graph.edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count())
-    at_hub = _among("node", hubs)
-    origins = graph.tasks(task_list).selectExpr("task_id", "task_id AS node")
-    reached = reach(origins, graph.forward, ["task_id"], stop=f"{at_hub} AND NOT {_among('task_id', hubs)}")
-    goals = jobs.select("job_id", "goal_id").dropna().distinct().groupBy("goal_id").count().toDF("node", "jobs")
-    reached = materialize(join_skewed(reached, goals, ["node"], "left").fillna({"jobs": 0}))
-
-    searches = reached.groupBy("task_id").agg(
-        F.expr(f"sort_array(collect_set(if({at_hub}, node, NULL))) AS hubs"),
-        F.expr("count_if(hops = 1) AS direct"),
-        F.count("*").alias("size"),
-    )
-    searches = materialize(searches)
-    hub_sets = searches.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS task_id")
-    beyond = materialize(join_many(reached, hub_sets, ["task_id"]).select("hubs", "node", "jobs").distinct())
-    totals_beyond = beyond.groupBy("hubs").agg(F.count("*").alias("tasks"), F.sum("jobs").alias("jobs"))
-
-    through_hubs = join_skewed(searches, totals_beyond, ["hubs"], "left").select("task_id", "direct", "tasks", "jobs")
-    otherwise = join_skewed(reached, searches, ["task_id"], counted_in="size", stored=True)
-    otherwise = join_skewed(otherwise, beyond.drop("jobs"), ["hubs", "node"], "left_anti", stored=True)
-    parts = through_hubs.unionByName(otherwise.selectExpr("task_id", "0L AS direct", "1L AS tasks", "jobs"))
-    return parts.groupBy("task_id").agg(
+    sets, shared, own = reach_through_hubs(graph.tasks(task_list).toDF("origin"), graph.busy_hubs)
+    goals = jobs.select("job_id", "goal_id").dropna().distinct().groupBy("goal_id").count()
+    goals = materialize(goals.toDF("node", "jobs"))
+
+    def totals(reached: DataFrame, key: str) -> DataFrame:
+        wanted = join_skewed(reached, goals, ["node"], "left", stored=True)
+        return wanted.groupBy(key).agg(F.count("*").alias("tasks"), F.sum("jobs").alias("jobs"))
+
+    parts = totals(own, "origin").unionByName(join_skewed(sets, totals(shared, "hub_set"), ["hub_set"]).drop("hub_set"))
+    direct = graph.edges.where("src != dst").selectExpr("src AS origin", "1L AS direct")
+    return parts.unionByName(direct, allowMissingColumns=True).fillna(0).groupBy(F.col("origin").alias("task_id")).agg(
         F.sum("direct").alias("direct_dependents"),
         (F.sum("tasks") - 1).alias("all_dependents"),
         F.sum("jobs").alias("affected_jobs"),
@@ -101,34 +86,20 @@ def redundant_edges(graph: TaskGraph) -> DataFrame:
     edges = graph.edges.where("src != dst")
     merging = materialize(edges.groupBy("dst").count().where("count > 1"))
     entries = materialize(join_skewed(edges, merging, ["dst"], counted_in="count", stored=True).drop("count"))
-    hubs, before_hubs = _gathering_hubs(graph, merging)
+    hubs = graph.gathering_hubs
     seeds = entries.selectExpr("dst", "src AS entry", "src AS node")
-    upstream = reach(seeds, graph.backward, ["dst", "entry"], stop=f"node = dst OR {_among('node', hubs)}")
+    upstream = reach(seeds, hubs.up_to, ["dst", "entry"], stop="node = dst")
 
     detours = upstream.where("hops > 0").selectExpr("node AS src", "dst", "hops + 1 AS hops")
-    if hubs:
-        met = upstream.where(_among("node", hubs)).groupBy("dst", "node").min("hops").toDF("dst", "hub", "after")
+    if hubs.tasks is not None:
+        met = hubs.met_by(upstream).groupBy("dst", "hub").agg(F.min("hops").alias("after"))
+        before_hubs = hubs.beyond.withColumnRenamed("node", "src")
         through = join_skewed(join_many(entries, met, ["dst"]), before_hubs, ["hub", "src"], stored=True)
-        detours = detours.union(through.selectExpr("src", "dst", "to_hub + after + 1"))
+        detours = detours.union(through.selectExpr("src", "dst", "hops + after + 1"))
     shortest = detours.groupBy("src", "dst").agg(F.min("hops").alias("detour_hops"))
     return shortest.join(entries, ["src", "dst"], "left_semi")
 
 
-def _gathering_hubs(graph: TaskGraph, in_degrees: DataFrame) -> tuple[list[int], DataFrame | None]:
-    """The needed tasks with most prerequisites, and the hops to each from every task before it.
-
-    Hubs on a cycle are left out, since a route through one might use the very edge that is in question.
-    """
-    crowded = in_degrees.toDF("src", "count").where(F.col("count") >= HUB_DEGREE)
-    hubs = _hubs(crowded.join(graph.edges.select("src").distinct(), "src"))
-    if not hubs:
-        return [], None
-    direct = graph.edges.where(f"src != dst AND {_among('dst', hubs)}").selectExpr("dst AS hub", "src AS node")
-    before = reach(direct, graph.backward, ["hub"]).selectExpr("hub", "node AS src", "hops + 1 AS to_hub")
-    cyclic = {row.hub for row in before.where("src = hub").collect()}
-    return [hub for hub in hubs if hub not in cyclic], before
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(
         "inline(array(struct(false AS reversed, src, dst), struct(true AS reversed, dst AS src, src AS dst)))"
@@ -159,12 +130,3 @@ def _lowest_marks(edges: DataFrame) -> DataFrame:
     upstream, downstream = F.expr("min(if(reversed, NULL, mark))"), F.expr("min(if(reversed, mark, NULL))")
     marks = F.struct(upstream.alias("upstream"), downstream.alias("downstream"))
     return marked.groupBy("node").agg(marks.alias("marks"))
-
-
-def _hubs(degrees: DataFrame) -> list[int]:
-    """The tasks with the highest ``count``, of those that have enough to be hubs."""
-    return [task for task, _ in degrees.where(F.col("count") >= HUB_DEGREE).orderBy(F.desc("count")).take(MAX_HUBS)]
-
-
-def _among(column: str, tasks: list[int]) -> str:
-    return f"{column} IN ({', '.join(f'{task}L' for task in tasks)})" if tasks else "false"

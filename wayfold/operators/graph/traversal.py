@@ -3,15 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.graph.propagation import Adjacency, adjacency_of, propagate
-from wayfold.operators.skew import join_skewed
+from wayfold.operators.skew import join_many, join_skewed
 from wayfold.workspace import materialize
 
+# A task with this many edges is searched from once, on behalf of all searches that lead to it.
+HUB_DEGREE = 256
+
+
+@dataclass(frozen=True)
+class Hubs:
+    """The hubs of a graph, for searches in one direction.
+
+    ``up_to`` leads along all edges but those that go on from a hub. ``beyond`` has ``(hub, node, hops)`` for
+    all that lies one hop or more beyond each hub, and ``tasks`` has each ``hub``; both may be None without hubs.
+    """
+
+    up_to: Adjacency
+    tasks: DataFrame | None = None
+    beyond: DataFrame | None = None
+
+    def met_by(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``node`` is a hub, with that column renamed to ``hub``."""
+        return join_skewed(rows.withColumnRenamed("node", "hub"), self.tasks, ["hub"], "left_semi", stored=True)
+
 
 class TaskGraph:
     """The rows of an edge table that have both ends. Repeated rows count as one edge."""
@@ -34,9 +55,31 @@ class TaskGraph:
         """Leads from a task to its direct prerequisites."""
         return adjacency_of(self.rows.selectExpr("dst AS src", "src AS dst"))
 
+    @cached_property
+    def gathering_hubs(self) -> Hubs:
+        """For searching backwards: the needed tasks that have very many prerequisites and lie on no cycle.
+
+        So what comes before such a hub and what comes after it never share a task.
+        """
+        crowded = self._passed_tasks(f"needs >= {HUB_DEGREE}")
+        if crowded.isEmpty():
+            return Hubs(self.backward)
+        beyond = _beyond(materialize(crowded), self.backward)
+        judged = beyond.groupBy("hub").agg(F.expr("bool_or(node = hub) AS cyclic"))
+        hubs = materialize(judged.where("NOT cyclic").select("hub"))
+        others = join_skewed(self.rows, hubs.toDF("dst"), ["dst"], "left_anti", stored=True)
+        return Hubs(adjacency_of(others.selectExpr("dst AS src", "src AS dst")), hubs, beyond)
+
+    @cached_property
+    def busy_hubs(self) -> Hubs:
+        """For searching forwards: the tasks with very many edges, some on either side."""
+        hubs = materialize(self._passed_tasks(f"needs + needed >= {HUB_DEGREE}"))
+        others = join_skewed(self.rows, hubs.toDF("src"), ["src"], "left_anti", stored=True)
+        return Hubs(adjacency_of(others), hubs, _beyond(hubs, self.forward))
+
     def prepared_for_planning(self) -> TaskGraph:
-        """This graph with ``backward`` built now, for use across many batches."""
-        _ = self.backward
+        """This graph with all that planning needs built now, for use across many batches."""
+        _ = self.backward, self.gathering_hubs
         return self
 
     def tasks(self, task_list: DataFrame) -> DataFrame:
@@ -44,6 +87,11 @@ class TaskGraph:
         ends = self.rows.selectExpr("explode(array(src, dst)) AS task_id")
         return ends.unionByName(task_list.select("task_id")).distinct()
 
+    def _passed_tasks(self, condition: str) -> DataFrame:
+        ends = self.rows.selectExpr("stack(2, dst, true, src, false) AS (hub, enters)")
+        degrees = ends.groupBy("hub").agg(F.expr("count_if(enters) AS needs"), F.expr("count_if(NOT enters) AS needed"))
+        return degrees.where(f"needs > 0 AND needed > 0 AND {condition}").select("hub")
+
 
 def check_edges(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
     """Each edge with its number of copies, whether its ends are listed, and whether it is a self-loop."""
@@ -80,3 +128,27 @@ def reach(
         best.append(F.expr("min(struct(hops, path)).path AS path"))
         start = start.selectExpr("*", "array(node) AS path")
     return propagate(start, adjacency, merge, once_per=origin)
+
+
+def reach_through_hubs(origins: DataFrame, hubs: Hubs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All that each distinct ``origin`` leads to, itself included, without pairing origins with what lies past a hub.
+
+    Returns ``(origin, hub_set)`` for the origins that meet hubs, ``(hub_set, node)`` for all that lies beyond
+    each distinct set of hubs, and ``(origin, node)`` for the rest of what each origin leads to.
+    """
+    reached = reach(origins.selectExpr("origin", "origin AS node"), hubs.up_to, ["origin"]).drop("hops")
+    if hubs.tasks is None:
+        nothing = reached.withColumn("hub_set", F.lit("")).limit(0)
+        return nothing.drop("node"), nothing.drop("origin"), reached
+    met = hubs.met_by(reached).groupBy("origin").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+    met = materialize(met.withColumn("hub_set", F.sha2(F.col("hubs").cast("string"), 256)))
+    members = met.dropDuplicates(["hub_set"]).selectExpr("hub_set", "explode(hubs) AS hub")
+    shared = materialize(join_many(hubs.beyond, members, ["hub"]).select("hub_set", "node").distinct())
+    own = join_skewed(reached, met.drop("hubs"), ["origin"], "left", stored=True)
+    own = join_skewed(own, shared, ["hub_set", "node"], "left_anti", stored=True)
+    return met.drop("hubs"), shared, own.drop("hub_set")
+
+
+def _beyond(hubs: DataFrame, adjacency: Adjacency) -> DataFrame:
+    neighbours = adjacency.follow(hubs.toDF("node")).toDF("hub", "node")
+    return reach(neighbours, adjacency, ["hub"]).selectExpr("hub", "node", "hops + 1 AS hops")
