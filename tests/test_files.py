@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, sql_rows, write_tables
-from wayfold.plans import files, scores_sql
+from tests.support import assert_matches_sql, assert_rows, sql_rows, write_tables
+from wayfold.plans import files, profiles_sql, scores_sql
+from wayfold.session import session_settings
 from wayfold.sources.results import read_result
 from wayfold.sources.tables import InputError
 
@@ -29,6 +30,7 @@ REQUEST_LINES = [
     ",,,,,",
     "junk " * 5000,
     "," * 30_000,
+    *["\t", " \t ", "\x1f", "\x1a", "\r", "\x00" * 3, "\t13,a,1,b,1,2", "14,\ta,1,\x00,1,2\t"],
 ]
 POI_LINES = [
     "POIID , Latitude,  Longitude",
@@ -43,7 +45,24 @@ POI_LINES = [
     '" ",1,2',
     "P2,7,7",
     "p2,45,-73",
+    "\tP2,3,4",
+    "P5,\t5,6\t",
 ]
+SHORT_HEADER = "TimeSt,Latitude,Longitude"
+EXPORTS = {
+    "a.csv": [SHORT_HEADER, "t1,10.5,-20", "t1,10.5,-20", " ", "t2,11,-20,extra", "t3", SHORT_HEADER],
+    "b.csv": [
+        '\ufeff"longitude" , distance,," TIMEST",a.b,Latitude,a.b,Distance',
+        '-40,007,x,t4,"1,""2""",30,2,',
+        "-20,,,t1,,10.5,,",
+        '-73,\\,, t5 ,,44,"open',
+        "-41,,,t4,,30",
+    ],
+    "lacking.csv": ["TimeSt,TownLatitude,Longitude", "t6,1,2"],
+    "doubled.csv": ["TimeSt,Latitude,Longitude,latitude", "t7,1,2,3"],
+    "blank_header.csv": ["", "TimeSt,Latitude,Longitude", "t8,1,2"],
+    "header_only.csv": ["Note,Longitude,Latitude,TimeSt"],
+}
 BUNDLES = [
     (1, "starting task: A\ngoal task: F", "A,B,C,D,E,F", "A->C\nB->C\nC->E\nE->F"),
     (2, " Goal Task :F \r\n\r\nSTARTING TASK: A, C,", "A, B\r\nC,,", "A -> C\r\nB->C\r\nC->E\r\nE->F\r\nE->F"),
@@ -55,6 +74,7 @@ BUNDLES = [
     (8, "starting task: B\ngoal task: A", "", "A->B"),
     (9, "goal task: x:y", "", "x:y->x:y"),
     (10, "goal task: lone", "", None),
+    (-11, "starting task: A, A, G, Z, 1:A\ngoal task: G", "", "A->B\nB->A\nB->G\nA->G\nG->A\nB->B\n1:A->B"),
 ]
 
 
@@ -68,6 +88,7 @@ def damaged_dir(tmp_path_factory):
     request_lines += [("_no_header.csv", 5, WHOLE_LINE)]
     poi_lines = list(enumerate(POI_LINES, 1))
     tables = {"request_lines": request_lines[::-1], "poi_lines": poi_lines[::-1], "task_bundles": BUNDLES}
+    tables["export_lines"] = [(name, *line) for name, lines in EXPORTS.items() for line in enumerate(lines, 1)][::-1]
     return write_tables(tmp_path_factory.mktemp("damaged"), tables)
 
 
@@ -87,7 +108,7 @@ def number(text):
 
 def expected_requests(data_dir):
     for name, line in sql_rows(data_dir, "SELECT file_name, line_text FROM request_lines WHERE line_no > 1"):
-        fields = next(csv.reader([line])) if line.strip(" ") else None
+        fields = next(csv.reader([line.replace("\r", "?")])) if line.strip(" ") else None
         if fields and (len(fields) != 6 or integer(fields[0]) is None):
             yield name, "bad_id" if len(fields) == 6 else "bad_shape", *[None] * 6
         elif fields:
@@ -104,6 +125,23 @@ def expected_pois(data_dir):
     return list(pois.values())
 
 
+def expected_exports(data_dir):
+    """The cleaned requests as (ts, lat, lon, file_name, other_fields)."""
+    rows, needed = [], ["timest", "latitude", "longitude"]
+    for name, line_no, line in sql_rows(data_dir, "FROM export_lines ORDER BY file_name, line_no"):
+        if line_no == 1:
+            header = [field.strip(" ") for field in next(csv.reader([line.lstrip("\ufeff")], skipinitialspace=True))]
+            folded = [field.lower() for field in header]
+        elif line.strip(" ") and all(folded.count(column) == 1 for column in needed):
+            fields = [field or None for field in next(csv.reader([line]))] + [None] * len(header)
+            others = ["=".join(pair) for pair in zip(header, fields) if pair[1] and pair[0].lower() not in needed]
+            rows.append((*[fields[folded.index(column)] for column in needed], name, "|".join(others)))
+    for key in (slice(1, 3), slice(0, 1)):
+        highest_first = sorted(rows, key=lambda row: [(value is None, value) for value in row], reverse=True)
+        rows = list({row[key]: row for row in highest_first}.values())
+    return rows
+
+
 def pieces(text, separator=r"\r?\n"):
     return [piece.strip(" ") for piece in re.split(separator, text or "") if piece.strip(" ")]
 
@@ -141,6 +179,21 @@ def expected_orders(data_dir):
     return [(bundle, *expected_order(expected_items(*texts))) for bundle, *texts in bundles]
 
 
+def expected_routes(items):
+    goals, starts = ({name for kind, name, _ in items if kind == wanted} for wanted in ("goal", "start"))
+    edges = {(src, dst) for kind, src, dst in items if kind == "edge"}
+
+    def routes(path):
+        if path[-1] in goals:
+            return [("->".join(path), len(path) - 1)]
+        return [route for src, dst in edges if src == path[-1] and dst not in path for route in routes([*path, dst])]
+
+    if len(goals) != 1 or not starts:
+        return [("no_start" if len(goals) == 1 else "bad_goal", None, None, None, None)]
+    found = [(start, route) for start in starts for route in routes([start]) or [(None, None)]]
+    return [("ok" if route[0] else "no_route", start, *goals, *route) for start, route in found]
+
+
 def test_request_files(spark, data_dir):
     assert_rows(files.scan_requests_csv(spark, data_dir), expected_requests(data_dir))
 
@@ -149,7 +202,6 @@ def test_poi_file(spark, data_dir):
     assert_rows(files.scan_pois_csv(spark, data_dir), expected_pois(data_dir))
 
 
-@pytest.mark.slow
 def test_long_files_are_restored_in_parts(spark, damaged_dir, as_if_huge):
     assert_rows(files.scan_requests_csv(spark, damaged_dir), expected_requests(damaged_dir))
     assert_rows(files.scan_pois_csv(spark, damaged_dir), expected_pois(damaged_dir))
@@ -176,15 +228,45 @@ def test_scores_from_files_equal_scores_from_tables(spark, larger_sample_dir, tm
     assert_rows(files.files_to_poi_scores(spark, larger_sample_dir), expected)
 
 
+def test_exports_are_labelled_and_scored_like_tables(spark, data_dir, tmp_path):
+    rows = expected_exports(data_dir)
+    tables = {
+        "requests": [(place, *row[:3]) for place, row in enumerate(rows)],
+        "pois": [(poi_id, order, str(lat), str(lon)) for poi_id, order, lat, lon in expected_pois(data_dir)],
+    }
+    plain_dir, output = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
+    labels = sql_rows(plain_dir, profiles_sql.REQUEST_LABELS)
+    expected = [(rows[place][3], *rows[place][:3], rows[place][4], *label) for place, *label in labels]
+    assert_rows(files.label_csv_files(spark, data_dir, output), expected)
+    assert_matches_sql(read_result(spark, output, "file_poi_profile"), plain_dir, profiles_sql.PROFILES)
+    assert_matches_sql(files.score_csv_files(spark, data_dir), plain_dir, scores_sql.SCORE_REPORT)
+
+
+def test_own_files_keep_every_column_and_bad_ones_are_reported(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for name, lines in {**EXPORTS, "../pois.csv": POI_LINES}.items():
+        (tmp_path / "logs" / name).write_text("\r\n".join(lines), newline="")
+    output = str(tmp_path / "out")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        files.label_csv_folder(spark, str(tmp_path / "logs"), str(tmp_path / "pois.csv"), output)
+    cleaned, labelled = (read_result(spark, output, f"{step}_file_requests") for step in ("cleaned", "labelled"))
+    assert cleaned.columns[5:] == ["unnamed_1", "Distance_1", "Note", "a.b", "a.b_1", "distance_2"]
+    assert labelled.columns == [*cleaned.columns, "poi_id", "distance"] and labelled.count() == 6
+    assert labelled.where("ts = 't4'").first()[5:] == ("x", None, None, '1,"2"', "2", "007", "P3, east", 0.75)
+    reasons = {"lacking.csv": "lacks Latitude", "doubled.csv": "repeats Latitude"}
+    reasons["blank_header.csv"] = "lacks TimeSt, lacks Latitude, lacks Longitude"
+    assert_rows(read_result(spark, output, "rejected_files").drop("header"), reasons.items())
+
+
 def test_a_log_of_any_layout_is_read_by_its_headers(spark, tmp_path):
-    log, pois = tmp_path / "log.csv", tmp_path / "pois.csv"
-    log.write_text("﻿Longitude,Country, TimeSt,Latitude\r\n4,CA,t1,3\r\n4,CA,t2,3\r\n21,CA,t3,0\r\n", newline="")
+    log, pois, output = tmp_path / "log.csv", tmp_path / "pois.csv", str(tmp_path / "out")
+    log.write_text("\ufeffLongitude,Country, TimeSt,Latitude\r\n4,CA,t1,3\r\n4,CA,t2,3\r\n21,CA,t3,0\r\n", newline="")
     pois.write_text("POIID, Latitude,Longitude\r\nP2, 0, 0\r\nP10,0,0\r\n\r\nP3,0, 20", newline="")
-    scores = files.score_csv_files(spark, str(log), str(pois), str(tmp_path / "out"))
+    scores = files.score_csv_folder(spark, str(log), str(pois), output)
     scores = scores.select("poi_id", "request_count", "radius", "density_scaled")
     assert_rows(scores, [("P2", 1, 5.0, -10.0), ("P3", 1, 1.0, 10.0)])
-    with pytest.raises(InputError, match="lacks the column.*TimeSt"):
-        files.score_csv_files(spark, str(pois), str(pois))
+    with pytest.raises(InputError, match="lacks TimeSt"):
+        files.score_csv_folder(spark, str(pois), str(pois), output)
 
 
 def test_task_files(spark, data_dir):
@@ -197,6 +279,12 @@ def test_bundle_orders(spark, data_dir):
     assert_rows(files.task_files_to_order(spark, data_dir), expected_orders(data_dir))
 
 
+def test_bundle_routes(spark, data_dir):
+    bundles = sql_rows(data_dir, "FROM task_bundles")
+    expected = [(bundle, *route) for bundle, *texts in bundles for route in expected_routes(expected_items(*texts))]
+    assert_rows(files.task_files_to_paths(spark, data_dir), expected)
+
+
 def test_oversized_bundles_are_ordered_by_joins(spark, damaged_dir, monkeypatch):
     monkeypatch.setattr("wayfold.operators.graph.ordering.LOCAL_LINKS", 0)
     assert_rows(files.task_files_to_order(spark, damaged_dir), expected_orders(damaged_dir))
@@ -209,3 +297,6 @@ def test_bundles_in_folders(spark, tmp_path):
             (tmp_path / str(bundle) / name).write_text(text, newline="")
     orders = files.order_task_folders(spark, str(tmp_path)).collect()
     assert {Path(row.bundle_id).name: row.task_order for row in orders} == {"1": "A,B,C,E,F", "2": "C,E,F"}
+    routes = files.route_task_folders(spark, str(tmp_path)).collect()
+    routes = [(Path(row.bundle_id).name, row.task_path) for row in routes]
+    assert_rows(routes, [("1", "A->C->E->F"), ("2", "A->C->E->F"), ("2", "C->E->F")])

@@ -13,6 +13,8 @@ from wayfold.functions.columns import ColumnOrName, as_column
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
 DEVICE_TIME = r"\A *+[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} *+\z"
+# The inside of a quoted CSV field, where a quote is doubled.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def request_coordinate(text: ColumnOrName) -> Column:
@@ -35,6 +37,25 @@ def device_time(text: ColumnOrName) -> Column:
     return _cast_matching(text, DEVICE_TIME, "timestamp_ntz")
 
 
+def csv_fields(line: ColumnOrName, trimmed: bool = False) -> Column:
+    """The comma-separated fields of one line, without their quoting; if ``trimmed``, also without outer spaces.
+
+    An unclosed quote ends with the line. A field with text after its closing quote stays as it is.
+    """
+
+    def tidy(text: Column) -> Column:
+        return F.trim(text) if trimmed else text
+
+    def unquoted(field: Column) -> Column:
+        whole, field = rf'\A"({QUOTED_TEXT})"?\z', tidy(field)
+        inside = tidy(F.replace(F.regexp_extract(field, whole, 1), F.lit('""'), F.lit('"')))
+        return F.when(field.startswith('"') & field.rlike(whole), inside).otherwise(field)
+
+    line, padding = as_column(line), " *+" if trimmed else ""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:{padding}"{QUOTED_TEXT})?+[^,]*+)'))
+    return F.when(line.contains('"') | trimmed, F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def _cast_matching(text: ColumnOrName, pattern: str, sql_type: str) -> Column:
     text = as_column(text)
     return F.when(text.rlike(pattern), text.try_cast(sql_type))

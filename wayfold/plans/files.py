@@ -7,19 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions.columns import named
 from wayfold.operators import scoring
 from wayfold.operators.cleaning import SIGHTING, clean_requests
-from wayfold.operators.graph.bundles import order_bundles
+from wayfold.operators.graph.bundles import order_bundles, route_bundles
 from wayfold.operators.labelling import label_requests
 from wayfold.operators.profiles import profile_pois
 from wayfold.session import side_by_side
 from wayfold.sources import csv_files
+from wayfold.sources.exports import ExportFiles
 from wayfold.sources.line_files import restore_files
 from wayfold.sources.results import write_result
-from wayfold.sources.tables import read_table
+from wayfold.sources.tables import InputError, read_table
 from wayfold.sources.task_files import bundle_items, parse_bundles, read_bundle_folders
 from wayfold.workspace import output_folder
 
+LABEL = ("poi_id", "distance")
+
 
 def scan_requests_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived request files into a typed table, and quarantine damaged lines.
@@ -46,13 +50,28 @@ def files_to_poi_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     return _score(lines.where("status = 'ok'").select("request_id", *SIGHTING), pois, output_dir)
 
 
-def score_csv_files(
-    spark: SparkSession, requests_path: str, pois_path: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the popularity report for a POI file and any CSV log with TimeSt, Latitude and Longitude columns."""
+def score_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the popularity report for the archived exports, whose layouts differ, and report rejected files."""
+    output_dir = output_folder(spark, output_dir)
+    exports, pois = _archived_exports(spark, data_dir, output_dir)
+    return _score(exports.sightings(), pois, output_dir)
+
+
+def label_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archived exports cleaned and labelled, with all their columns, and the profile of every POI."""
     output_dir = output_folder(spark, output_dir)
-    requests = csv_files.read_requests_by_header(spark, requests_path).select(*SIGHTING)
-    return _score(requests, _load_pois(spark, pois_path, output_dir), output_dir)
+    return _label(*_archived_exports(spark, data_dir, output_dir), output_dir)
+
+
+def score_csv_folder(spark: SparkSession, requests_path: str, pois_path: str, output_dir: str) -> DataFrame:
+    """Store the popularity report for a POI file and any CSV logs with TimeSt, Latitude and Longitude columns."""
+    exports = _own_exports(spark, requests_path, output_dir)
+    return _score(exports.sightings(), _load_pois(spark, pois_path, output_dir), output_dir)
+
+
+def label_csv_folder(spark: SparkSession, requests_path: str, pois_path: str, output_dir: str) -> DataFrame:
+    """Store any such CSV logs cleaned and labelled, with all their columns, and the profile of every POI."""
+    return _label(_own_exports(spark, requests_path, output_dir), _load_pois(spark, pois_path, output_dir), output_dir)
 
 
 def scan_task_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,14 +92,63 @@ def order_task_folders(spark: SparkSession, bundles_path: str, output_dir: str |
     return write_result(order_bundles(bundles), output_dir, "bundle_orders")
 
 
+def task_files_to_paths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every route from each submitted bundle's starting tasks to its goal, or the reason why there is none."""
+    bundles = parse_bundles(read_table(spark, data_dir, "task_bundles"))
+    return write_result(route_bundles(bundles), output_dir, "bundle_paths")
+
+
+def route_task_folders(spark: SparkSession, bundles_path: str, output_dir: str | None = None) -> DataFrame:
+    """Store every route from start to goal for each folder of question.txt, task_ids.txt and relations.txt."""
+    bundles = parse_bundles(read_bundle_folders(spark, bundles_path))
+    return write_result(route_bundles(bundles), output_dir, "bundle_paths")
+
+
 def _load_pois(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     accepted, rejected = csv_files.scan_pois(spark, path)
     write_result(rejected, output_dir, "rejected_poi_lines")
     return write_result(accepted, output_dir, "file_pois")
 
 
-def _score(requests: DataFrame, pois: DataFrame, output_dir: str) -> DataFrame:
+def _open_exports(spark: SparkSession, path: str, output_dir: str) -> ExportFiles:
+    exports = ExportFiles(spark, path)
+    write_result(exports.rejected(), output_dir, "rejected_files")
+    return exports
+
+
+def _archived_exports(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[ExportFiles, DataFrame]:
+    lines = read_table(spark, data_dir, "export_lines")
+    exports, pois = side_by_side(
+        spark,
+        lambda: _open_exports(spark, restore_files(lines, output_dir, "export_files"), output_dir),
+        lambda: scan_pois_csv(spark, data_dir, output_dir),
+    )
+    return exports, pois
+
+
+def _own_exports(spark: SparkSession, path: str, output_dir: str) -> ExportFiles:
+    exports = _open_exports(spark, path, output_dir)
+    if exports.accepted.isEmpty() and (rejected := exports.rejected().first()):
+        raise InputError(f"No request file at {path} can be read: {rejected.file_name} {rejected.reason}.")
+    return exports
+
+
+def _clean(requests: DataFrame) -> DataFrame:
     # Ids in files may repeat on different rows, or be absent, so all columns decide which row is first.
-    cleaned = clean_requests(requests, order=[F.asc_nulls_last(name) for name in requests.columns])
-    scores = scoring.score_profiles(profile_pois(label_requests(cleaned, pois), pois))
+    return clean_requests(requests, order=[named(name).asc_nulls_last() for name in requests.columns])
+
+
+def _score(requests: DataFrame, pois: DataFrame, output_dir: str) -> DataFrame:
+    scores = scoring.score_profiles(profile_pois(label_requests(_clean(requests), pois), pois))
     return write_result(scoring.for_display(scores), output_dir, "file_poi_scores")
+
+
+def _label(exports: ExportFiles, pois: DataFrame, output_dir: str) -> DataFrame:
+    requests = exports.with_all_columns(reserved=LABEL)
+    # The files' own columns travel as one struct, so that none can clash with a working column.
+    whole = requests.select(*SIGHTING, F.struct("*").alias("whole"))
+    cleaned = write_result(_clean(whole).select("whole.*"), output_dir, "cleaned_file_requests")
+    labelled = label_requests(cleaned.select("lat", "lon", F.struct("*").alias("whole")), pois)
+    labelled = write_result(labelled.select("whole.*", *LABEL), output_dir, "labelled_file_requests")
+    write_result(profile_pois(labelled.select(*LABEL), pois), output_dir, "file_poi_profile")
+    return labelled.select("file_name", *SIGHTING, "other_fields", *LABEL)

@@ -5,23 +5,20 @@ Each line is split on its own, so an unclosed quote or any other damage never re
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.columns import with_costly_columns
-from wayfold.functions.parsing import poi_coordinate, whole_number
+from wayfold.functions.parsing import csv_fields, poi_coordinate, whole_number
 from wayfold.operators.ranking import with_running_total
 from wayfold.operators.skew import join_skewed
 from wayfold.sources.line_files import read_lines
-from wayfold.sources.tables import InputError
 from wayfold.workspace import materialize
 
-REQUEST_FIELDS = ("request_id string", "ts string", "device_id string", "city string", "lat string", "lon string")
-POI_FIELDS = ("poi_id string", "poi_lat string", "poi_lon string")
-# Header names of the columns that the analysis needs from a request log of any layout.
-REQUEST_HEADERS = {"ts": "TimeSt", "lat": "Latitude", "lon": "Longitude"}
+REQUEST_FIELDS = ("request_id", "ts", "device_id", "city", "lat", "lon")
+POI_FIELDS = ("poi_id", "poi_lat", "poi_lon")
 
 
 def scan_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +28,7 @@ def scan_requests(spark: SparkSession, path: str) -> DataFrame:
     otherwise ``ok``. Ok rows have fields, with times and positions as raw text; the others keep their
     ``line_text`` instead.
     """
-    lines = with_costly_columns(read_lines(spark, path), fields=_split(REQUEST_FIELDS))
+    lines = _read_fields(spark, path, REQUEST_FIELDS)
     status = (
         F.when(F.col("fields").isNull(), "bad_shape")
         .when(whole_number("fields.request_id").isNull(), "bad_id")
@@ -49,7 +46,7 @@ def scan_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_pois(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The POIs of a hand-kept file, numbered in file order, and the rejected lines with their ``reason``."""
-    lines = with_costly_columns(read_lines(spark, path), fields=_split(POI_FIELDS, padded=True))
+    lines = _read_fields(spark, path, POI_FIELDS, trimmed=True)
     lines = lines.select("line_text", F.struct("file_name", "place").alias("place"), "fields", "fields.*")
     fault = F.expr("CASE WHEN fields IS NULL THEN 'bad_shape' WHEN poi_id IS NULL THEN 'no_id' END")
     lines = materialize(lines.withColumn("poi_id", F.expr("nullif(trim(poi_id), '')")).withColumn("fault", fault))
@@ -65,27 +62,8 @@ def scan_pois(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return accepted, judged.where("reason IS NOT NULL").select("line_text", "reason")
 
 
-def read_requests_by_header(spark: SparkSession, path: str, headers: Mapping[str, str] = REQUEST_HEADERS) -> DataFrame:
-    """Read a request log of any layout as text, finding ``ts``, ``lat`` and ``lon`` by their headers.
-
-    Header names lose their padding and any byte order mark. All other columns pass through.
-    """
-    rows = spark.read.csv(path, header=True, escape='"')
-    rows = rows.toDF(*[name.strip(" \N{ZERO WIDTH NO-BREAK SPACE}") for name in rows.columns])
-    missing = [header for header in headers.values() if header not in rows.columns]
-    if missing:
-        raise InputError(f"The request log at {path} lacks the column(s) {', '.join(missing)}.")
-    return rows.withColumnsRenamed({header: column for column, header in headers.items()})
-
-
-def _split(schema: Sequence[str], padded: bool = False) -> Column:
-    """A line's fields, or null unless it has the declared number of them."""
-    line = F.col("line_text")
-    quoted = (" *+" if padded else "") + '"(?:[^"]++|"")*+'
-    field = f"(?:{quoted})?+[^,]*+"
-    all_but_last = rf"\A(?:{field},){{{len(schema) - 1}}}"
-    # Spark would keep a quote as text if the line ends right after it opens, so open quotes are closed first.
-    left_open = line.contains('"') & line.rlike(rf"{all_but_last}{quoted}\z")
-    closed = F.when(left_open, F.concat(line, F.lit('"'))).otherwise(line)
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": str(padded), "ignoreTrailingWhiteSpace": str(padded)}
-    return F.when(line.rlike(rf"{all_but_last}{field}\z"), F.from_csv(closed, ", ".join(schema), options))
+def _read_fields(spark: SparkSession, path: str, names: Sequence[str], trimmed: bool = False) -> DataFrame:
+    """The lines below the headers with their ``fields``: null unless there are as many as declared, or if empty."""
+    lines = with_costly_columns(read_lines(spark, path).where("NOT is_header"), texts=csv_fields("line_text", trimmed))
+    fields = ", ".join(f"nullif(get(texts, {place}), '') AS {name}" for place, name in enumerate(names))
+    return lines.withColumn("fields", F.expr(f"if(size(texts) = {len(names)}, struct({fields}), NULL)"))

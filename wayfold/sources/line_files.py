@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,33 +26,41 @@ def restore_files(lines: DataFrame, output_dir: str | None, name: str) -> str:
     parts = lines.withColumns(
         {"source": F.concat("file_name", F.lit(FOLDER_SUFFIX)), "part": F.expr(f"line_no DIV {LINES_PER_PART}")}
     )
-    first_lines = parts.where(r"line_no = 1 AND line_text RLIKE '\\w'").select("source", "line_text")
+    first_lines = parts.where("line_no = 1").select("source", "line_text")
     headers = join_skewed(parts.select("source", "part").distinct(), first_lines, ["source"], "left")
-    headers = headers.fillna({"line_text": "header"}).withColumn("line_no", F.lit(1))
+    headers = headers.fillna({"line_text": ""}).withColumn("line_no", F.lit(1))
     rows = parts.where("line_no != 1").select(*headers.columns).unionByName(headers)
     in_order = rows.repartition("source", "part").sortWithinPartitions("source", "part", "line_no").drop("line_no")
     return SnapshotTable(lines.sparkSession, output_dir, name).replace(in_order, "text", partitionBy=["source", "part"])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of all files under a path, without headers and blank lines.
+    """The ``line_text`` of all files under a path: each file's first line, and all others with more than spaces.
 
-    Each line comes with its ``file_name`` and a ``place`` that sorts in the order of that file.
+    Each line comes with its ``file_name``, the ``file_path`` that it was read from, whether it
+    ``is_header``, and a ``place`` that sorts in the order of its file.
     """
-    lines = spark.read.csv(
-        path,
-        schema="line_text string, whole_line string",
-        header=True,
-        sep="\N{INFORMATION SEPARATOR ONE}",
-        quote="",
-        lineSep="\n",
-        columnNameOfCorruptRecord="whole_line",
-    )
-    restored = {"source", "part"} <= set(lines.columns)
-    file_name = f"left(source, length(source) - {len(FOLDER_SUFFIX)})" if restored else "_metadata.file_name"
-    text = "coalesce(whole_line, line_text)"
-    return lines.selectExpr(
+    lines = spark.read.text(path, lineSep="\n")
+    file_name, part = "_metadata.file_name", "0"
+    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    if {"source", "part"} <= set(lines.columns):
+        file_name, part, text = f"left(source, length(source) - {len(FOLDER_SUFFIX)})", "part", "value"
+    block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    opens_block = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()(block)
+    placed = lines.withColumn("opens_block", opens_block).selectExpr(
         f"{file_name} AS file_name",
-        f"array({'part' if restored else 0}, _metadata.file_block_start, monotonically_increasing_id()) AS place",
-        rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text}) AS line_text",
+        "_metadata.file_path",
+        "opens_block AND _metadata.file_block_start = 0 AS is_header",
+        f"array({part}, _metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"{text} AS line_text",
     )
+    return placed.where("is_header OR trim(line_text) != ''")
+
+
+def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    # Spark doesn't number the lines of a text file, but a task reads each block of one in order.
+    previous = None
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+        previous = values[-1]

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _POI_COLUMNS = {"poi_id": "string", "poi_order": "bigint", "poi_lat": "string", "poi_lon": "string"}
+_LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 TABLE_COLUMNS = {
     "requests": {
@@ -20,7 +21,8 @@ TABLE_COLUMNS = {
         "agent": "string",
         "logged_at": "timestamp_ntz",
     },
-    "request_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "request_lines": _LINE_COLUMNS,
+    "export_lines": _LINE_COLUMNS,
     "pois": _POI_COLUMNS,
     "poi_lines": {"line_no": "bigint", "line_text": "string"},
     "poi_catalog": _POI_COLUMNS,
