@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, sql_rows
-from wayfold.operators.catalog import StoredCatalog, judge_changes, label_table
+from wayfold.operators.catalog import StoredCatalog, judge_changes, label_table, within_reach_of_edits
 from wayfold.operators.duplicates import duplicate_groups
 from wayfold.plans import catalog, catalog_sql, inputs_sql
 from wayfold.plans.inputs import poi_list
@@ -37,6 +37,18 @@ def test_relabelling_equals_labelling_afresh_and_can_be_repeated(spark, awkward_
     assert_rows(faults, [("no_poi_id",), ("bad_position",), ("unknown_kind",)])
 
 
+def test_thousands_of_edits_leave_distant_requests_unsearched(spark):
+    chance = np.random.default_rng(0)
+    spots, added = chance.uniform(0, 10, (400, 2)), chance.uniform(0, 1, (2000, 2))
+    points = chance.uniform(0, 10, (900, 2))
+    before, after = (np.linalg.norm(points[:, None] - pois, axis=2).min(axis=1) for pois in (spots, added))
+    labels = pd.DataFrame(points, columns=["latitude", "longitude"]).assign(old_poi_id="0", old_distance=before)
+    catalogs = catalog_of(spark, spots), catalog_of(spark, np.vstack([spots, added]))
+    narrowed = within_reach_of_edits(spark.createDataFrame(labels.reset_index(names="request_id")), *catalogs)
+    searched = [row.request_id for row in narrowed.collect()]
+    assert set() < set(np.flatnonzero(after <= before)) <= set(searched) and points[searched].max() < 4
+
+
 def test_dense_clumps_near_the_link_distance(spark):
     chance = np.random.default_rng(0)
     centres = np.array([(row - col, row + col) for row in range(7) for col in range(7)]) * 1.75e-4

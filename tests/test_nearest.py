@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.support import assert_rows, sql_rows
 from wayfold.operators.labelling import index_pois, label_points, label_requests, label_with_runner_up
+from wayfold.operators.nearest.held import HeldCatalog
 from wayfold.operators.nearest.kdtree import SiteTree, Splits
 from wayfold.operators.nearest.search import Search
 from wayfold.operators.nearest.short_list import ShortList
@@ -65,8 +66,9 @@ def test_splits_share_out_points_that_lie_on_one_line():
     assert set(np.bincount(Splits(points, 4).leaf_of(points))) == {64}
 
 
-@pytest.mark.parametrize(("poi_count", "kind"), [(300, ShortList), (3000, TiledCatalog)])
-def test_both_indexes_are_exact(spark, poi_count, kind):
+@pytest.mark.parametrize(("poi_count", "kind"), [(300, ShortList), (1000, HeldCatalog), (3000, TiledCatalog)])
+def test_every_index_is_exact(spark, monkeypatch, poi_count, kind):
+    monkeypatch.setattr("wayfold.operators.skew.BROADCAST_ROWS", 1000)
     sites = towns(poi_count, 5)
     points = np.vstack([towns(4000, 6), sites[:50], [(999, 999), (1e30, 0), (-3e38, 3e38)]])
     requests, pois = frames(spark, points, sites)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.parsing import poi_coordinate
-from wayfold.operators import labelling
 from wayfold.operators.labelling import index_pois, label_points, parse_pois, placed_pois
+from wayfold.operators.proximity import RIM_MARGIN, SMALLEST_CELL_DEGREES
 from wayfold.operators.ranking import first_rows
 from wayfold.operators.skew import join_skewed
 from wayfold.sources.results import UpsertTable
-from wayfold.workspace import materialize
 
 POI_COLUMNS = ["poi_id", "poi_order", "poi_lat", "poi_lon"]
 CATALOG_SCHEMA = (
@@ -94,20 +93,26 @@ def changed_labels(labels: DataFrame, old_pois: DataFrame, new_pois: DataFrame)
         "distance AS old_distance",
         "array(poi_lat, poi_lon) AS _old_spot",
     )
-    relabelled = label_points(_within_reach_of_edits(points, old_pois, new_pois), index_pois(new_pois))
+    relabelled = label_points(within_reach_of_edits(points, old_pois, new_pois), index_pois(new_pois))
     return relabelled.where("NOT (poi_id <=> old_poi_id AND array(poi_lat, poi_lon) <=> _old_spot)").drop("_old_spot")
 
 
-def _within_reach_of_edits(points: DataFrame, old_pois: DataFrame, new_pois: DataFrame) -> DataFrame:
-    """Narrow the points to those whose POI was edited, or that have a newly placed POI at least as near.
+def within_reach_of_edits(points: DataFrame, old_pois: DataFrame, new_pois: DataFrame) -> DataFrame:
+    """Narrow the points to those whose POI was edited, or that may have a newly placed POI at least as near.
 
-    With few new places that is a filter without a shuffle. With many it would cost as much as the
-    search that it is meant to spare, so then all points are searched again.
+    A point looks at its own cell in a grid whose cells are wider than its old distance. Each new place marks
+    its cell and the eight around it in every grid, so a point in an unmarked cell is out of reach.
     """
     old, new = (placed_pois(pois).select(*POI_COLUMNS) for pois in (old_pois, new_pois))
-    arrived = materialize(new.subtract(old))
-    if arrived.count() > labelling.SHORT_LIST_POIS:
-        return points
     gone = old.subtract(new).selectExpr("poi_id AS old_poi_id", "true AS _gone")
-    marked = label_points(join_skewed(points, gone, ["old_poi_id"], "left"), index_pois(arrived))
-    return marked.where("_gone OR old_poi_id IS NULL OR distance <= old_distance").select(*points.columns)
+    side = F.expr(f"pow(2, floor(log2(greatest(old_distance * {RIM_MARGIN}D, {SMALLEST_CELL_DEGREES}D))) + 1D)")
+    cell = {"_side": side, "_row": F.expr("floor(latitude / _side)"), "_col": F.expr("floor(longitude / _side)")}
+    # The range of doubles bounds the number of grids.
+    sides = F.lit([row[0] for row in points.select(side).distinct().collect()]).cast("array<double>")
+    marks = new.subtract(old).withColumn("_side", F.explode(sides))
+    for index, axis in (("_row", "poi_lat"), ("_col", "poi_lon")):
+        around = (F.floor(F.col(axis) / F.col("_side") + shift) for shift in (-1, 0, 1))
+        marks = marks.withColumn(index, F.explode(F.array(*around)))
+    marks = marks.selectExpr(*cell, "true AS _marked").distinct()
+    judged = join_skewed(join_skewed(points.withColumns(cell), gone, ["old_poi_id"], "left"), marks, list(cell), "left")
+    return judged.where("_gone OR _marked OR old_poi_id IS NULL").select(*points.columns)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from wayfold.functions.columns import with_costly_columns
 from wayfold.functions.geometry import on_globe
 from wayfold.functions.parsing import poi_coordinate, request_coordinate
+from wayfold.operators.nearest.held import HeldCatalog
 from wayfold.operators.nearest.search import Search
 from wayfold.operators.nearest.short_list import ShortList
 from wayfold.operators.nearest.tiles import TiledCatalog
 from wayfold.operators.ranking import first_rows
+from wayfold.operators.skew import fits_broadcast
+from wayfold.workspace import materialize
 
-# A list of up to this many POIs travels inside the query; a longer one is joined tile by tile.
+# A list of up to this many POIs travels inside the query; a longer one is broadcast, or joined tile by tile.
 SHORT_LIST_POIS = 512
 # Distances on the globe that differ by no more than this count as tied.
 TIE_KM = 1e-6
@@ -21,7 +24,7 @@ LAST_ORDER = 2**63 - 1
 # Columns of a label that only repeat the POI list, and need not be stored with a request.
 POI_DETAILS = ("poi_order", "poi_lat", "poi_lon")
 
-PoiIndex = ShortList | TiledCatalog
+PoiIndex = ShortList | HeldCatalog | TiledCatalog
 
 
 def with_position(requests: DataFrame) -> DataFrame:
@@ -51,13 +54,15 @@ def index_pois(pois: DataFrame, search: Search = Search()) -> PoiIndex:
     first = packed.take(SHORT_LIST_POIS + 1)
     if len(first) <= SHORT_LIST_POIS:
         return ShortList([row.poi for row in first], search)
-    return TiledCatalog(packed, search)
+    spots = materialize(first_rows(packed, ["poi.poi_lat", "poi.poi_lon"], ["poi"], search.count))
+    return HeldCatalog(spots, search) if fits_broadcast(spots) else TiledCatalog(spots, search)
 
 
 def index_pois_loosely(pois: DataFrame, stretch: float = 1.1, cells_per_degree: int = 4096) -> PoiIndex:
     """A cheaper index that keeps one POI per tiny cell and stops searching once it is close enough.
 
-    It finds a POI within ``stretch`` times the sum of the least distance and one cell's diagonal.
+    It finds a POI within ``stretch`` times the sum of the least distance and one cell's diagonal. Its size
+    follows the area that the POIs cover, not their number, so a dense catalog often needs no shuffle at all.
     """
     cell = [F.rint(F.col(axis) * cells_per_degree) for axis in ("poi_lat", "poi_lon")]
     return index_pois(first_rows(placed_pois(pois), cell, ["poi_order", "poi_id"]), Search(stretch=stretch))

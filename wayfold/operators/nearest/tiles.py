@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from wayfold.operators.nearest.kdtree import Boxes, SiteTree, Splits, pair
 from wayfold.operators.nearest.search import Search
-from wayfold.operators.ranking import first_rows
 from wayfold.operators.skew import join_skewed
 from wayfold.workspace import materialize
 
@@ -37,9 +36,8 @@ POSITION = ["latitude", "longitude"]
 class TiledCatalog:
     """A stored catalog, cut into tiles, with a directory of the tiles' bounding boxes."""
 
-    def __init__(self, pois: DataFrame, search: Search):
+    def __init__(self, spots: DataFrame, search: Search):
         self.search = search
-        spots = materialize(first_rows(pois, ["poi.poi_lat", "poi.poi_lon"], ["poi"], search.count))
         self.splits = _fit_tiles(spots, search)
         self.pois = spots.withColumn("tile", self._tile_of("poi.poi_lat", "poi.poi_lon"))
         self.directory = _tile_directory(spots, self.splits, search)
@@ -140,11 +138,12 @@ def _search_tile(asked: pa.Table, offered: pa.Table, search: Search, directory:
         if directory:
             to_beat = pair(last.real, ranks[last.imag.astype(np.int64)])
             prober, tile = directory.rivals(points, batch["tile"].to_numpy(), to_beat, search)
-        found.append(_lists(point, pois.take(site), len(points)))
-        other_tiles.append(_lists(prober, pa.array(tile), len(points)))
+        found.append(lists_by_owner(point, pois.take(site), len(points)))
+        other_tiles.append(lists_by_owner(prober, pa.array(tile), len(points)))
     answered = asked.append_column("found", pa.chunked_array(found, pa.list_(pois.type)))
     return answered.append_column("other_tiles", pa.chunked_array(other_tiles, pa.list_(pa.int64())))
 
 
-def _lists(owner: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
+def lists_by_owner(owner: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
+    """One list per row, from values and the ascending row that owns each."""
     return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32), values)
