@@ -2,14 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, sql_rows
-from wayfold.models.hypotheses import HYPOTHESES, LEAST_REQUESTS, Hypothesis, weigh_hypotheses
+from wayfold.models.hypotheses import HYPOTHESES, Hypothesis, poi_features, weigh_hypotheses
 from wayfold.models.outliers import PositionModel
 from wayfold.models.sites import propose_sites
 from wayfold.operators.labelling import index_pois, label_points, parse_pois
-from wayfold.plans import inputs_sql, models, scores_sql
+from wayfold.plans import inputs_sql, models
 from wayfold.plans.inputs import labelled_log
 from wayfold.sources.results import read_result
 from wayfold.workspace import materialize
@@ -84,11 +85,30 @@ def test_verdicts_follow_planted_effects(spark):
     assert [row.verdict for row in findings] == list(claims)
 
 
+@pytest.mark.parametrize("planted", [False, True])
+def test_no_hypothesis_holds_unless_it_is_planted(spark, planted):
+    chance = np.random.default_rng(0)
+    pois = pd.DataFrame(chance.uniform(0, 50, (300, 2)), columns=["poi_lat", "poi_lon"]).reset_index(names="poi_order")
+    counts = (10 ** chance.uniform(0, 2.5, len(pois))).astype(int)
+    radii, owners = 10 ** chance.uniform(-3, 0, len(pois)) * counts**planted, np.repeat(pois.index, counts)
+    log = {
+        "poi_id": owners.astype(str),
+        "distance": radii[owners] * chance.random(len(owners)),
+        "device_id": pd.Series(chance.integers(0, 40, len(owners)), dtype="Int64").replace(0, None),
+        "logged_at": pd.to_datetime(chance.integers(0, 14, len(owners)), unit="D"),
+    }
+    tables = (pd.DataFrame(log), pois.assign(poi_id=pois.index.astype(str)))
+    findings = weigh_hypotheses(poi_features(*[spark.createDataFrame(pa.table(each)) for each in tables])).collect()
+    assert [row.hypothesis for row in findings if row.verdict != "inconclusive"] == ["reach_adds_traffic"] * planted
+    assert findings[0].poi_count == len(pois)
+
+
 def test_hypothesis_report_is_written_up(spark, sample_dir, tmp_path):
     findings = {row.hypothesis: row for row in models.poi_hypothesis_report(spark, sample_dir, str(tmp_path)).collect()}
-    figures = f"""SELECT count(*), corr(log10(request_count), log10(density))
-                  FROM ({scores_sql.USABLE_PROFILES}) WHERE request_count >= {LEAST_REQUESTS}"""
-    demand = findings["demand_makes_density"]
-    assert (demand.poi_count, demand.correlation) == pytest.approx(sql_rows(sample_dir, figures)[0])
+    per_poi = f"""SELECT log10(count(*) + 1) AS requests, avg(log10(nullif(distance, 0))) AS reach
+                  FROM ({inputs_sql.LABELLED_REQUESTS}) WHERE poi_id IS NOT NULL GROUP BY poi_id"""
+    figures = sql_rows(sample_dir, f"SELECT count(reach), corr(requests, reach) FROM ({per_poi})")[0]
+    reach = findings["reach_adds_traffic"]
+    assert (reach.poi_count, reach.correlation) == pytest.approx(figures)
     text = "".join(part.read_text() for part in tmp_path.glob("hypothesis_report/*/part-*.txt"))
     assert all(hypothesis.claim in text and findings[hypothesis.name].conclusion in text for hypothesis in HYPOTHESES)

@@ -1,4 +1,8 @@
-"""Hypotheses on why POIs differ in popularity, each tested as a correlation across POIs."""
+"""Hypotheses on why POIs differ in popularity, each tested as a correlation across POIs.
+
+Popularity is the number of requests. Every supposed cause is a property of the POI's place, or a mean over
+its requests whose expectation doesn't depend on how many they are, so no hypothesis holds by construction.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +10,19 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.geometry import circle_density
 from wayfold.operators.labelling import label_with_runner_up, placed_pois
 from wayfold.operators.ranking import first_rows
+from wayfold.workspace import materialize
 
 SIGNIFICANCE = 0.05
 LEAST_POIS = 5
-LEAST_REQUESTS = 10
 
 ASSUMPTIONS = (
-    f"Every cleaned request belongs to its nearest POI. POIs with fewer than {LEAST_REQUESTS} requests or without a "
-    "density are left out. POIs count as independent observations, and a correlation shows no cause."
+    "Every cleaned request belongs to its nearest POI, and POIs on one spot count as one. Every POI takes part "
+    "for which the measures are defined. POIs count as independent observations, and a correlation shows no cause."
 )
 FINDING_SCHEMA = (
     "hypothesis string, claim string, assumptions string, testing_steps string, "
@@ -30,7 +33,10 @@ PARAGRAPH = "Hypothesis: %s\nAssumptions: %s\nTesting steps: %s\nConclusion: %s\
 
 @dataclass(frozen=True)
 class Hypothesis:
-    """A claim that ``effect`` rises (``sign`` 1) or falls (-1) with ``cause``; both are columns of the features."""
+    """A claim that ``effect`` rises (``sign`` 1) or falls (-1) with ``cause``; both are columns of the features.
+
+    A POI counts by its ``weight``, an SQL expression. A mean over more requests is less noisy and weighs more.
+    """
 
     name: str
     claim: str
@@ -38,24 +44,27 @@ class Hypothesis:
     effect: str
     sign: int
     assumption: str
+    weight: str = "1"
 
 
 HYPOTHESES = (
     Hypothesis(
-        "demand_makes_density",
-        "POIs with more requests are denser.",
+        "reach_adds_traffic",
+        "Busy POIs draw their requests from farther away.",
+        "mean_log_distance",
         "log_requests",
-        "log_density",
         1,
-        "If density measures popularity, it should follow the number of requests.",
+        "The mean logarithm of the distances measures reach; unlike the radius, it doesn't grow with their number.",
+        "request_count",
     ),
     Hypothesis(
-        "strays_dilute_density",
-        "POIs look sparse when a few far-off requests stretch their circle.",
-        "log_stretch",
-        "log_density",
-        -1,
-        "A radius many times the typical (geometric mean) distance points to misplaced requests.",
+        "unknown_devices_add_traffic",
+        "Busy POIs get a larger share of their requests from senders that give no device.",
+        "unknown_share",
+        "log_requests",
+        1,
+        "Automated senders are the likeliest to give no device.",
+        "request_count",
     ),
     Hypothesis(
         "neighbours_compete",
@@ -63,7 +72,7 @@ HYPOTHESES = (
         "log_isolation",
         "log_requests",
         1,
-        "POIs on one spot count as one place.",
+        "A POI without requests counts too, as the least popular.",
     ),
     Hypothesis(
         "regulars_add_traffic",
@@ -72,6 +81,7 @@ HYPOTHESES = (
         "log_requests",
         1,
         "The chance that two requests come from one device measures loyalty, whatever a POI's size.",
+        "request_count",
     ),
     Hypothesis(
         "leisure_adds_traffic",
@@ -80,38 +90,39 @@ HYPOTHESES = (
         "log_requests",
         1,
         "The day on which a request was logged is the day on which it was made.",
+        "request_count",
     ),
 )
 
 
 def poi_features(labelled: DataFrame, pois: DataFrame) -> DataFrame:
-    """Per POI with enough requests, the measures that the hypotheses speak of; skewed ones as logarithms."""
+    """Per place with a POI, the measures that the hypotheses speak of; null where one isn't defined."""
     per_device = labelled.where("poi_id IS NOT NULL").groupBy("poi_id", "device_id").agg(
         F.count("*").alias("requests"),
         F.count("device_id").cast("double").alias("known"),
-        F.max("distance").alias("radius"),
         F.sum(F.log10("distance")).alias("log_distances"),
         F.expr("count_if(distance > 0) AS away"),
         F.expr("count_if(weekday(logged_at) >= 5) AS at_weekends"),
     )
     traffic = per_device.groupBy("poi_id").agg(
         F.sum("requests").alias("request_count"),
-        F.log10(F.sum("requests")).alias("log_requests"),
-        F.log10(circle_density(F.sum("requests"), F.max("radius"))).alias("log_density"),
-        F.expr("log10(max(radius)) - try_divide(sum(log_distances), sum(away)) AS log_stretch"),
+        F.expr("try_divide(sum(log_distances), sum(away)) AS mean_log_distance"),
+        F.expr("1 - sum(known) / sum(requests) AS unknown_share"),
         F.expr("try_divide(sum(known * (known - 1)), sum(known) * (sum(known) - 1)) AS same_device_chance"),
         F.expr("sum(at_weekends) / sum(requests) AS weekend_share"),
     )
     places = first_rows(placed_pois(pois), ["poi_lat", "poi_lon"], ["poi_order", "poi_id"])
     neighbours = label_with_runner_up(places.selectExpr("poi_lat AS latitude", "poi_lon AS longitude"), places)
     isolation = neighbours.selectExpr("poi_id", "log10(next_distance) AS log_isolation")
-    measurable = traffic.where(f"request_count >= {LEAST_REQUESTS} AND log_density IS NOT NULL")
-    return measurable.join(isolation, "poi_id", "left")
+    features = isolation.join(traffic, "poi_id", "left").fillna({"request_count": 0})
+    return features.withColumn("log_requests", F.log10(F.col("request_count") + 1))
 
 
 def weigh_hypotheses(features: DataFrame, hypotheses: Sequence[Hypothesis] = HYPOTHESES) -> DataFrame:
     """One row per hypothesis, with its assumptions, testing steps, figures and conclusion."""
-    measured = features.selectExpr(*map(_correlation, hypotheses)).first()
+    features = materialize(features)
+    means = features.select(*map(_means, hypotheses)).first()
+    measured = features.select(*map(_figures, hypotheses, means)).first()
     findings = [_finding(hypothesis, *figures, len(hypotheses)) for hypothesis, figures in zip(hypotheses, measured)]
     return features.sparkSession.createDataFrame(findings, FINDING_SCHEMA)
 
@@ -122,20 +133,31 @@ def write_up(findings: DataFrame) -> DataFrame:
     return findings.select(F.array_join(F.sort_array(F.collect_list(paragraph)), "\n").alias("value"))
 
 
-def _correlation(hypothesis: Hypothesis) -> str:
-    both = f"{hypothesis.effect}, {hypothesis.cause}"
-    return f"struct(regr_count({both}), try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both}))))"
+def _means(hypothesis: Hypothesis) -> Column:
+    """The weighted means of effect and cause, over the POIs that have both."""
+    weight = F.expr(f"if({hypothesis.effect} + {hypothesis.cause} IS NULL, NULL, {hypothesis.weight})")
+    return F.array(*[F.sum(weight * F.col(name)) / F.sum(weight) for name in (hypothesis.effect, hypothesis.cause)])
+
+
+def _figures(hypothesis: Hypothesis, means: Sequence[float | None]) -> Column:
+    """The number of POIs, the weighted correlation, and its z value by DiCiccio and Romano's studentized test."""
+    both, weight = (hypothesis.effect, hypothesis.cause), F.expr(hypothesis.weight)
+    effect, cause = (F.col(name) - mean for name, mean in zip(both, means))
+    product, varies = weight * effect * cause, F.regr_sxx(*both) * F.regr_syy(*both) > 0
+    correlation = F.try_divide(F.sum(product), F.sqrt(F.sum(weight * effect**2) * F.sum(weight * cause**2)))
+    z = F.try_divide(F.sum(product), F.sqrt(F.sum(product**2)))
+    return F.struct(F.regr_count(*both), F.when(varies, correlation), z)
 
 
-def _finding(hypothesis: Hypothesis, pois: int, correlation: float | None, tests: int) -> tuple:
+def _finding(hypothesis: Hypothesis, pois: int, correlation: float | None, z: float | None, tests: int) -> tuple:
     steps = (
-        f"Correlate {hypothesis.effect} with {hypothesis.cause} across POIs, test the correlation on both sides "
-        f"with Fisher's z, multiply the p-value by the {tests} tests made, and compare it with {SIGNIFICANCE}."
+        f"Correlate {hypothesis.effect} with {hypothesis.cause} across POIs, each weighing {hypothesis.weight}. "
+        f"Test the studentized covariance on both sides, multiply the p-value by the {tests} tests made, "
+        f"and compare it with {SIGNIFICANCE}."
     )
     p_value, verdict, conclusion = None, "untestable", f"Untestable: {pois} POIs are too few or too alike."
     if pois >= LEAST_POIS and correlation is not None:
-        z = math.atanh(abs(correlation)) * math.sqrt(pois - 3) if abs(correlation) < 1 else math.inf
-        p_value = min(1.0, tests * math.erfc(z / math.sqrt(2)))
+        p_value = min(1.0, tests * math.erfc(abs(z or 0) / math.sqrt(2)))
         verdict = "supported" if correlation * hypothesis.sign > 0 else "contradicted"
         verdict = verdict if p_value < SIGNIFICANCE else "inconclusive"
         conclusion = (
