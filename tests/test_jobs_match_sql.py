@@ -152,7 +152,6 @@ def test_awkward_tables(spark, awkward_dir, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL[job])
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=job_name)
 def test_without_broadcasts(spark, awkward_dir, as_if_huge, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL[job])
