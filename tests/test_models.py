@@ -105,9 +105,9 @@ def test_no_hypothesis_holds_unless_it_is_planted(spark, planted):
 
 def test_hypothesis_report_is_written_up(spark, sample_dir, tmp_path):
     findings = {row.hypothesis: row for row in models.poi_hypothesis_report(spark, sample_dir, str(tmp_path)).collect()}
-    per_poi = f"""SELECT log10(count(*) + 1) AS requests, avg(log10(nullif(distance, 0))) AS reach
-                  FROM ({inputs_sql.LABELLED_REQUESTS}) WHERE poi_id IS NOT NULL GROUP BY poi_id"""
-    figures = sql_rows(sample_dir, f"SELECT count(reach), corr(requests, reach) FROM ({per_poi})")[0]
+    per_request = f"""SELECT poi_id, log10(count(*) OVER poi + 1) AS y, avg(log10(nullif(distance, 0))) OVER poi AS x
+                      FROM ({inputs_sql.LABELLED_REQUESTS}) WINDOW poi AS (PARTITION BY poi_id) QUALIFY x IS NOT NULL"""
+    figures = sql_rows(sample_dir, f"SELECT count(DISTINCT poi_id), corr(y, x) FROM ({per_request})")[0]
     reach = findings["reach_adds_traffic"]
     assert (reach.poi_count, reach.correlation) == pytest.approx(figures)
     text = "".join(part.read_text() for part in tmp_path.glob("hypothesis_report/*/part-*.txt"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from wayfold.sources.results import result_folder, write_result
 from wayfold.sources.tables import InputError
 from wayfold.workspace import list_folder
 
+Job = Callable[..., DataFrame]
+
 JOB_MODULES = (full_run, files, cleaning, profiles, scores, catalog, graph, streams, estimates, models)
 
 # The option that fills each parameter of a job.
@@ -28,24 +31,25 @@ OPTIONS = {
     "output_dir": ("--output", {"required": True, "help": "folder for the result tables"}),
     "days": ("--days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "only these yyyy-mm-dd days"}),
     "last_day": ("--last-day", {"type": date.fromisoformat, "help": "the last complete day of the log, yyyy-mm-dd"}),
+    "ledger_dir": ("--ledger", {"help": "folder that remembers what earlier runs have scanned"}),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every job by its name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(named_jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser that gives each job the options for its own parameters."""
     parser = argparse.ArgumentParser(prog="wayfold", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in named_jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -56,12 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run the chosen job, and print the first rows and where each table lies. Returns the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    named_jobs = jobs(modules)
+    arguments = vars(build_parser(named_jobs).parse_args(argv))
     name, shown = arguments.pop("job"), arguments.pop("show")
     try:
-        result = run_job(name, **arguments)
+        result = run_job(named_jobs[name], **arguments)
     except InputError as error:
         print(f"wayfold: {error}", file=sys.stderr)
         return 2
@@ -71,12 +76,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def run_job(name: str, output_dir: str, **arguments) -> DataFrame:
+def run_job(job: Job, output_dir: str, **arguments) -> DataFrame:
     """Run a job. The result of one that stores nothing itself is stored under the job's name."""
-    job, spark = jobs()[name], SparkSession.getActiveSession() or build_session(f"wayfold {name}")
+    spark = SparkSession.getActiveSession() or build_session(f"wayfold {job.__name__}")
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, output_dir=output_dir, **arguments)
-    return write_result(job(spark, **arguments), output_dir, name)
+    return write_result(job(spark, **arguments), output_dir, job.__name__)
 
 
 def _print_folders(spark: SparkSession, output_dir: str) -> None:
