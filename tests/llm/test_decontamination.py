@@ -58,7 +58,7 @@ def test_disguised_items_among_odd_rows(corpus, as_if_huge, monkeypatch):
     edited[30] = "changed"
     texts = [
         f"{prose(31, 7)} {long} {prose(32, 50)} {long}",
-        f"“{short.upper().replace(' ', ',\n')}”",
+        "“" + short.upper().replace(" ", ",\n") + "”",
         f"{prose(33, 9)} {' '.join(edited)} {prose(34, 9)}",
         f"{prose(21, 30)} {prose(35, 60)}",
         " ".join(reversed(long.split())),

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the token counts on the driver and the broadcast index.
+# Bounds the collected token counts and the broadcast index.
 MOST_TEMPLATE_TOKENS = 200_000
 
 

@@ -1,17 +1,19 @@
-"""Joining results back to a caller's rows, whatever their other columns are called."""
+"""Joining results back to a caller's rows, whatever their other columns are called, and storing steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.session import session_settings
-from wayfold.workspace import materialize
+from wayfold.workspace import materialize, read_folders, scratch_folder, scratch_scope
 
 # These two columns are never null, and are equal only for rows with the same id and the same text.
 ROW_KEY = ["key_id", "key_hash"]
 
-# Shuffle files otherwise stay on the executors' disks until the driver happens to collect its garbage.
+# Shuffle files otherwise stay on the executors' disks until their plan happens to be garbage-collected.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -43,3 +45,12 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, free the shuffles that led to them, and return them as read back."""
     with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
         return materialize(rows)
+
+
+def stored_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``stored``, for a step whose own intermediate tables can go once its result is written."""
+    folder = scratch_folder(spark)
+    with scratch_scope(), session_settings(spark, RELEASE_SHUFFLES):
+        result = step()
+        result.write.parquet(folder, mode="append")
+    return read_folders(spark, [folder], result.schema)

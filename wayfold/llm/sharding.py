@@ -20,7 +20,7 @@ from wayfold.sources.results import SnapshotTable
 RECORD_OVERHEAD = 16
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 16
-# Bounds the splitters and samples on the driver. Very many shards get fewer ranges each, down to four.
+# Bounds the splitters and samples that are collected. Very many shards get fewer ranges each, down to four.
 MOST_RANGES = 250_000
 
 _POSITION = np.dtype([("key", np.int64), ("tie", np.int64)])
