@@ -9,12 +9,13 @@ all that the stage before it kept. All but the last return the columns that they
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm import decontamination, packing, quality, secret_scans, simhash
-from wayfold.llm.frames import stored
+from wayfold.llm.frames import stored_step
 from wayfold.llm.tables import read_corpus_table
 from wayfold.session import build_session
 from wayfold.sources.results import write_result
@@ -66,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
