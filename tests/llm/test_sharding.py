@@ -56,6 +56,12 @@ def test_odd_rows_are_written_in_key_order(spark, corpus, tmp_path):
     assert_gapless(rows)
 
 
+def test_a_huge_record_is_cut_off_from_a_tiny_neighbour(corpus):
+    size = F.expr("if(doc_id % 2 = 0, 1e12, 1)")
+    sharded = assign_shards(corpus([(number, "same") for number in range(4)]), 2, size=size)
+    assert_rows(sharded.select("doc_id", "shard", "slot"), [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 1, 1)])
+
+
 def test_no_rows_and_no_shards(corpus):
     assert assign_shards(corpus([]), 4).isEmpty()
     with pytest.raises(ValueError, match="at least one shard"):

@@ -21,6 +21,7 @@ from wayfold.llm.arrays import binary_array, chunks, unroll
 from wayfold.llm.frames import pack, stored, unpack
 from wayfold.llm.tokenizing import ID_TYPE, Encoder, default_vocabulary
 from wayfold.operators.skew import spread
+from wayfold.session import shuffle_partitions
 
 # Pieces are dealt at random into pools of about this many, and each pool is packed by itself.
 # That wastes under one sequence per pool.
@@ -105,7 +106,9 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
     schema = StructType([pieces.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
-    placed = pooled.repartition(2 * pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    # Pools are few bytes but much work, so Spark must not merge their partitions.
+    pooled = pooled.repartition(min(2 * pools, shuffle_partitions(pieces.sparkSession)), "pool")
+    placed = pooled.groupBy("pool").applyInArrow(pack_pool, schema)
     return unpack(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

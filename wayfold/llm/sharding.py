@@ -23,6 +23,7 @@ SAMPLES_PER_RANGE = 16
 # Bounds the splitters and samples that are collected. Very many shards get fewer ranges each, down to four.
 MOST_RANGES = 250_000
 
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _POSITION = np.dtype([("key", np.int64), ("tie", np.int64)])
 
 
@@ -68,10 +69,7 @@ def write_shards(sharded: DataFrame, output_dir: str | None, name: str = "shards
 
 def _balanced_ranges(positions: DataFrame, target: float) -> tuple[np.ndarray, pd.DataFrame]:
     """Splitters that leave no divisible range above twice the target size, and the measures of the ranges."""
-    splitters = _quantile_splitters(positions.withColumn("range", F.lit(0)), target, seed=0)
-    # At first, cut only between keys.
-    splitters["tie"] = np.iinfo(np.int64).min
-    seed = 0
+    splitters, seed = _quantile_splitters(positions.selectExpr("*", "0 AS range", "true AS many_keys"), target, 0), 0
     while True:
         splitters, seed = np.unique(splitters), seed + 1
         ranged = _with_range(positions, splitters)
@@ -85,21 +83,32 @@ def _balanced_ranges(positions: DataFrame, target: float) -> tuple[np.ndarray, p
         overfull = ranges[(ranges["size"] > 2 * target) & (ranges.many_keys | ranges.many_ties)]
         if overfull.empty:
             return splitters, ranges
-        chosen = positions.sparkSession.createDataFrame(pa.table({"range": overfull["range"]}))
-        finer = _quantile_splitters(ranged.join(F.broadcast(chosen), "range"), target, seed)
+        chosen = positions.sparkSession.createDataFrame(pa.table(dict(overfull[["range", "many_keys"]].items())))
+        points = ranged.join(F.broadcast(chosen), "range").groupBy("range", "many_keys", "key", "tie")
+        finer = _quantile_splitters(points.agg(F.sum("size").alias("size")), target, seed)
         splitters = np.concatenate([splitters, finer])
 
 
-def _quantile_splitters(ranged: DataFrame, target: float, seed: int) -> np.ndarray:
-    """Positions that cut each range into parts of about the target size, judged by a size-weighted sample."""
+def _quantile_splitters(points: DataFrame, target: float, seed: int) -> np.ndarray:
+    """Positions that cut each range into parts of about the target size, judged by a size-weighted sample.
+
+    A range with ``many_keys`` is cut only between keys. Whatever fills a part by itself is cut off on both sides.
+    """
     bytes_per_sample = target / SAMPLES_PER_RANGE
     draw = F.xxhash64(F.lit(seed), "key", "tie") / 2.0**64 + 0.5
-    points = ranged if seed == 0 else ranged.groupBy("range", "key", "tie").agg(F.sum("size").alias("size"))
     drawn = points.where(draw * bytes_per_sample <= F.col("size"))
-    weight = F.sum(F.greatest("size", F.lit(bytes_per_sample))).alias("weight")
-    sample = drawn.groupBy("range", "key", "tie").agg(weight).toArrow().to_pandas().sort_values(["key", "tie"])
+    sample = drawn.groupBy("range", "many_keys", "key", F.expr(f"if(many_keys, {_LOWEST}L, tie) AS tie")).agg(
+        F.sum(F.greatest("size", F.lit(bytes_per_sample))).alias("weight")
+    )
+    sample = sample.toArrow().to_pandas().sort_values(["key", "tie"])
     part = (sample.groupby("range").weight.cumsum() - sample.weight / 2) // target
-    return sample.loc[part.diff() != 0, ["key", "tie"]].to_records(index=False).astype(_POSITION)
+    heavy = sample.weight > target
+    beyond = [
+        (key + 1, _LOWEST) if many_keys or tie == _HIGHEST else (key, tie + 1)
+        for many_keys, key, tie in sample.loc[heavy, ["many_keys", "key", "tie"]].itertuples(index=False)
+    ]
+    firsts = sample.loc[heavy | (part.diff() != 0), ["key", "tie"]].itertuples(index=False, name=None)
+    return np.array([*firsts, *[position for position in beyond if position[0] <= _HIGHEST]], _POSITION)
 
 
 def _with_range(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
