@@ -13,6 +13,7 @@ from wayfold.operators.graph.ordering import CHAIN, levels, order_groups
 from wayfold.operators.graph.traversal import TaskGraph, reach, reach_through_hubs
 from wayfold.operators.ranking import first_rows
 from wayfold.operators.skew import join_many, join_skewed
+from wayfold.session import side_by_side
 from wayfold.workspace import materialize
 
 JOB = ["job_id", "goal_id"]
@@ -33,15 +34,10 @@ def pending_tasks(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     The search from a goal stops at the job's starts and at hubs. What it finds is looked up among the
     prerequisites of each start, which are never listed per job. Only an unfinished hub is searched beyond.
     """
-    hubs = graph.gathering_hubs
-    starts = materialize(jobs.where("goal_id IS NOT NULL").select(*JOB, "start_id").distinct())
-    lowest = first_rows(starts, JOB, [F.asc_nulls_last("start_id")], FEW_STARTS + 1)
-    stops = materialize(lowest.groupBy(*JOB).agg(F.sort_array(F.collect_list("start_id")).alias("stops")))
-    goals = stops.selectExpr(*JOB, _search("goal_id", stops="stops"))
-    many = f"size(stops) > {FEW_STARTS}"
-    sources = join_skewed(starts.where("start_id IS NOT NULL"), stops, JOB, stored=True).selectExpr(
-        *JOB, _search(f"if({many}, goal_id, start_id)", owner=f"if({many}, string(job_id), NULL)"), "start_id AS node"
-    )
+    starts = jobs.where("goal_id IS NOT NULL").select(*JOB, "start_id").distinct()
+    hubs, searches = side_by_side(jobs.sparkSession, lambda: graph.gathering_hubs, lambda: _searches_of_jobs(starts))
+    goals, sources = searches.where("search.stops IS NOT NULL").drop("node"), searches.where("search.stops IS NULL")
+    own = sources.selectExpr(*JOB, "node", "true AS is_start")
     # A start's search begins one hop away, so that a task counts as its own prerequisite only on a cycle.
     direct = graph.backward.follow(sources.select("search", "node").distinct()).select("search", "next")
     seeds = goals.selectExpr("search", "goal_id AS node").union(direct)
@@ -49,20 +45,19 @@ def pending_tasks(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     finished, sources = reached.where("search.stops IS NULL"), sources.drop("node")
     if hubs.tasks is not None:
         behind = join_many(sources, hubs.met_by(finished), ["search"])
-        sources = sources.union(behind.selectExpr(*JOB, _search("hub")))
+        sources = materialize(sources.union(behind.selectExpr(*JOB, _search("hub"))))
         finished = finished.union(hubs.beyond.selectExpr(_search("hub"), "node"))
 
     def unfinished(tasks: DataFrame) -> DataFrame:
-        tasks = materialize(tasks.select(*JOB, "node"))
-        lookups = join_many(tasks, sources.distinct(), JOB)
+        tasks = tasks.select(*JOB, "node")
+        lookups = join_many(tasks, sources.distinct(), JOB, stored=True)
         done = join_skewed(lookups, finished, ["search", "node"], "left_semi", stored=True)
         return tasks.join(done, [*JOB, "node"], "left_anti")
 
     def marked(tasks: DataFrame) -> DataFrame:
-        own = starts.selectExpr(*JOB, "start_id AS node", "true AS is_start")
         return tasks.join(own, [*JOB, "node"], "left").fillna({"is_start": False})
 
-    pending = unfinished(join_many(reached, goals, ["search"]))
+    pending = unfinished(join_many(reached, goals, ["search"], stored=True))
     if hubs.tasks is not None:
         pending = materialize(pending)
         opened = hubs.met_by(marked(pending).where("NOT is_start"))
@@ -129,6 +124,20 @@ def resume_plan(graph: TaskGraph, jobs: DataFrame, runs: DataFrame) -> DataFrame
     return needed.join(levels(links), "node").selectExpr("node AS task_id", "job_count", "level AS wave")
 
 
+def _searches_of_jobs(starts: DataFrame) -> DataFrame:
+    """Each job's goal and starts as ``node``, with the ``search`` that begins there."""
+    lowest = first_rows(starts, JOB, [F.asc_nulls_last("start_id")], FEW_STARTS + 1)
+    stops = lowest.groupBy(*JOB).agg(F.sort_array(F.collect_list("start_id")).alias("stops"))
+    many = F.size("stops") > FEW_STARTS
+    one_by_one = stops.where(~many).select(*JOB, F.explode("stops").alias("node"))
+    together = starts.where("start_id IS NOT NULL").join(stops.where(many), JOB, "left_semi")
+    return materialize(
+        stops.selectExpr(*JOB, _search("goal_id", stops="stops"), "goal_id AS node")
+        .union(one_by_one.selectExpr(*JOB, _search("node"), "node"))
+        .union(together.selectExpr(*JOB, _search("goal_id", owner="string(job_id)"), "start_id"))
+    )
+
+
 def _search(root: str, stops: str = "", owner: str = "string(NULL)") -> str:
     """SQL for a search's key: from a goal up to its ``stops``, from one task, or from all starts of an ``owner``."""
     return f"struct({root} AS root, {stops or f'if(false, array({root}), NULL)'} AS stops, {owner} AS owner) AS search"

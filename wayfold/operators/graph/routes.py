@@ -17,6 +17,7 @@ from wayfold.operators.graph.ordering import ROUTES, order_groups
 from wayfold.operators.graph.propagation import Adjacency, adjacency_of, propagate
 from wayfold.operators.graph.traversal import TaskGraph, reach
 from wayfold.operators.skew import join_many, join_skewed
+from wayfold.session import side_by_side
 from wayfold.workspace import materialize
 
 ENDS = ["start_id", "goal_id"]
@@ -107,8 +108,9 @@ class _Legs:
     """
 
     def __init__(self, graph: TaskGraph, ends: DataFrame, trace: bool = False):
-        self.graph, self.ends, self.vias = graph, materialize(ends.select(*ENDS).distinct()), None
-        hubs, asked = graph.gathering_hubs, "struct(start_id, goal_id) AS asked"
+        ends, asked = ends.select(*ENDS).distinct(), "struct(start_id, goal_id) AS asked"
+        hubs, self.ends = side_by_side(ends.sparkSession, lambda: graph.gathering_hubs, lambda: materialize(ends))
+        self.graph, self.vias = graph, None
         # With several starts, the goal stands in as a stop that holds nothing up.
         goals = self.ends.groupBy("goal_id").agg(F.expr("if(count(*) = 1, min(start_id), goal_id) AS only_start"))
         self.stop = "node = only_start AND node != goal_id"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.graph.propagation import Adjacency, adjacency_of, propagate
 from wayfold.operators.skew import join_many, join_skewed
+from wayfold.session import side_by_side
 from wayfold.workspace import materialize
 
 # A task with this many edges is searched from once, on behalf of all searches that lead to it.
@@ -62,9 +63,10 @@ class TaskGraph:
         So what comes before such a hub and what comes after it never share a task.
         """
         crowded = self._passed_tasks(f"needs >= {HUB_DEGREE}")
-        if crowded.isEmpty():
-            return Hubs(self.backward)
-        beyond = _beyond(materialize(crowded), self.backward)
+        backward, no_hubs = side_by_side(self.rows.sparkSession, lambda: self.backward, crowded.isEmpty)
+        if no_hubs:
+            return Hubs(backward)
+        beyond = _beyond(materialize(crowded), backward)
         judged = beyond.groupBy("hub").agg(F.expr("bool_or(node = hub) AS cyclic"))
         hubs = materialize(judged.where("NOT cyclic").select("hub"))
         others = join_skewed(self.rows, hubs.toDF("dst"), ["dst"], "left_anti", stored=True)

@@ -108,9 +108,12 @@ def join_skewed(
     return _join(rows, lookup, [*keys, *salt], how, match_nulls).drop(*salt)
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join where a key may be hot on either side, or both. ``left`` should be cheap to read twice."""
-    right = materialize(right)
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], stored: bool = False) -> DataFrame:
+    """Inner join where a key may be hot on either side, or both.
+
+    ``left`` should be cheap to read twice. ``right`` is written out unless it is ``stored`` already.
+    """
+    right = right if stored else materialize(right)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
     hot_left, hot_right = HotKeys.sampled(left, keys), HotKeys.sampled(right, keys)
