@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -14,18 +15,18 @@ from wayfold.session import build_session, session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "wayfold-tests",
-        {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "3",
-            # A zone whose clocks jump during the made-up log, which no result may notice.
-            "spark.sql.session.timeZone": "America/Toronto",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "3",
+        # A zone whose clocks jump during the made-up log, which no result may notice.
+        "spark.sql.session.timeZone": "America/Toronto",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    # Started in an empty folder, the workers can't import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("wayfold-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.nearest.kdtree import SiteTree
 from wayfold.operators.nearest.search import POI_STRUCT, Search
 from wayfold.operators.nearest.tiles import POSITION, POSITIONS_PER_BATCH, lists_by_owner
+from wayfold.session import share
 
 
 class HeldCatalog:
@@ -18,7 +19,7 @@ class HeldCatalog:
     def __init__(self, spots: DataFrame, search: Search):
         pois = spots.toArrow()["poi"].combine_chunks().sort()
         tree = SiteTree(search.embed(pois.field("poi_lat").to_numpy(), pois.field("poi_lon").to_numpy()), search)
-        self.search, self.shared = search, spots.sparkSession.sparkContext.broadcast((pois, tree))
+        self.search, self.shared = search, share(spots.sparkSession, (pois, tree))
 
     def with_candidates(self, points: DataFrame) -> DataFrame:
         """Add ``candidates``, an array of (distance, poi) that includes all that the search asks for."""
