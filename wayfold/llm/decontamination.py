@@ -28,6 +28,7 @@ from wayfold.llm.arrays import bounds_of, chunk_slices, chunks, unroll
 from wayfold.llm.frames import ROW_KEY, pack, row_key, stored, unpack
 from wayfold.llm.words import NOT_ALPHANUMERIC, Words
 from wayfold.operators.skew import join_skewed, spread
+from wayfold.session import share
 
 BITS = 64
 # The benchmark is broadcast in parts of about this many shingles, and the corpus is read once per part.
@@ -224,7 +225,7 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _scan(texts: DataFrame, items: _Items) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
+    shared = share(texts.sparkSession, items)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):

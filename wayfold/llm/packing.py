@@ -21,7 +21,7 @@ from wayfold.llm.arrays import binary_array, chunks, unroll
 from wayfold.llm.frames import pack, stored, unpack
 from wayfold.llm.tokenizing import ID_TYPE, Encoder, default_vocabulary
 from wayfold.operators.skew import spread
-from wayfold.session import shuffle_partitions
+from wayfold.session import share, shuffle_partitions
 
 # Pieces are dealt at random into pools of about this many, and each pool is packed by itself.
 # That wastes under one sequence per pool.
@@ -60,7 +60,7 @@ def cut_pieces(docs: DataFrame, longest: int = 2048, vocabulary: str | None = No
     than ``longest`` tokens is cut: its first piece takes the remainder, and the others are full.
     ``ids`` holds little-endian unsigned 32-bit numbers. A repeated row gives its pieces again.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary or default_vocabulary()))
+    encoder = share(docs.sparkSession, Encoder(vocabulary or default_vocabulary()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", ENCODED_AT_ONCE):
