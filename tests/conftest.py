@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",
+        # These two only cut the fixed cost of the many tiny jobs.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone whose clocks jump during the made-up log, which no result may notice.
         "spark.sql.session.timeZone": "America/Toronto",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

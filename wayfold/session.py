@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Spark's own choice is up to 64 MB, which every short task of an iterative job would allocate and clear.
+    "spark.buffer.pageSize": "4m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
