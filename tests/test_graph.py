@@ -74,6 +74,11 @@ def test_routes_are_counted_up_to_64_bits(table, graph_of, monkeypatch, local_li
     assert_rows(counts.drop("start_id", "goal_id"), [(1, 170, None, 22), (2, 162, 2**60, 21)])
 
 
+def test_a_cycle_through_the_start_leaves_routes_uncounted(table, graph_of):
+    counts = routes.path_counts(graph_of([(0, 1), (0, 2), (2, 0)]), table("task_jobs", [(1, 0, 1)]))
+    assert_rows(counts, [(1, 0, 1, 3, None, None)])
+
+
 def test_routes_that_miss_the_goal_are_not_walked(table, graph_of):
     paths = routes.all_paths(graph_of([*layers(21, 8), (0, 5)]), table("task_jobs", [(1, 0, 5)]))
     assert_rows(paths.select("task_path"), [("0>5",)])

@@ -82,7 +82,8 @@ def path_counts(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     and the count also if it doesn't fit in 64 bits.
     """
     questions = _questions(jobs)
-    legs = _Legs(graph, questions)
+    # A cycle through the start lies on the way too, so these searches go on past it.
+    legs = _Legs(graph, questions, past_start=True)
     onward = legs.adjacency()
     passed = onward.follow(reach(legs.needed.selectExpr(*LEG, "start_id AS node"), onward, LEG))
     edges = join_many(passed, legs.needed, LEG).selectExpr("asked.*", "node", "next")
@@ -107,13 +108,13 @@ class _Legs:
     ends that ``asked`` for it. ``vias`` pairs ends with the hubs that may come last on their routes.
     """
 
-    def __init__(self, graph: TaskGraph, ends: DataFrame, trace: bool = False):
+    def __init__(self, graph: TaskGraph, ends: DataFrame, trace: bool = False, past_start: bool = False):
         ends, asked = ends.select(*ENDS).distinct(), "struct(start_id, goal_id) AS asked"
         hubs, self.ends = side_by_side(ends.sparkSession, lambda: graph.gathering_hubs, lambda: materialize(ends))
         self.graph, self.vias = graph, None
         # With several starts, the goal stands in as a stop that holds nothing up.
         goals = self.ends.groupBy("goal_id").agg(F.expr("if(count(*) = 1, min(start_id), goal_id) AS only_start"))
-        self.stop = "node = only_start AND node != goal_id"
+        self.stop = "false" if past_start else "node = only_start AND node != goal_id"
         self.near = reach(goals.selectExpr("*", "goal_id AS node"), hubs.up_to, goals.columns, self.stop, trace)
         self.upstream = self.near.drop("only_start").withColumn("to_hub", F.lit(False))
         self.needed = self.ends.selectExpr(*ENDS, "false AS to_hub", asked)
