@@ -133,15 +133,19 @@ def write_up(findings: DataFrame) -> DataFrame:
     return findings.select(F.array_join(F.sort_array(F.collect_list(paragraph)), "\n").alias("value"))
 
 
+def _weight(hypothesis: Hypothesis) -> Column:
+    """A POI's weight; null unless it has both measures."""
+    return F.expr(f"if({hypothesis.effect} + {hypothesis.cause} IS NULL, NULL, {hypothesis.weight})")
+
+
 def _means(hypothesis: Hypothesis) -> Column:
-    """The weighted means of effect and cause, over the POIs that have both."""
-    weight = F.expr(f"if({hypothesis.effect} + {hypothesis.cause} IS NULL, NULL, {hypothesis.weight})")
+    weight = _weight(hypothesis)
     return F.array(*[F.sum(weight * F.col(name)) / F.sum(weight) for name in (hypothesis.effect, hypothesis.cause)])
 
 
 def _figures(hypothesis: Hypothesis, means: Sequence[float | None]) -> Column:
     """The number of POIs, the weighted correlation, and its z value by DiCiccio and Romano's studentized test."""
-    both, weight = (hypothesis.effect, hypothesis.cause), F.expr(hypothesis.weight)
+    both, weight = (hypothesis.effect, hypothesis.cause), _weight(hypothesis)
     effect, cause = (F.col(name) - mean for name, mean in zip(both, means))
     product, varies = weight * effect * cause, F.regr_sxx(*both) * F.regr_syy(*both) > 0
     correlation = F.try_divide(F.sum(product), F.sqrt(F.sum(weight * effect**2) * F.sum(weight * cause**2)))
