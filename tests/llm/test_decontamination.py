@@ -35,7 +35,8 @@ def brute_force(rows, items):
         for item_id, bag in bags.items():
             sequence, span = by_size[len(next(iter(bag)))], bag.total()
             if not bag.keys().isdisjoint(sequence):
-                windows = (Counter(sequence[start : start + span]) for start in range(len(sequence) - span + 1))
+                starts = range(max(len(sequence) - span, 0) + 1)
+                windows = (Counter(sequence[start : start + span]) for start in starts)
                 best = max((2 * weight(bag & each) / (weight(bag) + weight(each)) for each in windows), default=0)
                 if best >= 0.8:
                     yield doc_id, item_id, best
@@ -76,6 +77,31 @@ def test_disguised_items_among_odd_rows(corpus, as_if_huge, monkeypatch):
     assert first_words == {0: 7, 1: 0, 2: 9, 5: 1, 7: 1}
 
 
+def test_a_text_shorter_than_the_item_is_one_window(corpus):
+    words = prose(41, 60).split()
+    items = [(1, " ".join(words))]
+    rows = [(number, " ".join(part)) for number, part in enumerate([words[:-1], words[4:], words[:25], words[25:]])]
+    judged = find_contamination(corpus(rows), corpus(items).withColumnRenamed("doc_id", "item_id")).collect()
+    found = [(row.doc_id, match.item_id, match.similarity) for row in judged for match in row.matches]
+    assert_rows(found, brute_force(rows, items))
+    assert {row.doc_id for row in judged if row.contaminated} == {0, 1}
+
+
+def test_an_id_with_several_texts_has_one_match(corpus):
+    first, second = prose(42, 20), prose(43, 20)
+    benchmark = corpus([(7, second), (7, first), (None, second), (None, f"{first} more")])
+    judged = find_contamination(corpus([(1, f"{first} {second}")]), benchmark.withColumnRenamed("doc_id", "item_id"))
+    assert_rows(judged.first().matches, [(None, 20, 1.0), (7, 0, 1.0)])
+
+
+@pytest.mark.parametrize("operator", [find_contamination, drop_contaminated])
+def test_texts_are_searched_once_and_never_shuffled(spark, corpus, as_if_huge, capsys, operator):
+    docs = spark.range(100).selectExpr("id AS doc_id", "CAST(id AS string) AS text")
+    operator(docs, corpus([(1, "42")]).withColumnRenamed("doc_id", "item_id")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("radius", [0, 3, 15])
 def test_the_index_misses_nothing_within_its_radius(radius):
     draw = np.random.default_rng(radius)

@@ -2,7 +2,8 @@
 
 For every item length, each window of that many words gets a weighted SimHash. A multi-index over blocks of
 the items' fingerprints returns all items within a Hamming radius, and the exact weighted similarity of
-the word shingles decides. Case and punctuation are ignored.
+the word shingles decides. A text that is shorter than an item is one window. Case and punctuation are
+ignored. Each text is judged where it lies, so nothing is joined back.
 
 A shingle weighs more the fewer items have it. One that no item has weighs like the rarest in the
 similarity, and doesn't vote in the fingerprint, where it would only be noise. A window with too little
@@ -14,32 +15,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import bounds_of, chunk_slices, chunks, unroll
-from wayfold.llm.frames import ROW_KEY, pack, row_key, stored, unpack
+from wayfold.llm.arrays import bounds_of, chunk_slices, chunked_udf, chunks, list_array, struct_array, unroll
+from wayfold.llm.frames import pack, stored, unpack
 from wayfold.llm.words import NOT_ALPHANUMERIC, Words
 from wayfold.operators.skew import join_skewed, spread
 from wayfold.session import share
 
 BITS = 64
-# The benchmark is broadcast in parts of about this many shingles, and the corpus is read once per part.
+# The benchmark is broadcast in parts of about this many shingles, with one pass over the corpus for each.
 SHINGLES_PER_PART = 2_000_000
 # Bounds the shingles that are unrolled at a time for fingerprinting or verifying.
 SHINGLES_AT_ONCE = 50_000
 # Punctuation and spaces beyond ASCII: those of Latin-1, the general block and the CJK block.
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
-_VALID_TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
-_MATCH = "key_id bigint, key_hash bigint, item_id bigint, first_word bigint, similarity double"
+_MATCHES = "array<struct<item_id: bigint, first_word: bigint, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -59,19 +60,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """Add ``contaminated``, and the ``matches`` with the items ``(item_id, text)`` of a benchmark.
 
     There is one match ``(item_id, first_word, similarity)`` per item id, for its best and then earliest window.
+    Null and empty texts have none, and a repeated row is judged again.
     """
-    best = F.min(F.struct((-F.col("similarity")).alias("shortfall"), "first_word"))
-    per_item = _matches(docs, benchmark, matching).groupBy(*ROW_KEY, "item_id").agg(best.alias("best"))
-    match = F.expr("struct(item_id, best.first_word, -best.shortfall AS similarity)")
-    per_row = per_item.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    judged = join_skewed(pack(docs, *row_key()), per_row, ROW_KEY, "left")
-    return unpack(judged, contaminated=F.col("matches").isNotNull(), matches=F.coalesce("matches", F.array()))
+    ranked = "sort_array(transform(matches, m -> struct(m.item_id, -m.similarity, m.first_word, m AS match))).match"
+    best = F.expr("filter(ranked, (m, place) -> place = 0 OR NOT m.item_id <=> get(ranked, place - 1).item_id)")
+    judged = _with_matches(docs, benchmark, matching).withColumn("ranked", F.expr(ranked))
+    return unpack(judged, contaminated=F.size("ranked") > 0, matches=best)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that hold no benchmark item, as they are."""
-    leaking = _matches(docs, benchmark, matching).select(*ROW_KEY).distinct()
-    return unpack(join_skewed(pack(docs, *row_key()), leaking, ROW_KEY, "left_anti"))
+    return unpack(_with_matches(docs, benchmark, matching).where(F.size("matches") == 0))
 
 
 class HammingIndex:
@@ -107,23 +106,48 @@ class _Shingles:
     weights: np.ndarray
     votes: np.ndarray
 
-    def fingerprints(self, starts: np.ndarray, span: int) -> np.ndarray:
-        """The weighted SimHash of the ``span`` shingles from each start."""
-        prints = np.empty(len(starts), np.uint64)
-        for some in chunk_slices(np.full(len(starts), span), SHINGLES_AT_ONCE):
-            places = starts[some, None] + np.arange(span)
-            bits = np.unpackbits(self.hashes[places].view(np.uint8), axis=1).reshape(-1, span, BITS)
-            votes = self.votes[places].astype(np.float64)
+    def fingerprints(self, starts: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """The weighted SimHash of each window, given by its start and its number of shingles."""
+        prints, steps = np.empty(len(starts), np.uint64), np.arange(spans.max())
+        for some in chunk_slices(np.full(len(starts), len(steps)), SHINGLES_AT_ONCE):
+            inside = steps < spans[some, None]
+            places = starts[some, None] + steps * inside
+            bits = np.unpackbits(self.hashes[places].view(np.uint8), axis=1).reshape(-1, len(steps), BITS)
+            votes = (self.votes[places] * inside).astype(np.float64)
             won = 2 * (votes[:, None, :] @ bits)[:, 0] > votes.sum(axis=1, keepdims=True)
             prints[some] = np.packbits(won).view(np.uint64)
         return prints
 
-    def bags(self, starts: np.ndarray, span: int) -> pd.Series:
+    def bags(self, starts: np.ndarray, spans: np.ndarray) -> pd.Series:
         """The total weight of each shingle in each window, by the window's number and the shingle's hash."""
-        window, places = unroll(starts, np.full(len(starts), span))
+        window, places = unroll(starts, spans)
         return pd.Series(self.weights[places]).groupby([window, self.hashes[places]]).sum()
 
 
+class _Windows:
+    """Picks the windows worth a fingerprint from the shingles of some texts, given the text of each shingle."""
+
+    def __init__(self, shingles: _Shingles, owners: np.ndarray, threshold: float):
+        self.owners, self.threshold = owners, threshold
+        self.weights, self.votes = bounds_of(shingles.weights), bounds_of(shingles.votes)
+        _, self.text_starts, self.text_spans = np.unique(owners, return_index=True, return_counts=True)
+
+    def promising(self, span: int, lightest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and spans of the windows that might match an item of that span and at least that weight."""
+        full = np.flatnonzero(self._may_match(slice(None, -span), slice(span, None), lightest))
+        full = full[self.owners[full] == self.owners[full + span - 1]]
+        short = self._may_match(self.text_starts, self.text_starts + self.text_spans, lightest)
+        short &= self.text_spans < span
+        return np.append(full, self.text_starts[short]), np.append(np.full(len(full), span), self.text_spans[short])
+
+    def weight(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """The weight of all shingles of each window."""
+        return self.weights[ends] - self.weights[starts]
+
+    def _may_match(self, starts: np.ndarray | slice, ends: np.ndarray | slice, lightest: int) -> np.ndarray:
+        return 2 * (self.votes[ends] - self.votes[starts]) / (self.weight(starts, ends) + lightest) >= self.threshold
+
+
 class _Items:
     """One part of the benchmark, indexed by the items' lengths."""
 
@@ -135,30 +159,45 @@ class _Items:
         self.vocabulary = pd.Series(weights).groupby(hashes).first()
         self.starts = np.flatnonzero(shingles["place"].to_numpy() == 0)
         self.ids = shingles["item_id"].take(self.starts).combine_chunks()
-        self.weights = np.add.reduceat(weights, self.starts)
+        self.weights, self.spans = np.add.reduceat(weights, self.starts), np.diff(self.starts, append=len(weights))
         self.by_shape: dict[int, dict[int, tuple[np.ndarray, HammingIndex]]] = {}
         shapes = shingles.select(["size", "span"]).take(self.starts).to_pandas()
         for (size, span), items in shapes.groupby(["size", "span"]).indices.items():
-            index = HammingIndex(self.shingles.fingerprints(self.starts[items], span), matching.radius)
+            index = HammingIndex(self.shingles.fingerprints(self.starts[items], self.spans[items]), matching.radius)
             self.by_shape.setdefault(size, {})[span] = items, index
 
-    def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Verified matches, a few at a time: the window's first word, the item's number and their similarity."""
+    def matches(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the best and then earliest window of each item that it holds."""
+        words = _words(texts)
+
+        def best(first_word: np.ndarray, item: np.ndarray, similarity: np.ndarray) -> tuple[np.ndarray, ...]:
+            order = np.lexsort((first_word, -similarity))
+            chosen = order[np.unique((words.owners[first_word] * len(self.ids) + item)[order], return_index=True)[1]]
+            return first_word[chosen], item[chosen], similarity[chosen]
+
+        nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        first_word, item, similarity = best(*map(np.concatenate, zip(nothing, *starmap(best, self._verified(words)))))
+        owners = words.owners[first_word]
+        fields = {"first_word": first_word - words.bounds[owners], "similarity": similarity}
+        return list_array(owners, len(texts), struct_array(item_id=self.ids.take(item), **fields))
+
+    def _verified(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All matching windows, a few at a time: the first word, the item's number and their similarity."""
         for size, by_span in self.by_shape.items():
             places, shingles = self._shingles_of(words, size)
-            owners, weights, votes = words.owners[places], bounds_of(shingles.weights), bounds_of(shingles.votes)
+            windows = _Windows(shingles, words.owners[places], self.matching.threshold)
             for span, (items, index) in by_span.items():
-                total, known = weights[span:] - weights[:-span], votes[span:] - votes[:-span]
-                starts = np.flatnonzero(2 * known / (total + self.weights[items].min()) >= self.matching.threshold)
-                starts = starts[owners[starts] == owners[starts + span - 1]]
+                starts, spans = windows.promising(span, self.weights[items].min())
                 if not len(starts):
                     continue
                 for some in chunk_slices(np.full(len(starts), span + len(items)), SHINGLES_AT_ONCE):
-                    window, near = index.search(shingles.fingerprints(starts[some], span))
+                    window, near = index.search(shingles.fingerprints(starts[some], spans[some]))
                     for pairs in chunk_slices(np.full(len(window), span), SHINGLES_AT_ONCE):
-                        start, item = starts[some][window[pairs]], items[near[pairs]]
-                        common = _common_weight(shingles.bags(start, span), self.shingles.bags(self.starts[item], span))
-                        similarity = 2 * common / (total[start] + self.weights[item])
+                        start, length = starts[some][window[pairs]], spans[some][window[pairs]]
+                        item = items[near[pairs]]
+                        wanted = self.shingles.bags(self.starts[item], self.spans[item])
+                        common = _common_weight(shingles.bags(start, length), wanted)
+                        similarity = 2 * common / (windows.weight(start, start + length) + self.weights[item])
                         verified = similarity >= self.matching.threshold
                         yield places[start[verified]], item[verified], similarity[verified]
 
@@ -181,22 +220,40 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "), NOT_ALPHANUMERIC)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per matching window and item."""
-    spark = docs.sparkSession
+def _valid(column: str) -> Column:
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The packed rows with one of their ``matches`` per distinct item. A worker holds one part at a time."""
+    judged, shared = pack(spread(docs), F.array().cast(_MATCHES).alias("matches")), None
+    for items in _parts(benchmark, matching):
+        if shared is not None:
+            judged = stored(judged)
+            shared.destroy()
+        shared = share(docs.sparkSession, items)
+        # Marked so that a filter on the matches doesn't pull the search in front of the step that spreads the rows.
+        search = chunked_udf(partial(_search, shared), _MATCHES).asNondeterministic()
+        judged = judged.withColumn("matches", F.concat("matches", search(_valid("row.text"))))
+    return judged
+
+
+def _search(items: Broadcast, texts: pa.Array) -> pa.Array:
+    return items.value.matches(texts)
+
+
+def _parts(benchmark: DataFrame, matching: Matching) -> Iterator[_Items]:
+    """The benchmark in indexed parts, with the weights of the whole."""
     shingles = _item_shingles(benchmark, matching.shingle_words)
     count, items = shingles.agg(F.count("*"), F.count_if(F.col("place") == 0)).first()
     # Whole numbers, so that sums of weights are exact.
     weight = F.ceil(16 * F.log2(1 + items / F.count_distinct("item"))).alias("weight")
     weighted = stored(join_skewed(shingles, shingles.groupBy("hash").agg(weight), ["hash"]))
     parts = math.ceil(count / SHINGLES_PER_PART)
-    texts = spread(docs.select(*row_key(), F.expr(_VALID_TEXT)))
-    found = [spark.createDataFrame([], _MATCH).limit(0)]
     for part in range(parts):
         table = weighted.where(F.pmod("item", F.lit(parts)) == part).toArrow()
         if len(table):
-            found.append(_scan(texts, _Items(table, matching, math.ceil(16 * math.log2(1 + items)))))
-    return reduce(DataFrame.union, found)
+            yield _Items(table, matching, math.ceil(16 * math.log2(1 + items)))
 
 
 def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -219,23 +276,6 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
                     }
                 )
 
-    items = benchmark.selectExpr("CAST(item_id AS bigint)", _VALID_TEXT).distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), _valid("text").alias("text")).distinct()
     schema = "item bigint, item_id bigint, size bigint, span bigint, place bigint, hash bigint"
     return stored(items.withColumn("item", F.xxhash64("item_id", "text")).mapInArrow(cut, schema))
-
-
-def _scan(texts: DataFrame, items: _Items) -> DataFrame:
-    shared = share(texts.sparkSession, items)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            words = _words(chunk["text"])
-            for first_word, item, similarity in shared.value.find(words):
-                owners = words.owners[first_word]
-                row = {name: chunk[name].take(owners) for name in ROW_KEY}
-                match = {"first_word": first_word - words.bounds[owners], "similarity": similarity}
-                yield pa.record_batch({**row, "item_id": shared.value.ids.take(item), **match})
-
-    matches = stored(texts.mapInArrow(scan, _MATCH))
-    shared.destroy()
-    return matches
