@@ -7,9 +7,9 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, write_tables
-from wayfold.operators.graph import planning, routes, structure
+from wayfold.operators.graph import bitsets, planning, routes, structure
 from wayfold.operators.graph.components import connected_components
-from wayfold.operators.graph.traversal import TaskGraph, reach_through_hubs
+from wayfold.operators.graph.traversal import TaskGraph, reach, reach_through_hubs
 from wayfold.plans import graph as graph_jobs
 from wayfold.plans import graph_sql
 from wayfold.session import session_settings
@@ -121,11 +121,33 @@ def test_tasks_before_a_hub_are_not_paired_with_those_after_it(table, graph_of):
     assert_rows(impact, [(-2, 1, side + 1, 1), (-1, 3, side + 2, 2), (0, side, side, 1), (1, 0, 0, 1)])
 
 
-def test_hundreds_of_hubs_are_never_paired_through(spark, graph_of):
+def test_hundreds_of_hubs_are_never_paired_through(table, graph_of, monkeypatch):
+    monkeypatch.setattr("wayfold.operators.graph.traversal.HUB_DEGREE", 130)
     sides = [(hub, 1000 * hub + task) for hub in range(1, 301) for task in range(130)]
     graph = graph_of(edge for hub, task in sides for edge in [(-task, hub), (hub, task)])
-    sets, shared, own = reach_through_hubs(graph.rows.where("src < 0").selectExpr("src AS origin"), graph.busy_hubs)
+    goals = graph.rows.where("src > 0").selectExpr("dst AS origin")
+    sets, shared, own = reach_through_hubs(goals, graph.gathering_hubs)
     assert (sets.count(), shared.count(), own.count()) == (len(sides), len(sides), 2 * len(sides))
+    sets, shared, own = bitsets.downstream_sets(graph, bitsets.task_bits(graph, table("task_list", [])))
+    assert sets.count() == len(sides) + 300 and shared.count() <= 4 * 300 and own.count() <= 3 * len(sides) + 300
+
+
+def test_dependents_share_words(table, graph_of):
+    graph = graph_of(layers(8, 20))
+    _, _, own = bitsets.downstream_sets(graph, bitsets.task_bits(graph, table("task_list", [])))
+    words, tasks = own.where("node = 0").selectExpr("count(*)", "sum(bit_count(bits))").first()
+    assert (words, tasks) == (3, 162)
+
+
+def test_detours_are_not_sought_below_the_lowest_prerequisite(graph_of, monkeypatch):
+    def recorded(*arguments):
+        searches.append(reach(*arguments))
+        return searches[-1]
+
+    searches, edges = [], [*layers(10, 8), (3000, 6000)]
+    monkeypatch.setattr(structure, "reach", recorded)
+    assert_rows(structure.redundant_edges(graph_of(edges)), [(3000, 6000, 3)])
+    assert searches[0].count() < 2 * len(edges)
 
 
 @pytest.fixture(scope="module")

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.graph.bitsets import downstream_sets, task_bits
 from wayfold.operators.graph.components import connected_components
 from wayfold.operators.graph.ordering import levels
 from wayfold.operators.graph.propagation import adjacency_of, propagate
-from wayfold.operators.graph.traversal import TaskGraph, reach, reach_through_hubs
+from wayfold.operators.graph.traversal import TaskGraph, reach
 from wayfold.operators.skew import join_many, join_skewed
+from wayfold.session import side_by_side
 from wayfold.workspace import materialize
 
+# Stands in for the level of a task on or after a cycle, which can lie before no task that has a level.
+BLOCKED_LEVEL = 2**62
+
 
 def task_levels(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
     """The wave in which each task can run. A task on or after a cycle is ``blocked``."""
@@ -56,20 +61,23 @@ def cyclic_tasks(graph: TaskGraph) -> DataFrame:
 def downstream_impact(graph: TaskGraph, task_list: DataFrame, jobs: DataFrame) -> DataFrame:
     """For each task, how many tasks and jobs are held up if it fails.
 
-    Searches stop at hubs. What lies beyond is counted once for each set of hubs that some task
-    meets, so the many tasks before a hub are never paired with the many after it.
+    Dependents are held as bit sets. What lies beyond hubs is counted once for each set of hubs that
+    some task meets, so the many tasks before a hub are never paired with the many after it.
     """
-    sets, shared, own = reach_through_hubs(graph.tasks(task_list).toDF("origin"), graph.busy_hubs)
-    goals = jobs.select("job_id", "goal_id").dropna().distinct().groupBy("goal_id").count()
-    goals = materialize(goals.toDF("node", "jobs"))
-
-    def totals(reached: DataFrame, key: str) -> DataFrame:
-        wanted = join_skewed(reached, goals, ["node"], "left", stored=True)
-        return wanted.groupBy(key).agg(F.count("*").alias("tasks"), F.sum("jobs").alias("jobs"))
-
-    parts = totals(own, "origin").unionByName(join_skewed(sets, totals(shared, "hub_set"), ["hub_set"]).drop("hub_set"))
-    direct = graph.edges.where("src != dst").selectExpr("src AS origin", "1L AS direct")
-    return parts.unionByName(direct, allowMissingColumns=True).fillna(0).groupBy(F.col("origin").alias("task_id")).agg(
+    places = task_bits(graph, task_list)
+    sets, shared, own = downstream_sets(graph, places)
+    goals = jobs.select("job_id", "goal_id").dropna().distinct().groupBy("goal_id").count().toDF("node", "jobs")
+    masks = goals.join(places, "node").groupBy("word", "jobs").agg(F.bit_or("bits").alias("mask"))
+    masks = materialize(masks.groupBy("word").agg(F.expr("collect_list(struct(jobs, mask)) AS goals")))
+
+    def totals(words: DataFrame, key: str) -> DataFrame:
+        held_up = "sum(aggregate(goals, 0L, (total, goal) -> total + goal.jobs * bit_count(bits & goal.mask))) AS jobs"
+        wanted = join_skewed(words, masks, ["word"], "left", stored=True)
+        return wanted.groupBy(key).agg(F.expr("sum(bit_count(bits)) AS tasks"), F.expr(held_up))
+
+    parts = totals(own, "node").unionByName(join_skewed(sets, totals(shared, "hub_set"), ["hub_set"]).drop("hub_set"))
+    direct = graph.edges.where("src != dst").selectExpr("src AS node", "1L AS direct")
+    return parts.unionByName(direct, allowMissingColumns=True).fillna(0).groupBy(F.col("node").alias("task_id")).agg(
         F.sum("direct").alias("direct_dependents"),
         (F.sum("tasks") - 1).alias("all_dependents"),
         F.sum("jobs").alias("affected_jobs"),
@@ -80,15 +88,21 @@ def redundant_edges(graph: TaskGraph) -> DataFrame:
     """The edges that another route implies, with that route's fewest hops.
 
     A detour enters ``dst`` from another direct prerequisite. So only tasks with several of them
-    are searched from: backwards, once per prerequisite, and never through the task itself. Searches
-    stop at a hub that gathers many prerequisites, and look ``src`` up among all that lies before it.
+    are searched from: backwards, once per prerequisite, and never through the task itself. Levels only
+    fall on the way, so a search ends at the lowest level among those prerequisites. It also stops at a
+    hub that gathers many prerequisites, and looks ``src`` up among all that lies before it.
     """
     edges = graph.edges.where("src != dst")
-    merging = materialize(edges.groupBy("dst").count().where("count > 1"))
-    entries = materialize(join_skewed(edges, merging, ["dst"], counted_in="count", stored=True).drop("count"))
-    hubs = graph.gathering_hubs
-    seeds = entries.selectExpr("dst", "src AS entry", "src AS node")
-    upstream = reach(seeds, hubs.up_to, ["dst", "entry"], stop="node = dst")
+    hubs, steps = side_by_side(edges.sparkSession, lambda: graph.gathering_hubs, lambda: _levelled_steps(edges))
+    floor = F.expr(f"least(min(lower[1]), {BLOCKED_LEVEL - 1}) AS floor")
+    floors = steps.groupBy("dst").agg(F.count("*").alias("count"), floor).where("count > 1")
+    seeds = materialize(join_skewed(steps, floors, ["dst"], counted_in="count").select("src", "dst", "floor", "lower"))
+    entries = seeds.select("src", "dst")
+    if hubs.tasks is not None:
+        steps = join_skewed(steps, hubs.tasks.toDF("dst"), ["dst"], "left_anti", stored=True)
+    backward = adjacency_of(steps.selectExpr("upper AS src", "lower AS dst"))
+    origin, stop = ["entry", "dst", "floor"], "node[0] = dst OR node[1] <= floor"
+    upstream = reach(seeds.toDF(*origin, "node"), backward, origin, stop).selectExpr("dst", "node[0] AS node", "hops")
 
     detours = upstream.where("hops > 0").selectExpr("node AS src", "dst", "hops + 1 AS hops")
     if hubs.tasks is not None:
@@ -100,6 +114,14 @@ def redundant_edges(graph: TaskGraph) -> DataFrame:
     return shortest.join(entries, ["src", "dst"], "left_semi")
 
 
+def _levelled_steps(edges: DataFrame) -> DataFrame:
+    """The edges, with ``src`` once more as ``lower`` and ``dst`` as ``upper``: each an array of task and level."""
+    links = edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, before)")
+    ends = _join_both_ends(edges, levels(links).selectExpr("node", f"coalesce(level, {BLOCKED_LEVEL}) AS level"))
+    lower, upper = "array(src, src_level) AS lower", "array(dst, dst_level) AS upper"
+    return materialize(ends.selectExpr("src", "dst", lower, upper))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(
         "inline(array(struct(false AS reversed, src, dst), struct(true AS reversed, dst AS src, src AS dst)))"

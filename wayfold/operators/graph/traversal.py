@@ -62,22 +62,20 @@ class TaskGraph:
 
         So what comes before such a hub and what comes after it never share a task.
         """
-        crowded = self._passed_tasks(f"needs >= {HUB_DEGREE}")
+        crowded = self._degrees().where(f"passed AND needs >= {HUB_DEGREE}").select("hub")
         backward, no_hubs = side_by_side(self.rows.sparkSession, lambda: self.backward, crowded.isEmpty)
         if no_hubs:
             return Hubs(backward)
-        beyond = _beyond(materialize(crowded), backward)
+        beyond = beyond_hubs(materialize(crowded), backward)
         judged = beyond.groupBy("hub").agg(F.expr("bool_or(node = hub) AS cyclic"))
         hubs = materialize(judged.where("NOT cyclic").select("hub"))
         others = join_skewed(self.rows, hubs.toDF("dst"), ["dst"], "left_anti", stored=True)
         return Hubs(adjacency_of(others.selectExpr("dst AS src", "src AS dst")), hubs, beyond)
 
     @cached_property
-    def busy_hubs(self) -> Hubs:
-        """For searching forwards: the tasks with very many edges, some on either side."""
-        hubs = materialize(self._passed_tasks(f"needs + needed >= {HUB_DEGREE}"))
-        others = join_skewed(self.rows, hubs.toDF("src"), ["src"], "left_anti", stored=True)
-        return Hubs(adjacency_of(others), hubs, _beyond(hubs, self.forward))
+    def busy_tasks(self) -> DataFrame:
+        """Each task with very many edges as ``hub``, stored. It is ``passed`` if it has some on either side."""
+        return materialize(self._degrees().where(f"needs + needed >= {HUB_DEGREE}").select("hub", "passed"))
 
     def prepared_for_planning(self) -> TaskGraph:
         """This graph with all that planning needs built now, for use across many batches."""
@@ -89,10 +87,10 @@ class TaskGraph:
         ends = self.rows.selectExpr("explode(array(src, dst)) AS task_id")
         return ends.unionByName(task_list.select("task_id")).distinct()
 
-    def _passed_tasks(self, condition: str) -> DataFrame:
+    def _degrees(self) -> DataFrame:
         ends = self.rows.selectExpr("stack(2, dst, true, src, false) AS (hub, enters)")
         degrees = ends.groupBy("hub").agg(F.expr("count_if(enters) AS needs"), F.expr("count_if(NOT enters) AS needed"))
-        return degrees.where(f"needs > 0 AND needed > 0 AND {condition}").select("hub")
+        return degrees.selectExpr("*", "needs > 0 AND needed > 0 AS passed")
 
 
 def check_edges(graph: TaskGraph, task_list: DataFrame) -> DataFrame:
@@ -151,6 +149,7 @@ def reach_through_hubs(origins: DataFrame, hubs: Hubs) -> tuple[DataFrame, DataF
     return met.drop("hubs"), shared, own.drop("hub_set")
 
 
-def _beyond(hubs: DataFrame, adjacency: Adjacency) -> DataFrame:
+def beyond_hubs(hubs: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """``(hub, node, hops)`` for all that lies one hop or more beyond each hub."""
     neighbours = adjacency.follow(hubs.toDF("node")).toDF("hub", "node")
     return reach(neighbours, adjacency, ["hub"]).selectExpr("hub", "node", "hops + 1 AS hops")
