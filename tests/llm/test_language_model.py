@@ -81,6 +81,7 @@ def test_odd_rows_in_many_shards(corpus, monkeypatch, order, routed):
     if routed:
         monkeypatch.setattr("wayfold.llm.hash_arrays.MAPPED_BYTES", 0)
         monkeypatch.setattr("wayfold.llm.hash_arrays.BITS_PER_SHUFFLE", 2)
+        monkeypatch.setattr("wayfold.llm.hash_arrays.KEYS_AT_ONCE", 1000)
         monkeypatch.setattr("wayfold.llm.language_model.CHUNK_BYTES", 100_000)
     rows = [*ODD_ROWS, (1, f"never seen {prose(1, 50)}")]
     scored = score_documents(corpus(rows), fit_model(corpus(ODD_ROWS), order))
@@ -88,6 +89,17 @@ def test_odd_rows_in_many_shards(corpus, monkeypatch, order, routed):
     assert_rows(scored.drop("perplexity"), [(doc_id, *model.scores(text)) for doc_id, text in rows])
 
 
+def test_small_levels_are_mapped_while_lookups_travel_to_large_ones(corpus, monkeypatch):
+    monkeypatch.setattr("wayfold.llm.language_model.TEXT_PER_SHARD", 500)
+    monkeypatch.setattr("wayfold.llm.language_model.CHUNK_BYTES", 2000)
+    rows = [(None, None), *[(number, prose(number % 30, 100)) for number in range(40)]]
+    fitted, model = fit_model(corpus(rows[:28])), TextbookModel([text for _, text in rows[:28]], 3)
+    monkeypatch.setattr("wayfold.llm.hash_arrays.MAPPED_BYTES", fitted.levels[0].table.size)
+    scored = score_documents(corpus(rows), fitted)
+    assert_rows(scored.drop("perplexity"), [(doc_id, *model.scores(text)) for doc_id, text in rows])
+    assert score_documents(corpus([]), fitted).isEmpty()
+
+
 def test_no_rows(corpus):
     model = fit_model(corpus([]), 2)
     assert score_documents(corpus([]), model).isEmpty()

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 from urllib.parse import urlsplit
 
@@ -23,17 +24,27 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import binary_array, chain_hashes, chunks, flat_bytes, run_starts
+from wayfold.llm.arrays import chain_hashes, chunk_slices, chunks, run_starts
 from wayfold.llm.frames import stored
+from wayfold.llm.parcels import open_parcel, store_parcels
 
 # Every worker maps tables of up to this many bytes whole. Beyond it, lookups travel to the shards.
 MAPPED_BYTES = 16 * 2**30
+# A task that answers lookups maps one section of a table at a time: shards of at most about this many bytes.
+SECTION_BYTES = 2**29
+KEYS_AT_ONCE = 500_000
+# The keys outweigh the texts, so they travel in waves, each of which frees its shuffle before the next.
+WAVES = 4
 # One shuffle settles this many bits of a count's shard. More shards take further shuffles, each of
 # which sums again, so that blocks stay large and a frequent hash never floods one task.
 BITS_PER_SHUFFLE = 8
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
+# What one parcel asks of one section, or the answer to it.
+_LETTERS = "parcel bigint, table bigint, section bigint, rows bigint, block binary"
+_ADDRESS = ["table", "section"]
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -58,13 +69,13 @@ class HashArrays:
         return pa.record_batch(
             {
                 "address": pa.array([others | digit << shift for digit, _ in groups], pa.int64()),
-                "keys": pa.array([_squeeze(_gap_planes(keys[some])) for _, some in groups], pa.binary()),
+                "keys": pa.array([_pack_keys(keys[some]) for _, some in groups], pa.binary()),
                 "counts": pa.array([_squeeze(rows.take(some, axis=0)) for _, some in groups], pa.binary()),
                 "rows": pa.array([len(some) for _, some in groups], pa.int64()),
             }
         )
 
-    def lookup(self, most_open: float = math.inf) -> Lookup:
+    def lookup(self) -> Lookup:
         """A function from keys to their rows; zeros for unknown keys. It maps shards as it needs them."""
         shards: dict[int, _Shard] = {}
 
@@ -72,8 +83,6 @@ class HashArrays:
             rows, places, done = np.empty((len(keys), self.width)), np.empty(len(keys), np.int64), 0
             for number, some in _groups(keys & ((1 << self.shard_bits) - 1)):
                 if number not in shards:
-                    if len(shards) >= most_open:
-                        shards.clear()
                     shards[number] = _Shard(self.path(number), self.width)
                 rows[done : done + len(some)] = shards[number].find(keys[some])
                 places[some], done = np.arange(done, done + len(some)), done + len(some)
@@ -81,6 +90,13 @@ class HashArrays:
 
         return rows_of
 
+    def by_section(self, keys: np.ndarray, fewest: int) -> dict[int, np.ndarray]:
+        """The sorted distinct keys of each section, in order. There are ``fewest`` sections if the shards suffice."""
+        bits = min((max(math.ceil(self.size / SECTION_BYTES), fewest) - 1).bit_length(), self.shard_bits)
+        keys = np.sort(keys)
+        keys = keys[run_starts(keys)]
+        return {section: keys[some] for section, some in _groups(keys & ((1 << bits) - 1))}
+
     def path(self, shard: int) -> str:
         """The file of a shard."""
         return f"{self.folder}/shard-{shard:08d}.arrow"
@@ -89,8 +105,7 @@ class HashArrays:
         """The keys and counts of some blocks, end to end."""
         keys, counts = [np.empty(0, np.uint64)], [np.empty(0)]
         for block in blocks.drop_null().to_pylist():
-            planes = _unsqueeze(block["keys"], 8 * block["rows"]).reshape(8, -1)
-            keys.append(np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64)))
+            keys.append(_unpack_keys(block["keys"], block["rows"]))
             counts.append(_unsqueeze(block["counts"], 8 * block["rows"] * self.width).view(np.float64))
         return np.concatenate(keys), np.concatenate(counts).reshape(-1, self.width).T
 
@@ -128,44 +143,79 @@ def map_with_lookups(
 ) -> DataFrame:
     """Apply ``work`` to chunks of rows with a binary ``text``, giving it a lookup for each table.
 
-    Small tables on a mounted file system are mapped where the texts lie. Otherwise the keys that are
-    ``wanted`` of each table go to their shards, each of which is mapped by one task, and the rows come back.
+    Small tables on a mounted file system are mapped where the texts lie. For each other table, a chunk sends
+    every section one compressed block of the distinct keys that are ``wanted``, and gets their rows back in the
+    same order. So a frequent key travels once per chunk, and no key travels back.
     """
-    mounted = all(isinstance(_locate(table.folder)[0], fs.LocalFileSystem) for table in tables)
-    if not tables or mounted and sum(table.size for table in tables) <= MAPPED_BYTES:
+    distant, fewest = _distant(tables), 4 * texts.sparkSession.sparkContext.defaultParallelism
 
-        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lookups = [table.lookup() for table in tables]
-            return (work(chunk, lookups) for chunk in chunks(batches, "text", chunk_bytes))
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookups = [table.lookup() for table in tables]
+        return (work(chunk, lookups) for chunk in chunks(batches, "text", chunk_bytes))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel, contents in zip(batch["parcel"].to_pylist(), batch["contents"]):
+                keys = wanted(open_parcel(contents))
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        dict(parcel=parcel, table=number, section=section, rows=len(some), block=_pack_keys(some))
+                        for number in distant
+                        for section, some in tables[number].by_section(keys[number], fewest).items()
+                    ]
+                )
 
+    def finish(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = open_parcel(parcel["contents"][0])
+        keys, lookups = wanted(chunk), [table.lookup() for table in tables]
+        for number in distant:
+            asked, letters = tables[number].by_section(keys[number], fewest), answers["table"].to_numpy() == number
+            lookups[number] = _answered(asked, answers.filter(letters), tables[number].width)
+        return pa.table(work(chunk, lookups))
+
+    def answers_to(wave: DataFrame) -> DataFrame:
+        questions = wave.mapInArrow(ask, _LETTERS).repartition(*_ADDRESS).sortWithinPartitions(*_ADDRESS)
+        return stored(questions.mapInArrow(partial(_answer, tables), _LETTERS))
+
+    if not distant:
         return texts.mapInArrow(in_place, schema)
+    parcels = store_parcels(texts, chunk_bytes)
+    waves = [parcels.where(f"pmod(hash(parcel), {WAVES}) = {wave}") for wave in range(WAVES)]
+    answers = reduce(DataFrame.union, map(answers_to, waves))
+    return parcels.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(finish, schema)
+
+
+def _distant(tables: Sequence[HashArrays]) -> list[int]:
+    """The numbers of the tables that workers can't map whole. The smallest have the first claim on the room."""
+    room, distant = MAPPED_BYTES, []
+    for number, table in sorted(enumerate(tables), key=lambda entry: entry[1].size):
+        if table.size <= room and isinstance(_locate(table.folder)[0], fs.LocalFileSystem):
+            room -= table.size
+        else:
+            distant.append(number)
+    return distant
 
-    def ask(parcel: pa.Table) -> pa.Table:
-        keys = [np.unique(some).view(np.int64) for some in wanted(parcel.combine_chunks().to_batches()[0])]
-        asked = np.repeat(np.arange(len(keys)), [len(some) for some in keys])
-        sender = pa.repeat(parcel["parcel"][0], len(asked))
-        return pa.table({"parcel": sender, "table": asked, "key": np.concatenate(keys)})
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookups = [table.lookup(most_open=1) for table in tables]
-        for batch in batches:
-            for table, some in _groups(batch["table"].to_numpy()):
-                rows = lookups[table](batch["key"].to_numpy()[some].view(np.uint64))
-                bounds = np.arange(len(rows) + 1) * rows[0].nbytes
-                yield batch.take(some).append_column("row", binary_array(rows, bounds))
+def _answer(tables: Sequence[HashArrays], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the keys by their rows, in letters that come sorted by table and section."""
+    lookup_of = lru_cache(maxsize=1)(lambda number, section: tables[number].lookup())
+    for batch in batches:
+        address = batch["section"].to_numpy() * len(tables) + batch["table"].to_numpy()
+        portions = [some.start for some in chunk_slices(batch["rows"].to_numpy(), KEYS_AT_ONCE)]
+        for start, end in pairwise([*np.union1d(run_starts(address), portions), len(batch)]):
+            letters = batch[start:end].to_pylist()
+            keys = [_unpack_keys(letter["block"], letter["rows"]) for letter in letters]
+            rows = lookup_of(letters[0]["table"], letters[0]["section"])(np.concatenate(keys)).astype(np.uint64)
+            blocks = map(_pack_numbers, np.split(rows, np.cumsum([len(some) for some in keys])))
+            yield pa.RecordBatch.from_pylist([letter | {"block": block} for letter, block in zip(letters, blocks)])
 
-    def finish(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = answers["table"].to_numpy()
-        lookups = [_answered(answers.filter(asked == number), table.width) for number, table in enumerate(tables)]
-        return pa.table(work(parcel.combine_chunks().to_batches()[0], lookups))
 
-    count = math.ceil((texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / chunk_bytes)
-    parcels = stored(texts.withColumn("parcel", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))))
-    questions = parcels.groupBy("parcel").applyInArrow(ask, "parcel bigint, table bigint, key bigint")
-    shard = F.col("key").bitwiseAND(F.lit([(1 << table.shard_bits) - 1 for table in tables])[F.col("table")])
-    by_shard = questions.repartition("table", shard).sortWithinPartitions("table", shard)
-    answers = by_shard.mapInArrow(answer, "parcel bigint, table bigint, key bigint, row binary")
-    return parcels.groupBy("parcel").cogroup(stored(answers).groupBy("parcel")).applyInArrow(finish, schema)
+def _answered(asked: dict[int, np.ndarray], answers: pa.Table, width: int) -> Lookup:
+    blocks = dict(zip(answers["section"].to_pylist(), answers["block"].to_pylist()))
+    numbers = [_unpack_numbers(blocks[section], len(keys) * width) for section, keys in asked.items()]
+    rows = np.concatenate(numbers, dtype=np.float64).reshape(-1, width)
+    index = pd.Index(np.concatenate(list(asked.values())))
+    return lambda keys: rows.take(index.get_indexer(keys), axis=0)
 
 
 class _Shard:
@@ -236,12 +286,6 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
-def _answered(answers: pa.Table, width: int) -> Lookup:
-    keys = pd.Index(answers["key"].to_numpy().view(np.uint64))
-    rows = flat_bytes(answers["row"].combine_chunks())[0].view(np.float64).reshape(-1, width)
-    return lambda asked: rows[keys.get_indexer(asked)]
-
-
 def _groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct small number with the ascending places where it stands."""
     numbers = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
@@ -263,9 +307,22 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return in_order[run_starts(in_order)], np.stack(sums, axis=1, dtype=np.float64)
 
 
-def _gap_planes(keys: np.ndarray) -> np.ndarray:
-    """The gaps between sorted keys, byte by byte, so that their many leading zeros lie together."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as the gaps between them."""
+    return _pack_numbers(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(block: bytes, count: int) -> np.ndarray:
+    return np.cumsum(_unpack_numbers(block, count))
+
+
+def _pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers byte by byte, so that their many leading zeros lie together."""
+    return _squeeze(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T))
+
+
+def _unpack_numbers(block: bytes, count: int) -> np.ndarray:
+    return np.ascontiguousarray(_unsqueeze(block, 8 * count).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _squeeze(array: np.ndarray) -> bytes:

@@ -21,7 +21,7 @@ from wayfold.llm.frames import text_bytes
 from wayfold.llm.hash_arrays import HashArrays, Lookup, build_table, map_with_lookups
 from wayfold.llm.words import Words
 from wayfold.operators.skew import spread
-from wayfold.workspace import scratch_folder
+from wayfold.workspace import scratch_folder, scratch_scope
 
 ORDER = 3
 # Each order gets a shard for at most this many bytes of training text.
@@ -174,8 +174,10 @@ def _count(texts: DataFrame, length: int, shard_bits: int, above: Sequence[HashA
         having = np.bincount(np.minimum(rows[:, _ADJUSTED], 5).astype(np.int64), minlength=6)
         return [*having[1:5], having[1:].sum(), rows[:, _ADJUSTED].sum(), rows[:, _PLAIN].sum()]
 
-    blocks = map_with_lookups(
-        texts, above, lambda chunk: _NGrams(chunk["text"], length + 1).keys[-1:], count, table.BLOCKS, CHUNK_BYTES
-    )
-    built, summary = build_table(table, blocks, summarize)
+    def wanted(chunk: pa.RecordBatch) -> Sequence[np.ndarray]:
+        return _NGrams(chunk["text"], length + 1).keys[-1:]
+
+    with scratch_scope():
+        blocks = map_with_lookups(texts, above, wanted, count, table.BLOCKS, CHUNK_BYTES)
+        built, summary = build_table(table, blocks, summarize)
     return Level(built, summary[:4], *summary[4:])
