@@ -15,6 +15,7 @@ from wayfold.llm import jobs
 from wayfold.llm.boosting import BoostedTrees
 from wayfold.llm.dom import parse_pages
 from wayfold.llm.extraction import decode, extract_text, train_extractor
+from wayfold.llm.node_features import Forest
 from wayfold.llm.page_layouts import labelled_page
 
 TITLE, FIRST, SECOND, OTHER = prose(1, 6), prose(2, 70), prose(3, 45), prose(4, 55)
@@ -61,7 +62,7 @@ def test_held_out_layouts(texts_of):
     pages = [labelled_page(seed) for seed in range(10_000, 10_300)]
     nodes = parse_pages(pages)
     expected = nodes[nodes.label & (nodes.kind == "text")].groupby("page").text.agg("\n".join)
-    assert (expected == texts_of(pages)).mean() >= 0.9
+    assert (expected == texts_of(pages)).mean() >= 0.93
 
 
 def test_odd_pages(texts_of):
@@ -80,6 +81,14 @@ def test_blocks_are_decoded_and_tidied():
     assert nodes[nodes.kind == "text"].text.tolist() == ["a &bé c", "d", "e", "f", "g"]
 
 
+def test_neighbours_skip_empty_elements_and_stay_under_one_parent():
+    nodes = parse_pages(["<p>a</p><div></div><p>b</p>", "<p>c</p>"])
+    forest = Forest(nodes)
+    previous, following = forest.neighbours(forest.below(nodes.text.str.len().to_numpy()) > 0)
+    assert previous.tolist() == [-1, -1, -1, -1, 1, -1, -1, -1, -1]
+    assert following.tolist() == [-1, 4, -1, -1, -1, -1, -1, -1, -1]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 7), st.integers(-5, 5), st.booleans()), min_size=1, max_size=8))
 def test_decoding_finds_the_best_consistent_choice(drawn):

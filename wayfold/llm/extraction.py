@@ -25,9 +25,11 @@ from wayfold.operators.skew import spread
 
 # Bounds on what the trees are fitted on: the caller's pages, made-up layouts, and the nodes of any one page.
 MAX_PAGES = 200
-LAYOUTS = 400
+LAYOUTS = 800
 NODES_PER_PAGE = 1000
 
+TREES = 60
+
 
 def train_extractor(pages: DataFrame, max_pages: int = MAX_PAGES, layouts: int = LAYOUTS) -> BoostedTrees:
     """Fit the trees on made-up layouts and on a repeatable sample of at most ``max_pages`` rows with ``html``.
@@ -48,7 +50,7 @@ def train_extractor(pages: DataFrame, max_pages: int = MAX_PAGES, layouts: int =
     if not len(table):
         raise ValueError("No page has usable labels, so some layouts are needed.")
     features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1)
-    return BoostedTrees.fit(features, table["main"].to_numpy())
+    return BoostedTrees.fit(features, table["main"].to_numpy(), TREES)
 
 
 def extract_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

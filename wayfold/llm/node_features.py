@@ -36,6 +36,15 @@ class Forest:
         """The sum over each node's children."""
         return np.bincount(self.parents, values * (self.parents != self.numbers), len(values))
 
+    def neighbours(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each counted node's previous and next counted sibling; -1 where there is none."""
+        children = np.flatnonzero(counted & (self.parents != self.numbers))
+        children = children[np.argsort(self.parents[children], kind="stable")]
+        pairs = np.flatnonzero(np.diff(self.parents[children]) == 0)
+        previous, following = np.full((2, len(counted)), -1)
+        previous[children[pairs + 1]], following[children[pairs]] = children[pairs], children[pairs + 1]
+        return previous, following
+
 
 def node_features(nodes: pd.DataFrame, forest: Forest) -> np.ndarray:
     """One row of features per node."""
@@ -47,15 +56,31 @@ def node_features(nodes: pd.DataFrame, forest: Forest) -> np.ndarray:
     page_share = _ratio(chars, chars[forest.roots])
     # A block of text is described by the element that holds it.
     element = np.where(kinds["text"], parents, forest.numbers)
-    family = parents[element]
+    family, controls = parents[element], forest.below(nodes.controls.to_numpy())
     features = [
         kinds["text"],
         *[kinds[kind][element] for kind in BLOCK_KINDS],
-        *[chars, blocks, density, link_share, page_share, forest.below(nodes.controls.to_numpy())[family]],
+        *[chars, blocks, density, link_share, page_share, controls[element], controls[family]],
         *[depth, _ratio(forest.before(own_chars), chars[forest.roots])],
         *[forest.of_children(chars > 0)[family], density[family], link_share[family], page_share[family]],
     ]
 
+    for side in forest.neighbours(chars > 0):
+        sibling, measures = side[element], (chars, link_share, kinds["box"], kinds["headline"])
+        features += [np.where(sibling >= 0, measure[sibling], -1) for measure in measures]
+
+    # An article holds its blocks directly, whereas a list of comments holds boxes that hold blocks.
+    flat = (forest.of_children(own_chars) == chars) & (chars > 0)
+    held = forest.of_children((flat | kinds["text"]) * chars * (1 - link_share))
+    children = forest.of_children(chars > 0)
+    make_up = [
+        _ratio(held, _page_maximum(forest, held)),
+        _ratio(forest.of_children(flat), children),
+        _ratio(forest.of_children(kinds["box"] & (chars > 0)), children),
+        forest.of_children(kinds["headline"]),
+    ]
+    features += [measure[holder] for measure in make_up for holder in (element, family)]
+
     furniture = kinds["furniture"] | nodes.furniture.to_numpy()
     content = (kinds["article"] | nodes.content.to_numpy()) & ~furniture
     headlines, articles = forest.below(kinds["headline"]) > 0, forest.below(content) > 0
@@ -64,7 +89,7 @@ def node_features(nodes: pd.DataFrame, forest: Forest) -> np.ndarray:
         features += [np.where(marked[above], measure[above], -1) for measure in (page_share, headlines, articles)]
 
     prose = forest.of_children(np.where(kinds["paragraph"], chars * (1 - link_share), 0))
-    richest = (prose > 0) & (prose == pd.Series(prose).groupby(forest.roots).transform("max").to_numpy())
+    richest = (prose > 0) & (prose == _page_maximum(forest, prose))
     boxes = forest.before(kinds["box"]) - _closed_before(forest, kinds["box"]) + kinds["box"]
     for landmark in (kinds["headline"], richest):
         common = forest.nearest(forest.below(landmark) > 0)
@@ -73,6 +98,10 @@ def node_features(nodes: pd.DataFrame, forest: Forest) -> np.ndarray:
     return np.column_stack([*features, articles[forest.roots]]).astype(np.float32)
 
 
+def _page_maximum(forest: Forest, values: np.ndarray) -> np.ndarray:
+    return pd.Series(values).groupby(forest.roots).transform("max").to_numpy()
+
+
 def _closed_before(forest: Forest, marked: np.ndarray) -> np.ndarray:
     """How many marked elements of each node's page have ended before it."""
     closed = np.cumsum(np.bincount(forest.ends[marked], minlength=len(marked) + 1))[:-1]
