@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.geometry import planar_distance
-from wayfold.operators.labelling import placed_pois
 from wayfold.operators.skew import join_many, join_skewed
 from wayfold.workspace import materialize
 
@@ -38,30 +37,6 @@ def points_in_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
     return measured.where("distance <= radius").drop(*CELL)
 
 
-def requests_within_radius(points: DataFrame, pois: DataFrame, radius: float) -> DataFrame:
-    """For every placed POI: the requests and devices within ``radius`` degrees, and their mean distance.
-
-    POIs that share a spot are worked out once.
-    """
-    placed = placed_pois(pois)
-    circles = placed.select(*SPOT).distinct().withColumn("radius", F.lit(float(radius)))
-    points = materialize(points.select("latitude", "longitude", "device_id").dropna(subset=["latitude", "longitude"]))
-    # Devices are ticked off in 64-bit words, so a crowded spot holds one group per word, not per device.
-    near = points_in_circles(points.sortWithinPartitions("device_id"), circles)
-    per_word = near.groupBy(*SPOT, F.expr("shiftright(device_id, 6)")).agg(
-        F.count("*").alias("requests"),
-        F.sum("distance").alias("total"),
-        F.expr("bit_or(shiftleft(1L, int(device_id & 63))) AS devices"),
-    )
-    per_spot = per_word.groupBy(*SPOT).agg(
-        F.sum("requests").alias("request_count"),
-        F.sum(F.bit_count("devices")).alias("device_count"),
-        F.expr("sum(total) / sum(requests) AS avg_distance"),
-    )
-    counted = join_skewed(placed, per_spot, SPOT, "left").fillna(0, ["request_count", "device_count"])
-    return counted.select("poi_id", "request_count", "device_count", "avg_distance")
-
-
 def circle_overlaps(labelled: DataFrame) -> DataFrame:
     """How many of another POI's requests lie in each POI's circle of influence, and which share that is."""
     labelled = labelled.where("poi_id IS NOT NULL")

@@ -67,6 +67,10 @@ class HotKeys:
         """Repeat each row once for every salt of its key."""
         return self._salted(rows, salt, F.expr("explode(sequence(0, _salts - 1))"))
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row's key is hot."""
+        return self._salted(rows, name, F.col("_salts") > 1) if self else rows.withColumn(name, F.lit(False))
+
     def _salted(self, rows: DataFrame, salt: str, value: Column) -> DataFrame:
         if not self:
             return rows

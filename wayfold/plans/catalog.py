@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.operators import duplicates, profiles, proximity, scoring
+from wayfold.operators import duplicates, nearby, profiles, scoring
 from wayfold.operators.catalog import StoredCatalog, changed_labels, judge_changes, label_table
 from wayfold.operators.cleaning import clean_requests
 from wayfold.operators.labelling import index_pois, index_pois_loosely, label_points, with_position
@@ -40,7 +40,7 @@ def catalog_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_requests_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned requests and the devices near every catalog POI, whichever POI is nearest."""
     points = with_position(clean_requests(request_log(spark, data_dir, "device_id")))
-    return proximity.requests_within_radius(points, _catalog(spark, data_dir), NEARBY_RADIUS)
+    return nearby.requests_within_radius(points, _catalog(spark, data_dir), NEARBY_RADIUS)
 
 
 def shadowed_pois(spark: SparkSession, data_dir: str) -> DataFrame:
