@@ -34,8 +34,8 @@ def town():
         np.vstack([chance.uniform(-0.3, 0.3, (count, 2)), chance.integers(-20, 20, (count, 2)) * RADIUS, far_off])
         for count, far_off in ((120, [[1e300, 0], [3e38, 0], [50, 50]]), (900, [[3e38, 0.1], [1e30, 0], [0, 0]] * 100))
     )
-    devices = [(7, None, int(other))[number % 3] for number, other in enumerate(chance.integers(-90, 1, len(positions)))]
-    return spots, positions, devices
+    others = chance.integers(-90, 1, len(positions)).tolist()
+    return spots, positions, [(7, None, other)[number % 3] for number, other in enumerate(others)]
 
 
 def test_counts_and_means_are_exact(spark, town):

@@ -52,9 +52,9 @@ def requests_within_radius(points: DataFrame, pois: DataFrame, radius: float) ->
         for rows in _sliced(*_tiled(spots, positions, radius))
     )
     sums = spot_blocks.cogroup(position_blocks).applyInArrow(lambda some, near: _sum_block(some, near, radius), _SUMS)
+    # A block's sums count once, however many devices it names. Only the bounded list of hot devices is ever named.
     per_spot = sums.select("*", F.posexplode_outer("dealt_devices").alias("place", "device_id")).groupBy(*SPOT).agg(
-        *[F.sum(F.when(F.expr("place > 0"), 0).otherwise(F.col(name))).alias(name) for name in sums.columns[2:5]],
-        # Bounded, as only hot devices are dealt out.
+        *[F.expr(f"sum(if(place > 0, 0, {name})) AS {name}") for name in ("requests", "total", "devices")],
         F.size(F.collect_set("device_id")).alias("dealt"),
     )
     return join_skewed(placed, per_spot, SPOT, "left").selectExpr(
@@ -68,7 +68,8 @@ def requests_within_radius(points: DataFrame, pois: DataFrame, radius: float) ->
 def _distinct_positions(points: DataFrame) -> DataFrame:
     """Each device's ``requests`` per position, and whether it has so many positions that they are ``dealt`` out."""
     located = points.select(*[F.col(axis).cast("double") for axis in POSITION], F.col("device_id").cast("bigint"))
-    positions = materialize(located.dropna(subset=POSITION).groupBy(located.columns).agg(F.count("*").alias("requests")))
+    located = located.dropna(subset=POSITION)
+    positions = materialize(located.groupBy(*POSITION, "device_id").agg(F.count("*").alias("requests")))
     return HotKeys.sampled(positions, ["device_id"]).flag(positions, "dealt")
 
 
