@@ -15,8 +15,10 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_ROWS
 from tests.support import assert_rows
 from wayfold.llm import jobs
+from wayfold.llm.frames import BATCH_BYTES_SETTING
 from wayfold.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from wayfold.llm.tokenizing import Encoder, default_vocabulary
+from wayfold.session import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +70,14 @@ def test_odd_rows_make_a_round_trip_through_several_pools(corpus, ids_of, monkey
     assert_rows(assemble_sequences(placed).select("sequence_id", "ids"), joined)
 
 
+def test_a_pool_is_packed_alike_in_batches_of_any_size(spark):
+    pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS piece", "2000 - 6 * id AS length")
+    expected = zip(range(300), *(part.tolist() for part in best_fit(2000 - 6 * np.arange(300), Capacity())))
+    with session_settings(spark, {BATCH_BYTES_SETTING: "500"}):
+        assert_rows(pack_pieces(pieces).drop("piece", "length"), expected)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "500"
+
+
 def test_the_weights_decide_between_sequences():
     lengths = np.array([6, 5, 4, 1, 1])
     assert best_fit(lengths, Capacity(12, 4, weights=(1, 0, 0)))[0].tolist() == [0, 0, 1, 0, 1]

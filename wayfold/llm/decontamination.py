@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import bounds_of, chunk_slices, chunked_udf, chunks, list_array, struct_array, unroll
-from wayfold.llm.frames import pack, stored, unpack
+from wayfold.llm.frames import pack, spread_texts, stored, unpack
 from wayfold.llm.words import NOT_ALPHANUMERIC, Words
-from wayfold.operators.skew import join_skewed, spread
+from wayfold.operators.skew import join_skewed
 from wayfold.session import share
 
 BITS = 64
@@ -226,7 +226,7 @@ def _valid(column: str) -> Column:
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The packed rows with one of their ``matches`` per distinct item. A worker holds one part at a time."""
-    judged, shared = pack(spread(docs), F.array().cast(_MATCHES).alias("matches")), None
+    judged, shared = pack(spread_texts(docs), F.array().cast(_MATCHES).alias("matches")), None
     for items in _parts(benchmark, matching):
         if shared is not None:
             judged = stored(judged)

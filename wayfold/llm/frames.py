@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.operators.skew import spread
 from wayfold.session import session_settings
 from wayfold.workspace import materialize, read_folders, scratch_folder, scratch_scope
 
@@ -16,6 +17,9 @@ ROW_KEY = ["key_id", "key_hash"]
 # Shuffle files otherwise stay on the executors' disks until their plan happens to be garbage-collected.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's own choice is 64 MB, of which a task holds several copies outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns of a document."""
@@ -41,6 +45,21 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     return packed.select(row.alias("row")).select("row.*")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have rows reach Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Spark reads the setting only when a query runs, so it is left in place.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def spread_texts(docs: DataFrame) -> DataFrame:
+    """Prepare texts for work in Python: on all cores, and in small batches."""
+    bound_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, free the shuffles that led to them, and return them as read back."""
     with session_settings(rows.sparkSession, RELEASE_SHUFFLES):

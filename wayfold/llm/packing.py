@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from wayfold.llm.arrays import binary_array, chunks, unroll
-from wayfold.llm.frames import pack, stored, unpack
+from wayfold.llm.arrays import binary_array, chunks, run_starts, unroll
+from wayfold.llm.frames import bound_batches, pack, spread_texts, stored, unpack
 from wayfold.llm.tokenizing import ID_TYPE, Encoder, default_vocabulary
-from wayfold.operators.skew import spread
 from wayfold.session import share, shuffle_partitions
 
 # Pieces are dealt at random into pools of about this many, and each pool is packed by itself.
 # That wastes under one sequence per pool.
 PIECES_PER_POOL = 8192
-ENCODED_AT_ONCE = 4 * 2**20
+ENCODED_AT_ONCE = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def cut_pieces(docs: DataFrame, longest: int = 2048, vocabulary: str | None = No
             )
 
     texts = docs.selectExpr("CAST(doc_id AS bigint)", "make_valid_utf8(coalesce(text, '')) AS text")
-    return spread(texts).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return spread_texts(texts).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
@@ -97,18 +97,20 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
         raise ValueError(f"A piece has {longest} tokens, but at most {capacity.longest_piece} fit in a sequence.")
     pools = max(1, math.ceil(count / PIECES_PER_POOL))
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "piece", "number")]
-        pool = pool.sort_by([("length", "descending"), *ties])
-        sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
-        sequence_ids = sequences * pools + pool["pool"][0].as_py()
-        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool, parts in groupby(_cut_between_pools(batches), lambda part: part["pool"][0].as_py()):
+            packer = _Packer(capacity)
+            for part in parts:
+                sequences, offsets = packer.place(part["length"].to_numpy())
+                yield pa.record_batch({"row": part["row"], "sequence_id": sequences * pools + pool, "offset": offsets})
 
     schema = StructType([pieces.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
     # Pools are few bytes but much work, so Spark must not merge their partitions.
     pooled = pooled.repartition(min(2 * pools, shuffle_partitions(pieces.sparkSession)), "pool")
-    placed = pooled.groupBy("pool").applyInArrow(pack_pool, schema)
+    in_order = pooled.sortWithinPartitions("pool", F.desc("length"), F.asc_nulls_last("doc_id"), "piece", "number")
+    bound_batches(pieces.sparkSession)
+    placed = in_order.mapInArrow(pack_pools, schema)
     return unpack(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
@@ -124,19 +126,35 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset of each piece, placed in the given order. A tie goes to the earlier sequence."""
-    limits = capacity.limits
-    scale = (np.array(capacity.weights) / limits)[:, None]
-    room = np.repeat(limits[:, None], len(lengths), axis=1)
-    sequences, offsets, opened = np.empty_like(lengths), np.empty_like(lengths), 0
-    for piece, demand in enumerate(np.column_stack([lengths, np.ones_like(lengths), lengths**2])):
-        roomy = (room[0, :opened] >= demand[0]).nonzero()[0]
-        chosen = opened
-        if len(roomy):
-            left = room[:, roomy] - demand[:, None]
-            norms = np.where(left.min(axis=0) >= 0, np.square(left * scale).sum(axis=0), np.inf)
-            if norms[best := norms.argmin()] < np.inf:
-                chosen = roomy[best]
-        sequences[piece], offsets[piece] = chosen, limits[0] - room[0, chosen]
-        room[:, chosen] -= demand
-        opened = max(opened, chosen + 1)
-    return sequences, offsets
+    return _Packer(capacity).place(lengths)
+
+
+class _Packer:
+    """The room that is left in the sequences of one pool. It keeps no piece, so a pool can pass through in parts."""
+
+    def __init__(self, capacity: Capacity):
+        self.limits, self.scale = capacity.limits, (np.array(capacity.weights) / capacity.limits)[:, None]
+        self.room = np.empty((len(self.limits), 0), np.int64)
+
+    def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and the offset of each further piece."""
+        room = np.hstack([self.room, np.repeat(self.limits[:, None], len(lengths), axis=1)])
+        sequences, offsets, opened = np.empty_like(lengths), np.empty_like(lengths), self.room.shape[1]
+        for piece, demand in enumerate(np.column_stack([lengths, np.ones_like(lengths), lengths**2])):
+            roomy = (room[0, :opened] >= demand[0]).nonzero()[0]
+            chosen = opened
+            if len(roomy):
+                left = room[:, roomy] - demand[:, None]
+                norms = np.where(left.min(axis=0) >= 0, np.square(left * self.scale).sum(axis=0), np.inf)
+                if norms[best := norms.argmin()] < np.inf:
+                    chosen = roomy[best]
+            sequences[piece], offsets[piece] = chosen, self.limits[0] - room[0, chosen]
+            room[:, chosen] -= demand
+            opened = max(opened, chosen + 1)
+        self.room = room[:, :opened]
+        return sequences, offsets
+
+
+def _cut_between_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[start:end] for start, end in pairwise([*run_starts(batch["pool"].to_numpy()), len(batch)]))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import binary_array, chain_hashes, chunked_udf, hash_values, struct_array, sums_between
 from wayfold.llm.decision_lists import Rule, first_match, learn_rules
-from wayfold.llm.frames import pack, text_bytes, unpack
+from wayfold.llm.frames import pack, spread_texts, text_bytes, unpack
 from wayfold.llm.words import Words, among
-from wayfold.operators.skew import spread
 
 FIXED_RULES = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 REPEAT_WINDOW = 8
@@ -65,7 +64,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     grades = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     present = grades.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = spread(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
+    examples = spread_texts(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
     examples = examples.select("bad", F.xxhash64("doc_id", "text").alias("draw"), _statistics_of_row())
     features = [value.alias(name) for name, value in _features().items()]
     uncovered = examples.where(f"NOT ({FIXED_RULES})").orderBy("draw").limit(max_examples)
@@ -89,7 +88,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _judged(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     verdicts = {"base_failed": F.expr(FIXED_RULES), "rejected_by": first_match(rules, _features())}
-    judged = pack(spread(docs), _statistics_of_row()).withColumns(verdicts)
+    judged = pack(spread_texts(docs), _statistics_of_row()).withColumns(verdicts)
     return judged.withColumn("kept", F.expr("NOT base_failed AND rejected_by IS NULL"))
 
 

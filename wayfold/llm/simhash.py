@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import bounds_of, chunked_udf, hash_values, unroll
-from wayfold.llm.frames import ROW_KEY, pack, row_key, stored, text_bytes, unpack
+from wayfold.llm.frames import ROW_KEY, pack, row_key, spread_texts, stored, text_bytes, unpack
 from wayfold.llm.words import Words
 from wayfold.operators.graph.components import connected_components
 from wayfold.operators.ranking import first_rows
-from wayfold.operators.skew import join_skewed, spread
+from wayfold.operators.skew import join_skewed
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -97,7 +97,7 @@ def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, with the number of ``members`` of its group and the ``first`` of them."""
-    rows = spread(docs.select("doc_id", "text"))
+    rows = spread_texts(docs.select("doc_id", "text"))
     rows = stored(rows.select("doc_id", *row_key(), fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
     rank = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, key_hash)")
     prints = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
