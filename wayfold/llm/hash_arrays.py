@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import chain_hashes, chunk_slices, chunks, run_starts
-from wayfold.llm.frames import stored
+from wayfold.llm.frames import RELEASE_SHUFFLES, stored
 from wayfold.llm.parcels import open_parcel, store_parcels
+from wayfold.session import session_settings
 
 # Every worker maps tables of up to this many bytes whole. Beyond it, lookups travel to the shards.
 MAPPED_BYTES = 16 * 2**30
@@ -128,8 +129,9 @@ def build_table(
         blocks = blocks.groupBy("address").applyInArrow(pass_on(shift), table.BLOCKS)
     every_shard = blocks.sparkSession.range(1 << table.shard_bits).toDF("address")
     shards = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("address")
-    totals = stored(shards.applyInArrow(write, "figure bigint, value bigint")).groupBy("figure").sum("value")
-    size, *summary = (total for _, total in sorted(totals.collect()))
+    with session_settings(blocks.sparkSession, RELEASE_SHUFFLES):
+        totals = shards.applyInArrow(write, "figure bigint, value bigint").groupBy("figure").sum("value").collect()
+    size, *summary = (total for _, total in sorted(totals))
     return replace(table, size=size), summary
 
 
