@@ -71,6 +71,15 @@ def test_stored_rows_are_narrowed_to_a_batch_without_a_shuffle(spark, skewed, pl
     assert "Exchange" not in plan_of(narrowed).split("BroadcastExchange")[0]
 
 
+def test_a_filter_takes_few_bits_per_key_and_passes_every_wanted_row(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    narrowed = narrowed_to(spark.range(600_000), spark.range(0, 600_000, 2), ["id"])
+    wanted, others = narrowed.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert wanted == 300_000 and others < 6000
+    assert 0 < sum(64 * len(rows.columns) * rows.count() for rows in sent) < 12 * wanted
+
+
 def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr("wayfold.operators.skew.BROADCAST_BYTES", 1000)
     paths = spark.range(10).selectExpr("id", "sequence(0, id * id) AS path")
