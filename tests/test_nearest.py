@@ -1,7 +1,10 @@
 """Nearest-POI search against trying every POI."""
 
+from operator import length_hint
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +15,7 @@ from wayfold.operators.nearest.held import HeldCatalog
 from wayfold.operators.nearest.kdtree import SiteTree, Splits
 from wayfold.operators.nearest.search import Search
 from wayfold.operators.nearest.short_list import ShortList
-from wayfold.operators.nearest.tiles import TiledCatalog
+from wayfold.operators.nearest.tiles import TiledCatalog, _search_in_turns
 from wayfold.plans import catalog, inputs_sql
 
 POI_SCHEMA = "poi_id string, poi_order bigint, poi_lat double, poi_lon double"
@@ -84,6 +87,22 @@ def test_every_index_is_exact(spark, monkeypatch, poi_count, kind):
     assert choices.next_poi_id.astype(int).tolist() == second.tolist()
 
 
+def test_a_tile_answers_each_batch_of_positions_before_it_reads_the_next():
+    sites, points = towns(60, 7), towns(340, 8)
+    pois = [{"poi_order": at, "poi_id": str(at), "poi_lat": lat, "poi_lon": lon} for at, (lat, lon) in enumerate(sites)]
+    rows = [{"latitude": None, "longitude": None, "_poi": poi, "_turn": 0} for poi in pois]
+    rows += [{"latitude": lat, "longitude": lon, "_turn": 1} for lat, lon in points]
+    rows += [{"latitude": 0.0, "longitude": 0.0, "_turn": 3}]
+    unread = iter(pa.Table.from_pylist(rows).to_batches(50))
+    answers = _search_in_turns(unread, Search(), None)
+    first = next(answers)
+    assert length_hint(unread) == 7
+
+    *found, in_empty_tile = pa.Table.from_batches([first, *answers])["found"].to_pylist()
+    assert found == [[pois[at]] for at in all_distances(points, sites).argmin(axis=1)]
+    assert in_empty_tile == []
+
+
 def test_requests_stay_unlabelled_without_a_position_or_a_poi(spark, either_size):
     rows = [(1, "3", "4"), (2, None, "4"), (3, "3", "N/A")]
     requests = spark.createDataFrame(rows, "request_id bigint, lat string, lon string")

@@ -3,11 +3,14 @@
 Tiles follow the density of the catalog, so each holds about as many POIs. A position is first
 searched in its own tile. Only if another tile's bounding box is nearer than the answer found there
 is it also sent to that tile, which keeps the search exact however far off the position lies.
+A task holds the POIs of one tile at a time, and the positions stream past them in batches.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -74,17 +77,40 @@ class TiledCatalog:
         share = F.pmod(F.xxhash64(F.spark_partition_id(), *POSITION), "_shares")
         asking = points.join(shares, "tile").withColumn("_share", share).drop("_shares")
         offered = self.pois.join(shares, "tile").selectExpr(
-            "tile AS poi_tile", "explode(sequence(0, _shares - 1)) AS poi_share", "poi"
+            "tile", "explode(sequence(0, _shares - 1)) AS _share", "poi AS _poi"
         )
         added = [
-            StructField("found", ArrayType(offered.schema["poi"].dataType)),
+            StructField("found", ArrayType(offered.schema["_poi"].dataType)),
             StructField("other_tiles", ArrayType(LongType())),
         ]
-        search = self.search
-        groups = asking.groupBy("tile", "_share").cogroup(offered.groupBy("poi_tile", "poi_share"))
-        return groups.applyInArrow(
-            lambda asked, pois: _search_tile(asked, pois, search, directory), StructType(asking.schema.fields + added)
-        ).drop("_share")
+        # Each share of a tile has two turns: an even one for its POIs, then an odd one for its positions.
+        turn = F.expr("2 * (shiftleft(tile, 32) + _share) + int(_poi IS NULL) AS _turn")
+        mixed = asking.unionByName(offered, allowMissingColumns=True).select("*", turn).drop("_share")
+        in_turns = mixed.repartition(F.shiftright("_turn", 1)).sortWithinPartitions("_turn")
+        search, schema = self.search, StructType(asking.drop("_share").schema.fields + added)
+        return in_turns.mapInArrow(lambda batches: _search_in_turns(batches, search, directory), schema)
+
+
+class _Tile:
+    """The POIs of one tile, ready to be searched. There may be none."""
+
+    def __init__(self, pois: pa.Array, search: Search):
+        self.pois, self.search = pois.sort(), search
+        sites = search.embed(self.pois.field("poi_lat").to_numpy(), self.pois.field("poi_lon").to_numpy())
+        self.tree = SiteTree(sites, search) if len(sites) else None
+        self.ranks = np.append(self.pois.field("poi_order").to_numpy(), np.inf)
+
+    def answer(self, asked: pa.RecordBatch, directory: Boxes | None) -> pa.RecordBatch:
+        points = self.search.embed(asked["latitude"].to_numpy(), asked["longitude"].to_numpy())
+        point = site = prober = tile = np.zeros(0, dtype=np.int64)
+        last = pair(np.full(len(points), np.inf), len(self.pois))
+        if self.tree:
+            point, site, last = self.tree.nearest(points)
+        if directory:
+            to_beat = pair(last.real, self.ranks[last.imag.astype(np.int64)])
+            prober, tile = directory.rivals(points, asked["tile"].to_numpy(), to_beat, self.search)
+        answered = asked.append_column("found", lists_by_owner(point, self.pois.take(site), len(points)))
+        return answered.append_column("other_tiles", lists_by_owner(prober, pa.array(tile), len(points)))
 
 
 def _fit_tiles(spots: DataFrame, search: Search) -> Splits:
@@ -121,27 +147,25 @@ def _tile_directory(spots: DataFrame, splits: Splits, search: Search) -> Boxes:
     return Boxes(low, high, size, rank)
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, search: Search, directory: Boxes | None) -> pa.Table:
-    pois = offered["poi"].combine_chunks().sort()
-    tree = None
-    if len(pois):
-        tree = SiteTree(search.embed(pois.field("poi_lat").to_numpy(), pois.field("poi_lon").to_numpy()), search)
-    ranks = np.append(pois.field("poi_order").to_numpy(), np.inf)
-    found, other_tiles = [], []
-    for start in range(0, len(asked), POSITIONS_PER_BATCH):
-        batch = asked.slice(start, POSITIONS_PER_BATCH)
-        points = search.embed(batch["latitude"].to_numpy(), batch["longitude"].to_numpy())
-        point = site = prober = tile = np.zeros(0, dtype=np.int64)
-        last = pair(np.full(len(points), np.inf), len(pois))
-        if tree:
-            point, site, last = tree.nearest(points)
-        if directory:
-            to_beat = pair(last.real, ranks[last.imag.astype(np.int64)])
-            prober, tile = directory.rivals(points, batch["tile"].to_numpy(), to_beat, search)
-        found.append(lists_by_owner(point, pois.take(site), len(points)))
-        other_tiles.append(lists_by_owner(prober, pa.array(tile), len(points)))
-    answered = asked.append_column("found", pa.chunked_array(found, pa.list_(pois.type)))
-    return answered.append_column("other_tiles", pa.chunked_array(other_tiles, pa.list_(pa.int64())))
+def _search_in_turns(
+    batches: Iterator[pa.RecordBatch], search: Search, directory: Boxes | None
+) -> Iterator[pa.RecordBatch]:
+    for _, pieces in groupby(_cut_at_turns(batches), lambda piece: piece["_turn"][0].as_py() // 2):
+        offered, tile = [], None
+        for piece in pieces:
+            if not piece["_poi"].null_count:
+                offered.append(piece["_poi"])
+                continue
+            tile = tile or _Tile(pa.concat_arrays(offered or [piece["_poi"][:0]]), search)
+            yield tile.answer(piece.drop_columns(["_poi", "_turn"]), directory)
+
+
+def _cut_at_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["_turn"].to_numpy(), prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            for at in range(start, end, POSITIONS_PER_BATCH):
+                yield batch.slice(at, min(POSITIONS_PER_BATCH, end - at))
 
 
 def lists_by_owner(owner: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
