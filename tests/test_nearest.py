@@ -17,6 +17,7 @@ from wayfold.operators.nearest.search import Search
 from wayfold.operators.nearest.short_list import ShortList
 from wayfold.operators.nearest.tiles import TiledCatalog, _search_in_turns
 from wayfold.plans import catalog, inputs_sql
+from wayfold.workspace import materialize
 
 POI_SCHEMA = "poi_id string, poi_order bigint, poi_lat double, poi_lon double"
 
@@ -103,6 +104,21 @@ def test_a_tile_answers_each_batch_of_positions_before_it_reads_the_next():
     assert in_empty_tile == []
 
 
+def test_no_step_of_a_tiled_search_needs_two_python_workers(spark, as_if_huge, monkeypatch, capsys):
+    python_steps = []
+
+    def counted(rows):
+        rows.explain()
+        plan = capsys.readouterr().out
+        python_steps.append(plan.count("EvalPython") + plan.count("InArrow"))
+        return materialize(rows)
+
+    monkeypatch.setattr("wayfold.operators.nearest.tiles.materialize", counted)
+    requests, pois = frames(spark, towns(50, 9), towns(30, 10))
+    assert label_points(requests, index_pois(pois)).count() == 50
+    assert max(python_steps) == 1
+
+
 def test_requests_stay_unlabelled_without_a_position_or_a_poi(spark, either_size):
     rows = [(1, "3", "4"), (2, None, "4"), (3, "3", "N/A")]
     requests = spark.createDataFrame(rows, "request_id bigint, lat string, lon string")

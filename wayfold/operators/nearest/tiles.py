@@ -42,7 +42,8 @@ class TiledCatalog:
     def __init__(self, spots: DataFrame, search: Search):
         self.search = search
         self.splits = _fit_tiles(spots, search)
-        self.pois = spots.withColumn("tile", self._tile_of("poi.poi_lat", "poi.poi_lon"))
+        # Stored, since a join on the tile would compute it twice, with two Python workers to a task.
+        self.pois = materialize(spots.withColumn("tile", self._tile_of("poi.poi_lat", "poi.poi_lon")))
         self.directory = _tile_directory(spots, self.splits, search)
 
     def with_candidates(self, points: DataFrame) -> DataFrame:
