@@ -1,14 +1,17 @@
 """Graph operators on shapes that are hard by construction: deep, dense, looped or built around a hub."""
 
 import random
+import tracemalloc
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, write_tables
 from wayfold.operators.graph import bitsets, planning, routes, structure
-from wayfold.operators.graph.components import connected_components
+from wayfold.operators.graph.components import EDGES_PER_CHUNK, _find_roots, connected_components
 from wayfold.operators.graph.traversal import TaskGraph, reach, reach_through_hubs
 from wayfold.plans import graph as graph_jobs
 from wayfold.plans import graph_sql
@@ -191,6 +194,21 @@ def test_any_task_may_be_taken_for_a_hub(spark, tmp_path, monkeypatch, seed, job
     assert_matches_sql(job(spark, data_dir), data_dir, HUB_DEPENDENT[job])
 
 
+def test_a_full_chunk_of_edges_is_contracted_in_little_memory():
+    src, dst = np.random.default_rng(0).integers(0, EDGES_PER_CHUNK // 4, (2, EDGES_PER_CHUNK))
+    chunk = pa.Table.from_batches(pa.table({"src": src, "dst": dst}).to_batches(10_000))
+    tracemalloc.start()
+    try:
+        found = _find_roots(chunk, seed=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * 2**20
+    root = np.full(EDGES_PER_CHUNK, -1)
+    root[found["node"]] = found["root"]
+    assert (root[src] == root[dst]).all() and root[src].min() >= 0
+
+
 def test_components_of_long_chains_and_stars(table, spark, monkeypatch):
     monkeypatch.setattr("wayfold.operators.graph.components.EDGES_PER_CHUNK", 200)
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 6000)
