@@ -23,6 +23,7 @@ TINY_LIMITS = {
     "wayfold.operators.nearest.tiles.POIS_PER_TILE": 4,
     "wayfold.operators.nearest.tiles.POSITIONS_PER_GROUP": 20,
     "wayfold.operators.graph.propagation.BROADCAST_EDGES": -1,
+    "wayfold.operators.graph.propagation.FEW_ACTIVE_ROWS": 8,
     "wayfold.operators.graph.ordering.LOCAL_LINKS": 6,
     "wayfold.operators.graph.components.EDGES_PER_CHUNK": 16,
     "wayfold.operators.graph.traversal.HUB_DEGREE": 3,

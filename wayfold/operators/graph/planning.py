@@ -51,7 +51,7 @@ def pending_tasks(graph: TaskGraph, jobs: DataFrame) -> DataFrame:
     def unfinished(tasks: DataFrame) -> DataFrame:
         tasks = tasks.select(*JOB, "node")
         lookups = join_many(tasks, sources.distinct(), JOB, stored=True)
-        done = join_skewed(lookups, finished, ["search", "node"], "left_semi", stored=True)
+        done = join_skewed(lookups, finished, ["node", "search"], "left_semi", stored=True)
         return tasks.join(done, [*JOB, "node"], "left_anti")
 
     def marked(tasks: DataFrame) -> DataFrame:

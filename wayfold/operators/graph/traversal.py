@@ -119,7 +119,8 @@ def reach(
             "next IS NOT NULL AS arrived",
             *(["if(next IS NULL, path, concat(array(next), path)) AS path"] if trace else []),
         )
-        return moved.groupBy(*keys).agg(*best)
+        # Leading with the node lets a later sort compare numbers, where an origin may be a whole struct.
+        return moved.groupBy("node", *origin).agg(*best)
 
     keys = [F.col(name) for name in (*origin, "node")]
     best = [F.expr("min(hops) AS hops"), F.expr(f"bool_and(arrived) AND NOT ({stop}) AS active")]
